@@ -1,37 +1,34 @@
 """JSON expressions that are stricter than a bare ``from_json``.
 
 A typed parse loses some distinctions: absent or null, mistyped or cut off, ``NaN`` or ``"NaN"``.
-Each helper parses a second time only for the few rows on which the first result is ambiguous.
+Each helper does its extra work only on the few rows that are ambiguous.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import ColumnOrName, column, is_finite
+from airshed.functions.columns import ColumnOrName, column
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
-def _as_list(text: ColumnOrName) -> Column:
-    """Enclose the text in an array, so that anything after its first value is parsed too."""
-    return F.concat(F.lit('{"values":['), text, F.lit("]}"))
-
-
-def attempt_object(text: ColumnOrName, schema: str) -> Column:
-    """Parse text that should be one JSON object; hand the result to :func:`whole_object`."""
-    listed = f"`values` ARRAY<STRUCT<{schema}>>, flawed STRING"
-    return F.from_json(_as_list(text), listed, _OPTIONS)
-
-
-def whole_object(attempt: ColumnOrName, text: ColumnOrName) -> Column:
+def json_object(text: ColumnOrName, schema: str) -> Column:
     """The parsed object, or null unless the text is exactly one well-formed JSON object.
 
     A field of the wrong type is null and spoils no other field.
     """
-    attempt = column(attempt)
-    syntax_error = F.from_json(_as_list(text), "flawed STRING", _OPTIONS)["flawed"]
-    well_formed = attempt["flawed"].isNull() | syntax_error.isNull()
-    return F.when((F.size(attempt["values"]) == 1) & well_formed, F.get(attempt["values"], 0))
+    # Inside an array, whatever follows the first value has to be parsed too.
+    listed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    syntax_error = F.from_json(listed, "flawed STRING", _OPTIONS)["flawed"]
+
+    def only_value(parsed: Column) -> Column:
+        well_formed = parsed["flawed"].isNull() | syntax_error.isNull()
+        return F.when((F.size(parsed["values"]) == 1) & well_formed, parsed["values"][0])
+
+    attempt = F.from_json(listed, f"`values` ARRAY<STRUCT<{schema}>>, flawed STRING", _OPTIONS)
+    return F.transform(F.array(attempt), only_value)[0]
 
 
 def untyped_field(text: ColumnOrName, path: str) -> Column:
@@ -46,7 +43,14 @@ def untyped_field(text: ColumnOrName, path: str) -> Column:
     return field
 
 
-def unquoted(number: Column, text: ColumnOrName, path: str) -> Column:
-    """The number parsed from ``path``, or null if it was a quoted ``"NaN"`` or ``"Infinity"``."""
-    bare = F.schema_of_variant(untyped_field(text, path)) != "STRING"
-    return F.when(number.isNull() | is_finite(number) | bare, number)
+def without_quoted_nan(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """Null the fields that hold NaN or an infinity in quotes, which Spark would read as numbers."""
+    text = column(text)
+    pattern = rf'"({"|".join(fields)})"\s*:\s*"(?:NaN|[+-]?Infinity|[+-]?INF)"'
+    suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    return F.when(suspect, F.regexp_replace(text, pattern, '"$1":null')).otherwise(text)
+
+
+def with_bare_nan(text: Column, fields: Sequence[str]) -> Column:
+    """Remove the quotes that ``to_json`` puts around NaN and infinities in the given fields."""
+    return F.regexp_replace(text, f'"({"|".join(fields)})":"(NaN|-?Infinity)"', '"$1":$2')

@@ -1,22 +1,23 @@
 """Decoding JSON text into typed columns, for batch tables and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import once
-from airshed.functions.json_text import attempt_object, whole_object
-
+from airshed.functions.json_text import json_object, without_quoted_nan
 
-def with_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add the JSON object in column ``text`` as struct ``name``; null for any other text."""
-    attempted = rows.withColumn("_attempt", once(attempt_object(text, schema)))
-    return attempted.withColumn(name, once(whole_object("_attempt", text))).drop("_attempt")
 
+def with_record(messages: DataFrame, schema: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add each payload as the struct ``record``; null unless it is a UTF-8 JSON object.
 
-def with_record(messages: DataFrame, schema: str) -> DataFrame:
-    """Add each payload's ``text`` and its ``record``; null unless it is a UTF-8 JSON object."""
-    texts = messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
-    return with_object(texts, "text", schema, "record")
+    The fields in ``numbers`` are null if quoted, even as ``"NaN"``.
+    """
+    texts = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
+    if numbers:
+        texts = texts.withColumn("_text", without_quoted_nan("_text", numbers))
+    return texts.withColumn("record", once(json_object("_text", schema))).drop("_text")
 
 
 def with_results(pages: DataFrame) -> DataFrame:
@@ -25,11 +26,16 @@ def with_results(pages: DataFrame) -> DataFrame:
     It is null unless the body is a JSON object with such an array. The records stay text so that
     each is parsed on its own and a bad one affects no other.
     """
-    parsed = with_object(pages, "body", "results ARRAY<STRING>", "_page")
-    return parsed.withColumn("results", F.col("_page.results")).drop("_page", "body")
+    results = json_object("body", "results ARRAY<STRING>")["results"]
+    return pages.withColumn("results", once(results)).drop("body")
 
 
-def page_records(pages: DataFrame, schema: str) -> DataFrame:
-    """One row per record of each page: its ``pos`` from 0, its ``text`` and its typed ``record``."""
+def page_records(pages: DataFrame, schema: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """One row per record of each page: its ``pos`` from 0, its ``text`` and the typed ``record``.
+
+    The fields in ``numbers`` are null if quoted, even as ``"NaN"``.
+    """
+    if numbers:
+        pages = pages.withColumn("body", without_quoted_nan("body", numbers))
     texts = with_results(pages).select("*", F.posexplode("results").alias("pos", "text"))
     return texts.drop("results").withColumn("record", once(F.from_json("text", schema)))

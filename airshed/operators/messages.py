@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
-from airshed.functions.json_text import unquoted
+from airshed.functions.json_text import with_bare_nan
 from airshed.functions.times import utc_text
 from airshed.operators.decoding import with_record
-from airshed.operators.readings import EVENT_FIELDS, flat_event, with_event_time
+from airshed.operators.readings import flat_event, with_event_time
 from airshed.operators.windows import WINDOW_KEY
 from airshed.schemas import CLEAN_RECORD, RAW_EVENT, WINDOW_RECORD
 
@@ -53,8 +53,7 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
     All nine fields are written, null or not, and NaN and infinities are written bare. The ``kept``
     columns of an event stay beside its message.
     """
-    quoted = F.to_json(F.struct(*_nested_event()), _KEEP_NULLS)
-    payload = F.regexp_replace(quoted, f'"({"|".join(_NUMBERS)})":"(NaN|-?Infinity)"', '"$1":$2')
+    payload = with_bare_nan(F.to_json(F.struct(*_nested_event()), _KEEP_NULLS), _NUMBERS)
     return events.select(
         F.col("page_id").alias("msg_id"),
         F.col("pos").alias("msg_part"),
@@ -71,10 +70,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     A damaged payload gives nulls. ``rejection`` is null for a valid event and otherwise the first
     of ``malformed``, ``bad_time`` and ``no_value`` that applies.
     """
-    flat = with_record(messages, RAW_EVENT).select("*", *flat_event("record."))
-    events = flat.withColumns(
-        {name: unquoted(F.col(name), "text", EVENT_FIELDS[name]) for name in _NUMBERS}
-    )
+    events = with_record(messages, RAW_EVENT, _NUMBERS).select("*", *flat_event("record."))
     rejection = (
         F.when(F.col("record").isNull(), MALFORMED)
         .when(F.col("event_ts").isNull(), BAD_TIME)

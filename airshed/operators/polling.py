@@ -6,8 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import once
-from airshed.functions.json_text import unquoted, untyped_field
+from airshed.functions.json_text import untyped_field
 from airshed.functions.times import instant
 from airshed.operators.decoding import page_records
 from airshed.operators.joins import look_up
@@ -55,9 +54,7 @@ def _coordinate(name: str, default: float | None) -> Column:
     path = f"coordinates.{name}"
     number = F.col(f"record.{path}")
     absent = F.col("record.coordinates").isNull() | untyped_field("text", path).isNull()
-    return F.when(number.isNull() & absent, F.lit(default).cast("double")).otherwise(
-        unquoted(number, "text", path)
-    )
+    return F.when(number.isNull() & absent, F.lit(default).cast("double")).otherwise(number)
 
 
 def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
@@ -68,15 +65,15 @@ def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
     """
     registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner")
     default_lat, default_lon = poll.default_coordinates or (None, None)
-    records = page_records(registered, API_MEASUREMENT).withColumn("time", once(_measured_at()))
-    events = records.withColumns(
+    records = page_records(registered, API_MEASUREMENT, ("value", "latitude", "longitude"))
+    events = records.withColumn("time", _measured_at()).withColumns(
         {
             "source": F.lit(poll.source),
             "parameter_id": F.col("record.parameter.id"),
             "parameter_name": F.col("record.parameter.name"),
             "units": F.col("record.parameter.units"),
             "display_name": F.col("record.parameter.displayName"),
-            "value": unquoted(F.col("record.value"), "text", "value"),
+            "value": F.col("record.value"),
             "datetime_utc": F.col("time.utc"),
             "datetime_local": F.col("time.local"),
             "lat": _coordinate("latitude", default_lat),

@@ -3,7 +3,8 @@
 WITH events AS (
     SELECT reading_id, coalesce(r.location_id, s.location_id) AS location_id,
         coordinates.lat AS lat, coordinates.lon AS lon,
-        abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 40 AND lon = -74) AS own
+        isfinite(lat) AND isfinite(lon) AND abs(lat) <= 90 AND abs(lon) <= 180
+            AND NOT (lat = 40 AND lon = -74) AS own
     FROM readings r LEFT JOIN current_sensors s USING (sensor_id)
 )
 SELECT reading_id, e.location_id, if(own, e.lat, l.lat) AS lat, if(own, e.lon, l.lon) AS lon,

@@ -29,6 +29,11 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files and of bytes in an entry."""
+        summary = self._files.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

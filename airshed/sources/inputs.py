@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.schemas import INPUT_TABLES
 from airshed.sources.files import Folder
 
+# The tables of JSON text, where parsing costs far more than a shuffle, with their unique columns.
+_JSON_TABLES = {"raw_messages": "msg_id", "agg_messages": "msg_id", "measurement_pages": "page_id"}
+
+# The usual size of a Parquet row group, the smallest unit that a scan can hand to a task.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Tell whether a table is there at all."""
@@ -13,7 +19,8 @@ def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, so that nothing is inferred from the files."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    rows = spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    return _on_all_cores(rows, data_dir, table)
 
 
 def stream_input(
@@ -24,4 +31,14 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return _on_all_cores(reader.parquet(f"{data_dir}/{{{table}.parquet}}"), data_dir, table)
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Deal out a JSON table whose files are too few and too small to keep every core parsing."""
+    if table not in _JSON_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(rows.sparkSession, data_dir).usage(f"{table}.parquet")
+    too_few_tasks = max(files, size / _ROW_GROUP_BYTES) < cores / 2
+    return rows.repartition(cores, _JSON_TABLES[table]) if too_few_tasks else rows

@@ -6,6 +6,7 @@ from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import interval_text
@@ -74,35 +75,35 @@ class StreamJob:
         trigger: Mapping[str, Any],
         after_batch: Callable[[], None] | None = None,
     ) -> StreamingQuery:
-        def handle(changes: DataFrame, number: int) -> None:
-            self._handle(changes, number)
+        def handle(rows: DataFrame, number: int) -> None:
+            self._handle(rows, number)
             if after_batch:
                 after_batch()
 
         spark = self.changes.sparkSession
-        # Spark cannot persist a sorted batch that has a column straight from the source, so
-        # every column gets an alias.
-        changes = self.changes.toDF(*self.changes.columns)
+        # Rows travel as one struct. Otherwise a batch reports the sort order of its stateful
+        # operators, in columns that it no longer has, and Spark fails to persist it.
+        packed = self.changes.select(F.struct("*").alias("row"))
         with using_settings(spark, _settings(spark)):
             return (
-                changes.writeStream.outputMode("update")
+                packed.writeStream.outputMode("update")
                 .foreachBatch(handle)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
                 .start()
             )
 
-    def _handle(self, changes: DataFrame, number: int) -> None:
-        spark = changes.sparkSession
+    def _handle(self, packed: DataFrame, number: int) -> None:
+        spark = packed.sparkSession
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        changes.persist()
+        packed.persist()
         try:
             # Counting runs the stateful operators once and in full, whatever the outputs read.
-            if changes.count():
+            if packed.count():
                 with using_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                    self.on_batch(changes, batch)
+                    self.on_batch(packed.select("row.*"), batch)
         finally:
-            changes.unpersist()
+            packed.unpersist()
 
 
 def _settings(spark: SparkSession) -> dict[str, str]:

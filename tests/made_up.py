@@ -3,7 +3,7 @@
 import json
 import os
 import random
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -307,3 +307,16 @@ class Awkward:
         starts = ("09:00", "09:00", "09:00", "09:01")
         windows = (window for start in starts for window in self._windows(at(start)))
         return self._numbered(map(message, windows), "msg_id")
+
+    def sensor_inspections(self):
+        verdicts = (
+            {
+                "sensor_id": sensor,
+                "inspected_day": date(2025, 3, day),
+                "faulty": self.random.choice([True, False, False, None]),
+            }
+            for sensor, _, _ in self.sensors
+            for day in (7, 7, 8)
+        )
+        numbered = self._numbered(verdicts, "inspection_id")
+        return numbered + numbered[:5]
