@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from airshed.schemas import INPUT_TABLES
 from airshed.session import build_session
+from tests.made_up import Awkward, land
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -29,3 +31,15 @@ def spark(tmp_path_factory):
 def samples() -> str:
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """A folder of small tables full of nulls, repeats, damage and extreme ids."""
+    return land(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    """A folder in which every table is there but has no rows."""
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ()))
