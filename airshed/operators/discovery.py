@@ -128,7 +128,8 @@ def sensors_in_scopes(
     )
     chosen = locations_in_scopes(scopes, catalog, locations)
     listed = sharded_join(chosen, listings, ["location_id"])
-    return last_per_key(listed, ["scope_id", "sensor_id"], ["listing_id"]).drop("listing_id")
+    latest = last_per_key(listed, ["scope_id", "sensor_id"], ["listing_id"])
+    return latest.select("scope_id", "sensor_id", "location_id")
 
 
 def _areas(scopes: DataFrame) -> DataFrame:

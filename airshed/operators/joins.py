@@ -1,4 +1,9 @@
-"""Equi-joins that stay spread over many tasks when one key holds much of the data."""
+"""Equi-joins that stay spread over many tasks when one key holds much of the data.
+
+The rows of a busy key are dealt out to as many salts as their number calls for, and only that
+key's rows on the other side are repeated. The salt also gives both sides a shuffle of their own,
+which adaptive execution needs to split a partition that is still too large.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +12,14 @@ from pyspark.sql import functions as F
 
 from airshed.workspace import written
 
-SALTS = 32
-ROWS_PER_SHARD = 512
+FACTS_PER_SALT = 100_000
+TARGETS_PER_SALT = 512
+
+# Bounds the list of busy keys, which is broadcast. Any other key has at most one row in this many.
+MOST_SALTED_KEYS = 10_000
+
+# The rows of a stream cannot be counted beforehand, so all its keys get this many salts.
+STREAM_SALTS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,50 +35,33 @@ def look_up(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    facts_per_salt: int = FACTS_PER_SALT,
 ) -> DataFrame:
     """Join many facts to a dimension that has one row per key.
 
-    A dimension within the broadcast limit is broadcast, and the facts stay where they are. A
-    larger one is repeated under ``SALTS`` salts, and the facts of each key are dealt out to them
-    by the ``spread_by`` columns. The salt also gives both sides a shuffle of their own, which
-    adaptive execution needs to split a still oversized partition further.
+    A dimension within the broadcast limit is broadcast, and the facts stay where they are. For a
+    larger one the facts' keys are counted first, and busy keys are salted by ``spread_by``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    dealt, repeated = _salted(facts, dimension, keys, spread_by, facts_per_salt)
+    # Without the hint, facts that are small only because they compress well would be broadcast.
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def sharded_join(
     probes: DataFrame,
     targets: DataFrame,
     keys: Sequence[str],
-    rows_per_shard: int = ROWS_PER_SHARD,
+    targets_per_salt: int = TARGETS_PER_SALT,
 ) -> DataFrame:
     """Inner-join two tables that may both hold many rows per key.
 
-    The targets of a key are dealt out into shards of about ``rows_per_shard``, and each probe
-    visits all shards of its key. The work of a crowded key thus goes to as many tasks as it
-    needs. ``targets`` is read more than once, so it should be cheap or materialised.
+    A probe meets the targets of its key in shards of about ``targets_per_salt``, so the work of a
+    task follows the rows that it reads. ``targets`` is read twice and should be cheap.
     """
-    crowded = crowded_keys(targets, keys, rows_per_shard)
-    if crowded is None:
-        return probes.join(targets, list(keys))
-    shards = F.coalesce(F.ceil(F.col("_rows") / rows_per_shard), F.lit(1))
-    dealt = look_up(targets, crowded, keys, targets.columns).select(
-        *targets.columns, F.pmod(F.xxhash64(*targets.columns), shards).alias("_shard")
-    )
-    visiting = look_up(probes, crowded, keys, probes.columns).select(
-        *probes.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-    )
-    return visiting.join(dealt, [*keys, "_shard"]).drop("_shard")
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows and their number of ``_rows``; None if none has."""
-    crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    return None if crowded.isEmpty() else written(crowded)
+    dealt, repeated = _salted(targets, probes, keys, targets.columns, targets_per_salt)
+    return repeated.join(dealt, [*keys, "_salt"]).drop("_salt")
 
 
 def split_by_size(
@@ -77,10 +71,53 @@ def split_by_size(
 
     Keys must not be null. ``rows`` is read more than once, so it should be materialised.
     """
-    crowded = crowded_keys(rows, keys, limit)
-    if crowded is None:
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    if large.isEmpty():
         return rows, None
+    large = written(large)
+    return (
+        look_up(rows, large, keys, rows.columns, "left_anti"),
+        look_up(rows, large, keys, rows.columns, "left_semi"),
+    )
+
+
+def _salted(
+    many: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_salt: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``many`` one ``_salt`` of its key, and each row of ``others`` all."""
+    if many.isStreaming:
+        many, others = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (many, others))
+    else:
+        busy = _busy_keys(many, keys, rows_per_salt)
+        many, others = (_with_salts(side, keys, busy) for side in (many, others))
+    one = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
     return (
-        look_up(rows, crowded, keys, rows.columns, "left_anti"),
-        look_up(rows, crowded, keys, rows.columns, "left_semi"),
+        many.withColumn("_salt", one).drop("_salts"),
+        others.withColumn("_salt", every).drop("_salts"),
     )
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """Each ``_key`` that needs several ``_salts``; None if no key does."""
+    busy = (
+        rows.groupBy(F.struct(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MOST_SALTED_KEYS)
+    )
+    listed = busy.toArrow()
+    return rows.sparkSession.createDataFrame(listed, busy.schema) if len(listed) else None
+
+
+def _with_salts(rows: DataFrame, keys: Sequence[str], busy: DataFrame | None) -> DataFrame:
+    if busy is None:
+        return rows.withColumn("_salts", F.lit(1))
+    # Structs compare null fields as equal, so a flood of null keys is salted as well.
+    matched = rows.join(F.broadcast(busy), F.struct(*keys) == F.col("_key"), "left")
+    return matched.fillna(1, ["_salts"]).drop("_key")

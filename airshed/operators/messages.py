@@ -1,5 +1,7 @@
 """The JSON messages of the raw, clean and revision topics: how each is written and read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from airshed.functions.columns import present
 from airshed.functions.json_text import with_bare_nan
 from airshed.functions.times import utc_text
 from airshed.operators.decoding import with_record
-from airshed.operators.readings import flat_event, with_event_time
+from airshed.operators.readings import EVENT_FIELDS, flat_event, with_event_time
 from airshed.operators.windows import WINDOW_KEY
-from airshed.schemas import CLEAN_RECORD, RAW_EVENT, WINDOW_RECORD
+from airshed.schemas import CLEAN_RECORD, RAW_EVENT_TYPES, WINDOW_RECORD
 
 ARRIVAL = ("broker_ts", "msg_id", "msg_part")
 
@@ -19,6 +21,7 @@ MALFORMED, BAD_TIME, NO_VALUE = REJECTIONS = ("malformed", "bad_time", "no_value
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 _NUMBERS = ("value", "lat", "lon")
+_ALWAYS_DECODED = ("sensor_id", "parameter_id", "value", "datetime_utc")
 
 
 def _nested_event(*after_parameter: str) -> list[Column | str]:
@@ -64,19 +67,23 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """Add the flat event columns, ``event_ts`` and ``rejection`` to every raw message.
+def parse_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
+    """Add flat event columns, ``event_ts`` and ``rejection`` to every raw message.
 
-    A damaged payload gives nulls. ``rejection`` is null for a valid event and otherwise the first
-    of ``malformed``, ``bad_time`` and ``no_value`` that applies.
+    Only ``fields`` are decoded, along with those that identify and validate a reading. A damaged
+    payload gives nulls. ``rejection`` is null for a valid event and otherwise the first of
+    ``malformed``, ``bad_time`` and ``no_value`` that applies.
     """
-    events = with_record(messages, RAW_EVENT, _NUMBERS).select("*", *flat_event("record."))
+    flat = [name for name in EVENT_FIELDS if name in fields or name in _ALWAYS_DECODED]
+    nested = dict.fromkeys(EVENT_FIELDS[name].partition(".")[0] for name in flat)
+    schema = ", ".join(f"{name} {RAW_EVENT_TYPES[name]}" for name in nested)
+    events = with_record(messages, schema, _NUMBERS).select("*", *flat_event("record.", flat))
     rejection = (
         F.when(F.col("record").isNull(), MALFORMED)
         .when(F.col("event_ts").isNull(), BAD_TIME)
         .when(F.col("value").isNull(), NO_VALUE)
     )
-    return with_event_time(events).withColumn("rejection", rejection).drop("text", "record")
+    return with_event_time(events).withColumn("rejection", rejection).drop("record")
 
 
 def dead_letters(events: DataFrame) -> DataFrame:

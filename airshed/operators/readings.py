@@ -1,5 +1,6 @@
 """From raw events to clean readings: flatten, validate, and keep each reading's first arrival."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from airshed.operators.dedup import first_per_key
 IDENTITY = ("sensor_id", "event_ts", "parameter_id")
 SERIES = ("sensor_id", "parameter_id")
 
+# The identity in the order that sorts fastest: rows are stored roughly by time.
+IDENTITY_BY_TIME = ("event_ts", *SERIES)
+
 # How far behind the newest reading another may be before the streaming application drops it.
 ALLOWED_LATENESS = timedelta(minutes=15)
 
@@ -35,9 +39,9 @@ EVENT_FIELDS = {
 }
 
 
-def flat_event(prefix: str = "") -> list[Column]:
-    """The flat columns of the nested event whose fields start with ``prefix``."""
-    return [F.col(prefix + path).alias(name) for name, path in EVENT_FIELDS.items()]
+def flat_event(prefix: str = "", fields: Iterable[str] = EVENT_FIELDS) -> list[Column]:
+    """Flat columns of the nested event whose paths start with ``prefix``."""
+    return [F.col(prefix + EVENT_FIELDS[name]).alias(name) for name in fields]
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def clean_readings(archive: DataFrame) -> DataFrame:
 
     The first arrival wins, so a later correction is lost. An invalid copy hides nothing.
     """
-    return first_per_key(valid_readings(archive), IDENTITY, ["reading_id"])
+    return first_per_key(valid_readings(archive), IDENTITY_BY_TIME, ["reading_id"])
 
 
 def measurements(readings: DataFrame) -> DataFrame:

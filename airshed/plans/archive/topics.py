@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators.messages import latest_revisions
+from airshed.operators.messages import latest_revisions, parse_events
 from airshed.operators.readings import EVENT_FIELDS
-from airshed.plans.loading import load_events
 from airshed.sources.inputs import read_input
 
 
 def parse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every raw message into typed columns, keeping damaged ones as rows of nulls."""
-    return load_events(spark, data_dir).select("msg_id", "broker_ts", *EVENT_FIELDS, "event_ts")
+    events = parse_events(read_input(spark, data_dir, "raw_messages"))
+    return events.select("msg_id", "broker_ts", *EVENT_FIELDS, "event_ts")
 
 
 def fold_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def ingest_crash_recovery(
     restarted.run_cycle(pages)
 
     return (
-        parse_events(restarted.topic.read())
+        parse_events(restarted.topic.read(), fields=())
         .select(*IDENTITY)
         .distinct()
         .groupBy("sensor_id")

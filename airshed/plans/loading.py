@@ -15,8 +15,8 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the raw topic, parsed."""
-    return parse_events(read_input(spark, data_dir, "raw_messages"))
+    """Every message of the raw topic, parsed far enough to identify and validate its reading."""
+    return parse_events(read_input(spark, data_dir, "raw_messages"), fields=())
 
 
 def load_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

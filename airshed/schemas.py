@@ -1,11 +1,18 @@
 """Declared schemas of the records on the wire and of the tables at rest, as DDL text."""
 
-_PARAMETER = "parameter STRUCT<id: INT, name: STRING, units: STRING, display_name: STRING>"
-_COORDINATES = "coordinates STRUCT<lat: DOUBLE, lon: DOUBLE>"
-
 # One element of the results array in a page of the parameter catalogue.
 API_PARAMETER = "id INT, code STRING, name STRING"
 
+# One element of the results array in a page of the location catalogue.
+API_LOCATION = """
+    id BIGINT, name STRING, country STRUCT<code: STRING>, provider STRUCT<name: STRING>,
+    isMonitor BOOLEAN, coordinates STRUCT<latitude: DOUBLE, longitude: DOUBLE>,
+    sensors ARRAY<STRUCT<parameter: STRUCT<id: INT>>>
+"""
+
+# One element of the results array in a page of a location's sensors.
+API_SENSOR = "id BIGINT, name STRING"
+
 # One element of the results array in a page of measurements.
 API_MEASUREMENT = """
     value DOUBLE,
@@ -17,17 +24,21 @@ API_MEASUREMENT = """
 """
 
 # The payload of the raw topic.
-RAW_EVENT = f"""
-    source STRING, sensor_id BIGINT, location_id BIGINT, {_PARAMETER}, value DOUBLE,
-    datetime_utc STRING, datetime_local STRING, {_COORDINATES}, ingested_at_utc STRING
-"""
+RAW_EVENT_TYPES = {
+    "source": "STRING",
+    "sensor_id": "BIGINT",
+    "location_id": "BIGINT",
+    "parameter": "STRUCT<id: INT, name: STRING, units: STRING, display_name: STRING>",
+    "value": "DOUBLE",
+    "datetime_utc": "STRING",
+    "datetime_local": "STRING",
+    "coordinates": "STRUCT<lat: DOUBLE, lon: DOUBLE>",
+    "ingested_at_utc": "STRING",
+}
+RAW_EVENT = ", ".join(f"{name} {kind}" for name, kind in RAW_EVENT_TYPES.items())
 
 # The payload of the clean topic.
-CLEAN_RECORD = f"""
-    source STRING, sensor_id BIGINT, location_id BIGINT, {_PARAMETER}, parameter_id INT,
-    value DOUBLE, datetime_utc STRING, datetime_local STRING, {_COORDINATES},
-    ingested_at_utc STRING, event_ts STRING
-"""
+CLEAN_RECORD = f"{RAW_EVENT}, parameter_id INT, event_ts STRING"
 
 # The payload of the revision topic.
 WINDOW_RECORD = """

@@ -52,8 +52,8 @@ def application(
     ``revisions`` and replaces its item in ``serving``. Messages that fail validation go to
     ``dead_letters``; they never move the watermark.
     """
-    events = parse_events(messages)
     needed = (*EVENT_FIELDS, *ARRIVAL) if outputs.clean else (*WINDOW_SERIES, "value")
+    events = parse_events(messages, needed)
     columns = [name for name in needed if name not in IDENTITY]
     readings = first_arrivals(events, columns, ARRIVAL, lateness)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import interval_text
 from airshed.operators.messages import ARRIVAL, parse_events
-from airshed.operators.readings import IDENTITY, is_valid
+from airshed.operators.readings import IDENTITY, IDENTITY_BY_TIME, is_valid
 from airshed.operators.windows import WATERMARK_TS
 
 
@@ -35,7 +35,7 @@ def first_arrivals(
             WATERMARK_TS, interval_text(lateness)
         )
     return (
-        readings.groupBy(*IDENTITY, WATERMARK_TS)
+        readings.groupBy(*IDENTITY_BY_TIME, WATERMARK_TS)
         .agg(
             F.min_by(F.struct(*columns), F.struct(*order)).alias("first"),
             (F.min("_batch_ts") == F.max("_batch_ts")).alias("is_new"),
@@ -48,4 +48,4 @@ def first_arrivals(
 def live_readings(messages: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """The raw topic as readings: identity, ``location_id``, ``value`` and ``broker_ts``."""
     columns = ("location_id", "value", "broker_ts")
-    return first_arrivals(parse_events(messages), columns, ARRIVAL, lateness)
+    return first_arrivals(parse_events(messages, columns), columns, ARRIVAL, lateness)
