@@ -1,7 +1,5 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -14,44 +12,23 @@ class Folder:
         self._root = self._path_type(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._path_type(self._root, name)
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+        return sorted(match.getName() for match in self._matches(pattern))
+
+    def completed_writes(self) -> list[str]:
+        """The names of the subfolders that Spark has finished writing, in ascending order."""
+        return sorted(marker.getParent().getName() for marker in self._matches("*/_SUCCESS"))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def is_file(self, name: str) -> bool:
+        """Tell whether an entry exists and is no folder."""
+        return self._files.isFile(self._child(name))
 
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files and of bytes in an entry."""
         summary = self._files.getContentSummary(self._child(name))
         return summary.getFileCount(), summary.getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        self.rename(draft, name)
-
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace another."""
         target = self._child(new_name)
@@ -59,3 +36,9 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._files.rename(self._child(name), target):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
+    def _child(self, name: str):
+        return self._path_type(self._root, name)
+
+    def _matches(self, pattern: str) -> list:
+        return [match.getPath() for match in self._files.globStatus(self._child(pattern)) or []]

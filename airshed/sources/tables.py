@@ -1,17 +1,14 @@
-"""Parquet tables with atomic, replay-safe writes.
+"""Parquet outputs whose writes are atomic and safe to replay.
 
-Each write goes to a new folder and counts only once a small manifest names it. A job that stops
-halfway therefore leaves the table as it was. Nothing is overwritten or removed, so a DataFrame
-that was read earlier stays valid while the table changes. A table has one writer at a time.
+Each write goes to a numbered folder of its own, and counts only once Spark has marked that folder
+with ``_SUCCESS``. A job that stops halfway therefore leaves the table as it was. Nothing is
+overwritten or removed, so a DataFrame that was read earlier stays valid while the table changes.
+A table has one writer at a time.
 """
 
-import json
-import math
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +19,10 @@ from airshed.operators.dedup import last_per_key
 from airshed.session import using_settings
 from airshed.sources.files import Folder
 
+# A folder holds either the whole table, or what was added to the folders before it.
+WHOLE, ADDED = "whole", "added"
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _REMOVED = "_removed"
 
 
@@ -37,49 +38,31 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    # The live folders, oldest first, each with the number of appends or upserts that it holds.
-    parts: dict[str, int] = field(default_factory=dict)
-    # The last batch taken from each streaming query.
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
-
-
 class Table:
-    """Rows that are appended or replaced as a whole. A table that was never written is empty.
-
-    Whenever ``merge_every`` folders hold equally many writes, they are merged into one. A reader
-    thus opens a number of folders that is logarithmic in the number of writes.
-    """
+    """Rows that are appended or replaced as a whole. A table that was never written is empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge_every: int | None = 8):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = StructType.fromDDL(schema).names
         self._file_schema = schema
-        self._merge_every = merge_every or math.inf
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
-        return self._manifest().version > 0
+        return bool(self._folder.completed_writes())
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        return self._rows(list(self._manifest().parts))
+        return self._scan(self._current_writes())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they come from a batch that the table already holds."""
-        self._add(rows.select(self.columns), batch)
+        self._write(rows.select(self.columns), ADDED, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        manifest = self._manifest()
-        self._commit(manifest, {self._write(rows.select(self.columns), "whole"): 0})
+        self._write(rows.select(self.columns), WHOLE)
 
     def start_from(self, rows: DataFrame) -> None:
         """Copy ``rows`` into a new table; leave an existing table alone."""
@@ -87,46 +70,28 @@ class Table:
             self.replace(rows)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after which reading it is a plain scan."""
-        self.replace(self.read())
+        """Rewrite the table as one folder of full-sized files; earlier folders are then unused."""
+        self.replace(self.read().hint("rebalance"))
 
-    def _manifest(self) -> _Manifest:
-        name = self._manifests.last_name("*.json")
-        return _Manifest(**json.loads(self._manifests.read_text(name))) if name else _Manifest()
-
-    def _commit(self, old: _Manifest, parts: dict[str, int], batch: Batch | None = None) -> None:
-        batches = {**old.batches, batch.query_id: batch.number} if batch else old.batches
-        new = _Manifest(old.version + 1, parts, batches)
-        self._manifests.create_text(f"{new.version:012}.json", json.dumps(asdict(new)))
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        part = f"{kind}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kind: str, batch: Batch | None = None) -> None:
+        earlier = self._folder.completed_writes()
+        label = f".{kind}.{batch.query_id}.{batch.number}." if batch else f".{kind}."
+        if batch and any(label in name for name in earlier):
+            return
+        folder = f"{self.path}/{len(earlier):010}{label}{uuid.uuid4().hex}"
         with write_settings(rows.sparkSession):
-            rows.write.parquet(f"{self.path}/{part}")
-        return part
+            rows.write.options(**_MARK_SUCCESS).parquet(folder)
 
-    def _add(self, rows: DataFrame, batch: Batch | None) -> None:
-        manifest = self._manifest()
-        if manifest.holds(batch):
-            return
-        parts, writes = dict(manifest.parts), 1
-        while len(alike := [part for part in parts if parts[part] == writes]) >= self._merge_every:
-            writes *= len(alike)
-            parts = {part: held for part, held in parts.items() if part not in alike}
-            parts[self._write(self._merged(alike).hint("rebalance"), "merged")] = writes
-        self._commit(manifest, {**parts, self._write(rows, "added"): 1}, batch)
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _current_writes(self) -> list[str]:
+        names = self._folder.completed_writes()
+        last_whole = max((at for at, name in enumerate(names) if f".{WHOLE}." in name), default=0)
+        return names[last_whole:]
+
+    def _scan(self, writes: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema)
-        rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in writes))
         # An explicit limit of zero lets Spark drop the joins and unions that involve no rows.
-        return rows if parts else rows.limit(0)
-
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan(parts)
-
-    def _rows(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan(parts)
+        return rows if writes else rows.limit(0)
 
 
 class KeyedTable(Table):
@@ -134,14 +99,25 @@ class KeyedTable(Table):
 
     An upsert writes only the changed rows, so it costs the same however large the table is.
     Reading lays the changes over the oldest folder, which needs no shuffle while they are few.
+    A table that is read after every upsert should ``compact_after`` some number of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_every: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int | None = None,
     ):
-        super().__init__(spark, path, schema, merge_every)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._file_schema = f"{schema}, {_REMOVED} BOOLEAN"
+        self._compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        return self._rows(self._current_writes())
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, instead_of: DataFrame | None = None
@@ -150,20 +126,22 @@ class KeyedTable(Table):
 
         The stored rows in ``instead_of`` go away in the same step, unless ``rows`` renews them.
         """
+        if self._compact_after and len(self._current_writes()) > self._compact_after:
+            self.compact()
         changes = rows.select(self.columns)
         if instead_of is not None:
             gone = self._without(instead_of.select(self.keys), changes)
             changes = changes.unionByName(
                 gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True
             )
-        self._add(changes, batch)
+        self._write(changes, ADDED, batch)
 
     def read_with_actions(self) -> DataFrame:
         """The rows as they are now, and whether the last upsert inserted, replaced or kept each."""
-        parts = list(self._manifest().parts)
+        writes = self._current_writes()
         key, row = F.struct(*self.keys).alias("key"), F.struct(*self.columns)
-        before = self._rows(parts[:-1]).select(key, row.alias("old"))
-        change = self._scan(parts[-1:]).select(key, row.alias("new"), _REMOVED)
+        before = self._rows(writes[:-1]).select(key, row.alias("old"))
+        change = self._scan(writes[-1:]).select(key, row.alias("new"), _REMOVED)
         action = (
             F.when(F.col("new").isNull(), "kept")
             .when(F.col("old").isNull(), "inserted")
@@ -176,19 +154,21 @@ class KeyedTable(Table):
             .select("row.*", "action")
         )
 
+    def _rows(self, writes: Sequence[str]) -> DataFrame:
+        rows = self._scan(writes[:1])
+        if len(writes) > 1:
+            changes = self._latest(writes[1:])
+            rows = self._without(rows, changes).unionByName(changes)
+        return rows.where(F.col(_REMOVED).isNull()).select(self.columns)
+
+    def _latest(self, writes: Sequence[str]) -> DataFrame:
+        changes = self._scan(writes)
+        if len(writes) == 1:
+            return changes
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        numbered = changes.withColumn("_write", F.substring_index(folder, ".", 1).cast("long"))
+        return last_per_key(numbered, self.keys, ["_write"]).drop("_write")
+
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         taken = others.select(F.struct(*self.keys).alias("_key"))
         return rows.join(taken, F.struct(*self.keys) == F.col("_key"), "left_anti")
-
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(parts)
-        tagged = (self._scan([part]).withColumn("_part", F.lit(at)) for at, part in enumerate(parts))
-        return last_per_key(reduce(DataFrame.unionByName, tagged), self.keys, ["_part"]).drop("_part")
-
-    def _rows(self, parts: Sequence[str]) -> DataFrame:
-        rows = self._scan(parts[:1])
-        if len(parts) > 1:
-            changes = self._merged(parts[1:])
-            rows = self._without(rows, changes).unionByName(changes)
-        return rows.where(F.col(_REMOVED).isNull()).select(self.columns)

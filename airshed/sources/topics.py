@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.messages import ARRIVAL
 from airshed.schemas import MESSAGE
-from airshed.sources.tables import Batch, Table
+from airshed.sources.tables import ADDED, Batch, Table
 
 
 class Topic(Protocol):
@@ -36,11 +36,11 @@ class FolderTopic(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = MESSAGE):
-        super().__init__(spark, path, schema, merge_every=None)
+        super().__init__(spark, path, schema)
 
     def read_stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on a first start."""
-        return self.spark.readStream.schema(self._file_schema).parquet(f"{self.path}/added-*")
+        return self.spark.readStream.schema(self._file_schema).parquet(f"{self.path}/*.{ADDED}.*")
 
 
 @dataclass(frozen=True)

@@ -49,6 +49,9 @@ COUNTRY_HOUR = """
     avg_value DOUBLE, max_sensor_avg DOUBLE
 """
 
+# A table that every batch reads is compacted after this many batches.
+_COMPACT_AFTER = 32
+
 # A batch that touches more hours than this reads stored rows without a filter on time.
 _MOST_HOURS_IN_FILTER = 100
 
@@ -66,7 +69,8 @@ def latest_readings(readings: DataFrame, path: str, clock_lead: timedelta = HOUR
     Readings timed more than ``clock_lead`` after their arrival are ignored, since one of them
     would stay the newest for as long as its clock is ahead.
     """
-    table = KeyedTable(readings.sparkSession, f"{path}/latest", LATEST_READING, SERIES)
+    spark = readings.sparkSession
+    table = KeyedTable(spark, f"{path}/latest", LATEST_READING, SERIES, _COMPACT_AFTER)
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("event_ts"))
 
     def at_rank(rank: int, name: str) -> Column:
@@ -132,7 +136,7 @@ def reporting_sessions(
     sessions that they may extend or join.
     """
     key = ("sensor_id", "first_ts")
-    table = KeyedTable(readings.sparkSession, f"{path}/sessions", SESSION, key)
+    table = KeyedTable(readings.sparkSession, f"{path}/sessions", SESSION, key, _COMPACT_AFTER)
     in_order = Window.partitionBy("sensor_id").orderBy("first_ts")
 
     def update(fresh: DataFrame, batch: Batch) -> None:
@@ -173,7 +177,7 @@ def pm25_alerts(
     the late reading or from the start of the alert into which it falls.
     """
     spark = readings.sparkSession
-    table = KeyedTable(spark, f"{path}/alerts", ALERT, ("sensor_id", "raised_at"))
+    table = KeyedTable(spark, f"{path}/alerts", ALERT, ("sensor_id", "raised_at"), _COMPACT_AFTER)
     history = Table(spark, f"{path}/readings", PARTICLE_READING)
 
     def update(fresh: DataFrame, batch: Batch) -> None:
@@ -228,7 +232,9 @@ def country_hourly(readings: DataFrame, path: str, locations: DataFrame) -> View
     keys = ("country", "parameter_id", "hour_start")
     spark = readings.sparkSession
     table = KeyedTable(spark, f"{path}/country_hours", COUNTRY_HOUR, keys)
-    sensor_hours = KeyedTable(spark, f"{path}/sensor_hours", SENSOR_HOUR, (*keys, "sensor_id"))
+    sensor_hours = KeyedTable(
+        spark, f"{path}/sensor_hours", SENSOR_HOUR, (*keys, "sensor_id"), _COMPACT_AFTER
+    )
 
     def update(changed: DataFrame, batch: Batch) -> None:
         sensor_hours.upsert(changed, batch)
