@@ -1,7 +1,7 @@
-"""All jobs by name. Each takes a session and the folder of input tables, and returns a DataFrame."""
+"""All jobs by name. Each takes a session and the input tables' folder, and returns a DataFrame."""
 
 from airshed.plans.archive import backfill, topics
-from airshed.plans.audit import delivery, lateness, registry
+from airshed.plans.audit import delivery, feeds, lateness, registry
 from airshed.plans.geography import comparisons, network, regions
 from airshed.plans.ingest import catalog, cycle
 from airshed.plans.models import mixtures, patterns, regressions
@@ -21,7 +21,9 @@ _ALL = (
     cycle.ingest_cycle,
     cycle.ingest_crash_recovery,
     cycle.normalize_measurements,
+    cycle.incremental_readings,
     cycle.advance_cursors,
+    cycle.sensor_poll_progress,
     cycle.ingest_stats,
     topic_jobs.stream_clean_records,
     topic_jobs.stream_minute_revisions,
@@ -49,6 +51,9 @@ _ALL = (
     extracts.serving_rollups,
     delivery.message_funnel,
     delivery.lost_deliveries,
+    delivery.rewind_cursors,
+    feeds.payload_field_drift,
+    feeds.refetched_measurements,
     lateness.lateness_what_if,
     lateness.delivery_lag_by_sensor,
     registry.cursor_health,

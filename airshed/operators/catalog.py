@@ -1,13 +1,16 @@
 """The API's catalogues of parameters, locations and sensors, reduced to one row per entry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
 from airshed.functions.geo import on_earth, position
 from airshed.operators.decoding import page_records
 from airshed.operators.dedup import last_per_key
-from airshed.schemas import API_PARAMETER
+from airshed.schemas import API_LOCATION, API_PARAMETER, API_SENSOR
+
+# Listings are numbered by page and position. The API puts at most a thousand on a page.
+_POSITIONS_PER_PAGE = 1_000_000
 
 
 def parameter_ids(pages: DataFrame) -> DataFrame:
@@ -24,6 +27,32 @@ def parameter_ids(pages: DataFrame) -> DataFrame:
     return last_per_key(usable, ["code"], ["page_no", "pos"]).select("code", "parameter_id")
 
 
+def location_listings(pages: DataFrame) -> DataFrame:
+    """One listing per record in the pages of the location catalogue."""
+    return page_records(pages, API_LOCATION).select(
+        _listing_id(),
+        F.col("record.id").alias("location_id"),
+        "record.name",
+        F.col("record.country.code").alias("country"),
+        F.col("record.provider.name").alias("provider"),
+        F.col("record.isMonitor").alias("is_monitor"),
+        F.col("record.coordinates.latitude").alias("lat"),
+        F.col("record.coordinates.longitude").alias("lon"),
+        F.array_distinct(F.array_compact("record.sensors.parameter.id")).alias("parameter_ids"),
+    )
+
+
+def sensor_listings(pages: DataFrame) -> DataFrame:
+    """One listing per record in the pages of each location's sensors."""
+    return page_records(pages, API_SENSOR).select(
+        _listing_id(), "location_id", F.col("record.id").alias("sensor_id"), "record.name"
+    )
+
+
+def _listing_id() -> Column:
+    return (F.col("page_id") * _POSITIONS_PER_PAGE + F.col("pos")).alias("listing_id")
+
+
 def current_locations(listings: DataFrame) -> DataFrame:
     """Each location as its latest listing has it, even where an earlier one is fuller."""
     known = listings.where(present("location_id"))

@@ -49,6 +49,14 @@ class Scope:
             if text and not re.match(numbers_pattern(count), text):
                 raise ValueError(f"{text!r} is not {count} comma-separated decimal numbers")
 
+    @property
+    def centre_coordinates(self) -> tuple[float, float] | None:
+        """The centre as (lat, lon), if the scope has one."""
+        if not self.centre:
+            return None
+        lat, lon = self.centre.split(",")
+        return float(lat), float(lon)
+
     def covers(self) -> Column:
         """True if the row's ``lat`` and ``lon`` lie in the area."""
         if self.bbox:

@@ -29,8 +29,9 @@ def serving_items(windows: DataFrame) -> DataFrame:
     keyed = windows.where(present("sensor_id")).withColumns(
         {"pk": series_key(), "sk": F.col("window_end_utc")}
     )
-    winners = last_per_key(keyed, ITEM_KEY, ["count", "units", "location_id", "parameter_name"])
-    return winners.select(
+    # The key implies the sensor, which sorts faster as a number than as the start of a text.
+    precedence = ["count", "units", "location_id", "parameter_name"]
+    return last_per_key(keyed, ["sensor_id", "sk", "pk"], precedence).select(
         *ITEM_KEY,
         "sensor_id",
         "parameter_name",

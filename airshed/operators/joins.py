@@ -18,6 +18,9 @@ TARGETS_PER_SALT = 512
 # Bounds the list of busy keys, which is broadcast. Any other key has at most one row in this many.
 MOST_SALTED_KEYS = 10_000
 
+# More salts than a cluster has cores would spread nothing further.
+MOST_SALTS = 50_000
+
 # The rows of a stream cannot be counted beforehand, so all its keys get this many salts.
 STREAM_SALTS = 16
 
@@ -40,7 +43,9 @@ def look_up(
     """Join many facts to a dimension that has one row per key.
 
     A dimension within the broadcast limit is broadcast, and the facts stay where they are. For a
-    larger one the facts' keys are counted first, and busy keys are salted by ``spread_by``.
+    larger one the facts' keys are counted first, and busy keys are salted by ``spread_by``. That
+    reads the facts twice, so costly ones should be materialised. So should a dimension that is
+    itself a join, whose size the planner takes to be the product of both sides.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
@@ -110,6 +115,7 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Data
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MOST_SALTED_KEYS)
+        .withColumn("_salts", F.least("_salts", F.lit(MOST_SALTS)))
     )
     listed = busy.toArrow()
     return rows.sparkSession.createDataFrame(listed, busy.schema) if len(listed) else None

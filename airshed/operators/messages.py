@@ -1,13 +1,14 @@
 """The JSON messages of the raw, clean and revision topics: how each is written and read."""
 
 from collections.abc import Collection
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
 from airshed.functions.json_text import with_bare_nan
-from airshed.functions.times import utc_text
+from airshed.functions.times import shifted, utc_text
 from airshed.operators.decoding import with_record
 from airshed.operators.readings import EVENT_FIELDS, flat_event, with_event_time
 from airshed.operators.windows import WINDOW_KEY
@@ -18,9 +19,14 @@ ARRIVAL = ("broker_ts", "msg_id", "msg_part")
 # Why validation rejects a message, in the order in which the reasons are tried.
 MALFORMED, BAD_TIME, NO_VALUE = REJECTIONS = ("malformed", "bad_time", "no_value")
 
+# The reason that the optional guard against fast clocks adds.
+FUTURE_TIME = "future_time"
+
+# The fields of a raw event that may hold a bare NaN or infinity.
+EVENT_NUMBERS = ("value", "lat", "lon")
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _OMIT_NULLS = {"ignoreNullFields": "true"}
-_NUMBERS = ("value", "lat", "lon")
 _ALWAYS_DECODED = ("sensor_id", "parameter_id", "value", "datetime_utc")
 
 
@@ -56,7 +62,7 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
     All nine fields are written, null or not, and NaN and infinities are written bare. The ``kept``
     columns of an event stay beside its message.
     """
-    payload = with_bare_nan(F.to_json(F.struct(*_nested_event()), _KEEP_NULLS), _NUMBERS)
+    payload = with_bare_nan(F.to_json(F.struct(*_nested_event()), _KEEP_NULLS), EVENT_NUMBERS)
     return events.select(
         F.col("page_id").alias("msg_id"),
         F.col("pos").alias("msg_part"),
@@ -77,7 +83,7 @@ def parse_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) ->
     flat = [name for name in EVENT_FIELDS if name in fields or name in _ALWAYS_DECODED]
     nested = dict.fromkeys(EVENT_FIELDS[name].partition(".")[0] for name in flat)
     schema = ", ".join(f"{name} {RAW_EVENT_TYPES[name]}" for name in nested)
-    events = with_record(messages, schema, _NUMBERS).select("*", *flat_event("record.", flat))
+    events = with_record(messages, schema, EVENT_NUMBERS).select("*", *flat_event("record.", flat))
     rejection = (
         F.when(F.col("record").isNull(), MALFORMED)
         .when(F.col("event_ts").isNull(), BAD_TIME)
@@ -86,6 +92,12 @@ def parse_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) ->
     return with_event_time(events).withColumn("rejection", rejection).drop("record")
 
 
+def with_clock_guard(events: DataFrame, lead: timedelta) -> DataFrame:
+    """Also reject the parsed events that are timed more than ``lead`` after their own arrival."""
+    ahead = F.when(F.col("event_ts") > shifted("broker_ts", lead), FUTURE_TIME)
+    return events.withColumn("rejection", F.coalesce("rejection", ahead))
+
+
 def dead_letters(events: DataFrame) -> DataFrame:
     """The messages that :func:`parse_events` rejected, with their original bytes and ``reason``."""
     rejected = events.where(present("rejection"))

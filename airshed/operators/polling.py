@@ -12,6 +12,10 @@ from airshed.operators.decoding import page_records
 from airshed.operators.joins import look_up
 from airshed.operators.readings import with_event_time
 from airshed.schemas import API_MEASUREMENT
+from airshed.workspace import written
+
+# A page holds up to a thousand records, so even a few pages of a busy sensor are worth a task.
+PAGES_PER_SALT = 10
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
     An event keeps the columns of its page and its registry row, and has its ``pos`` in the page
     and its ``event_ts``. Repeats, null values and unreadable times all stay.
     """
-    registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner")
+    registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner", PAGES_PER_SALT)
     default_lat, default_lon = poll.default_coordinates or (None, None)
     records = page_records(registered, API_MEASUREMENT, ("value", "latitude", "longitude"))
     events = records.withColumn("time", _measured_at()).withColumns(
@@ -89,7 +93,7 @@ def new_events(pages: DataFrame, registry: DataFrame, cursors: DataFrame, poll:
 
     The cursor's own instant is read again, so nothing that shares it is lost.
     """
-    events = page_events(pages, registry.join(cursors, "sensor_id", "left"), poll)
+    events = page_events(pages, written(registry.join(cursors, "sensor_id", "left")), poll)
     since = F.coalesce("cursor_ts", instant(poll.first_read_from))
     return events.where(F.col("event_ts") >= since).drop("cursor_ts")
 

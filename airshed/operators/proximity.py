@@ -5,7 +5,7 @@ A dense town has quadratically many such links, so they are never listed. As in
 become one node, and only the few cubes around a node are examined for a link to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ from airshed.workspace import checkpointed, written
 # The most points of one connected group that a task searches in memory.
 POINTS_PER_TASK = 4_000
 
+_UNREACHED = -1
+
 
 def proximity_graph(
     points: DataFrame, radius_m: float, on: Sequence[str] = ()
@@ -137,27 +139,35 @@ def hops_from_sources(
 def _search_in_tasks(points: DataFrame, radius_m: float, hops: int) -> DataFrame:
     longest_chord_m = 2 * EARTH_RADIUS_M * np.sin(radius_m / (2 * EARTH_RADIUS_M))
 
-    def search(group: pa.Table) -> pa.Table:
-        return _search(group, longest_chord_m, hops)
-
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, sources = batch["points"].flatten().flatten()
+            axes = np.stack([axis.to_numpy() for axis in positions.flatten()])
+            source = np.array(sources.fill_null(0))
+            steps = np.where(sources.is_valid(), 0, _UNREACHED).astype(np.int32)
+            starts = np.cumsum(batch["points"].value_lengths().to_numpy())[:-1]
+            for group in zip(*(np.split(each, starts, axis=-1) for each in (axes, source, steps))):
+                _search(*group, longest_chord_m)
+            found = pa.record_batch({"position": positions, "hops": steps + hops, "source": source})
+            yield found.filter(steps != _UNREACHED)
+
+    groups = (
+        points.repartition("component")
+        .groupBy("component")
+        .agg(F.collect_list(F.struct("position", "source")).alias("points"))
+        .where(F.array_max("points.source").isNotNull())
+    )
     position = points.schema["position"].dataType.simpleString()
-    schema = f"position {position}, hops INT, source BIGINT"
-    return points.groupBy("component").applyInArrow(search, schema)
-
-
-def _search(group: pa.Table, longest_chord_m: float, first_hops: int) -> pa.Table:
-    positions = group["position"].combine_chunks()
-    axes = [positions.field(axis).to_numpy() for axis in AXES]
-    source = group["source"].fill_null(0).to_numpy().copy()
-    reached = group["source"].is_valid().to_numpy().copy()
-    hops = np.full(len(group), first_hops, dtype=np.int32)
-    frontier = np.flatnonzero(reached)
-    while len(frontier):
+    return groups.mapInArrow(search_all, f"position {position}, hops INT, source BIGINT")
+
+
+def _search(axes: np.ndarray, source: np.ndarray, steps: np.ndarray, longest_chord_m: float):
+    """Fill in the ``source`` and ``steps`` of one group's points, starting from those at step 0."""
+    frontier = np.flatnonzero(steps == 0)
+    while len(frontier) and len(ahead := np.flatnonzero(steps == _UNREACHED)):
         frontier = frontier[np.argsort(source[frontier])]
-        ahead = np.flatnonzero(~reached)
         squares = sum(np.subtract.outer(axis[ahead], axis[frontier]) ** 2 for axis in axes)
         linked = squares <= longest_chord_m**2
         found = linked.any(axis=1)
         via, frontier = frontier[linked.argmax(axis=1)[found]], ahead[found]
-        source[frontier], hops[frontier], reached[frontier] = source[via], hops[via] + 1, True
-    return pa.table({"position": positions, "hops": hops, "source": source}).filter(reached)
+        source[frontier], steps[frontier] = source[via], steps[via] + 1

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import HOUR, floor_to
+from airshed.functions.times import HOUR, floor_to, instant
 from airshed.operators.dedup import first_per_key
 from airshed.operators.messages import REJECTIONS
-from airshed.operators.polling import page_events
+from airshed.operators.polling import Poll, page_events
 from airshed.operators.readings import IDENTITY, is_valid
 from airshed.plans.loading import load_cursors, load_events, load_registry
 from airshed.plans.settings import POLL
+from airshed.schemas import CURSOR
 from airshed.sources.inputs import read_input
+from airshed.sources.tables import Table
+from airshed.workspace import new_folder, written
 
 
 def funnel(events: DataFrame) -> DataFrame:
@@ -60,9 +63,43 @@ def undelivered(passed: DataFrame, received: DataFrame) -> DataFrame:
     )
 
 
-def lost_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find measurements that a cursor has passed although they never reached the topic intact."""
-    polled = load_registry(spark, data_dir).join(load_cursors(spark, data_dir), "sensor_id")
+def _lost(spark: SparkSession, data_dir: str, cursors: DataFrame) -> DataFrame:
+    polled = written(load_registry(spark, data_dir).join(cursors, "sensor_id"))
     events = page_events(read_input(spark, data_dir, "measurement_pages"), polled, POLL)
     passed = events.where(F.col("event_ts") < F.col("cursor_ts"))
     return undelivered(passed, load_events(spark, data_dir))
+
+
+def lost_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find measurements that a cursor has passed although they never reached the topic intact."""
+    return _lost(spark, data_dir, load_cursors(spark, data_dir))
+
+
+def rewound(cursors: DataFrame, lost: DataFrame, poll: Poll) -> DataFrame:
+    """Each cursor moved back to its sensor's first lost reading, beside its ``previous_ts``.
+
+    A cursor in the future would hide all new readings, so it goes back at least as far as that of
+    a sensor which was never polled.
+    """
+    losses = lost.groupBy("sensor_id").agg(
+        F.count("*").alias("lost_readings"), F.min("event_ts").alias("first_lost_ts")
+    )
+    cursor = F.col("cursor_ts")
+    afresh = F.when(cursor > instant(poll.as_of), instant(poll.first_read_from))
+    return cursors.join(losses, "sensor_id", "left").select(
+        "sensor_id",
+        cursor.alias("previous_ts"),
+        F.least(cursor, "first_lost_ts", afresh).alias("cursor_ts"),
+        F.coalesce("lost_readings", F.lit(0)).alias("lost_readings"),
+    )
+
+
+def rewind_cursors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, poll: Poll = POLL
+) -> DataFrame:
+    """Move cursors back and save them, so that the next polling cycle sends what was lost."""
+    cursors = Table(spark, f"{work_dir or new_folder(spark, 'rewind')}/cursors", CURSOR)
+    previous = cursors.read() if cursors.exists() else load_cursors(spark, data_dir)
+    moves = written(rewound(previous, _lost(spark, data_dir, previous), poll))
+    cursors.replace(moves)
+    return moves

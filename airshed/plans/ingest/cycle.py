@@ -143,6 +143,13 @@ def normalize_measurements(spark: SparkSession, data_dir: str, poll: Poll = POLL
     return events.select("page_id", "pos", *EVENT_FIELDS)
 
 
+def incremental_readings(spark: SparkSession, data_dir: str, poll: Poll = POLL) -> DataFrame:
+    """List the measurements that a cycle over the whole network would send, without publishing."""
+    pages = read_input(spark, data_dir, "measurement_pages")
+    events = new_events(pages, load_registry(spark, data_dir), load_cursors(spark, data_dir), poll)
+    return events.select("page_id", "pos", *IDENTITY, "location_id", "value")
+
+
 def _network_progress(
     spark: SparkSession, data_dir: str, cursors: DataFrame, poll: Poll
 ) -> DataFrame:
@@ -165,6 +172,12 @@ def advance_cursors(
     )
 
 
+def sensor_poll_progress(spark: SparkSession, data_dir: str, poll: Poll = POLL) -> DataFrame:
+    """Report how many events wait behind each sensor's cursor, and the time of the newest."""
+    progress = _network_progress(spark, data_dir, load_cursors(spark, data_dir), poll)
+    return progress.fillna(0, ["events"])
+
+
 def ingest_stats(spark: SparkSession, data_dir: str, poll: Poll = POLL) -> DataFrame:
     """Report the totals of a polling cycle over the whole network, without publishing."""
     return cycle_totals(_network_progress(spark, data_dir, load_cursors(spark, data_dir), poll))

@@ -13,6 +13,7 @@ from airshed.operators.quantiles import Quantile, exact_quantiles
 from airshed.operators.readings import SERIES, measurements
 from airshed.plans.loading import load_locations, load_readings
 from airshed.plans.quality.repairs import in_one_unit
+from airshed.workspace import checkpointed
 
 
 def coverage_cube(readings: DataFrame, locations: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def coverage_cube(readings: DataFrame, locations: DataFrame) -> DataFrame:
     cube multiplies series and not readings.
     """
     dimensions = ("country", "provider", "parameter_id")
-    series = readings.where(present(*SERIES)).groupBy(*SERIES, "location_id").count()
+    series = checkpointed(readings.where(present(*SERIES)).groupBy(*SERIES, "location_id").count())
     operators = locations.select("location_id", "country", "provider")
     return (
         look_up(series, operators, ["location_id"], ["sensor_id"])

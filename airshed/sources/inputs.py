@@ -30,8 +30,10 @@ def stream_input(
     reader = spark.readStream.schema(INPUT_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    name = f"{table}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return _on_all_cores(reader.parquet(f"{data_dir}/{{{table}.parquet}}"), data_dir, table)
+    pattern = f"{{{name}}}" if Folder(spark, data_dir).is_file(name) else name
+    return _on_all_cores(reader.parquet(f"{data_dir}/{pattern}"), data_dir, table)
 
 
 def _on_all_cores(rows: DataFrame, data_dir: str, table: str) -> DataFrame:

@@ -20,6 +20,7 @@ from airshed.operators.messages import (
     dead_letters,
     parse_events,
     revision_messages,
+    with_clock_guard,
 )
 from airshed.operators.readings import ALLOWED_LATENESS, EVENT_FIELDS, IDENTITY
 from airshed.operators.windows import WINDOW_SERIES, window_averages, with_text_bounds
@@ -45,17 +46,23 @@ def application(
     outputs: Outputs,
     lateness: timedelta = ALLOWED_LATENESS,
     window: timedelta = MINUTE,
+    clock_lead: timedelta | None = None,
 ) -> StreamJob:
     """Parse, validate, deduplicate and average a stream of raw messages.
 
     Each reading goes to ``clean`` once. Each window that a batch changes, open or not, goes to
     ``revisions`` and replaces its item in ``serving``. Messages that fail validation go to
     ``dead_letters``; they never move the watermark.
+
+    All sensors share that watermark, so one clock that runs years ahead makes every other reading
+    late. With a ``clock_lead``, a reading timed further ahead of its arrival is rejected instead.
     """
     needed = (*EVENT_FIELDS, *ARRIVAL) if outputs.clean else (*WINDOW_SERIES, "value")
     events = parse_events(messages, needed)
+    if clock_lead is not None:
+        events = with_clock_guard(events, clock_lead)
     columns = [name for name in needed if name not in IDENTITY]
-    readings = first_arrivals(events, columns, ARRIVAL, lateness)
+    readings = first_arrivals(events.where(~present("rejection")), columns, ARRIVAL, lateness)
 
     branches = {}
     if outputs.clean:
