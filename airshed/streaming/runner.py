@@ -28,17 +28,26 @@ _REQUIRED_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.ena
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. Copies of a late reading that arrive in one batch count as one late row."""
+    """What a run did, and in ``state_rows`` how many readings and windows it still remembers.
+
+    Copies of a late reading that arrive in one batch count as one late row.
+    """
 
     batches: int
     late_rows: int
+    state_rows: int
 
     @classmethod
     def of(cls, query: StreamingQuery) -> "RunReport":
         """Sum up the progress that Spark has kept of a query."""
-        batches = [progress for progress in query.recentProgress if progress.numInputRows]
-        operators = [operator for progress in batches for operator in progress.stateOperators]
-        return cls(len(batches), sum(each.numRowsDroppedByWatermark for each in operators))
+        batches = late_rows = state_rows = 0
+        for progress in query.recentProgress:
+            operators = progress.stateOperators
+            batches += progress.numInputRows > 0
+            # Each branch of a query drops the same rows.
+            late_rows += max((each.numRowsDroppedByWatermark for each in operators), default=0)
+            state_rows = sum(each.numRowsTotal for each in operators)
+        return cls(batches, late_rows, state_rows)
 
 
 @dataclass(frozen=True)

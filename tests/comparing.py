@@ -1,7 +1,10 @@
 """Comparing results without regard to row order or to floating-point noise."""
 
+import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,6 +28,19 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(map(_plain, row.values())) for row in table.to_pylist())
 
 
+def payloads(messages: DataFrame) -> list[dict]:
+    """The JSON objects that messages carry, by message number."""
+    numbered = rows(messages, "msg_id", "msg_part", "payload")
+    return [json.loads(payload) for *_, payload in numbered]
+
+
+def plan(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(unordered) -> list[tuple]:
     """Sort by the exact values first, so that noise in a float cannot change the order."""
 

@@ -52,6 +52,27 @@ def event(time: str, value, sensor_id=7, parameter_id=1, location_id=70, **field
     }
 
 
+def archived(events, arrived: str = "23:00") -> list[dict]:
+    """Raw events as rows of the archive, in the given order."""
+    return [
+        {"reading_id": number, "broker_ts": at(arrived), **each}
+        for number, each in enumerate(events)
+    ]
+
+
+def location(location_id: int, lat, lon, **fields) -> dict:
+    """A location's only listing."""
+    return {"listing_id": location_id, "location_id": location_id, "lat": lat, "lon": lon, **fields}
+
+
+def sensors(*listed: tuple[int | None, int]) -> list[dict]:
+    """Listings of (sensor, location), in the given order."""
+    return [
+        {"listing_id": number, "sensor_id": sensor_id, "location_id": location_id}
+        for number, (sensor_id, location_id) in enumerate(listed)
+    ]
+
+
 def messages(payloads, first_id: int = 0, arrived: str = "23:00") -> list[dict]:
     """Messages in the given order; a dict is written as JSON."""
     return [

@@ -4,15 +4,20 @@ import pytest
 
 from airshed import cross_check
 from airshed.jobs import JOBS
-from tests.comparing import assert_as_stated
+from tests.comparing import assert_as_stated, plan
 
 STATED = [name for name in JOBS if cross_check.has(name)]
 
+# Steps that pair all rows with all rows, or that call Python once per row.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, samples, name):
     data_dir = f"{samples}/sf0.01"
-    assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert [step for step in SLOW_STEPS if step in plan(result)] == []
+    assert_as_stated(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
