@@ -41,12 +41,14 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def clustered_shapes(readings: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Group the daily profiles by k-means."""
+    """Group the daily profiles by k-means, into fewer clusters if there are fewer shapes."""
     profiles = checkpointed(daily_profiles(readings))
-    if profiles.isEmpty():
+    k = profiles.select("profile").distinct().limit(clusters).count()
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(predictionCol="cluster", k=clusters, seed=seed).fit(vectors)
+    # The fit fails unless seeding finds k different centres, and a step may find only one.
+    model = KMeans(predictionCol="cluster", k=k, initSteps=k, seed=seed).fit(vectors)
     return model.transform(vectors).drop("features")
 
 
