@@ -93,7 +93,8 @@ def sensors_in_scope(
 def scope_codes(scopes: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ``scope_id`` and ``code`` asked for; ``parameter_id`` is null if unknown."""
     asked = scopes.select("scope_id", F.explode(read_codes(F.col("parameter_codes"))).alias("code"))
-    return look_up(asked, catalog, ["code"], ["scope_id"]).select("scope_id", "code", "parameter_id")
+    resolved = look_up(asked, catalog, ["code"], ["scope_id"])
+    return resolved.select("scope_id", "code", "parameter_id")
 
 
 def locations_in_scopes(scopes: DataFrame, catalog: DataFrame, locations: DataFrame) -> DataFrame:

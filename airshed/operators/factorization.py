@@ -60,7 +60,9 @@ def _starting_profiles(rows: DataFrame, count: int) -> np.ndarray:
     return _unit_sums(np.maximum(likeness[chosen], 0) + 0.01)
 
 
-def _normal_equations(rows: DataFrame, profiles: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _normal_equations(
+    rows: DataFrame, profiles: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The squared error under ``profiles``, and each column's equations for better ones."""
     count, width = profiles.shape
 

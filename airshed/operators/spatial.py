@@ -69,7 +69,8 @@ def pairs_within(
     return (
         sharded_join(visits, homes, [*on, "_cell"])
         .where(within("position", "near.position", radius_m))
-        .select(*probes.columns, "near", distance_m("position", "near.position").alias("distance_m"))
+        .withColumn("distance_m", distance_m("position", "near.position"))
+        .select(*probes.columns, "near", "distance_m")
     )
 
 

@@ -48,8 +48,8 @@ def polling_health(
 
 def cursor_health(spark: SparkSession, data_dir: str, poll: Poll = POLL) -> DataFrame:
     """Report missing, stale, future and orphaned cursors, and failed fetches, per sensor."""
-    pages = read_input(spark, data_dir, "measurement_pages")
-    return polling_health(load_registry(spark, data_dir), load_cursors(spark, data_dir), pages, poll)
+    registry, cursors = load_registry(spark, data_dir), load_cursors(spark, data_dir)
+    return polling_health(registry, cursors, read_input(spark, data_dir, "measurement_pages"), poll)
 
 
 def mismatches(archive: DataFrame, registry: DataFrame) -> DataFrame:

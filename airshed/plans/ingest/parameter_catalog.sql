@@ -1,6 +1,7 @@
 -- The id listed last for each code.
 WITH pages AS (
-    SELECT page_no, CASE WHEN json_valid(body) THEN json_extract(body, '$.results[*]') END AS results
+    SELECT page_no,
+        CASE WHEN json_valid(body) THEN json_extract(body, '$.results[*]') END AS results
     FROM parameter_pages
 ), records AS (
     SELECT page_no, unnest(results) AS j, unnest(range(len(results))) AS pos FROM pages

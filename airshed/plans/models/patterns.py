@@ -83,7 +83,9 @@ def sensor_days(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         )
     )
     usual_level = F.median("level").over(Window.partitionBy(*SERIES))
-    scores = (F.coalesce(clipped(F.max(name), 0.0, 1.0), F.lit(0.0)).alias(name) for name in SYMPTOMS)
+    scores = (
+        F.coalesce(clipped(F.max(name), 0.0, 1.0), F.lit(0.0)).alias(name) for name in SYMPTOMS
+    )
     return (
         series_days.withColumn("muffled", 1 - 3 * F.try_divide("level", usual_level))
         .groupBy("sensor_id", "day")

@@ -94,7 +94,8 @@ def calibrate_low_cost_sensors(
     spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """Learn from units beside reference monitors how to correct all low-cost units."""
-    return calibrated(load_readings(spark, data_dir), load_locations(spark, data_dir), trained_until)
+    locations = load_locations(spark, data_dir)
+    return calibrated(load_readings(spark, data_dir), locations, trained_until)
 
 
 def next_hour_forecasts(readings: DataFrame, trained_until: datetime) -> DataFrame:
@@ -113,7 +114,7 @@ def next_hour_forecasts(readings: DataFrame, trained_until: datetime) -> DataFra
     def ordinary(move: str) -> Column:
         return clipped(move, -_ORDINARY_CHANGE, _ORDINARY_CHANGE)
 
-    past = {"last_hour": move_to(-1, -1), "last_hours": move_to(-3, -1), "last_day": move_to(-24, -1)}
+    past = {f"last_{hours}h": move_to(-hours, -1) for hours in (1, 3, 24)}
     usual = F.avg(ordinary("next_hour")).over(by_time_of_day.rangeBetween(-7 * 24, -24))
     hours = checkpointed(
         hourly_pm25(readings)

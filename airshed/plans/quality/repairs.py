@@ -72,7 +72,9 @@ def in_one_unit(readings: DataFrame) -> DataFrame:
 
     The last two are null where the units are unknown.
     """
-    plain = F.struct(plain_name("parameter_name").alias("name"), plain_units("units").alias("units"))
+    plain = F.struct(
+        plain_name("parameter_name").alias("name"), plain_units("units").alias("units")
+    )
     converted = in_standard_units(F.col("value"), F.col("plain.name"), F.col("plain.units"))
     return (
         measurements(readings)

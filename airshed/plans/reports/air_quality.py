@@ -104,10 +104,10 @@ def worst_locations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bands(readings: DataFrame, limits: Mapping[int, Sequence[float]] = BAND_LIMITS) -> DataFrame:
     """Per location and hour, the highest band of any parameter, and the lowest id that has it."""
-    parameter = F.col("parameter_id")
+    parameter, mean = F.col("parameter_id"), F.col("mean")
     band = F.coalesce(
         *(
-            F.when(parameter == known, 1 + sum((F.col("mean") > step).cast("int") for step in steps))
+            F.when(parameter == known, 1 + sum((mean > step).cast("int") for step in steps))
             for known, steps in limits.items()
         )
     )

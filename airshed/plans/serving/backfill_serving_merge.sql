@@ -15,7 +15,8 @@ WITH windows AS (
     FROM windows w
     WHERE sensor_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY pk, sk ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
+        PARTITION BY pk, sk
+        ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
 )
 SELECT items.*, CASE WHEN stored.pk IS NULL THEN 'inserted' ELSE 'replaced' END AS action
 FROM items LEFT JOIN serving_items stored USING (pk, sk)

@@ -32,7 +32,7 @@ def export_sparse_items(
 
 
 def rolled_up(items: DataFrame) -> DataFrame:
-    """Items per hour and per day of their window's start: a mean weighted by count, and the peak."""
+    """Items per hour and day of their window's start: a mean weighted by count, and the peak."""
     periods = F.array(
         *(
             F.struct(F.lit(level).alias("level"), floor_to("start", width).alias("period_start"))

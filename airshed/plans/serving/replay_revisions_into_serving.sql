@@ -8,7 +8,8 @@ WITH offered AS (
     FROM fold_window_revisions w
     WHERE sensor_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY pk, sk ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
+        PARTITION BY pk, sk
+        ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
 ), items AS (
     SELECT offered.* FROM offered LEFT JOIN serving_items stored USING (pk, sk)
     WHERE stored.count IS NULL OR offered.count > stored.count

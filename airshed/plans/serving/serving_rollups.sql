@@ -3,7 +3,8 @@ WITH items AS (
     SELECT *,
         CASE WHEN regexp_full_match(window_start_utc,
                 '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
-            THEN try_cast(regexp_replace(window_start_utc, '^(.{19}(\.\d+)?)$', '\1Z') AS TIMESTAMPTZ)
+            THEN try_cast(
+                regexp_replace(window_start_utc, '^(.{19}(\.\d+)?)$', '\1Z') AS TIMESTAMPTZ)
         END AT TIME ZONE 'UTC' AS started
     FROM serving_items
 )

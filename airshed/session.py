@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 is less than a micro-batch needs, which then compiles its code anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,6 +12,10 @@ class Folder:
         self._root = self._path_type(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_on_local_disk(self) -> bool:
+        """Tell whether the folder is reached as ``file:``."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         return sorted(match.getName() for match in self._matches(pattern))

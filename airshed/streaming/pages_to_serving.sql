@@ -20,7 +20,8 @@ WITH kept AS (
     FROM windows w
     WHERE sensor_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY pk, sk ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
+        PARTITION BY pk, sk
+        ORDER BY count DESC, w.units DESC, location_id DESC, parameter_name DESC)
 )
 SELECT * FROM items
 UNION ALL

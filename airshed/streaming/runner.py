@@ -1,5 +1,6 @@
 """Running a stream: either continuously, or until it has caught up with its source."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,8 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import interval_text
 from airshed.session import is_local, using_settings
+from airshed.sources.files import Folder
 from airshed.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 # Used unless the session says otherwise. State lives on disk, and a commit uploads only changes.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +25,15 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk Hadoop keeps checksums itself, and Spark's default starts processes to rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Spark refuses a stateful operator after an aggregation in update mode, because that may emit a
 # key again or behind the watermark. `first_arrivals` is such an aggregation but does neither.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
@@ -39,7 +52,7 @@ class RunReport:
 
     @classmethod
     def of(cls, query: StreamingQuery) -> "RunReport":
-        """Sum up the progress that Spark has kept of a query."""
+        """Sum up the progress that Spark has kept of a query, and warn of late rows."""
         batches = late_rows = state_rows = 0
         for progress in query.recentProgress:
             operators = progress.stateOperators
@@ -47,6 +60,8 @@ class RunReport:
             # Each branch of a query drops the same rows.
             late_rows += max((each.numRowsDroppedByWatermark for each in operators), default=0)
             state_rows = sum(each.numRowsTotal for each in operators)
+        if late_rows:
+            log.warning("Dropped %d late rows in %d batches", late_rows, batches)
         return cls(batches, late_rows, state_rows)
 
 
@@ -93,7 +108,7 @@ class StreamJob:
         # Rows travel as one struct. Otherwise a batch reports the sort order of its stateful
         # operators, in columns that it no longer has, and Spark fails to persist it.
         packed = self.changes.select(F.struct("*").alias("row"))
-        with using_settings(spark, _settings(spark)):
+        with using_settings(spark, _settings(spark, checkpoint)):
             return (
                 packed.writeStream.outputMode("update")
                 .foreachBatch(handle)
@@ -115,10 +130,13 @@ class StreamJob:
             packed.unpersist()
 
 
-def _settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_DEFAULT_SETTINGS)
+def _settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    on_local_disk = Folder(spark, checkpoint).is_on_local_disk()
+    defaults = _DEFAULT_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
+    settings = {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None}
     if is_local(spark):
-        # Each partition keeps its own state store, and nothing coalesces them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return {**unset, **_REQUIRED_SETTINGS}
+        # Each partition keeps its own state store, and one machine gains none beyond its cores.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(partitions, cores))
+    return settings | _REQUIRED_SETTINGS

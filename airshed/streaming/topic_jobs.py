@@ -4,7 +4,6 @@ Each keeps its outputs and checkpoint in ``work_dir``. Given the same folder aga
 publishes only what is new; without one it starts afresh in the shared folder.
 """
 
-import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from airshed.streaming.application import Outputs, application
 from airshed.streaming.replay import replay
 from airshed.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 RESTART_AT = datetime(2025, 3, 10, 12, 2, tzinfo=UTC)
 
 
@@ -84,15 +81,14 @@ def stream_late_data(
     """Replay the raw topic batch by batch, so that late readings revise windows or are dropped.
 
     Spark drops by the watermark that the batch before started with, so a batch is held against
-    the newest reading of all but the last batch before it.
+    the newest reading of all but the last batch before it. The run logs how many rows it dropped.
     """
     revisions = FolderTopic(spark, new_folder(spark, "late-data"))
-    report = replay(
+    replay(
         read_input(spark, data_dir, "raw_messages"),
         batch_every,
         lambda messages: application(messages, Outputs(revisions=revisions)),
     )
-    log.info("Dropped %d late rows in %d batches", report.late_rows, report.batches)
     return latest_revisions(revisions.read()).select(
         *WINDOW_SERIES, read_instant("window_start_utc").alias("window_start"), "avg_value", "count"
     )

@@ -103,7 +103,8 @@ def page(page_id: int, sensor_id: int, records, fetched: str = "2025-03-11 12:00
 
 def arrow_table(table: str, rows) -> pa.Table:
     """Rows of an input table; it needs an active session to read the schema."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table])))
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark, table: str, rows):
@@ -214,8 +215,8 @@ class Awkward:
             text = json.dumps(self._mostly(sent, mistyped)).encode()
             return self._mostly(text, text[:-1], text + b" x", *self.ODD_PAYLOADS, share=0.06)
 
-        events = self._events(at("08:00"), 8)
-        return self._numbered(({"payload": payload(e), "broker_ts": t} for e, t in events), "msg_id")
+        sent = ({"payload": payload(e), "broker_ts": t} for e, t in self._events(at("08:00"), 8))
+        return self._numbered(sent, "msg_id")
 
     def measurement_pages(self):
         by_page: dict[tuple, list] = {}
@@ -273,7 +274,7 @@ class Awkward:
         pairs = [(sensor, location) for sensor, location, _ in self.sensors[:-2]]
         others = [None, 0, *range(2**33, 2**33 + 8), *range(500, 700)]
         pairs += [(sensor, self.random.choice([404, *self.locations])) for sensor in others]
-        return self._numbered(({"sensor_id": s, "location_id": at} for s, at in pairs), "listing_id")
+        return self._numbered(sensors(*pairs), "listing_id")
 
     def sensor_cursors(self):
         times = ["18:00", "20:00", "2025-03-11 18:00", "2035-01-01 00:00", "1960-01-01 00:00"]
@@ -283,14 +284,16 @@ class Awkward:
     def poll_scopes(self):
         centres = [f" {lat}, {lon} " for lat, lon in self.TOWNS]
         centres += ["-21,-180", "90,0", "91,0", "NaN,0", "1,2,3", "", None]
-        boxes = ["-180,-90,180,90", "-999,-99,999,99", "179,-22,-179,-20", "120,60,120,60", "1;2", " "]
+        boxes = ["-180,-90,180,90", "-999,-99,999,99", "179,-22,-179,-20", "120,60,120,60"]
+        boxes += ["1;2", " "]
+        codes = [None, " , ", "x", "éau,,NO2 ", "pm25", "so2"]
         for scope_id in range(150):
             yield {
                 "scope_id": scope_id,
                 "centre": self.random.choice(centres),
                 "radius_m": self.random.choice([None, -1, 1, 200, 3000, 3_000_000, 2**31 - 1]),
                 "bbox": self._mostly(None, "", "-74.02,39.99,-73.9,40.5", *boxes, share=0.4),
-                "parameter_codes": self.random.choice([None, " , ", "x", "éau,,NO2 ", "pm25", "so2"]),
+                "parameter_codes": self.random.choice(codes),
             }
 
     def _windows(self, start: datetime):
@@ -321,7 +324,8 @@ class Awkward:
     def agg_messages(self):
         def message(window: dict) -> dict:
             revision = {**window, "avg_value": self._mostly(self.random.random(), "NaN", 1e20)}
-            kept = {k: v for k, v in revision.items() if v is not None and self._mostly(True, False)}
+            known = (name for name in revision if revision[name] is not None)
+            kept = {name: revision[name] for name in known if self._mostly(True, False)}
             payload = self._mostly(json.dumps(kept).encode(), *self.ODD_PAYLOADS)
             return {"payload": payload, "broker_ts": at(self.random.choice(["10:00", "11:00"]))}
 

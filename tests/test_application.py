@@ -146,7 +146,8 @@ def test_a_run_hands_the_session_back_as_it_was(spark, run):
 
 
 @pytest.mark.parametrize(
-    "job", [topic_jobs.stream_clean_records, topic_jobs.stream_dead_letters, topic_jobs.pages_to_serving]
+    "job",
+    [topic_jobs.stream_clean_records, topic_jobs.stream_dead_letters, topic_jobs.pages_to_serving],
 )
 def test_a_second_start_changes_nothing(spark, awkward, tmp_path, job):
     job(spark, awkward, str(tmp_path))

@@ -85,8 +85,8 @@ def test_units_are_converted_whatever_their_spelling(spark):
 
 
 def test_codes_are_trimmed_lowered_and_listed_once(spark):
-    texts = [" PM25 ,no2,, pm25", " , ", None]
-    assert evaluated(spark, read_codes(F.col("t")), "t STRING", texts) == [["pm25", "no2"], [], None]
+    cases = {" PM25 ,no2,, pm25": ["pm25", "no2"], " , ": [], None: None}
+    assert evaluated(spark, read_codes(F.col("t")), "t STRING", cases) == [*cases.values()]
 
 
 def test_a_box_needs_exactly_four_decimal_numbers(spark):

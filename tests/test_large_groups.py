@@ -86,7 +86,8 @@ def test_a_sharded_join_equals_a_join_and_spreads_a_busy_key(table, as_if_large)
 
 
 def test_the_pages_of_a_busy_sensor_are_parsed_by_many_tasks(spark, table, as_if_large):
-    pages = frame(spark, "measurement_pages", (page(n, 7, [record("10:00", 1)]) for n in range(400)))
+    fetched = (page(number, 7, [record("10:00", 1)]) for number in range(400))
+    pages = frame(spark, "measurement_pages", fetched)
     registry = table([(7, 70)], "sensor_id BIGINT, location_id BIGINT")
     assert largest_share(page_events(pages, registry, POLL)) < 0.5
 
@@ -180,7 +181,7 @@ def town() -> dict[int, tuple[float, float]]:
 
 @pytest.fixture
 def points(table, town):
-    listed = table(((name, *place) for name, place in town.items()), "id LONG, lat DOUBLE, lon DOUBLE")
+    listed = table(((name, *town[name]) for name in town), "id BIGINT, lat DOUBLE, lon DOUBLE")
     return listed.select("id", position().alias("position"))
 
 

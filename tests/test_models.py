@@ -192,7 +192,8 @@ def test_a_local_jump_of_one_pollutant_is_the_most_unusual_hour(spark, tmp_path)
     top = scored.orderBy(F.desc("score")).limit(1)
     found = rows(top, "location_id", "hour_start", "leading_quantity", "neighbours")
     assert found == [(2, at("2025-03-07 04:00"), "pm25", 3)]
-    assert set(rows(scored.where("location_id = 4"), "neighbours", "neighbour_score")) == {(0, None)}
+    unlisted = scored.where("location_id = 4")
+    assert set(rows(unlisted, "neighbours", "neighbour_score")) == {(0, None)}
 
 
 def test_known_source_profiles_are_recovered_from_their_mixtures(spark, tmp_path):

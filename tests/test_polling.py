@@ -101,7 +101,8 @@ def test_cursors_stay_if_publishing_fails(spark, polled, tmp_path):
 
 def test_cursors_are_compared_as_instants_and_start_empty(spark, tmp_path):
     times = ["2025-03-10T16:00:00+05:30", "2025-03-10T11:00:00Z"]
-    data_dir = network(tmp_path, [page(1, 7, [{"period": {"datetimeTo": {"utc": t}}} for t in times])])
+    records = [{"period": {"datetimeTo": {"utc": time}}} for time in times]
+    data_dir = network(tmp_path, [page(1, 7, records)])
     assert rows(advance_cursors(spark, data_dir, str(tmp_path), NOON)) == [(7, None, at("11:00"))]
     again = advance_cursors(spark, data_dir, str(tmp_path), NOON)
     assert rows(again) == [(7, at("11:00"), at("11:00"))]

@@ -11,7 +11,9 @@ from airshed.streaming.arrivals import live_readings
 from tests.comparing import assert_as_stated, rows
 from tests.made_up import at, event, land, messages
 
-MESSAGES, PAGES = ("raw_messages", "broker_ts", "msg_id"), ("measurement_pages", "fetched_at", "page_id")
+# The tables that feed the views, each with its order of arrival.
+MESSAGES = ("raw_messages", "broker_ts", "msg_id")
+PAGES = ("measurement_pages", "fetched_at", "page_id")
 
 
 @pytest.mark.parametrize(
