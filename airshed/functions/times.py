@@ -21,17 +21,18 @@ def read_instant(text: ColumnOrName) -> Column:
     A bare cast is too lenient: it reads ``2024`` as a date and ``12:30:00`` as a time today.
     """
     text = column(text)
-    # Most times look like 2025-03-10T12:00:00Z, which is far cheaper to tell without a pattern.
+    # Most times look like 2025-03-10T12:00:00Z. Those need no pattern and no lookup of a zone.
     usual = (
         (F.octet_length(text) == 20)
         & (F.substring(text, 11, 1) == "T")
         & (F.substring(text, 17, 1) == ":")
         & text.endswith("Z")
     )
-    zoned = F.when(usual | text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
+    seconds = F.unix_timestamp(F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
         text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
-    return zoned.try_cast("timestamp")
+    return F.when(usual, F.timestamp_seconds(seconds)).otherwise(zoned.try_cast("timestamp"))
 
 
 def written_date(text: ColumnOrName) -> Column:

@@ -25,38 +25,45 @@ def sigma_clip(
 
     Returns the number of ``readings``, how many were ``kept``, their mean (``baseline``) and
     deviation (``spread``), and in ``rounds`` the passes that removed something. Groups known to
-    be small are clipped inside a task; larger ones take one aggregation per pass.
+    have few different values are clipped inside a task; the others take one aggregation per pass.
     """
     if sigmas < 1:
         raise ValueError("Clipping at less than one deviation could remove every value.")
-    small, large = split_by_size(written(rows.select(*keys, "value")), keys, values_per_task)
+    tallies = rows.groupBy(*keys, "value").agg(F.count("*").alias("times"))
+    small, large = split_by_size(tallies, keys, values_per_task)
     result = _clip_in_tasks(small, keys, sigmas)
     return result if large is None else result.unionByName(_clip_in_passes(large, keys, sigmas))
 
 
-def _clip(values: np.ndarray, sigmas: float) -> tuple[int, int, float, float, int]:
-    kept, passes = np.sort(values), 0
+def _clip(values: np.ndarray, times: np.ndarray, sigmas: float) -> tuple:
+    readings, passes = times.sum(), 0
     while True:
-        mean = kept.mean()
-        spread = kept.std() if kept[0] < kept[-1] else 0.0
-        ordinary = kept[np.abs(kept - mean) - sigmas * spread <= SLACK]
-        if len(ordinary) == len(kept):
-            return len(values), len(kept), mean, spread, passes
-        kept, passes = ordinary, passes + 1
+        kept = times.sum()
+        mean = (values * times).sum() / kept
+        distances = np.abs(values - mean)
+        spread = np.sqrt((distances**2 * times).sum() / kept) if len(values) > 1 else 0.0
+        ordinary = distances - sigmas * spread <= SLACK
+        if ordinary.all():
+            return readings, kept, mean, spread, passes
+        values, times, passes = values[ordinary], times[ordinary], passes + 1
 
 
-def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+def _clip_in_tasks(tallies: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     @F.pandas_udf(_RESULT)
-    def clip_all(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(values, sigmas) for values in groups])
-
-    groups = rows.repartition(*keys).groupBy(*keys).agg(F.collect_list("value").alias("values"))
-    return groups.select(*keys, clip_all("values").alias("clipped")).select(*keys, "clipped.*")
+    def clip_all(values: pd.Series, times: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(*group, sigmas) for group in zip(values, times)])
+
+    return (
+        tallies.repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("value", "times")).alias("tally"))
+        .select(*keys, clip_all("tally.value", "tally.times").alias("clipped"))
+        .select(*keys, "clipped.*")
+    )
 
 
-def _clip_in_passes(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+def _clip_in_passes(tallies: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """The kept values always form an interval, so a pass only has to narrow its two ends."""
-    tallies = written(rows.groupBy(*keys, "value").agg(F.count("*").alias("times")))
     value, times = F.col("value"), F.col("times")
     unsettled = written(
         tallies.groupBy(*keys).agg(

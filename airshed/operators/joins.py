@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from airshed.workspace import written
 
-FACTS_PER_SALT = 100_000
-TARGETS_PER_SALT = 512
+# A salt of a lookup costs one repeated row, so there can be many more salts than tasks.
+FACTS_PER_SALT = 2_000
+TARGETS_PER_SALT = 256
 
 # Bounds the list of busy keys, which is broadcast. Any other key has at most one row in this many.
 MOST_SALTED_KEYS = 10_000
@@ -74,15 +75,17 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Part the groups of at most ``limit`` rows, which fit one task, from the larger, if any.
 
-    Keys must not be null. ``rows`` is read more than once, so it should be materialised.
+    Keys must not be null. ``rows`` is computed once, however often the parts are read.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    rows = written(rows)
+    large = written(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if large.isEmpty():
         return rows, None
-    large = written(large)
+    # The rows of a group may all be equal, so only their place in the file can spread them.
+    numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
     return (
-        look_up(rows, large, keys, rows.columns, "left_anti"),
-        look_up(rows, large, keys, rows.columns, "left_semi"),
+        look_up(numbered, large, keys, ["_row"], "left_anti").drop("_row"),
+        look_up(numbered, large, keys, ["_row"], "left_semi").drop("_row"),
     )
 
 

@@ -25,7 +25,7 @@ from airshed.operators.spatial import (
     nearby_cells,
     reaches_box,
 )
-from airshed.workspace import checkpointed, written
+from airshed.workspace import checkpointed
 
 # The most points of one connected group that a task searches in memory.
 POINTS_PER_TASK = 4_000
@@ -123,7 +123,7 @@ def hops_from_sources(
     behind its frontier out of later passes. Once it is known to be small, a task finishes it.
     """
     reached = F.col("source").isNotNull()
-    open_points = written(with_cluster(spots, radius_m))
+    open_points = with_cluster(spots, radius_m)
     results, hops = [], 0
     while True:
         small, large = split_by_size(open_points, ["component"], points_per_task)
@@ -133,7 +133,7 @@ def hops_from_sources(
         results.append(frontier.select("position", F.lit(hops).alias("hops"), "source"))
         ahead = large.where(~reached).drop("source")
         next_frontier = lowest_within(ahead, frontier, "source", radius_m)
-        open_points, hops = written(ahead.join(next_frontier, "position", "left")), hops + 1
+        open_points, hops = ahead.join(next_frontier, "position", "left"), hops + 1
 
 
 def _search_in_tasks(points: DataFrame, radius_m: float, hops: int) -> DataFrame:

@@ -45,7 +45,7 @@ def exact_quantiles(
     Keys and values must not be null. Groups known to be small are sorted; no larger group is
     ever gathered in one place.
     """
-    small, large = split_by_size(written(rows.select(*keys, value)), keys, values_per_task)
+    small, large = split_by_size(rows.select(*keys, value), keys, values_per_task)
     result = _by_sorting(small, keys, value, quantiles, summary)
     if large is None:
         return result
@@ -108,12 +108,13 @@ def _by_bracketing(
         )
     )
     ascending = Window.partitionBy(*keys, "_name").orderBy(value)
+    tallies = rows.groupBy(*keys, value).count()
     picked = (
-        look_up(rows, groups.select(*keys, brackets.alias("_brackets")), keys, [value], "inner")
-        .select(*keys, value, F.inline("_brackets"))
+        look_up(tallies, groups.select(*keys, brackets.alias("_brackets")), keys, [value], "inner")
+        .select(*keys, value, "count", F.inline("_brackets"))
         .where(F.col(value) <= F.col("_high"))
         .groupBy(*keys, "_name", "_rank", F.greatest(value, "_low").alias(value))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("_reached", F.sum("count").over(so_far(ascending)))
         .where(F.col("_reached") >= F.col("_rank"))
         .groupBy(*keys)

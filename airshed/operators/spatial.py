@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import AXES, box_gap_m, distance_m, within
-from airshed.operators.joins import look_up, sharded_join
+from airshed.operators.joins import TARGETS_PER_SALT, look_up, sharded_join
 from airshed.workspace import checkpointed, written
 
 # A cube whose side is this share of a distance has a diagonal just short of that distance.
@@ -55,7 +55,11 @@ def reaches_box(radius_m: float) -> Column:
 
 
 def pairs_within(
-    probes: DataFrame, targets: DataFrame, radius_m: Column | float, on: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_m: Column | float,
+    on: Sequence[str] = (),
+    targets_per_salt: int = TARGETS_PER_SALT,
 ) -> DataFrame:
     """Each probe with every target within the radius that agrees in the ``on`` columns.
 
@@ -67,7 +71,7 @@ def pairs_within(
     )
     visits = probes.withColumn("_cell", nearby_cells(radius_m))
     return (
-        sharded_join(visits, homes, [*on, "_cell"])
+        sharded_join(visits, homes, [*on, "_cell"], targets_per_salt)
         .where(within("position", "near.position", radius_m))
         .withColumn("distance_m", distance_m("position", "near.position"))
         .select(*probes.columns, "near", "distance_m")

@@ -31,7 +31,7 @@ def watermark_losses(
     keeps a time more than ``clock_lead`` after its own arrival from moving that mark. A reading is
     lost if all its copies are late.
     """
-    rows = copies.select(*IDENTITY, "broker_ts", slot("broker_ts", MINUTE).alias("batch"))
+    rows = copies.withColumn("batch", slot("broker_ts", MINUTE))
     time = F.col("event_ts")
     newest = rows.groupBy("batch").agg(
         F.max(time).alias("mark"),
@@ -47,7 +47,7 @@ def watermark_losses(
         for name, (minutes, guarded) in cases.items()
     )
     readings = (
-        look_up(rows, marks, ["batch"], [*IDENTITY, "broker_ts"])
+        look_up(rows, marks, ["batch"], ["reading_id"])
         .groupBy(*IDENTITY)
         .agg(F.count("*").alias("copies"), *late_copies)
     )

@@ -13,22 +13,27 @@ from airshed.operators.spatial import pairs_within
 from airshed.operators.windows import hourly_pm25
 from airshed.plans.geography.network import closest_monitors
 from airshed.plans.loading import load_locations, load_readings
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, written
 
 _HOURS_PER_WEEK = 168
 _FIRST_MONDAY_HOUR = 96
 
+# Comparing two weeks is far more work than sending one, so a crowded cell is cut finely.
+_WEEKS_PER_SALT = 32
+
 
 def _by_week(hours: DataFrame) -> DataFrame:
     """Pack a location's hourly means into one array per ``week``, with nulls for missing hours."""
     since_monday = F.col("hour") - _FIRST_MONDAY_HOUR
-    entry = F.struct(F.pmod(since_monday, F.lit(_HOURS_PER_WEEK)), "mean")
+    entry = F.struct(F.pmod(since_monday, F.lit(_HOURS_PER_WEEK)).alias("at"), "mean")
     every_hour = F.sequence(F.lit(0).cast("long"), F.lit(_HOURS_PER_WEEK - 1))
+    # The missing hours follow the known ones, where zipping gives them a null mean.
+    missing = F.array_except(every_hour, "known.at")
+    padded = F.arrays_zip(F.concat("known.at", missing), F.col("known.mean").alias("mean"))
     return (
         hours.groupBy("location_id", floor_div(since_monday, _HOURS_PER_WEEK).alias("week"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_hour"))
-        .withColumn("means", F.transform(every_hour, lambda at: F.try_element_at("by_hour", at)))
-        .drop("by_hour")
+        .agg(F.collect_list(entry).alias("known"))
+        .select("location_id", "week", F.sort_array(padded)["mean"].alias("means"))
     )
 
 
@@ -49,7 +54,7 @@ def agreement(
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        pairs_within(weeks, weeks, radius_m, on=["week"])
+        pairs_within(weeks, weeks, radius_m, ["week"], _WEEKS_PER_SALT)
         .where(F.col("location_id") < F.col("near.location_id"))
         .select("*", F.posexplode("means").alias("at", "a"))
         .withColumn("b", F.get("near.means", F.col("at")))
@@ -89,7 +94,7 @@ def drift(readings: DataFrame, locations: DataFrame, min_hours: int = 48) -> Dat
         .agg((F.sum("total") / F.sum("readings")).alias("truth"))
         .where(comparable("truth") >= 1)
     )
-    assigned = closest_monitors(locations, count=1).select("location_id", "monitor_id")
+    assigned = written(closest_monitors(locations, count=1).select("location_id", "monitor_id"))
     low_cost = look_up(sensor_hours, assigned, ["location_id"], ["sensor_id", "hour"], "inner")
 
     ratio = F.col("total") / F.col("readings") / F.col("truth")

@@ -13,7 +13,7 @@ from airshed.functions.geo import EARTH_RADIUS_M, position
 from airshed.jobs import JOBS
 from airshed.operators.clipping import sigma_clip
 from airshed.operators.components import with_component
-from airshed.operators.joins import look_up, sharded_join
+from airshed.operators.joins import look_up, sharded_join, split_by_size
 from airshed.operators.polling import page_events
 from airshed.operators.proximity import hops_from_sources, with_cluster
 from airshed.operators.quantiles import Quantile, exact_quantiles
@@ -85,6 +85,13 @@ def test_a_sharded_join_equals_a_join_and_spreads_a_busy_key(table, as_if_large)
     assert largest_share(found) < 0.5
 
 
+def test_a_large_group_of_equal_rows_is_spread_too(spark, as_if_large):
+    stuck = spark.range(100_000).select((F.col("id") > 2).alias("key"), F.lit(0.5).alias("value"))
+    small, large = split_by_size(stuck, ["key"], limit=3)
+    assert (small.count(), large.count()) == (3, 99_997)
+    assert largest_share(large) < 0.5
+
+
 def test_the_pages_of_a_busy_sensor_are_parsed_by_many_tasks(spark, table, as_if_large):
     fetched = (page(number, 7, [record("10:00", 1)]) for number in range(400))
     pages = frame(spark, "measurement_pages", fetched)
