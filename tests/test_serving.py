@@ -1,10 +1,12 @@
 """Serving items, the stores that take them, and the batch jobs that fill those."""
 
 import pickle
+import sys
 import uuid
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -12,7 +14,7 @@ from airshed.operators.items import serving_items
 from airshed.plans.archive.backfill import backfill_clean_readings, backfill_minute_averages
 from airshed.plans.serving.merges import backfill_serving_merge, replay_revisions_into_serving
 from airshed.schemas import WINDOW_RECORD
-from airshed.sources.serving import KeyValueStore
+from airshed.sources.serving import KeyValueStore, dynamodb_store
 from tests.comparing import assert_rows, rows
 from tests.made_up import INFINITY, NAN, archived, at, event, land
 
@@ -74,6 +76,19 @@ def test_tasks_put_sparse_items_into_an_external_store(spark, tmp_path):
     ]
 
 
+def test_a_dynamodb_connection_batches_its_puts_and_flushes_them(monkeypatch):
+    boto3 = MagicMock()
+    monkeypatch.setitem(sys.modules, "boto3", boto3)
+    with dynamodb_store("series", region_name="somewhere").connect() as put:
+        put({"pk": "7#pm25"})
+
+    boto3.resource.assert_called_once_with("dynamodb", region_name="somewhere")
+    boto3.resource().Table.assert_called_once_with("series")
+    batches = boto3.resource().Table().batch_writer()
+    batches.__enter__().put_item.assert_called_once_with(Item={"pk": "7#pm25"})
+    batches.__exit__.assert_called_once()
+
+
 @pytest.mark.parametrize(
     ("merge", "actions"),
     [(backfill_serving_merge, {"kept", "replaced"}), (replay_revisions_into_serving, {"kept"})],

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airshed import cross_check
@@ -12,23 +14,35 @@ STATED = [name for name in JOBS if cross_check.has(name)]
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, samples, name):
-    data_dir = f"{samples}/sf0.01"
+def compare(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    assert [step for step in SLOW_STEPS if step in plan(result)] == []
+    steps = plan(result)
+    assert [step for step in SLOW_STEPS if step in steps] == []
     assert_as_stated(result, name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, awkward, empty):
+    """The selected comparisons, started side by side because a small job keeps few cores busy."""
+    folders = {"sample": f"{samples}/sf0.01", "awkward": awkward, "empty": empty}
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    # PySpark sets itself up for streams on first use, which two threads must not do at once.
+    JOBS["stream_dead_letters"](spark, empty)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, spark.newSession(), name, folders[tables])
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert_as_stated(JOBS[name](spark, awkward), name, awkward)
+def test_a_job_returns_what_its_statement_does(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_as_stated(result, name, empty)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_any_other_job_returns_no_rows_for_empty_tables(spark, empty, name):
+    assert JOBS[name](spark, empty).collect() == []
