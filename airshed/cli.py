@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,12 @@ def jobs(options: Namespace) -> None:
 
 def run(options: Namespace) -> None:
     """Run one job over the input tables, and save or show its result."""
-    result = JOBS[options.job](build_session(), options.data)
+    job = JOBS[options.job]
+    if options.work:
+        if "work_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} keeps nothing from run to run; leave out --work.")
+        job = partial(job, work_dir=options.work)
+    result = job(build_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -54,8 +60,13 @@ def load(options: Namespace) -> None:
 def poll(options: Namespace) -> None:
     """Run one polling cycle: discover sensors, publish their new events, save the cursors."""
     scope = Scope(options.centre, options.radius_m, options.bbox, options.codes)
-    as_of = options.as_of or datetime.now(UTC)
-    settings = Poll(as_of, options.lookback_hours * HOUR, options.source, scope.centre_coordinates)
+    settings = Poll(
+        as_of=options.as_of or datetime.now(UTC),
+        lookback=options.lookback_hours * HOUR,
+        source=options.source,
+        default_coordinates=scope.centre_coordinates,
+        fetched_since=options.fetched_since,
+    )
     spark = build_session()
     raw = _topic(spark, options, options.raw_topic)
     print(poll_once(spark, options.data, options.work, raw, scope, settings))
@@ -149,6 +160,7 @@ def _work_option(add: Callable) -> None:
 def _run_options(add: Callable) -> None:
     add("job", choices=JOBS, metavar="JOB", help="a name from `airshed jobs`")
     add("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
+    add("--work", help="folder in which the job keeps its tables, and from which it resumes")
 
 
 def _broker_options(add: Callable) -> None:
@@ -163,6 +175,7 @@ def _poll_options(add: Callable) -> None:
     add("--codes", help="poll only locations that measure one of these, such as pm25,no2")
     add("--lookback-hours", type=float, default=Poll.lookback / HOUR, help="default: %(default)s")
     add("--as-of", type=datetime.fromisoformat, help="ISO 8601 time with a zone; default: now")
+    add("--fetched-since", type=datetime.fromisoformat, help="skip the pages fetched before")
     add("--source", default=Poll.source, help="name of the feed; default: %(default)s")
 
 

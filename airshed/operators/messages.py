@@ -30,27 +30,6 @@ _OMIT_NULLS = {"ignoreNullFields": "true"}
 _ALWAYS_DECODED = ("sensor_id", "parameter_id", "value", "datetime_utc")
 
 
-def _nested_event(*after_parameter: str) -> list[Column | str]:
-    parameter = F.struct(
-        F.col("parameter_id").alias("id"),
-        F.col("parameter_name").alias("name"),
-        "units",
-        "display_name",
-    )
-    return [
-        "source",
-        "sensor_id",
-        "location_id",
-        parameter.alias("parameter"),
-        *after_parameter,
-        "value",
-        "datetime_utc",
-        "datetime_local",
-        F.struct("lat", "lon").alias("coordinates"),
-        "ingested_at_utc",
-    ]
-
-
 def _key(time: Column) -> Column:
     """A key that keeps related messages in order, yet spreads a busy sensor over partitions."""
     return F.concat_ws("@", "sensor_id", time).alias("key")
@@ -62,8 +41,15 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
     All nine fields are written, null or not, and NaN and infinities are written bare. The ``kept``
     columns of an event stay beside its message.
     """
-    payload = with_bare_nan(F.to_json(F.struct(*_nested_event()), _KEEP_NULLS), EVENT_NUMBERS)
-    return events.select(
+    parameter = F.struct(
+        F.col("parameter_id").alias("id"),
+        F.col("parameter_name").alias("name"),
+        "units",
+        "display_name",
+    )
+    nested = events.withColumns({"parameter": parameter, "coordinates": F.struct("lat", "lon")})
+    payload = with_bare_nan(F.to_json(F.struct(*RAW_EVENT_TYPES), _KEEP_NULLS), EVENT_NUMBERS)
+    return nested.select(
         F.col("page_id").alias("msg_id"),
         F.col("pos").alias("msg_part"),
         F.current_timestamp().alias("broker_ts"),
@@ -74,16 +60,19 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
 
 
 def parse_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
-    """Add flat event columns, ``event_ts`` and ``rejection`` to every raw message.
+    """Add the event's ``fields``, ``event_ts`` and ``rejection`` to every raw message.
 
-    Only ``fields`` are decoded, along with those that identify and validate a reading. A damaged
-    payload gives nulls. ``rejection`` is null for a valid event and otherwise the first of
-    ``malformed``, ``bad_time`` and ``no_value`` that applies.
+    A field is a flat column, or ``parameter`` or ``coordinates`` as a whole. Only these are
+    decoded, along with those that identify and validate a reading. A damaged payload gives nulls.
+    ``rejection`` is null for a valid event and otherwise the first of ``malformed``, ``bad_time``
+    and ``no_value`` that applies.
     """
-    flat = [name for name in EVENT_FIELDS if name in fields or name in _ALWAYS_DECODED]
-    nested = dict.fromkeys(EVENT_FIELDS[name].partition(".")[0] for name in flat)
-    schema = ", ".join(f"{name} {RAW_EVENT_TYPES[name]}" for name in nested)
-    events = with_record(messages, schema, EVENT_NUMBERS).select("*", *flat_event("record.", flat))
+    paths = {name: EVENT_FIELDS.get(name, name) for name in (*fields, *_ALWAYS_DECODED)}
+    outermost = dict.fromkeys(path.partition(".")[0] for path in paths.values())
+    schema = ", ".join(f"{name} {RAW_EVENT_TYPES[name]}" for name in outermost)
+    events = with_record(messages, schema, EVENT_NUMBERS).withColumns(
+        {name: F.col(f"record.{path}") for name, path in paths.items()}
+    )
     rejection = (
         F.when(F.col("record").isNull(), MALFORMED)
         .when(F.col("event_ts").isNull(), BAD_TIME)
@@ -106,7 +95,19 @@ def dead_letters(events: DataFrame) -> DataFrame:
 
 def clean_messages(readings: DataFrame) -> DataFrame:
     """Write readings as clean records without null fields; each keeps its raw message's number."""
-    record = F.struct(*_nested_event("parameter_id"), utc_text("event_ts").alias("event_ts"))
+    record = F.struct(
+        "source",
+        "sensor_id",
+        "location_id",
+        "parameter",
+        "parameter_id",
+        "value",
+        "datetime_utc",
+        "datetime_local",
+        "coordinates",
+        "ingested_at_utc",
+        utc_text("event_ts").alias("event_ts"),
+    )
     return readings.select(
         *ARRIVAL,
         _key(F.unix_micros("event_ts")),

@@ -23,13 +23,15 @@ class Poll:
     """The settings of one polling cycle.
 
     A sensor without a cursor is read from ``lookback`` before ``as_of``. ``source`` names the
-    feed, and ``default_coordinates`` (lat, lon) stand in where a record gives none.
+    feed, and ``default_coordinates`` (lat, lon) stand in where a record gives none. Pages fetched
+    before ``fetched_since`` are skipped unread, which keeps a cycle short as they pile up.
     """
 
     as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
     lookback: timedelta = timedelta(hours=24)
     source: str = "air_api"
     default_coordinates: tuple[float, float] | None = None
+    fetched_since: datetime | None = None
 
     def __post_init__(self):
         if self.as_of.utcoffset() is None:
@@ -67,6 +69,8 @@ def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
     An event keeps the columns of its page and its registry row, and has its ``pos`` in the page
     and its ``event_ts``. Repeats, null values and unreadable times all stay.
     """
+    if poll.fetched_since:
+        pages = pages.where(F.col("fetched_at") >= instant(poll.fetched_since))
     registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner", PAGES_PER_SALT)
     default_lat, default_lon = poll.default_coordinates or (None, None)
     records = page_records(registered, API_MEASUREMENT, ("value", "latitude", "longitude"))

@@ -138,14 +138,16 @@ def with_overall_number(rows: DataFrame, order: str, name: str) -> DataFrame:
     The ranges come from a random sample, so they are fixed by a checkpoint before they are used.
     """
     ranges = checkpointed(
-        rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(order)
+        .sortWithinPartitions(order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range").count()
-    # This window sees one row per partition.
-    earlier = F.sum("count").over(before(Window.orderBy("_range")))
-    offsets = sizes.select("_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
-    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
+    # There is one of these rows per partition, so they are few enough to order and to broadcast.
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
+    last_number = F.sum("_rows").over(so_far(Window.orderBy("_range")))
+    shifts = sizes.select("_range", (last_number - F.col("_last")).alias("_shift"))
+    number = F.col("_id") + F.col("_shift")
+    return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, number.alias(name))
 
 
 def highest_before(slots: DataFrame, number: str, values: Sequence[str], block: int) -> DataFrame:

@@ -25,11 +25,14 @@ from airshed.operators.windows import hour_start, hourly_pm25
 from airshed.plans.geography.network import closest_monitors
 from airshed.plans.loading import load_locations, load_readings
 from airshed.plans.settings import TRAINED_UNTIL
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, written
 
 # Between sound sensors, or from hour to hour, the logarithm of a level rarely moves by more.
 _ORDINARY_CHANGE = 0.3
 
+# A location's own bias is damped as if it had this many more hours without any.
+_PRIOR_HOURS = 5
+
 
 def _changed(level: str, change: Column) -> Column:
     """A level after a change in its logarithm, kept within the believable range."""
@@ -40,6 +43,15 @@ def _in_training(trained_until: datetime, hours_ahead: int = 0) -> Column:
     return F.col("hour") + hours_ahead < slot(instant(trained_until), HOUR)
 
 
+def _with_own_bias(hours: DataFrame, examples: DataFrame, miss: Column) -> DataFrame:
+    """Add ``own_bias``: by how much a model misses the examples of the location; 0 without any."""
+    total = F.sum(clipped(miss, -_ORDINARY_CHANGE, _ORDINARY_CHANGE))
+    biases = examples.groupBy("location_id").agg(
+        (total / (F.count("*") + _PRIOR_HOURS)).alias("own_bias")
+    )
+    return hours.join(biases, "location_id", "left").fillna(0.0, ["own_bias"])
+
+
 def _pm25_beside(readings: DataFrame, parameter_id: int, usable: Column, name: str) -> DataFrame:
     """Each location's hourly ``pm25``, beside the mean of another parameter where it has one."""
     value = F.col("value")
@@ -61,9 +73,10 @@ def calibrated(
     """Correct low-cost units by what those within ``beside_m`` of a monitor show.
 
     Optical units read high, and more so in damp air, which swells particles. The correction is a
-    factor that depends on the humidity at the unit, where it is measured.
+    factor that depends on the humidity at the unit, where it is measured. A unit that itself stood
+    beside a monitor is also rid of its own bias.
     """
-    hours = checkpointed(
+    hours = written(
         _pm25_beside(readings, HUMIDITY, is_humidity(), "humidity").join(
             locations.select("location_id", "is_monitor"), "location_id"
         )
@@ -72,21 +85,20 @@ def calibrated(
     truths = hours.where(F.col("is_monitor") & _in_training(trained_until)).select(
         F.col("location_id").alias("monitor_id"), "hour", F.col("pm25").alias("truth")
     )
-    beside = low_cost.join(closest_monitors(locations, 1, beside_m), "location_id")
-    examples = look_up(beside, truths, ["monitor_id", "hour"], ["location_id"], "inner")
+    beside = low_cost.join(written(closest_monitors(locations, 1, beside_m)), "location_id")
+    examples = written(look_up(beside, truths, ["monitor_id", "hour"], ["location_id"], "inner"))
 
     damp = F.coalesce(F.col("humidity") / 100, F.lit(0.0))
-    correction = fit_robust_regression(
-        checkpointed(examples.select("pm25", "humidity", "truth")),
-        features=[present("humidity"), damp, damp * damp],
-        label=F.log1p("truth") - F.log1p("pm25"),
-        noise=_ORDINARY_CHANGE,
+    ratio = F.log1p("truth") - F.log1p("pm25")
+    overall = fit_robust_regression(
+        examples, [present("humidity"), damp, damp * damp], ratio, _ORDINARY_CHANGE
     )
-    return low_cost.where(~_in_training(trained_until)).select(
+    later = low_cost.where(~_in_training(trained_until))
+    return _with_own_bias(later, examples, ratio - overall).select(
         "location_id",
         hour_start(),
         F.col("pm25").alias("raw_pm25"),
-        _changed("pm25", correction).alias("calibrated_pm25"),
+        _changed("pm25", overall + F.col("own_bias")).alias("calibrated_pm25"),
     )
 
 
@@ -144,28 +156,23 @@ def forecast_next_hour(
     return next_hour_forecasts(load_readings(spark, data_dir), trained_until)
 
 
-def coarse_estimates(
-    readings: DataFrame, trained_until: datetime, prior_hours: int = 5
-) -> DataFrame:
+def coarse_estimates(readings: DataFrame, trained_until: datetime) -> DataFrame:
     """Estimate coarse particles from fine ones, also where no sensor measures them.
 
     One model gives the ratio over the whole network. A location with hours of both kinds adds its
-    own mean departure from it, damped as if it had ``prior_hours`` more without any.
+    own mean departure from it.
     """
     hours = checkpointed(_pm25_beside(readings, PM10, is_particles(PM10), "pm10"))
     examples = hours.where(_in_training(trained_until) & present("pm10"))
     ratio = F.log1p("pm10") - F.log1p("pm25")
     overall = fit_robust_regression(examples, [1 / (1 + F.col("pm25"))], ratio, _ORDINARY_CHANGE)
-
-    departure = clipped(ratio - overall, -_ORDINARY_CHANGE, _ORDINARY_CHANGE)
-    own = examples.groupBy("location_id").agg(
-        (F.sum(departure) / (F.count("*") + prior_hours)).alias("own")
-    )
-    estimate = _changed("pm25", overall + F.coalesce("own", F.lit(0.0)))
-    return (
-        hours.where(~_in_training(trained_until))
-        .join(own, "location_id", "left")
-        .select("location_id", hour_start(), "pm25", "pm10", estimate.alias("estimated_pm10"))
+    later = hours.where(~_in_training(trained_until))
+    return _with_own_bias(later, examples, ratio - overall).select(
+        "location_id",
+        hour_start(),
+        "pm25",
+        "pm10",
+        _changed("pm25", overall + F.col("own_bias")).alias("estimated_pm10"),
     )
 
 

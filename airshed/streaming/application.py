@@ -22,8 +22,9 @@ from airshed.operators.messages import (
     revision_messages,
     with_clock_guard,
 )
-from airshed.operators.readings import ALLOWED_LATENESS, EVENT_FIELDS, IDENTITY
+from airshed.operators.readings import ALLOWED_LATENESS, IDENTITY
 from airshed.operators.windows import WINDOW_SERIES, window_averages, with_text_bounds
+from airshed.schemas import RAW_EVENT_TYPES
 from airshed.sources.serving import ItemStore
 from airshed.sources.tables import Batch
 from airshed.sources.topics import Topic
@@ -33,7 +34,10 @@ from airshed.streaming.runner import StreamJob
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the application writes. The work for an output that is left out is not done."""
+    """Where the application writes. The work for an output that is left out is not done.
+
+    The state in a checkpoint follows from these, so adding an output may need a new checkpoint.
+    """
 
     clean: Topic | None = None
     revisions: Topic | None = None
@@ -57,17 +61,19 @@ def application(
     All sensors share that watermark, so one clock that runs years ahead makes every other reading
     late. With a ``clock_lead``, a reading timed further ahead of its arrival is rejected instead.
     """
-    needed = (*EVENT_FIELDS, *ARRIVAL) if outputs.clean else (*WINDOW_SERIES, "value")
-    events = parse_events(messages, needed)
+    averaging = outputs.revisions or outputs.serving
+    fields = [*(RAW_EVENT_TYPES if outputs.clean else ()), *(WINDOW_SERIES if averaging else ())]
+    events = parse_events(messages, fields)
     if clock_lead is not None:
         events = with_clock_guard(events, clock_lead)
-    columns = [name for name in needed if name not in IDENTITY]
+    carried = dict.fromkeys([*fields, "value", *(ARRIVAL if outputs.clean else ())])
+    columns = [name for name in carried if name not in IDENTITY]
     readings = first_arrivals(events.where(~present("rejection")), columns, ARRIVAL, lateness)
 
     branches = {}
     if outputs.clean:
         branches["clean"] = clean_messages(readings)
-    if outputs.revisions or outputs.serving:
+    if averaging:
         branches["windows"] = with_text_bounds(window_averages(readings, window))
     if outputs.dead_letters:
         branches["rejected"] = dead_letters(events)

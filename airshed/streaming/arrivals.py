@@ -47,5 +47,5 @@ def first_arrivals(
 
 def live_readings(messages: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """The raw topic as readings: identity, ``location_id``, ``value`` and ``broker_ts``."""
-    columns = ("location_id", "value", "broker_ts")
-    return first_arrivals(parse_events(messages, columns), columns, ARRIVAL, lateness)
+    events = parse_events(messages, ["location_id"])
+    return first_arrivals(events, ["location_id", "value", "broker_ts"], ARRIVAL, lateness)

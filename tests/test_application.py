@@ -78,7 +78,7 @@ def test_late_readings_revise_their_window_until_the_watermark_passes(run):
 
 
 def test_each_output_gets_its_own_form_of_a_message(run, outputs):
-    run(outputs, [event("10:00:10.250", 2.5, location_id=None), b"ping"])
+    run(outputs, [event("10:00:10.250", 2.5, location_id=None, coordinates=None), b"ping"])
 
     (clean,) = payloads(outputs.clean.read())
     assert list(clean.items()) == [
@@ -88,7 +88,6 @@ def test_each_output_gets_its_own_form_of_a_message(run, outputs):
         ("parameter_id", 1),
         ("value", 2.5),
         ("datetime_utc", "2025-03-10T10:00:10.250000Z"),
-        ("coordinates", {"lat": 1.5, "lon": 2.5}),
         ("ingested_at_utc", "2025-03-10T23:00:00Z"),
         ("event_ts", "2025-03-10 10:00:10.25"),
     ]

@@ -56,6 +56,13 @@ def test_a_job_saves_its_result(spark, airshed, awkward, tmp_path):
     assert ("pm25", 1) in rows(spark.read.parquet(f"{tmp_path}/codes"))
 
 
+def test_only_a_job_that_keeps_tables_takes_a_work_folder(airshed, awkward, tmp_path):
+    assert "sensor_id" in airshed(f"run discover_sensors --data {awkward} --work {tmp_path}")
+    assert (tmp_path / "registry").is_dir()
+    with pytest.raises(SystemExit, match="leave out --work"):
+        airshed(f"run parameter_catalog --data {awkward} --work {tmp_path}")
+
+
 def test_a_landed_page_gets_its_ids_from_its_path(spark, respond, tmp_path):
     respond("measurements/sensor_id=8589934592/12.json")
     respond("measurements/sensor_id=0/13.json")

@@ -17,6 +17,7 @@ from airshed.operators.joins import look_up, sharded_join, split_by_size
 from airshed.operators.polling import page_events
 from airshed.operators.proximity import hops_from_sources, with_cluster
 from airshed.operators.quantiles import Quantile, exact_quantiles
+from airshed.operators.sequences import with_overall_number
 from airshed.operators.spatial import lowest_within, nearest
 from airshed.plans.settings import POLL
 from airshed.session import using_settings
@@ -117,6 +118,13 @@ def test_a_job_gives_the_same_result_without_broadcasts(spark, awkward, as_if_la
     assert_as_stated(JOBS[name](spark, awkward), name, awkward)
 
 
+def test_rows_are_numbered_across_several_tasks(table, as_if_large):
+    keys = random.Random(0).sample(range(-(10**6), 10**6), 500)
+    numbered = with_overall_number(table(zip(keys), "key INT"), "key", "number")
+    assert rows(numbered, "number", "key") == list(enumerate(sorted(keys), start=1))
+    assert largest_share(numbered) < 0.5
+
+
 @pytest.fixture
 def series() -> dict[int, list[float]]:
     """Long-tailed, coarse, constant, far from zero, and small."""

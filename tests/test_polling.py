@@ -18,7 +18,7 @@ from airshed.plans.ingest.cycle import (
     poll_once,
 )
 from airshed.sources.topics import FolderTopic
-from tests.comparing import rows
+from tests.comparing import plan, rows
 from tests.made_up import at, event, land, location, messages, page, record, sensors
 
 NOON = Poll(
@@ -72,6 +72,14 @@ def test_a_bad_page_or_record_affects_no_other(spark, tmp_path):
     assert rows(found, "page_id", "pos", "value") == [(2, 0, None), (2, 1, None), (2, 2, 3.0)]
 
 
+def test_pages_fetched_too_long_ago_are_skipped_by_the_scan(spark, tmp_path):
+    pages = [page(n, 7, [record("10:00", 1.0)], time) for n, time in enumerate(["11:59", "12:00"])]
+    recent = replace(NOON, fetched_since=NOON.as_of)
+    found = normalize_measurements(spark, network(tmp_path, pages), recent)
+    assert rows(found, "page_id") == [(1,)]
+    assert "GreaterThanOrEqual(fetched_at" in plan(found)
+
+
 @pytest.fixture
 def polled(spark, tmp_path) -> str:
     """Sensor 7 has a cursor, 8 has none, 9 has no pages, and 404 is not listed."""
