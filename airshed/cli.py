@@ -103,7 +103,8 @@ def compact(options: Namespace) -> None:
 
 def _topic(spark: SparkSession, options: Namespace, name: str, schema: str = MESSAGE) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, name)
+        settings = dict(each.split("=", 1) for each in options.kafka_option)
+        return KafkaTopic(spark, options.kafka, name, settings)
     return FolderTopic(spark, f"{options.work}/{name}", schema)
 
 
@@ -165,6 +166,7 @@ def _run_options(add: Callable) -> None:
 
 def _broker_options(add: Callable) -> None:
     add("--kafka", metavar="SERVERS", help="brokers; without them, topics are folders in --work")
+    add("--kafka-option", metavar="NAME=VALUE", action="append", default=[], help="repeatable")
     add("--raw-topic", default="raw")
 
 

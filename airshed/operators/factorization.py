@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 _SWEEPS = 40
 _RIDGE = 1e-6
 
+# Each pass goes this much further in the direction of its step, which saves most passes.
+_MOMENTUM = 0.8
+
 
 def fit_profiles(
-    rows: DataFrame, columns: Sequence[str], count: int, passes: int = 25, tolerance: float = 0.005
+    rows: DataFrame, columns: Sequence[str], count: int, passes: int = 12, tolerance: float = 0.005
 ) -> np.ndarray:
     """Return ``count`` profiles over ``columns``, each summing to 1 unless nothing needs it.
 
@@ -26,12 +29,15 @@ def fit_profiles(
     once a pass lowers the error by less than the share ``tolerance``.
     """
     rows = rows.select(*columns)
-    profiles, previous_error = _starting_profiles(rows, count), np.inf
+    profiles = trial = _starting_profiles(rows, count)
+    previous_error = np.inf
     for _ in range(passes):
-        error, grams, targets = _normal_equations(rows, profiles)
+        error, grams, targets = _normal_equations(rows, trial)
         if error >= previous_error * (1 - tolerance):
             break
-        profiles, previous_error = _unit_sums(_nonnegative_solve(grams, targets).T), error
+        better = _unit_sums(_nonnegative_solve(grams, targets).T)
+        trial = _unit_sums(np.maximum(better + _MOMENTUM * (better - profiles), 0))
+        profiles, previous_error = better, error
     return profiles
 
 

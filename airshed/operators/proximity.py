@@ -28,8 +28,9 @@ from airshed.operators.spatial import (
 from airshed.workspace import checkpointed
 
 # The most points of one connected group that a task searches in memory.
-POINTS_PER_TASK = 4_000
+POINTS_PER_TASK = 20_000
 
+_FRONTIER_CHUNK = 64
 _UNREACHED = -1
 
 
@@ -162,12 +163,18 @@ def _search_in_tasks(points: DataFrame, radius_m: float, hops: int) -> DataFrame
 
 
 def _search(axes: np.ndarray, source: np.ndarray, steps: np.ndarray, longest_chord_m: float):
-    """Fill in the ``source`` and ``steps`` of one group's points, starting from those at step 0."""
-    frontier = np.flatnonzero(steps == 0)
-    while len(frontier) and len(ahead := np.flatnonzero(steps == _UNREACHED)):
-        frontier = frontier[np.argsort(source[frontier])]
-        squares = sum(np.subtract.outer(axis[ahead], axis[frontier]) ** 2 for axis in axes)
-        linked = squares <= longest_chord_m**2
-        found = linked.any(axis=1)
-        via, frontier = frontier[linked.argmax(axis=1)[found]], ahead[found]
-        source[frontier], steps[frontier] = source[via], steps[via] + 1
+    """Fill in the ``source`` and ``steps`` of one group's points, starting from those at step 0.
+
+    The frontier moves in chunks, lowest source first, and a point once found is not looked at
+    again. In a dense town the first chunk finds nearly all.
+    """
+    ahead, step = np.flatnonzero(steps == _UNREACHED), 0
+    while len(ahead) and len(frontier := np.flatnonzero(steps == step)):
+        frontier, step = frontier[np.argsort(source[frontier])], step + 1
+        for chunk in np.split(frontier, range(_FRONTIER_CHUNK, len(frontier), _FRONTIER_CHUNK)):
+            squares = sum(np.subtract.outer(axis[ahead], axis[chunk]) ** 2 for axis in axes)
+            linked = squares <= longest_chord_m**2
+            found = linked.any(axis=1)
+            via = chunk[linked[found].argmax(axis=1)]
+            source[ahead[found]], steps[ahead[found]] = source[via], step
+            ahead = ahead[~found]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import MINUTE, floor_to, utc_date
-from airshed.operators.readings import EVENT_FIELDS, IDENTITY, valid_readings
+from airshed.operators.readings import EVENT_FIELDS, IDENTITY_BY_TIME, valid_readings
 from airshed.operators.windows import WINDOW_SERIES, window_averages
 from airshed.plans.loading import load_readings
 from airshed.sources.inputs import read_input
@@ -37,8 +37,8 @@ def backfill_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_windows(copies: DataFrame) -> DataFrame:
     """The one-minute windows in which a reading's last copy has another value than its first."""
-    labels = [name for name in WINDOW_SERIES if name not in IDENTITY]
-    readings = copies.groupBy(*IDENTITY).agg(
+    labels = [name for name in WINDOW_SERIES if name not in IDENTITY_BY_TIME]
+    readings = copies.groupBy(*IDENTITY_BY_TIME).agg(
         *(F.min_by(name, "reading_id").alias(name) for name in labels),
         F.min_by("value", "reading_id").alias("first_value"),
         F.max_by("value", "reading_id").alias("last_value"),

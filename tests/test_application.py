@@ -14,7 +14,7 @@ from airshed.streaming import topic_jobs
 from airshed.streaming.application import Outputs, application
 from airshed.streaming.runner import RunReport
 from tests.comparing import assert_as_stated, payloads, rows
-from tests.made_up import event, land, messages
+from tests.made_up import event, frame, land, messages
 
 
 class Recorder:
@@ -133,6 +133,19 @@ def test_what_moves_the_watermark(run, outputs, future_value, clock_lead, kept,
     assert rows(outputs.dead_letters.read(), "reason") == reasons
 
 
+def test_a_running_application_follows_a_topic_that_starts_out_empty(spark, outputs, tmp_path):
+    raw = FolderTopic(spark, f"{tmp_path}/raw")
+    job = application(raw.read_stream(), Outputs(serving=outputs.serving))
+    query = job.start(f"{tmp_path}/checkpoint")
+    try:
+        for time, value in (("10:00:10", 10), ("10:00:20", 20)):
+            raw.append(frame(spark, "raw_messages", messages([event(time, value)])))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(outputs.serving.read(), "avg_value", "count") == [(15, 2)]
+
+
 def test_the_application_needs_an_output(run):
     with pytest.raises(ValueError, match="at least one output"):
         run(Outputs(), [])

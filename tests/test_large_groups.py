@@ -222,7 +222,8 @@ def test_the_lowest_label_is_found_beyond_the_shortlist(points, town):
     assert rows(found, "id", "label") == [(a, min(near)) for a, near in in_reach.items() if near]
 
 
-def test_hops_agree_when_a_group_is_searched_in_passes(points, town):
+@pytest.mark.parametrize("points_per_task", [150, 1000])
+def test_hops_agree_in_passes_and_in_a_task(points, town, points_per_task):
     reached = frontier = {name: (0, name) for name in range(4)}
     while frontier:
         offers = defaultdict(list)
@@ -234,5 +235,14 @@ def test_hops_agree_when_a_group_is_searched_in_passes(points, town):
         reached = reached | frontier
 
     spots = points.select("position", F.when(F.col("id") < 4, F.col("id")).alias("source"))
-    found = hops_from_sources(spots, 600, points_per_task=150).join(points, "position")
+    found = hops_from_sources(spots, 600, points_per_task).join(points, "position")
     assert rows(found, "id", "hops", "source") == [(n, *reached[n]) for n in sorted(reached)]
+
+
+def test_hops_along_a_chain_have_no_limit(spark):
+    links = spark.range(6_000)
+    spots = links.select(
+        position(F.lit(0.0), F.col("id") / 40).alias("position"),
+        F.when(F.col("id") == 0, F.col("id")).alias("source"),
+    )
+    assert rows(hops_from_sources(spots, 3_000), "hops") == rows(links)
