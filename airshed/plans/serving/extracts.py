@@ -39,13 +39,14 @@ def rolled_up(items: DataFrame) -> DataFrame:
             for level, width in ROLLUP_LEVELS.items()
         )
     )
+    figures = ("items", "count", "avg_value", "peak_avg", "peak_sk")
     average, count = F.col("avg_value").cast("double"), F.col("count")
     return (
         items.where(present("avg_value") & (count > 0))
         .withColumn("start", once(read_instant("window_start_utc")))
         .where(present("start"))
         .select("*", F.inline(periods))
-        .groupBy("level", "pk", "units", "period_start")
+        .groupBy("pk", "units", "period_start", "level")
         .agg(
             F.count("*").alias("items"),
             F.sum(count).alias("count"),
@@ -53,6 +54,7 @@ def rolled_up(items: DataFrame) -> DataFrame:
             F.max(average).alias("peak_avg"),
             F.min(F.struct(-F.col("avg_value"), "sk"))["sk"].alias("peak_sk"),
         )
+        .select("level", "pk", "units", "period_start", *figures)
     )
 
 

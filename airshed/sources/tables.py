@@ -69,10 +69,6 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder of full-sized files; earlier folders are then unused."""
-        self.replace(self.read().hint("rebalance"))
-
     def _write(self, rows: DataFrame, kind: str, batch: Batch | None = None) -> None:
         earlier = self._folder.completed_writes()
         label = f".{kind}.{batch.query_id}.{batch.number}." if batch else f".{kind}."
@@ -136,6 +132,10 @@ class KeyedTable(Table):
             )
         self._write(changes, ADDED, batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, in key order so that a filter on keys skips files."""
+        self.replace(self.read().orderBy(*self.keys))
+
     def read_with_actions(self) -> DataFrame:
         """The rows as they are now, and whether the last upsert inserted, replaced or kept each."""
         writes = self._current_writes()

@@ -205,7 +205,9 @@ def fine_coarse_pairs(
 ) -> View:
     """All pairs of a fine and a coarse reading at one location within ``tolerance``.
 
-    A pair is appended by the batch that brings its second reading, however late that is.
+    A pair is appended by the batch that brings its second reading, however late that is. Spark
+    joins two streams only in append mode, so each batch is joined with the stored readings of the
+    hours that it touches.
     """
     table = Table(readings.sparkSession, f"{path}/pairs", PARTICLE_PAIR)
     history = Table(readings.sparkSession, f"{path}/readings", PARTICLE_READING)
@@ -229,7 +231,7 @@ def country_hourly(readings: DataFrame, path: str, locations: DataFrame) -> View
     The stream keeps a mean per sensor. Each batch stores the means that changed and sums up
     again the country hours to which they belong.
     """
-    keys = ("country", "parameter_id", "hour_start")
+    keys = ("hour_start", "country", "parameter_id")
     spark = readings.sparkSession
     table = KeyedTable(spark, f"{path}/country_hours", COUNTRY_HOUR, keys)
     sensor_hours = KeyedTable(

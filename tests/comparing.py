@@ -2,9 +2,7 @@
 
 import json
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,10 +33,9 @@ def payloads(messages: DataFrame) -> list[dict]:
 
 
 def plan(frame: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain`` would print, which threads could not safely capture."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def in_order(unordered) -> list[tuple]:
@@ -88,7 +85,11 @@ def query(data_dir: str, name: str, select: str = "SELECT * FROM result") -> lis
 
 def assert_as_stated(frame: DataFrame, name: str, data_dir: str) -> None:
     """Check names, types and rows against the SQL statement of that name."""
-    connection, text = database(data_dir), cross_check.statement(name)
+    assert_as_sql(frame, cross_check.statement(name), data_dir)
+
+
+def assert_as_sql(frame: DataFrame, text: str, data_dir: str) -> None:
+    connection = database(data_dir)
     described = connection.execute(f"DESCRIBE {text}").fetchall()
     assert frame.dtypes == [(n, SPARK_TYPES.get(kind, kind.lower())) for n, kind, *_ in described]
     assert_rows(frame, connection.execute(text).fetchall())

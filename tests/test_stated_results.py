@@ -17,6 +17,7 @@ SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 def compare(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     steps = plan(result)
+    assert "Physical Plan" in steps
     assert [step for step in SLOW_STEPS if step in steps] == []
     assert_as_stated(result, name, data_dir)
 
