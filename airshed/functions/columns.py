@@ -34,11 +34,6 @@ def present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
-def is_finite(number: ColumnOrName) -> Column:
-    """False for NaN and both infinities. Spark orders NaN above infinity."""
-    return F.abs(number) < float("inf")
-
-
 def comparable(mean: ColumnOrName) -> Column:
     """A mean to six decimals, so that the order of summation cannot decide a comparison."""
     return F.round(mean, 6)

@@ -8,11 +8,10 @@ from airshed.operators.dedup import first_per_key
 from airshed.operators.messages import REJECTIONS
 from airshed.operators.polling import Poll, page_events
 from airshed.operators.readings import IDENTITY, is_valid
+from airshed.plans.ingest.cycle import cursor_table
 from airshed.plans.loading import load_cursors, load_events, load_registry
 from airshed.plans.settings import POLL
-from airshed.schemas import CURSOR
 from airshed.sources.inputs import read_input
-from airshed.sources.tables import Table
 from airshed.workspace import new_folder, written
 
 
@@ -98,8 +97,8 @@ def rewind_cursors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll: Poll = POLL
 ) -> DataFrame:
     """Move cursors back and save them, so that the next polling cycle sends what was lost."""
-    cursors = Table(spark, f"{work_dir or new_folder(spark, 'rewind')}/cursors", CURSOR)
-    previous = cursors.read() if cursors.exists() else load_cursors(spark, data_dir)
+    cursors = cursor_table(spark, data_dir, work_dir or new_folder(spark, "rewind"))
+    previous = cursors.read()
     moves = written(rewound(previous, _lost(spark, data_dir, previous), poll))
     cursors.replace(moves)
     return moves

@@ -162,8 +162,8 @@ def advance_cursors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll: Poll = POLL
 ) -> DataFrame:
     """Move each sensor's cursor to its newest measurement, and save the cursor table."""
-    cursors = Table(spark, f"{work_dir or new_folder(spark, 'cursors')}/cursors", CURSOR)
-    previous = cursors.read() if cursors.exists() else load_cursors(spark, data_dir)
+    cursors = cursor_table(spark, data_dir, work_dir or new_folder(spark, "cursors"))
+    previous = cursors.read()
     cursors.replace(advanced_cursors(previous, _network_progress(spark, data_dir, previous, poll)))
     return (
         cursors.read()

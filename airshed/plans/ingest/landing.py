@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airshed.operators.catalog import location_listings, sensor_listings
 from airshed.sources.files import Folder
 from airshed.sources.pages import stream_pages
+from airshed.sources.tables import write_settings
 
 
 def _parameter_pages(pages: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def load_landed_pages(spark: SparkSession, landing_dir: str, data_dir: str, work
     for kind in _TABLES.keys() & Folder(spark, landing_dir).names("*"):
         table, to_rows = _TABLES[kind]
         writer = to_rows(stream_pages(spark, landing_dir, kind)).writeStream.format("parquet")
-        query = writer.trigger(availableNow=True).start(
-            f"{data_dir}/{table}.parquet", checkpointLocation=f"{work_dir}/loaded/{kind}"
-        )
+        writer = writer.option("checkpointLocation", f"{work_dir}/loaded/{kind}")
+        with write_settings(spark):
+            query = writer.trigger(availableNow=True).start(f"{data_dir}/{table}.parquet")
         query.awaitTermination()

@@ -8,9 +8,11 @@ from airshed.operators.polling import Poll
 # Where the search for locations is centred, as (lat, lon). Events without coordinates get these.
 SEARCH_CENTRE = (40.0, -74.0)
 
+# The areas of discovery and of the polling cycle. Codes that the catalogue lacks drop out.
 CITY_SCOPE = Scope(centre="40,-74", radius_m=15_000, codes="PM10, no2, bogus")
 CYCLE_SCOPE = Scope(bbox="-170,-30,120,60", codes="PM25, no2, bogus")
 
+# A fixed clock, so that a job over landed pages gives the same result whenever it is run.
 POLL = Poll(as_of=datetime(2025, 3, 11, 18, tzinfo=UTC), default_coordinates=SEARCH_CENTRE)
 
 REPORT_WEEK_START = date(2025, 3, 3)
