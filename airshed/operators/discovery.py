@@ -25,7 +25,7 @@ from airshed.functions.scopes import (
 from airshed.operators.catalog import current_sensors
 from airshed.operators.dedup import last_per_key
 from airshed.operators.joins import look_up, sharded_join
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, written
 
 # Level n of the search grid has 4**n cells around the equator; the finest are 600 m wide.
 _FINEST_LEVEL = 8
@@ -110,7 +110,7 @@ def locations_in_scopes(scopes: DataFrame, catalog: DataFrame, locations: DataFr
         .groupBy("scope_id")
         .agg(F.collect_set("parameter_id").alias("wanted_ids"))
     )
-    areas = _overlapped_cells(_areas(scopes).join(wanted, "scope_id", "left"))
+    areas = checkpointed(_overlapped_cells(_areas(scopes).join(wanted, "scope_id", "left")))
     points = checkpointed(
         locations.where(on_earth()).select("location_id", "lat", "lon", "parameter_ids")
     )
@@ -135,7 +135,7 @@ def sensors_in_scopes(
         .groupBy("location_id", "sensor_id")
         .agg(F.max("listing_id").alias("listing_id"))
     )
-    chosen = locations_in_scopes(scopes, catalog, locations)
+    chosen = written(locations_in_scopes(scopes, catalog, locations))
     listed = sharded_join(chosen, listings, ["location_id"])
     latest = last_per_key(listed, ["scope_id", "sensor_id"], ["listing_id"])
     return latest.select("scope_id", "sensor_id", "location_id")

@@ -25,6 +25,9 @@ MOST_SALTS = 50_000
 # The rows of a stream cannot be counted beforehand, so all its keys get this many salts.
 STREAM_SALTS = 16
 
+# How many salts each key has: the same number for all, or the ``_salts`` of each busy ``_key``.
+Salts = int | DataFrame
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Compare the planner's size for ``rows`` with ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -50,7 +53,9 @@ def look_up(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    dealt, repeated = _salted(facts, dimension, keys, spread_by, facts_per_salt)
+    salts = STREAM_SALTS if facts.isStreaming else _salts_needed(facts, keys, facts_per_salt)
+    dealt = _dealt(facts, keys, salts, spread_by, "_salt")
+    repeated = _repeated(dimension, keys, salts, "_salt")
     # Without the hint, facts that are small only because they compress well would be broadcast.
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -60,14 +65,22 @@ def sharded_join(
     targets: DataFrame,
     keys: Sequence[str],
     targets_per_salt: int = TARGETS_PER_SALT,
+    probes_per_salt: int = FACTS_PER_SALT,
 ) -> DataFrame:
     """Inner-join two tables that may both hold many rows per key.
 
-    A probe meets the targets of its key in shards of about ``targets_per_salt``, so the work of a
-    task follows the rows that it reads. ``targets`` is read twice and should be cheap.
+    Each side of a busy key is cut into shards, and every two shards meet under a salt of their
+    own. Both sides are read twice, so costly ones should be materialised.
     """
-    dealt, repeated = _salted(targets, probes, keys, targets.columns, targets_per_salt)
-    return repeated.join(dealt, [*keys, "_salt"]).drop("_salt")
+    probe_salts = _salts_needed(probes, keys, probes_per_salt)
+    target_salts = _salts_needed(targets, keys, targets_per_salt)
+    probes = _dealt(probes, keys, probe_salts, probes.columns, "_probe_salt")
+    targets = _dealt(targets, keys, target_salts, targets.columns, "_target_salt")
+    probes = _repeated(probes, keys, target_salts, "_target_salt")
+    targets = _repeated(targets, keys, probe_salts, "_probe_salt")
+    both = ("_probe_salt", "_target_salt")
+    # A broadcast would leave the other side where it is, and the salts would spread nothing.
+    return probes.join(targets.hint("merge"), [*keys, *both]).drop(*both)
 
 
 def split_by_size(
@@ -89,29 +102,7 @@ def split_by_size(
     )
 
 
-def _salted(
-    many: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_salt: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of ``many`` one ``_salt`` of its key, and each row of ``others`` all."""
-    if many.isStreaming:
-        many, others = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (many, others))
-    else:
-        busy = _busy_keys(many, keys, rows_per_salt)
-        many, others = (_with_salts(side, keys, busy) for side in (many, others))
-    one = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
-    return (
-        many.withColumn("_salt", one).drop("_salts"),
-        others.withColumn("_salt", every).drop("_salts"),
-    )
-
-
-def _busy_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """Each ``_key`` that needs several ``_salts``; None if no key does."""
+def _salts_needed(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Salts:
     busy = (
         rows.groupBy(F.struct(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
@@ -121,12 +112,26 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Data
         .withColumn("_salts", F.least("_salts", F.lit(MOST_SALTS)))
     )
     listed = busy.toArrow()
-    return rows.sparkSession.createDataFrame(listed, busy.schema) if len(listed) else None
+    return rows.sparkSession.createDataFrame(listed, busy.schema) if len(listed) else 1
+
+
+def _dealt(
+    rows: DataFrame, keys: Sequence[str], salts: Salts, spread_by: Sequence[str], name: str
+) -> DataFrame:
+    """Give each row one of its key's salts."""
+    one = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
+    return _with_salts(rows, keys, salts).withColumn(name, one).drop("_salts")
+
+
+def _repeated(rows: DataFrame, keys: Sequence[str], salts: Salts, name: str) -> DataFrame:
+    """Repeat each row under all of its key's salts."""
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
+    return _with_salts(rows, keys, salts).withColumn(name, every).drop("_salts")
 
 
-def _with_salts(rows: DataFrame, keys: Sequence[str], busy: DataFrame | None) -> DataFrame:
-    if busy is None:
-        return rows.withColumn("_salts", F.lit(1))
+def _with_salts(rows: DataFrame, keys: Sequence[str], salts: Salts) -> DataFrame:
+    if isinstance(salts, int):
+        return rows.withColumn("_salts", F.lit(salts))
     # Structs compare null fields as equal, so a flood of null keys is salted as well.
-    matched = rows.join(F.broadcast(busy), F.struct(*keys) == F.col("_key"), "left")
+    matched = rows.join(F.broadcast(salts), F.struct(*keys) == F.col("_key"), "left")
     return matched.fillna(1, ["_salts"]).drop("_key")

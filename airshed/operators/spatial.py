@@ -127,7 +127,7 @@ def nearest(
     )
     filled = in_all_cubes(targets).groupBy("_radius", "_cube").count().where(F.col("count") >= k)
     enough = F.when(F.col("count").isNotNull(), F.col("_radius")).otherwise(radii[0])
-    searches = (
+    searches = checkpointed(
         look_up(in_all_cubes(probes), filled, ["_radius", "_cube"], [probe_id])
         .groupBy(probe_id, "position")
         .agg(F.min(enough).alias("_radius"))
@@ -175,5 +175,5 @@ def lowest_within(
     in_doubt = look_up(visits, full_cells, ["_cell"], ["position"], "inner").where(
         reaches_box(radius_m) & (F.col(label).isNull() | (F.col("_cut") < F.col(label)))
     )
-    both = found.unionByName(lowest(in_doubt, homes))
+    both = found.unionByName(lowest(checkpointed(in_doubt), homes))
     return both.groupBy("position").agg(F.min(label).alias(label))

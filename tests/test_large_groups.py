@@ -78,10 +78,11 @@ def test_a_small_dimension_is_broadcast_and_the_facts_are_not_shuffled(table):
     assert "BroadcastHashJoin" in steps and "hashpartitioning" not in steps
 
 
-def test_a_sharded_join_equals_a_join_and_spreads_a_busy_key(table, as_if_large):
-    probes = table(enumerate([1] * 30 + [2, 3, None]), "probe INT, key INT")
-    targets = table(enumerate([1] * 200 + [2, 2, None]), "target INT, key INT")
-    found = sharded_join(probes, targets, ["key"], targets_per_salt=4)
+@pytest.mark.parametrize(("asking", "offered"), [(30, 200), (200, 1), (1, 200)])
+def test_a_sharded_join_equals_a_join_and_spreads_a_busy_key(table, as_if_large, asking, offered):
+    probes = table(enumerate([1] * asking + [2, 3, None]), "probe INT, key INT")
+    targets = table(enumerate([1] * offered + [2, 2, None]), "target INT, key INT")
+    found = sharded_join(probes, targets, ["key"], targets_per_salt=4, probes_per_salt=4)
     assert_rows(found, rows(probes.join(targets, "key")))
     assert largest_share(found) < 0.5
 
