@@ -25,7 +25,7 @@ from airshed.functions.scopes import (
 from airshed.operators.catalog import current_sensors
 from airshed.operators.dedup import last_per_key
 from airshed.operators.joins import look_up, sharded_join
-from airshed.workspace import checkpointed, written
+from airshed.workspace import checkpointed
 
 # Level n of the search grid has 4**n cells around the equator; the finest are 600 m wide.
 _FINEST_LEVEL = 8
@@ -135,8 +135,9 @@ def sensors_in_scopes(
         .groupBy("location_id", "sensor_id")
         .agg(F.max("listing_id").alias("listing_id"))
     )
-    chosen = written(locations_in_scopes(scopes, catalog, locations))
-    listed = sharded_join(chosen, listings, ["location_id"])
+    # A location is chosen at most once per scope, so only its sensors need spreading.
+    chosen = locations_in_scopes(scopes, catalog, locations)
+    listed = sharded_join(chosen, listings, ["location_id"], probes_per_salt=None)
     latest = last_per_key(listed, ["scope_id", "sensor_id"], ["listing_id"])
     return latest.select("scope_id", "sensor_id", "location_id")
 

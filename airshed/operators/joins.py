@@ -65,14 +65,15 @@ def sharded_join(
     targets: DataFrame,
     keys: Sequence[str],
     targets_per_salt: int = TARGETS_PER_SALT,
-    probes_per_salt: int = FACTS_PER_SALT,
+    probes_per_salt: int | None = FACTS_PER_SALT,
 ) -> DataFrame:
     """Inner-join two tables that may both hold many rows per key.
 
     Each side of a busy key is cut into shards, and every two shards meet under a salt of their
-    own. Both sides are read twice, so costly ones should be materialised.
+    own. Both sides are read twice, so costly ones should be materialised. Probes that can have no
+    busy key need no ``probes_per_salt``, and are then read once.
     """
-    probe_salts = _salts_needed(probes, keys, probes_per_salt)
+    probe_salts = _salts_needed(probes, keys, probes_per_salt) if probes_per_salt else 1
     target_salts = _salts_needed(targets, keys, targets_per_salt)
     probes = _dealt(probes, keys, probe_salts, probes.columns, "_probe_salt")
     targets = _dealt(targets, keys, target_salts, targets.columns, "_target_salt")
