@@ -20,7 +20,7 @@ def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, so that nothing is inferred from the files."""
     rows = spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
-    return _on_all_cores(rows, data_dir, table)
+    return _for_parsing(rows, data_dir, table)
 
 
 def stream_input(
@@ -33,14 +33,17 @@ def stream_input(
     name = f"{table}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{{{name}}}" if Folder(spark, data_dir).is_file(name) else name
-    return _on_all_cores(reader.parquet(f"{data_dir}/{pattern}"), data_dir, table)
+    return _for_parsing(reader.parquet(f"{data_dir}/{pattern}"), data_dir, table)
 
 
-def _on_all_cores(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Deal out a JSON table whose files are too few and too small to keep every core parsing."""
-    if table not in _JSON_TABLES:
-        return rows
+def on_all_cores(rows: DataFrame, data_dir: str, table: str, key: str) -> DataFrame:
+    """Deal out a table whose files are too few and too small to keep every core busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files, size = Folder(rows.sparkSession, data_dir).usage(f"{table}.parquet")
     too_few_tasks = max(files, size / _ROW_GROUP_BYTES) < cores / 2
-    return rows.repartition(cores, _JSON_TABLES[table]) if too_few_tasks else rows
+    return rows.repartition(cores, key) if too_few_tasks else rows
+
+
+def _for_parsing(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    key = _JSON_TABLES.get(table)
+    return on_all_cores(rows, data_dir, table, key) if key else rows
