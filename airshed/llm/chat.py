@@ -44,7 +44,7 @@ def format_chats(
     ``repeated_result`` and ``orphan_result``. The first call and result of an id are linked; other
     results stay at their turns.
 
-    Repeated rows count once. Null turns come last, and a hash orders messages of the same turn.
+    Repeated rows count once. Null turns come last in part 0, and a hash orders equal turns.
     Null conversation ids form one conversation, and a null call id links nothing. An empty table
     gives no rows, and extra columns are ignored.
     """
@@ -224,7 +224,8 @@ def _linked(mentions: DataFrame) -> DataFrame:
 
 def _records(entries: DataFrame, parsed: DataFrame, limit: int) -> DataFrame:
     def part_of(turn: str) -> Column:
-        return F.call_function("div", F.col(turn), F.lit(limit)).alias("part")
+        known = F.when(F.col(turn) < LARGEST_LONG, F.col(turn)).otherwise(0)
+        return F.call_function("div", known, F.lit(limit)).alias("part")
 
     distinct = parsed.select("conv", "turn", "message").distinct()
     sizes = distinct.groupBy("conv", part_of("turn")).count().where(F.col("count") > limit)

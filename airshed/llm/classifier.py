@@ -3,7 +3,7 @@
 A text is the set of its hashed n-grams. Each is scaled by the log ratio of its counts in the two
 classes (Wang and Manning, "Baselines and bigrams", 2012), and the vector is brought to length one.
 The hinge loss is minimised by dual coordinate descent (Hsieh et al., 2008). Tasks descend on blocks
-of examples side by side, and their steps are combined by an exact line search (Lee and Roth, 2015).
+of examples side by side and add up their steps (Ma et al., 2015) until the duality gap is small.
 
 Only the sample that is learned from is shuffled. Scoring is one pass with a model of fixed size.
 """
@@ -29,10 +29,20 @@ from airshed.operators.dedup import first_per_key
 MAX_EXAMPLES = 20_000
 FEATURE_BITS = 20
 
-_BLOCK_EXAMPLES = 5_000
-_EPOCHS_PER_PASS = 3
-_MAX_PASSES = 30
-_TOLERANCE = 0.02
+_BLOCK_EXAMPLES = 10_000
+_EPOCHS_PER_PASS = 4
+_MAX_PASSES = 50
+
+# Descent ends once the objective is proven to be within this share of its minimum.
+_TOLERANCE = 0.1
+
+_STEP = {
+    "loss": "DOUBLE",
+    "examples": "ARRAY<BIGINT>",
+    "duals": "ARRAY<DOUBLE>",
+    "features": "ARRAY<BIGINT>",
+    "weights": "ARRAY<DOUBLE>",
+}
 
 # An n-gram of fewer examples would only memorise them.
 _MIN_HOLDERS = 3
@@ -103,7 +113,7 @@ def fit_quality_model(
     )
     blocks = examples.repartitionById(n_blocks, "block").sortWithinPartitions("block", "example")
     examples = saved(blocks)
-    return _descend(examples, _log_count_ratios(examples), len(drawn), cost)
+    return _descend(examples, _log_count_ratios(examples), len(drawn), n_blocks, cost)
 
 
 def _features(text: bytes) -> np.ndarray:
@@ -127,7 +137,7 @@ def _features(text: bytes) -> np.ndarray:
 
 
 def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
-    values = ratios[features].astype(np.float64)
+    values = ratios.take(features)
     return values / (math.sqrt(values @ values) or 1)
 
 
@@ -146,24 +156,22 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
     return ratios
 
 
-def _descend(examples: DataFrame, ratios: np.ndarray, n_examples: int, cost: float) -> QualityModel:
+def _descend(
+    examples: DataFrame, ratios: np.ndarray, n_examples: int, n_blocks: int, cost: float
+) -> QualityModel:
     """Maximise the dual objective. The last weight is the bias, that of a constant feature."""
     weights, duals = np.zeros(len(ratios) + 1), np.zeros(n_examples)
-    for _ in range(_MAX_PASSES):
+    for number in range(_MAX_PASSES):
         state = examples.sparkSession.sparkContext.broadcast((ratios, weights, duals))
-        steps = examples.mapInArrow(
-            partial(_block_steps, state=state, cost=cost),
-            "examples ARRAY<BIGINT>, duals ARRAY<DOUBLE>, features ARRAY<BIGINT>, weights ARRAY<DOUBLE>",
-        ).toArrow()
+        descend = partial(_block_steps, state=state, n_blocks=n_blocks, cost=cost, seed=number)
+        steps = examples.mapInArrow(descend, ", ".join(map(" ".join, _STEP.items()))).toArrow()
         state.destroy()
-        dual_step = _summed(steps["examples"], steps["duals"], len(duals))
-        weight_step = _summed(steps["features"], steps["weights"], len(weights))
-        slope, curvature = dual_step.sum() - weights @ weight_step, weight_step @ weight_step
-        length = min(1, slope / curvature) if curvature else 1
-        weights, duals = weights + length * weight_step, duals + length * dual_step
-        gain = length * slope - length**2 * curvature / 2
-        if gain <= _TOLERANCE * (duals.sum() - weights @ weights / 2):
+        penalty = weights @ weights / 2
+        primal, dual = penalty + cost * steps["loss"].to_numpy().sum(), duals.sum() - penalty
+        if primal - dual <= _TOLERANCE * primal:
             break
+        duals = duals + _summed(steps["examples"], steps["duals"], len(duals))
+        weights = weights + _summed(steps["features"], steps["weights"], len(weights)) / n_blocks
     return QualityModel(ratios, weights[:-1].astype(np.float32), float(np.float32(weights[-1])))
 
 
@@ -173,29 +181,41 @@ def _summed(places: pa.ChunkedArray, amounts: pa.ChunkedArray, size: int) -> np.
 
 
 def _block_steps(
-    batches: Iterator[pa.RecordBatch], state: Broadcast, cost: float
+    batches: Iterator[pa.RecordBatch], state: Broadcast, n_blocks: int, cost: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Run coordinate descent on each block from the common state, and report what moved."""
+    """Report each block's loss in the common state, and what coordinate descent moves from there.
+
+    A block moves the weights as if all blocks took its steps, which makes their sum safe.
+    """
     ratios, old_weights, old_duals = state.value
+    for block in _blocks(batches):
+        weights, duals = old_weights.copy(), old_duals.copy()
+        examples = [(number, sign, held, _scaled(ratios, held)) for number, sign, held in block]
+        loss = sum(max(0.0, 1 - _margin(weights, *example[1:])) for example in examples)
+        for epoch in range(_EPOCHS_PER_PASS):
+            np.random.default_rng([seed, epoch]).shuffle(examples)
+            for number, sign, features, values in examples:
+                gradient = _margin(weights, sign, features, values) - 1
+                curvature = n_blocks * (float(values @ values) + 1)
+                dual = min(max(duals[number] - gradient / curvature, 0), cost)
+                if step := n_blocks * sign * (dual - duals[number]):
+                    weights[features] += step * values
+                    weights[-1] += step
+                    duals[number] = dual
+        report = [float(loss), *_moved(old_duals, duals), *_moved(old_weights, weights)]
+        yield pa.record_batch([pa.array([value]) for value in report], names=list(_STEP))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, float, np.ndarray]]]:
     for table in whole_groups(batches, "block"):
         cuts = [*run_starts(table["block"].to_numpy()), len(table)]
         for block in map(slice, cuts, cuts[1:]):
-            weights, duals = old_weights.copy(), old_duals.copy()
-            rows = table[block].select(["example", "sign", "features"]).columns
-            examples = [(n.as_py(), sign.as_py(), held.values.to_numpy()) for n, sign, held in zip(*rows)]
-            for epoch in range(_EPOCHS_PER_PASS):
-                np.random.default_rng(epoch).shuffle(examples)
-                for example, sign, features in examples:
-                    values = _scaled(ratios, features)
-                    gradient = sign * (weights[features] @ values + weights[-1]) - 1
-                    dual = min(max(duals[example] - gradient / (values @ values + 1), 0), cost)
-                    if step := sign * (dual - duals[example]):
-                        weights[features] += step * values
-                        weights[-1] += step
-                        duals[example] = dual
-            moves = [*_moved(old_duals, duals), *_moved(old_weights, weights)]
-            names = ["examples", "duals", "features", "weights"]
-            yield pa.record_batch([pa.array([values]) for values in moves], names=names)
+            rows = zip(*table[block].select(["example", "sign", "features"]).columns)
+            yield [(n.as_py(), sign.as_py(), held.values.to_numpy()) for n, sign, held in rows]
+
+
+def _margin(weights: np.ndarray, sign: float, features: np.ndarray, values: np.ndarray) -> float:
+    return sign * (weights.take(features) @ values + weights[-1])
 
 
 def _moved(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,11 +13,12 @@ numbers are hashes of a text's seed and a place in it, so its neighbours never a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from airshed.llm.batches import ranges, scrambled
+from airshed.llm.batches import ranges, run_starts, scrambled
 from airshed.llm.vocabulary import Vocabulary
 
 # A branch this many nats less likely than its hypothesis is not put on the agenda: Gumbel noise in
@@ -42,6 +43,15 @@ class Draw:
     log_inclusions: np.ndarray
 
 
+class _Steps(NamedTuple):
+    """The edges of one path per text, laid end to end, and their log probabilities ``so_far``."""
+
+    positions: np.ndarray
+    edges: np.ndarray
+    offsets: np.ndarray
+    so_far: np.ndarray
+
+
 class Lattice:
     """All ways to spell some texts in pieces.
 
@@ -89,31 +99,13 @@ class Lattice:
             path, resume = self._prefixes(best, paths)
             self._complete(path, resume, scrambled(seeds + np.uint64(2 * turn + 1)))
             paths.append(path)
-            positions = np.flatnonzero(path >= 0)
-            edges = path[positions].astype(int)
-            offsets = np.searchsorted(positions, self.bounds)
-            so_far = np.append(0, np.cumsum(self.log_prob[edges]))
-            ids = pa.ListArray.from_arrays(offsets.astype(np.int32), self.piece[edges])
-            texts = best["text"]
-            found.append((texts, ids.take(texts), np.diff(so_far[offsets])[texts]))
-
-            # The steps that were drawn just now, and every other edge that each could have taken.
-            first = np.searchsorted(positions, resume[texts])
-            last = np.searchsorted(-so_far, _OUT_OF_REACH - so_far[first])
-            n_steps = np.minimum(last, offsets[texts + 1]) - first
-            steps = ranges(first, n_steps)
-            nodes = self.node[positions[steps]]
-            fans = self.n_edges[nodes]
-            others = ranges(self.first_edge[nodes], fans)
-            others = others[others != np.repeat(edges[steps], fans)]
-            branches = best.repeat(n_steps).repeat(fans - 1)
-            steps, text = np.repeat(steps, fans - 1), branches["text"]
-            place = (positions[steps] - self.bounds[text] << 32) + self.piece[others]
-            noise = _gumbel(scrambled(seeds + np.uint64(2 * turn + 2))[text] + place.view(np.uint64))
-            free = so_far[steps] - so_far[offsets[text]] + self.log_prob[others] + noise
-            branches["score"] = -np.logaddexp(-free, -branches["score"])
-            branches["parent"], branches["position"], branches["edge"] = turn, positions[steps], others
-            best, agenda = _pop_best(np.concatenate([agenda, branches]), len(seeds))
+            steps, texts = self._steps(path), best["text"]
+            ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), self.piece[steps.edges])
+            found.append((texts, ids.take(texts), np.diff(steps.so_far[steps.offsets])[texts]))
+            noise_seeds = scrambled(seeds + np.uint64(2 * turn + 2))
+            branches = self._branches(best, steps, resume, noise_seeds, samples - turn)
+            branches["parent"] = turn
+            best, agenda = _pop_best(np.concatenate([agenda, branches]))
 
         # A path is in the sample if its noisy score beats that of the best path left out.
         threshold = np.full(len(seeds), -np.inf)
@@ -123,6 +115,39 @@ class Lattice:
             exact = np.log(-np.expm1(-np.exp(np.clip(lead, -30, 30))))
             yield Draw(texts, ids, log_probs, np.where(lead < -30, lead, exact))
 
+    def _steps(self, path: np.ndarray) -> _Steps:
+        positions = np.flatnonzero(path >= 0)
+        edges = path[positions].astype(int)
+        so_far = np.append(0, np.cumsum(self.log_prob[edges]))
+        return _Steps(positions, edges, np.searchsorted(positions, self.bounds), so_far)
+
+    def _branches(
+        self, best: np.ndarray, path: _Steps, resume: np.ndarray, seeds: np.ndarray, turns: int
+    ) -> np.ndarray:
+        """The edges not taken since ``resume``, as far as the remaining ``turns`` can reach them."""
+        first = np.searchsorted(path.positions, resume[best["text"]])
+        last = np.searchsorted(-path.so_far, _OUT_OF_REACH - path.so_far[first])
+        n_steps = np.minimum(last, path.offsets[best["text"] + 1]) - first
+        steps = ranges(first, n_steps)
+        nodes = self.node[path.positions[steps]]
+        fans = self.n_edges[nodes]
+        others = ranges(self.first_edge[nodes], fans)
+        others = others[others != np.repeat(path.edges[steps], fans)]
+
+        owners = np.repeat(np.arange(len(best)), n_steps)
+        texts = best["text"][owners]
+        places = seeds[texts] + (path.positions[steps] - self.bounds[texts] << 32).view(np.uint64)
+        before = path.so_far[steps] - path.so_far[path.offsets[texts]]
+        at = np.repeat(np.arange(len(steps)), fans - 1)
+        noise = _gumbel(places[at] + self.piece[others].astype(np.uint64))
+        scores = before[at] + self.log_prob[others] + noise
+
+        kept = _highest(scores, owners[at], turns)
+        branches = best[owners[at[kept]]]
+        branches["score"] = -np.logaddexp(-scores[kept], -branches["score"])
+        branches["position"], branches["edge"] = path.positions[steps[at[kept]]], others[kept]
+        return branches
+
     def _prefixes(self, best: np.ndarray, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The edge that the hypotheses take at each position, or -1, and where each text goes on."""
         path = np.full(len(self.node), -1, np.int32)
@@ -176,12 +201,19 @@ def _distinct_words(joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     )
 
 
-def _pop_best(agenda: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _highest(scores: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:
+    """Where the ``number`` highest scores of each run of equal owners stand."""
+    starts, left = run_starts(owners), scores.copy()
+    sizes = np.diff(starts, append=len(owners))
+    for _ in range(number):
+        left[left == np.repeat(np.maximum.reduceat(left, starts), sizes)] = -np.inf
+    return np.flatnonzero(left == -np.inf)
+
+
+def _pop_best(agenda: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best hypothesis of each text that has one, and all the others."""
-    highest = np.full(n_texts, -np.inf)
-    np.maximum.at(highest, agenda["text"], agenda["score"])
-    tied = np.flatnonzero(agenda["score"] == highest[agenda["text"]])
-    chosen = tied[np.unique(agenda["text"][tied], return_index=True)[1]]
+    agenda = agenda[np.lexsort((-agenda["score"], agenda["text"]))]
+    chosen = run_starts(agenda["text"])
     return agenda[chosen], np.delete(agenda, chosen)
 
 
