@@ -4,7 +4,9 @@ A typed parse loses some distinctions: absent or null, mistyped or cut off, ``Na
 Each helper does its extra work only on the few rows that are ambiguous.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,16 +21,21 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
 
     A field of the wrong type is null and spoils no other field.
     """
-    # Inside an array, whatever follows the first value has to be parsed too.
-    listed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    # Inside an array, whatever follows the first value has to be parsed too. The elements around it
+    # hold its own hash, so a text that closes the array itself cannot supply them.
+    seal = F.xxhash64(text)
+    guard = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    listed = F.concat(F.lit('{"values":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
     syntax_error = F.from_json(listed, "flawed STRING", _OPTIONS)["flawed"]
 
     def only_value(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["values"], at) for at in range(3))
+        sealed = (first["_seal"] == seal) & (last["_seal"] == seal)
         well_formed = parsed["flawed"].isNull() | syntax_error.isNull()
-        return F.when((F.size(parsed["values"]) == 1) & well_formed, parsed["values"][0])
+        return F.when(sealed & well_formed, value.dropFields("_seal"))
 
-    attempt = F.from_json(listed, f"`values` ARRAY<STRUCT<{schema}>>, flawed STRING", _OPTIONS)
-    return F.transform(F.array(attempt), only_value)[0]
+    framed = f"`values` ARRAY<STRUCT<{schema}, _seal BIGINT>>, flawed STRING"
+    return F.transform(F.array(F.from_json(listed, framed, _OPTIONS)), only_value)[0]
 
 
 def untyped_field(text: ColumnOrName, path: str) -> Column:
@@ -43,12 +50,31 @@ def untyped_field(text: ColumnOrName, path: str) -> Column:
     return field
 
 
-def without_quoted_nan(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """Null the fields that hold NaN or an infinity in quotes, which Spark would read as numbers."""
-    text = column(text)
-    pattern = rf'"({"|".join(fields)})"\s*:\s*"(?:NaN|[+-]?Infinity|[+-]?INF)"'
-    suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
-    return F.when(suspect, F.regexp_replace(text, pattern, '"$1":null')).otherwise(text)
+def is_string(variant: Column) -> Column:
+    """True for a variant that was written in quotes; false for any other and for null."""
+    return F.schema_of_variant(variant).eqNullSafe("STRING")
+
+
+def without_quoted_nan(
+    record: Column, paths: Sequence[str], as_written: Callable[[str], Column]
+) -> Column:
+    """Null the fields that hold NaN or an infinity in quotes, which Spark reads as numbers.
+
+    ``as_written`` gives the variant at a dotted path, and is asked only about such numbers.
+    """
+
+    def checked(parsed: Column) -> Column:
+        doubts, corrected = F.lit(False), parsed
+        for path in paths:
+            number = reduce(getitem, path.split("."), parsed)
+            # Spark orders NaN above infinity.
+            odd = F.abs(number) >= float("inf")
+            quoted = odd & is_string(as_written(path))
+            corrected = corrected.withField(path, F.when(quoted, None).otherwise(number))
+            doubts |= odd
+        return F.when(doubts, corrected).otherwise(parsed)
+
+    return F.transform(F.array(record), checked)[0] if paths else record
 
 
 def with_bare_nan(text: Column, fields: Sequence[str]) -> Column:

@@ -1,23 +1,27 @@
 """Decoding JSON text into typed columns, for batch tables and streams alike."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import once
-from airshed.functions.json_text import json_object, without_quoted_nan
+from airshed.functions.json_text import is_string, json_object, untyped_field, without_quoted_nan
+
+# A page without these holds no string that could pass for a number or for a record.
+_AMBIGUOUS = ('NaN"', 'Infinity"', 'INF"', '\\"', *(f"\\u00{digit}" for digit in "24567"))
 
 
 def with_record(messages: DataFrame, schema: str, numbers: Sequence[str] = ()) -> DataFrame:
     """Add each payload as the struct ``record``; null unless it is a UTF-8 JSON object.
 
-    The fields in ``numbers`` are null if quoted, even as ``"NaN"``.
+    The fields at the dotted paths in ``numbers`` are null if quoted, even as ``"NaN"``.
     """
     texts = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
-    if numbers:
-        texts = texts.withColumn("_text", without_quoted_nan("_text", numbers))
-    return texts.withColumn("record", once(json_object("_text", schema))).drop("_text")
+    parsed = json_object("_text", schema)
+    record = without_quoted_nan(parsed, numbers, partial(untyped_field, "_text"))
+    return texts.withColumn("record", once(record)).drop("_text")
 
 
 def with_results(pages: DataFrame) -> DataFrame:
@@ -33,9 +37,22 @@ def with_results(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame, schema: str, numbers: Sequence[str] = ()) -> DataFrame:
     """One row per record of each page: its ``pos`` from 0, its ``text`` and the typed ``record``.
 
-    The fields in ``numbers`` are null if quoted, even as ``"NaN"``.
+    A record that is no object has no fields. Those at the dotted paths in ``numbers`` are null if
+    quoted, even as ``"NaN"``.
     """
-    if numbers:
-        pages = pages.withColumn("body", without_quoted_nan("body", numbers))
-    texts = with_results(pages).select("*", F.posexplode("results").alias("pos", "text"))
-    return texts.drop("results").withColumn("record", once(F.from_json("text", schema)))
+
+    def as_written(path: str) -> Column:
+        return F.try_variant_get("_entry._untyped", f"$.{path}", "variant")
+
+    # As text, a record no longer shows what stood in quotes.
+    in_doubt = F.exists(F.lit(list(_AMBIGUOUS)), lambda sign: F.col("body").contains(sign))
+    untyped = F.when(in_doubt, F.from_json("body", "results ARRAY<VARIANT>")["results"])
+    listed = with_results(pages.withColumn("_untyped", F.coalesce(untyped, F.array())))
+    entries = F.posexplode(F.arrays_zip("results", "_untyped")).alias("pos", "_entry")
+    record = without_quoted_nan(F.from_json("text", schema), numbers, as_written)
+    return (
+        listed.select("*", entries)
+        .withColumn("text", F.when(~is_string(F.col("_entry._untyped")), F.col("_entry.results")))
+        .withColumn("record", once(record))
+        .drop("results", "_untyped", "_entry")
+    )

@@ -23,7 +23,7 @@ MALFORMED, BAD_TIME, NO_VALUE = REJECTIONS = ("malformed", "bad_time", "no_value
 FUTURE_TIME = "future_time"
 
 # The fields of a raw event that may hold a bare NaN or infinity.
-EVENT_NUMBERS = ("value", "lat", "lon")
+EVENT_NUMBERS = ("value", "coordinates.lat", "coordinates.lon")
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _OMIT_NULLS = {"ignoreNullFields": "true"}
@@ -48,7 +48,8 @@ def raw_messages(events: DataFrame, *kept: str) -> DataFrame:
         "display_name",
     )
     nested = events.withColumns({"parameter": parameter, "coordinates": F.struct("lat", "lon")})
-    payload = with_bare_nan(F.to_json(F.struct(*RAW_EVENT_TYPES), _KEEP_NULLS), EVENT_NUMBERS)
+    numbers = [path.rpartition(".")[2] for path in EVENT_NUMBERS]
+    payload = with_bare_nan(F.to_json(F.struct(*RAW_EVENT_TYPES), _KEEP_NULLS), numbers)
     return nested.select(
         F.col("page_id").alias("msg_id"),
         F.col("pos").alias("msg_part"),
@@ -70,7 +71,8 @@ def parse_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) ->
     paths = {name: EVENT_FIELDS.get(name, name) for name in (*fields, *_ALWAYS_DECODED)}
     outermost = dict.fromkeys(path.partition(".")[0] for path in paths.values())
     schema = ", ".join(f"{name} {RAW_EVENT_TYPES[name]}" for name in outermost)
-    events = with_record(messages, schema, EVENT_NUMBERS).withColumns(
+    numbers = [path for path in EVENT_NUMBERS if path.partition(".")[0] in outermost]
+    events = with_record(messages, schema, numbers).withColumns(
         {name: F.col(f"record.{path}") for name, path in paths.items()}
     )
     rejection = (

@@ -2,12 +2,14 @@
 
 import json
 import math
+from unittest.mock import MagicMock
 
 from airshed.operators.messages import latest_revisions, parse_events, raw_messages
 from airshed.operators.polling import page_events
 from airshed.plans.settings import POLL
 from airshed.schemas import DEAD_LETTER, RAW_EVENT_TYPES
-from airshed.sources.topics import from_kafka_rows, to_kafka_rows
+from airshed.sources import topics
+from airshed.sources.topics import KafkaTopic, from_kafka_rows, to_kafka_rows
 from tests.comparing import assert_rows, payloads, rows
 from tests.made_up import INFINITY, NAN, at, event, frame, messages, page, record
 
@@ -19,6 +21,8 @@ def parsed(spark, sent):
 def test_anything_but_one_whole_object_is_malformed(spark):
     whole = json.dumps(event("10:00", 1.0)).encode()
     damaged = [None, b"", b"ping", b"\xff", b"null", whole[:-1], whole + b"}", b"[" + whole + b"]"]
+    tails = (b"]}", b"]} junk", b'],"x":[1', b",{}", b",{}]}", b'],"values":[{},' + whole)
+    damaged += [whole + tail for tail in tails]
     found = rows(parsed(spark, damaged), "rejection", "sensor_id", "value", "event_ts")
     assert found == [("malformed", None, None, None)] * len(damaged)
 
@@ -30,6 +34,7 @@ def test_a_mistyped_field_spoils_no_other(spark):
         event("10:00", 1.0, sensor_id="a"),
         event("10:00", 1.0, parameter=[1]),
         event("10:00", 1.0, source={"feed": 5}, unknown="ignored"),
+        event("10:00", 1.0, source={"value": "NaN"}),
         event("10:00", None, datetime_utc="soon"),
     ]
     found = parsed(spark, sent).select("rejection", "sensor_id", "parameter_id", "value", "source")
@@ -41,6 +46,7 @@ def test_a_mistyped_field_spoils_no_other(spark):
             (None, None, 1, 1.0, "air_api"),
             (None, 7, None, 1.0, "air_api"),
             (None, 7, 1, 1.0, '{"feed":5}'),
+            (None, 7, 1, 1.0, '{"value":"NaN"}'),
             ("bad_time", 7, 1, None, "air_api"),
         ],
     )
@@ -95,3 +101,32 @@ def test_messages_of_one_key_reach_the_broker_in_order_with_their_reason(spark):
     records = to_kafka_rows(spark.createDataFrame(letters, DEAD_LETTER)).collect()
     assert [each.value[0] for each in records] == list(range(20))
     assert records[0].headers == [("reason", b"malformed")]
+
+
+def test_a_kafka_topic_is_read_from_its_earliest_offset():
+    session = MagicMock()
+    topic = KafkaTopic(session, "broker:9092", "raw", {"maxOffsetsPerTrigger": "5"})
+    topic.read()
+    topic.read_stream()
+    for reader in (session.read, session.readStream):
+        reader.format.assert_called_once_with("kafka")
+        assert reader.format().options.call_args.kwargs == {
+            "kafka.bootstrap.servers": "broker:9092",
+            "subscribe": "raw",
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": "5",
+        }
+
+
+def test_a_kafka_write_waits_for_all_replicas(monkeypatch):
+    records = MagicMock()
+    monkeypatch.setattr(topics, "to_kafka_rows", lambda sent: records)
+    KafkaTopic(MagicMock(), "broker:9092", "clean").append(MagicMock())
+    records.write.format.assert_called_once_with("kafka")
+    assert records.write.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "clean",
+        "kafka.acks": "all",
+        "kafka.linger.ms": "50",
+    }
+    records.write.format().options().save.assert_called_once_with()
