@@ -12,7 +12,7 @@ from airshed.operators.windows import window_averages, with_text_bounds
 from airshed.plans.loading import load_readings
 from airshed.sources.inputs import read_input
 from airshed.sources.serving import copy_of_serving_items
-from airshed.workspace import new_folder
+from airshed.workspace import new_folder, written
 
 
 def backfill_serving_merge(
@@ -31,6 +31,6 @@ def replay_revisions_into_serving(
     """Catch the store up from the revision topic; an older revision never replaces an item."""
     work_dir = work_dir or new_folder(spark, "serving-replay")
     store = copy_of_serving_items(spark, data_dir, f"{work_dir}/serving")
-    items = serving_items(latest_revisions(read_input(spark, data_dir, "agg_messages")))
-    store.upsert(ahead_of(items, store.read()))
+    items = written(serving_items(latest_revisions(read_input(spark, data_dir, "agg_messages"))))
+    store.upsert(ahead_of(items, store.read(store.days_of(items))))
     return with_double_average(store.read_with_actions())

@@ -20,9 +20,18 @@ class Folder:
         """The names that match a glob pattern, in ascending order."""
         return sorted(match.getName() for match in self._matches(pattern))
 
-    def completed_writes(self) -> list[str]:
+    def completed_writes(self, inside: str = ".") -> list[str]:
         """The names of the subfolders that Spark has finished writing, in ascending order."""
-        return sorted(marker.getParent().getName() for marker in self._matches("*/_SUCCESS"))
+        markers = self._matches(f"{inside}/*/_SUCCESS")
+        return sorted(marker.getParent().getName() for marker in markers)
+
+    def text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def is_file(self, name: str) -> bool:
         """Tell whether an entry exists and is no folder."""

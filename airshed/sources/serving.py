@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.operators.items import ITEM_KEY
 from airshed.schemas import SERVING_ITEM
@@ -23,8 +24,9 @@ class ItemStore(Protocol):
 
 
 def serving_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The serving store as a Parquet table."""
-    return KeyedTable(spark, path, SERVING_ITEM, ITEM_KEY)
+    """The serving store as a Parquet table, partitioned by the date of ``sk``."""
+    day = F.unix_date(F.substring("sk", 1, 10).try_cast("date"))
+    return KeyedTable(spark, path, SERVING_ITEM, ITEM_KEY, day=day)
 
 
 def copy_of_serving_items(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:

@@ -4,14 +4,20 @@ Each write goes to a numbered folder of its own, and counts only once Spark has
 with ``_SUCCESS``. A job that stops halfway therefore leaves the table as it was. Nothing is
 overwritten or removed, so a DataFrame that was read earlier stays valid while the table changes.
 A table has one writer at a time.
+
+A folder's name tells which earlier writes it replaces. The current ones are found by following
+those names back from the last, so replaced folders are never listed or read again.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +25,14 @@ from airshed.operators.dedup import last_per_key
 from airshed.session import using_settings
 from airshed.sources.files import Folder
 
-# A folder holds either the whole table, or what was added to the folders before it.
-WHOLE, ADDED = "whole", "added"
+# A folder holds either what was added, or all that is left of some writes before it.
+ADDED, MERGED = "added", "merged"
+
+# Merging this many writes of like age at once rewrites each row only a logarithmic number of times.
+MERGE_EVERY = 8
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_REMOVED = "_removed"
+_DAY, _REMOVED = "_day", "_removed"
 
 
 def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
@@ -32,70 +41,190 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 class Batch(NamedTuple):
-    """A micro-batch: the id of its streaming query and its number there."""
+    """A micro-batch: the id of its streaming query, its number there, and the query's folder."""
 
     query_id: str
     number: int
+    checkpoint: str | None = None
+
+
+def append_files(rows: DataFrame, path: str, batch: Batch) -> None:
+    """Add a batch, once, to a plain folder of Parquet files that others may read and fill too.
+
+    The batch is written to a subfolder that readers skip, and its files are then moved up. A replay
+    moves only those that are left.
+    """
+    spark, staging = rows.sparkSession, f"_batches/{batch.query_id}.{batch.number}"
+    table, attempts = Folder(spark, path), Folder(spark, f"{path}/{staging}")
+    if table.is_file(".") or table.names("_spark_metadata"):
+        raise ValueError(f"{path} must be a folder, and have no _spark_metadata that hides files.")
+    if not attempts.completed_writes():
+        with write_settings(spark):
+            rows.write.options(**_MARK_SUCCESS).parquet(f"{attempts.path}/{uuid.uuid4().hex}")
+    staged = f"{staging}/{attempts.completed_writes()[0]}"
+    for name in table.names(f"{staged}/part-*"):
+        table.rename(f"{staged}/{name}", name)
+
+
+class _Write(NamedTuple):
+    """A folder that stands for the writes from ``first`` to its own ``number``."""
+
+    folder: str
+    first: int
+    number: int
+    batch: Batch | None
 
 
 class Table:
-    """Rows that are appended or replaced as a whole. A table that was never written is empty."""
+    """Rows that are appended or replaced as a whole. A table that was never written is empty.
+
+    With a ``day``, a number computed from each row, every write is partitioned by it and a read
+    can name the days that it needs. A table that is read after every write should be told to
+    ``merge_every`` so many of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge_every: int | None = None,
+        day: Column | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = StructType.fromDDL(schema).names
         self._file_schema = schema
         self._folder = Folder(spark, path)
+        self._merge_every = merge_every
+        self._partitions = {} if day is None else {_DAY: F.coalesce(day, F.lit(0))}
+        self._known_writes = 0
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
-        return bool(self._folder.completed_writes())
+        return self._count_writes() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        return self._scan(self._current_writes())
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, of all days or of those given."""
+        return self._rows(self._folders_by_day(self._current_writes(), days))
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days under which such rows are stored."""
+        return {day for (day,) in rows.select(self._partitions[_DAY]).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they come from a batch that the table already holds."""
-        self._write(rows.select(self.columns), ADDED, batch)
+        self._add(rows.select(self.columns), batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows.select(self.columns), WHOLE)
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make ``rows`` the whole table, once per batch. They may derive from the table itself."""
+        if not self._holds(batch):
+            self._write(rows.select(self.columns), batch, first=0)
 
     def start_from(self, rows: DataFrame) -> None:
         """Copy ``rows`` into a new table; leave an existing table alone."""
         if not self.exists():
             self.replace(rows)
 
-    def _write(self, rows: DataFrame, kind: str, batch: Batch | None = None) -> None:
-        earlier = self._folder.completed_writes()
-        label = f".{kind}.{batch.query_id}.{batch.number}." if batch else f".{kind}."
-        if batch and any(label in name for name in earlier):
+    def _rows(self, by_day: dict[int, list[str]]) -> DataFrame:
+        return self._merged(by_day)
+
+    def _merged(self, by_day: dict[int, list[str]]) -> DataFrame:
+        return self._scan([folder for folders in by_day.values() for folder in folders])
+
+    def _order(self) -> list[str]:
+        return self.columns
+
+    def _add(self, rows: DataFrame, batch: Batch | None) -> None:
+        if self._holds(batch):
             return
-        folder = f"{self.path}/{len(earlier):010}{label}{uuid.uuid4().hex}"
+        while alike := self._writes_to_merge():
+            merged = self._merged(self._folders_by_day(alike))
+            self._write(merged, first=alike[0].first, order=self._order())
+        self._write(rows, batch)
+
+    def _writes_to_merge(self) -> list[_Write]:
+        """The last writes, if enough of them stand for about equally many. The oldest stays."""
+        if not self._merge_every:
+            return []
+        last = [each for each in islice(self._backwards(), self._merge_every) if each.first]
+        tiers = {int(math.log(each.number - each.first + 1, self._merge_every)) for each in last}
+        return last[::-1] if len(last) == self._merge_every and len(tiers) == 1 else []
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        first: int | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
+        number = self._count_writes()
+        extent = f"{ADDED}.{number}" if first is None else f"{MERGED}.{first}"
+        origin = f"{batch.query_id}.{batch.number}" if batch else "."
+        rows = rows.withColumns(self._partitions)
+        if order:
+            rows = rows.orderBy(*self._partitions, *order)
         with write_settings(rows.sparkSession):
-            rows.write.options(**_MARK_SUCCESS).parquet(folder)
-
-    def _current_writes(self) -> list[str]:
-        names = self._folder.completed_writes()
-        last_whole = max((at for at, name in enumerate(names) if f".{WHOLE}." in name), default=0)
-        return names[last_whole:]
+            rows.write.options(**_MARK_SUCCESS).partitionBy(*self._partitions).parquet(
+                f"{self.path}/{number:010}/{extent}.{origin}.{uuid.uuid4().hex}"
+            )
 
-    def _scan(self, writes: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in writes))
+    def _holds(self, batch: Batch | None) -> bool:
+        if batch is None:
+            return False
+        batches = (self._find(number).batch for number in reversed(range(self._count_writes())))
+        last = next((each for each in batches if each and each.query_id == batch.query_id), None)
+        return last is not None and last.number >= batch.number
+
+    def _find(self, number: int) -> _Write | None:
+        for name in self._folder.completed_writes(f"{number:010}"):
+            _, first, query_id, batch_number, _ = name.split(".")
+            batch = Batch(query_id, int(batch_number)) if query_id else None
+            return _Write(f"{number:010}/{name}", int(first), number, batch)
+        return None
+
+    def _count_writes(self) -> int:
+        """Writes are numbered without gaps, so steps that double and halve find their end."""
+        step = 1
+        while step:
+            if self._find(self._known_writes + step - 1):
+                self._known_writes, step = self._known_writes + step, 2 * step
+            else:
+                step //= 2
+        return self._known_writes
+
+    def _backwards(self) -> Iterator[_Write]:
+        end = self._count_writes()
+        while end:
+            yield (write := self._find(end - 1))
+            end = write.first
+
+    def _current_writes(self) -> list[_Write]:
+        return list(self._backwards())[::-1]
+
+    def _folders_by_day(
+        self, writes: Sequence[_Write], days: Collection[int] | None = None
+    ) -> dict[int, list[str]]:
+        """Each day's folders, oldest first. A table without days has them all under one."""
+        by_day = defaultdict(list)
+        for write in writes:
+            for name in self._folder.names(f"{write.folder}/{_DAY}=*") if self._partitions else [""]:
+                day = int(name.partition("=")[2] or 0)
+                if days is None or day in days:
+                    by_day[day].append(f"{self.path}/{write.folder}/{name}")
+        return dict(by_day)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._file_schema).parquet(*folders)
         # An explicit limit of zero lets Spark drop the joins and unions that involve no rows.
-        return rows if writes else rows.limit(0)
+        return rows if folders else rows.limit(0)
 
 
 class KeyedTable(Table):
-    """One row per key, nulls counting as equal.
+    """One row per key, nulls counting as equal. A ``day`` must follow from the keys.
 
     An upsert writes only the changed rows, so it costs the same however large the table is.
-    Reading lays the changes over the oldest folder, which needs no shuffle while they are few.
-    A table that is read after every upsert should ``compact_after`` some number of them.
+    Reading lays the changes of each day over its oldest folder; a day without any is just scanned.
     """
 
     def __init__(
@@ -104,16 +233,12 @@ class KeyedTable(Table):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int | None = None,
+        merge_every: int | None = MERGE_EVERY,
+        day: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, merge_every, day)
         self.keys = list(keys)
         self._file_schema = f"{schema}, {_REMOVED} BOOLEAN"
-        self._compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        return self._rows(self._current_writes())
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, instead_of: DataFrame | None = None
@@ -122,26 +247,26 @@ class KeyedTable(Table):
 
         The stored rows in ``instead_of`` go away in the same step, unless ``rows`` renews them.
         """
-        if self._compact_after and len(self._current_writes()) > self._compact_after:
-            self.compact()
         changes = rows.select(self.columns)
         if instead_of is not None:
             gone = self._without(instead_of.select(self.keys), changes)
             changes = changes.unionByName(
                 gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True
             )
-        self._write(changes, ADDED, batch)
+        self._add(changes, batch)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, in key order so that a filter on keys skips files."""
-        self.replace(self.read().orderBy(*self.keys))
+        self._write(self.read(), first=0, order=self.keys)
 
     def read_with_actions(self) -> DataFrame:
         """The rows as they are now, and whether the last upsert inserted, replaced or kept each."""
         writes = self._current_writes()
+        earlier, last = self._folders_by_day(writes[:-1]), self._folders_by_day(writes[-1:])
+        touched = {day: earlier.pop(day) for day in last if day in earlier}
         key, row = F.struct(*self.keys).alias("key"), F.struct(*self.columns)
-        before = self._rows(writes[:-1]).select(key, row.alias("old"))
-        change = self._scan(writes[-1:]).select(key, row.alias("new"), _REMOVED)
+        before = self._rows(touched).select(key, row.alias("old"))
+        change = self._merged(last).select(key, row.alias("new"), _REMOVED)
         action = (
             F.when(F.col("new").isNull(), "kept")
             .when(F.col("old").isNull(), "inserted")
@@ -152,22 +277,28 @@ class KeyedTable(Table):
             .where(F.col(_REMOVED).isNull())
             .select(F.coalesce("new", "old").alias("row"), action.alias("action"))
             .select("row.*", "action")
+            .unionByName(self._rows(earlier).withColumn("action", F.lit("kept")))
         )
 
-    def _rows(self, writes: Sequence[str]) -> DataFrame:
-        rows = self._scan(writes[:1])
-        if len(writes) > 1:
-            changes = self._latest(writes[1:])
-            rows = self._without(rows, changes).unionByName(changes)
-        return rows.where(F.col(_REMOVED).isNull()).select(self.columns)
-
-    def _latest(self, writes: Sequence[str]) -> DataFrame:
-        changes = self._scan(writes)
-        if len(writes) == 1:
-            return changes
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        numbered = changes.withColumn("_write", F.substring_index(folder, ".", 1).cast("long"))
-        return last_per_key(numbered, self.keys, ["_write"]).drop("_write")
+    def _rows(self, by_day: dict[int, list[str]]) -> DataFrame:
+        return self._merged(by_day).where(F.col(_REMOVED).isNull()).select(self.columns)
+
+    def _merged(self, by_day: dict[int, list[str]]) -> DataFrame:
+        """The last row of each key, even if it only records a removal."""
+        settled = self._scan([folders[0] for folders in by_day.values() if len(folders) == 1])
+        changed = [folders for folders in by_day.values() if len(folders) > 1]
+        if not changed:
+            return settled
+        changes = self._scan([folder for folders in changed for folder in folders[1:]])
+        if any(len(folders) > 2 for folders in changed):
+            number = F.regexp_extract("_metadata.file_path", rf"/(\d+)/(?:{ADDED}|{MERGED})\.", 1)
+            numbered = changes.withColumn("_write", number)
+            changes = last_per_key(numbered, self.keys, ["_write"]).drop("_write")
+        unchanged = self._without(self._scan([folders[0] for folders in changed]), changes)
+        return settled.unionByName(unchanged).unionByName(changes)
+
+    def _order(self) -> list[str]:
+        return self.keys
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         taken = others.select(F.struct(*self.keys).alias("_key"))

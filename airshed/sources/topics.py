@@ -40,7 +40,7 @@ class FolderTopic(Table):
 
     def read_stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on a first start."""
-        return self.spark.readStream.schema(self._file_schema).parquet(f"{self.path}/*.{ADDED}.*")
+        return self.spark.readStream.schema(self._file_schema).parquet(f"{self.path}/*/{ADDED}.*")
 
 
 @dataclass(frozen=True)

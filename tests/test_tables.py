@@ -1,10 +1,13 @@
 """Stored tables, and the shared folder for intermediate results."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from airshed import workspace
 from airshed.session import using_settings
+from airshed.sources.files import Folder
 from airshed.sources.tables import Batch, KeyedTable, Table
 from tests.comparing import rows
 
@@ -35,7 +38,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path, given):
 def test_files_count_only_with_their_success_marker(spark, tmp_path, given):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(given(("a", 1)), Batch("query", 0))
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/*/_SUCCESS")).unlink()
     assert table.read().isEmpty()
     table.append(given(("a", 1)), Batch("query", 0))
     assert rows(table.read()) == [("a", 1)]
@@ -60,9 +63,9 @@ def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path,
     assert rows(table.read()) == [("a", 2), ("b", 3)]
 
 
-@pytest.mark.parametrize("compact_after", [None, 2])
-def test_the_last_upsert_of_a_key_wins(spark, tmp_path, given, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after)
+@pytest.mark.parametrize("merge_every", [None, 2])
+def test_the_last_upsert_of_a_key_wins(spark, tmp_path, given, merge_every):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], merge_every)
     table.start_from(given(("a", 0), ("b", 0), ("c", 0), (None, 0)))
     table.upsert(given((None, 1), ("d", 1)), instead_of=given(("b", 0), ("c", 0), (None, 0)))
     table.upsert(given(("d", 2), ("b", 2)))
@@ -72,6 +75,44 @@ def test_the_last_upsert_of_a_key_wins(spark, tmp_path, given, compact_after):
     assert actions == {None: "kept", "a": "kept", "b": "kept", "d": "replaced", "e": "inserted"}
 
 
+def test_after_many_upserts_few_folders_are_listed_and_read(spark, tmp_path, monkeypatch):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], merge_every=4)
+
+    def row(number: int):
+        return spark.sql(f"SELECT '{number % 7}' AS name, {number} AS number")
+
+    for number in range(40):
+        opened().upsert(row(number), Batch("query", number))
+    opened().upsert(row(-1), Batch("query", 39))
+
+    patterns, matches = set(), Folder._matches
+    monkeypatch.setattr(Folder, "_matches", lambda own, glob: patterns.add(glob) or matches(own, glob))
+    stored = opened().read()
+    assert rows(stored, "number") == [(number,) for number in range(33, 40)]
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= 8
+    assert len(patterns) <= 20 and not any(pattern.startswith("*") for pattern in patterns)
+
+
+def test_an_upsert_of_one_day_joins_and_reads_only_that_day(spark, tmp_path, given, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["number"], day=F.floor(F.col("number") / 10))
+    table.start_from(given(("old", 1), ("old", 11), ("old", 12), ("old", None)))
+    changes = given(("new", 11), ("new", 13))
+    table.upsert(changes)
+    assert rows(table.read(table.days_of(changes)), "number") == [(11,), (12,), (13,)]
+
+    joined, join = [], type(changes).join
+
+    def watched(left, right, *how):
+        joined.extend(left.inputFiles() + right.inputFiles())
+        return join(left, right, *how)
+
+    monkeypatch.setattr(type(changes), "join", watched)
+    actions = dict(rows(table.read_with_actions(), "number", "action"))
+    assert actions == {None: "kept", 1: "kept", 11: "replaced", 12: "kept", 13: "inserted"}
+    assert table.read().count() == 5 and {Path(file).parent.name for file in joined} == {"_day=1"}
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, given):
     with using_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with using_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
