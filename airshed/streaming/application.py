@@ -2,6 +2,10 @@
 
 All outputs are fed by one query. They share its batches, its watermark and its checkpoint, so
 they always agree on which readings were late, and a failure of any of them stops all.
+
+Readings are deduplicated once. Spark would repeat that state for every branch that builds on it,
+so where the clean topic takes the readings, each batch adds them to a table of open windows. Dead
+letters and the count of late rows come from one further branch, which keeps no state.
 """
 
 from dataclasses import dataclass
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
-from airshed.functions.times import MINUTE
+from airshed.functions.times import MINUTE, floor_to, shifted
 from airshed.operators.items import serving_items
 from airshed.operators.messages import (
     ARRIVAL,
@@ -26,10 +30,15 @@ from airshed.operators.readings import ALLOWED_LATENESS, IDENTITY
 from airshed.operators.windows import WINDOW_SERIES, window_averages, with_text_bounds
 from airshed.schemas import RAW_EVENT_TYPES
 from airshed.sources.serving import ItemStore
-from airshed.sources.tables import Batch
+from airshed.sources.tables import Batch, Table
 from airshed.sources.topics import Topic
-from airshed.streaming.arrivals import first_arrivals
-from airshed.streaming.runner import StreamJob
+from airshed.streaming.arrivals import first_arrivals, watermark_time
+from airshed.streaming.runner import StreamJob, late_until
+
+_OPEN_WINDOW = """
+    sensor_id BIGINT, parameter_name STRING, units STRING, location_id BIGINT,
+    window_start TIMESTAMP, total DOUBLE, count BIGINT, changed BOOLEAN
+"""
 
 
 @dataclass(frozen=True)
@@ -51,6 +60,7 @@ def application(
     lateness: timedelta = ALLOWED_LATENESS,
     window: timedelta = MINUTE,
     clock_lead: timedelta | None = None,
+    count_repeats: bool = True,
 ) -> StreamJob:
     """Parse, validate, deduplicate and average a stream of raw messages.
 
@@ -60,6 +70,9 @@ def application(
 
     All sensors share that watermark, so one clock that runs years ahead makes every other reading
     late. With a ``clock_lead``, a reading timed further ahead of its arrival is rejected instead.
+
+    Without ``count_repeats``, the copies of a late reading in one batch count as one late row. That
+    saves a second pass over the messages, unless the dead letters need it anyway.
     """
     averaging = outputs.revisions or outputs.serving
     fields = [*(RAW_EVENT_TYPES if outputs.clean else ()), *(WINDOW_SERIES if averaging else ())]
@@ -70,13 +83,20 @@ def application(
     columns = [name for name in carried if name not in IDENTITY]
     readings = first_arrivals(events.where(~present("rejection")), columns, ARRIVAL, lateness)
 
-    branches = {}
+    branches = []
     if outputs.clean:
-        branches["clean"] = clean_messages(readings)
-    if averaging:
-        branches["windows"] = with_text_bounds(window_averages(readings, window))
+        branches.append(readings.select(F.struct(*IDENTITY, *columns).alias("reading")))
+    elif averaging:
+        branches.append(window_averages(readings, window).select(F.struct("*").alias("window")))
+    unmerged = {}
+    if branches and count_repeats:
+        unmerged["arrival"] = F.when(~present("rejection"), watermark_time())
     if outputs.dead_letters:
-        branches["rejected"] = dead_letters(events)
+        letter = F.struct(*ARRIVAL, "key", "payload", "rejection")
+        unmerged["letter"] = F.when(present("rejection"), letter)
+    if unmerged:
+        needed = events if "arrival" in unmerged else events.where(present("rejection"))
+        branches.append(needed.withColumns(unmerged).select(*unmerged))
     if not branches:
         raise ValueError("The application needs at least one output.")
 
@@ -85,18 +105,38 @@ def application(
             return changes.where(present(name)).select(f"{name}.*")
 
         if outputs.clean:
-            outputs.clean.append(branch("clean"), batch)
-        if outputs.revisions:
-            outputs.revisions.append(revision_messages(branch("windows")), batch)
-        if outputs.serving:
-            outputs.serving.upsert(serving_items(branch("windows")), batch)
+            outputs.clean.append(clean_messages(branch("reading")), batch)
+        if averaging:
+            revised = with_text_bounds(
+                _revised(branch("reading"), window, batch) if outputs.clean else branch("window")
+            )
+            if outputs.revisions:
+                outputs.revisions.append(revision_messages(revised), batch)
+            if outputs.serving:
+                outputs.serving.upsert(serving_items(revised), batch)
         if outputs.dead_letters:
-            outputs.dead_letters.append(branch("rejected"), batch)
+            outputs.dead_letters.append(dead_letters(branch("letter")), batch)
+
+    # One stream with a column per kind of row, of which each row fills one.
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches)
+    return StreamJob(changes, publish, "arrival" if "arrival" in unmerged else None)
 
-    return StreamJob(_side_by_side(branches), publish)
 
+def _revised(readings: DataFrame, length: timedelta, batch: Batch) -> DataFrame:
+    """Add a batch's new readings to the open windows, and return the windows that changed.
 
-def _side_by_side(branches: dict[str, DataFrame]) -> DataFrame:
-    """One stream with a struct column per branch, of which each row fills one."""
-    packed = (rows.select(F.struct("*").alias(name)) for name, rows in branches.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
+    The table lies in the checkpoint and forgets what the watermark has passed. A replayed batch
+    leaves it as it is, and so finds the same changes.
+    """
+    table = Table(readings.sparkSession, f"{batch.checkpoint}/windows", _OPEN_WINDOW)
+    end = shifted("window_start", length)
+    still_open = table.read().where(watermark_time(end) > late_until(table.spark, batch))
+    added = readings.select(
+        *WINDOW_SERIES, floor_to("event_ts", length), "value", F.lit(1), F.lit(True)
+    )
+    sums = (F.sum(name).alias(name) for name in ("total", "count"))
+    both = still_open.withColumn("changed", F.lit(False)).union(added)
+    windows = both.groupBy(*WINDOW_SERIES, "window_start")
+    table.replace(windows.agg(*sums, F.max("changed").alias("changed")), batch)
+    mean = F.col("total") / F.col("count")
+    return table.read().where("changed").withColumns({"window_end": end, "avg_value": mean})

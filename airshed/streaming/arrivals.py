@@ -3,15 +3,24 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import ColumnOrName
 from airshed.functions.times import interval_text
 from airshed.operators.messages import ARRIVAL, parse_events
 from airshed.operators.readings import IDENTITY, IDENTITY_BY_TIME, is_valid
 from airshed.operators.windows import WATERMARK_TS
 
 
+def watermark_time(time: ColumnOrName = "event_ts") -> Column:
+    """The time by which a reading is held against the watermark.
+
+    A watermark starts at 1970, where it would at once drop the readings of reset clocks.
+    """
+    return F.greatest(time, F.timestamp_millis(F.lit(1)))
+
+
 def first_arrivals(
     events: DataFrame, columns: Sequence[str], order: Sequence[str], lateness: timedelta | None
 ) -> DataFrame:
@@ -29,9 +38,7 @@ def first_arrivals(
     if lateness is None:
         readings = readings.withColumn(WATERMARK_TS, F.col("event_ts"))
     else:
-        # A watermark starts at 1970, where it would at once drop the readings of reset clocks.
-        after_1970 = F.greatest("event_ts", F.timestamp_millis(F.lit(1)))
-        readings = readings.withColumn(WATERMARK_TS, after_1970).withWatermark(
+        readings = readings.withColumn(WATERMARK_TS, watermark_time()).withWatermark(
             WATERMARK_TS, interval_text(lateness)
         )
     return (

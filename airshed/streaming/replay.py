@@ -34,17 +34,8 @@ def replay(
             number = queue.popleft()
             slots.rename(f"waiting={number}", f"released_{number}")
 
-    settings = {
-        # A batch without data would let the watermark take effect one slot sooner.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.streaming.numRecentProgressUpdates": str(2 * len(queue) + 100),
-    }
     job = make_job(spark.readStream.schema(MESSAGE).parquet(f"{slots.path}/released_*"))
     release_next()
-    with using_settings(spark, settings):
-        query = job.start(f"{root}/checkpoint", after_batch=release_next)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    return RunReport.of(query)
+    # A batch without data would let the watermark take effect one slot sooner.
+    with using_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return job.catch_up(f"{root}/checkpoint", after_batch=release_next)

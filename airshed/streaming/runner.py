@@ -1,12 +1,13 @@
 """Running a stream: either continuously, or until it has caught up with its source."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,72 +39,71 @@ _LOCAL_DISK_SETTINGS = {
 # key again or behind the watermark. `first_arrivals` is such an aggregation but does neither.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
+# Spark would keep the progress of the last hundred batches only. A run that ends sums up all.
+_WHOLE_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did, and in ``state_rows`` how many readings and windows it still remembers.
-
-    Copies of a late reading that arrive in one batch count as one late row.
-    """
+    """What a run did, and in ``state_rows`` how many rows Spark's state stores still hold."""
 
     batches: int
     late_rows: int
     state_rows: int
 
-    @classmethod
-    def of(cls, query: StreamingQuery) -> "RunReport":
-        """Sum up the progress that Spark has kept of a query, and warn of late rows."""
-        batches = late_rows = state_rows = 0
-        for progress in query.recentProgress:
-            operators = progress.stateOperators
-            batches += progress.numInputRows > 0
-            # Each branch of a query drops the same rows.
-            late_rows += max((each.numRowsDroppedByWatermark for each in operators), default=0)
-            state_rows = sum(each.numRowsTotal for each in operators)
-        if late_rows:
-            log.warning("Dropped %d late rows in %d batches", late_rows, batches)
-        return cls(batches, late_rows, state_rows)
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of changes, and what to do with each non-empty batch of it.
 
     After a failure ``on_batch`` gets the same rows under the same ``Batch`` again.
+
+    Spark counts late rows only after it has merged the copies within a batch. For an exact count,
+    ``arrivals`` names a column in which extra rows bring the watermark time of every input row.
     """
 
     changes: DataFrame
     on_batch: Callable[[DataFrame, Batch], None]
+    arrivals: str | None = None
 
-    def start(
-        self,
-        checkpoint: str,
-        every: timedelta = timedelta(0),
-        after_batch: Callable[[], None] | None = None,
-    ) -> StreamingQuery:
-        """Start or resume the stream, and keep it running."""
-        return self._start(checkpoint, {"processingTime": interval_text(every)}, after_batch)
+    def start(self, checkpoint: str, every: timedelta = timedelta(0)) -> StreamingQuery:
+        """Start or resume the stream, and keep it running. Each batch is logged."""
+        return self._start(checkpoint, {"processingTime": interval_text(every)}, lambda late: None)
 
-    def catch_up(self, checkpoint: str) -> RunReport:
-        """Start or resume the stream, process all that is waiting, and stop."""
-        query = self._start(checkpoint, {"availableNow": True})
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        return RunReport.of(query)
+    def catch_up(self, checkpoint: str, after_batch: Callable[[], None] | None = None) -> RunReport:
+        """Start or resume the stream, process all that is waiting, and stop.
 
-    def _start(
-        self,
-        checkpoint: str,
-        trigger: Mapping[str, Any],
-        after_batch: Callable[[], None] | None = None,
-    ) -> StreamingQuery:
-        def handle(rows: DataFrame, number: int) -> None:
-            self._handle(rows, number)
+        What ``after_batch`` adds to the source is processed as well.
+        """
+        counted = []
+
+        def note(late_rows: int) -> None:
+            counted.append(late_rows)
             if after_batch:
                 after_batch()
 
+        trigger = {"processingTime": "0 seconds"} if after_batch else {"availableNow": True}
+        with using_settings(self.changes.sparkSession, _WHOLE_PROGRESS):
+            query = self._start(checkpoint, trigger, note)
+            wait = query.processAllAvailable if after_batch else query.awaitTermination
+            try:
+                wait()
+            finally:
+                query.stop()
+
+        batches = merged = state_rows = 0
+        for progress in query.recentProgress:
+            batches += progress.numInputRows > 0
+            merged += sum(each.numRowsDroppedByWatermark for each in progress.stateOperators)
+            state_rows = sum(each.numRowsTotal for each in progress.stateOperators)
+        late_rows = sum(counted) if self.arrivals else merged
+        if late_rows:
+            log.warning("Dropped %d late rows in %d batches", late_rows, batches)
+        return RunReport(batches, late_rows, state_rows)
+
+    def _start(
+        self, checkpoint: str, trigger: Mapping[str, Any], note: Callable[[int], None]
+    ) -> StreamingQuery:
         spark = self.changes.sparkSession
         # Rows travel as one struct. Otherwise a batch reports the sort order of its stateful
         # operators, in columns that it no longer has, and Spark fails to persist it.
@@ -111,25 +111,49 @@ class StreamJob:
         with using_settings(spark, _settings(spark, checkpoint)):
             return (
                 packed.writeStream.outputMode("update")
-                .foreachBatch(handle)
+                .foreachBatch(lambda rows, number: note(self._handle(rows, number, checkpoint)))
                 .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
                 .start()
             )
 
-    def _handle(self, packed: DataFrame, number: int) -> None:
+    def _handle(self, packed: DataFrame, number: int, checkpoint: str) -> int:
+        """Hand over a batch, and return how many of its arrivals were late."""
         spark = packed.sparkSession
-        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        packed.persist()
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(query_id, number, checkpoint)
+        rows = packed.persist().select("row.*")
         try:
             # Counting runs the stateful operators once and in full, whatever the outputs read.
-            if packed.count():
+            if self.arrivals:
+                time = F.col(self.arrivals)
+                counts = F.count_if(time.isNull()), F.count_if(time <= late_until(spark, batch))
+                changes, late_rows = rows.agg(*counts).first()
+                log.info("Batch %d: %d changes, %d late rows", number, changes, late_rows)
+            else:
+                changes, late_rows = rows.count(), 0
+                log.info("Batch %d: %d changes", number, changes)
+            if changes:
                 with using_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                    self.on_batch(packed.select("row.*"), batch)
+                    self.on_batch(rows, batch)
+            return late_rows
         finally:
             packed.unpersist()
 
 
+def late_until(spark: SparkSession, batch: Batch) -> Column:
+    """The instant at or before which a batch drops rows.
+
+    It is the watermark that the batch before started with. The offset log has that even after a
+    restart, when the query's progress does not.
+    """
+    watermark = 0
+    if batch.number:
+        entry = Folder(spark, batch.checkpoint).text(f"offsets/{batch.number - 1}")
+        watermark = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    return F.timestamp_millis(F.lit(watermark))
+
+
 def _settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     on_local_disk = Folder(spark, checkpoint).is_on_local_disk()
     defaults = _DEFAULT_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
