@@ -17,8 +17,9 @@ from airshed.operators.polling import Poll
 from airshed.operators.readings import ALLOWED_LATENESS
 from airshed.plans.ingest.cycle import poll_once
 from airshed.plans.ingest.landing import load_landed_pages
+from airshed.plans.loading import CLEAN_READINGS
 from airshed.schemas import DEAD_LETTER, MESSAGE
-from airshed.session import build_session
+from airshed.session import build_session, using_settings
 from airshed.sources.serving import ItemStore, dynamodb_store, serving_table
 from airshed.sources.topics import FolderTopic, KafkaTopic, Topic
 from airshed.streaming.application import Outputs, application
@@ -45,7 +46,10 @@ def run(options: Namespace) -> None:
         if "work_dir" not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.job} keeps nothing from run to run; leave out --work.")
         job = partial(job, work_dir=options.work)
-    result = job(build_session(), options.data)
+    spark = build_session()
+    saved = {CLEAN_READINGS: options.clean_readings} if options.clean_readings else {}
+    with using_settings(spark, saved):
+        result = job(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -65,7 +69,6 @@ def poll(options: Namespace) -> None:
         lookback=options.lookback_hours * HOUR,
         source=options.source,
         default_coordinates=scope.centre_coordinates,
-        fetched_since=options.fetched_since,
     )
     spark = build_session()
     raw = _topic(spark, options, options.raw_topic)
@@ -162,6 +165,7 @@ def _run_options(add: Callable) -> None:
     add("job", choices=JOBS, metavar="JOB", help="a name from `airshed jobs`")
     add("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
     add("--work", help="folder in which the job keeps its tables, and from which it resumes")
+    add("--clean-readings", help="table of backfill_clean_readings to read instead of the archive")
 
 
 def _broker_options(add: Callable) -> None:
@@ -177,7 +181,6 @@ def _poll_options(add: Callable) -> None:
     add("--codes", help="poll only locations that measure one of these, such as pm25,no2")
     add("--lookback-hours", type=float, default=Poll.lookback / HOUR, help="default: %(default)s")
     add("--as-of", type=datetime.fromisoformat, help="ISO 8601 time with a zone; default: now")
-    add("--fetched-since", type=datetime.fromisoformat, help="skip the pages fetched before")
     add("--source", default=Poll.source, help="name of the feed; default: %(default)s")
 
 

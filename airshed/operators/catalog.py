@@ -28,7 +28,11 @@ def parameter_ids(pages: DataFrame) -> DataFrame:
 
 
 def location_listings(pages: DataFrame) -> DataFrame:
-    """One listing per record in the pages of the location catalogue."""
+    """One listing per record in the pages of the location catalogue.
+
+    A location that does not list its parameters measures those of its sensors.
+    """
+    of_sensors = F.array_distinct(F.array_compact("record.sensors.parameter.id"))
     return page_records(pages, API_LOCATION).select(
         _listing_id(),
         F.col("record.id").alias("location_id"),
@@ -38,7 +42,7 @@ def location_listings(pages: DataFrame) -> DataFrame:
         F.col("record.isMonitor").alias("is_monitor"),
         F.col("record.coordinates.latitude").alias("lat"),
         F.col("record.coordinates.longitude").alias("lon"),
-        F.array_distinct(F.array_compact("record.sensors.parameter.id")).alias("parameter_ids"),
+        F.coalesce("record.parameterIds", of_sensors).alias("parameter_ids"),
     )
 
 

@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import untyped_field
 from airshed.functions.times import instant
-from airshed.operators.decoding import page_records
+from airshed.operators.decoding import page_records, with_results
 from airshed.operators.joins import look_up
 from airshed.operators.readings import with_event_time
 from airshed.schemas import API_MEASUREMENT
@@ -17,21 +19,22 @@ from airshed.workspace import written
 # A page holds up to a thousand records, so even a few pages of a busy sensor are worth a task.
 PAGES_PER_SALT = 10
 
+# The ids of wanted pages reach the scan as about this many ranges, which enclose them all.
+_ID_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Poll:
     """The settings of one polling cycle.
 
     A sensor without a cursor is read from ``lookback`` before ``as_of``. ``source`` names the
-    feed, and ``default_coordinates`` (lat, lon) stand in where a record gives none. Pages fetched
-    before ``fetched_since`` are skipped unread, which keeps a cycle short as they pile up.
+    feed, and ``default_coordinates`` (lat, lon) stand in where a record gives none.
     """
 
     as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
     lookback: timedelta = timedelta(hours=24)
     source: str = "air_api"
     default_coordinates: tuple[float, float] | None = None
-    fetched_since: datetime | None = None
 
     def __post_init__(self):
         if self.as_of.utcoffset() is None:
@@ -69,11 +72,10 @@ def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
     An event keeps the columns of its page and its registry row, and has its ``pos`` in the page
     and its ``event_ts``. Repeats, null values and unreadable times all stay.
     """
-    if poll.fetched_since:
-        pages = pages.where(F.col("fetched_at") >= instant(poll.fetched_since))
     registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner", PAGES_PER_SALT)
     default_lat, default_lon = poll.default_coordinates or (None, None)
-    records = page_records(registered, API_MEASUREMENT, ("value", "latitude", "longitude"))
+    numbers = ("value", "coordinates.latitude", "coordinates.longitude")
+    records = page_records(registered, API_MEASUREMENT, numbers)
     events = records.withColumn("time", _measured_at()).withColumns(
         {
             "source": F.lit(poll.source),
@@ -92,14 +94,60 @@ def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
     return with_event_time(events.drop("text", "record", "time"))
 
 
+def with_start(registry: DataFrame, cursors: DataFrame, poll: Poll) -> DataFrame:
+    """Add ``since``: each sensor's cursor or, without one, the lookback bound."""
+    since = F.coalesce("cursor_ts", instant(poll.first_read_from))
+    joined = registry.join(cursors, "sensor_id", "left")
+    return written(joined.withColumn("since", since).drop("cursor_ts"))
+
+
+def is_new() -> Column:
+    """True for an event to send. The cursor's own instant is read again, so none of it is lost."""
+    return F.col("event_ts") >= F.col("since")
+
+
 def new_events(pages: DataFrame, registry: DataFrame, cursors: DataFrame, poll: Poll) -> DataFrame:
-    """The events timed at or after their sensor's cursor or, without one, the lookback bound.
+    """The events timed at or after their sensor's start, from a scan of all pages."""
+    events = page_events(pages, with_start(registry, cursors, poll), poll)
+    return events.where(is_new()).drop("since")
+
 
-    The cursor's own instant is read again, so nothing that shares it is lost.
+def page_spans(pages: DataFrame) -> DataFrame:
+    """Each page's number of ``records``, and the ``oldest_ts`` and ``newest_ts`` among them."""
+    bodies = pages.select("page_id", "body")
+    times = page_records(bodies, API_MEASUREMENT).withColumn("datetime_utc", _measured_at()["utc"])
+    ends = F.min("event_ts").alias("oldest_ts"), F.max("event_ts").alias("newest_ts")
+    counts = with_results(bodies).select("page_id", F.array_size("results").alias("records"))
+    return counts.join(with_event_time(times).groupBy("page_id").agg(*ends), "page_id", "left")
+
+
+def due_pages(pages: DataFrame, starts: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``page_id`` of every page that may hold a new event, found without reading a body.
+
+    These are the ``unseen`` pages of the sensors in ``starts``, and those whose ``newest_ts`` is
+    ``known`` to reach their sensor's start. When a page was fetched says nothing of its times.
     """
-    events = page_events(pages, written(registry.join(cursors, "sensor_id", "left")), poll)
-    since = F.coalesce("cursor_ts", instant(poll.first_read_from))
-    return events.where(F.col("event_ts") >= since).drop("cursor_ts")
+    ids = pages.select("page_id", "sensor_id")
+    polled = look_up(ids, starts.select("sensor_id", "since"), ["sensor_id"], ["page_id"], "inner")
+    spans = known.select("page_id", "newest_ts", F.lit(False).alias("unseen"))
+    return (
+        polled.join(spans, "page_id", "left")
+        .fillna(True, ["unseen"])
+        .where(F.col("unseen") | (F.col("newest_ts") >= F.col("since")))
+        .select("page_id", "unseen")
+    )
+
+
+def only_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pages whose ids are ``wanted``; the scan skips files that lie between those ids."""
+    ends = F.min("page_id"), F.max("page_id")
+    lowest, highest = wanted.agg(*ends).first()
+    if lowest is None:
+        return pages.limit(0)
+    stretch = F.call_function("div", F.col("page_id"), F.lit((highest - lowest) // _ID_RANGES + 1))
+    ranges = wanted.groupBy(stretch).agg(*ends).collect()
+    enclosed = reduce(or_, (F.col("page_id").between(first, last) for _, first, last in ranges))
+    return pages.where(enclosed).join(wanted, "page_id", "left_semi")
 
 
 def sensor_progress(events: DataFrame, registry: DataFrame) -> DataFrame:

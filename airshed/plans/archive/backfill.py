@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import MINUTE, floor_to, utc_date
-from airshed.operators.readings import EVENT_FIELDS, IDENTITY_BY_TIME, valid_readings
+from airshed.operators.readings import IDENTITY_BY_TIME, clean_readings, valid_readings
 from airshed.operators.windows import WINDOW_SERIES, window_averages
 from airshed.plans.loading import load_readings
 from airshed.sources.inputs import read_input
@@ -17,17 +17,17 @@ def backfill_clean_readings(
 ) -> DataFrame:
     """Rebuild the table of clean readings, partitioned by ``event_date``.
 
-    A run replaces the dates that it writes and leaves all others alone.
+    A run replaces the dates that it writes and leaves all others alone. Other jobs read this table
+    instead of cleaning the archive if the setting ``spark.airshed.cleanReadings`` names it.
     """
     path = f"{work_dir or new_folder(spark, 'backfill')}/clean_readings"
-    readings = load_readings(spark, data_dir).select(
-        "reading_id", *EVENT_FIELDS, "event_ts", utc_date("event_ts").alias("event_date")
-    )
+    readings = clean_readings(read_input(spark, data_dir, "readings"))
+    readings = readings.withColumn("event_date", utc_date("event_ts"))
     # Rebalancing gives each date a few full-sized files instead of one per task.
     writer = readings.hint("rebalance", "event_date").write.partitionBy("event_date")
     with write_settings(spark):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return spark.read.schema(readings.schema).parquet(path)
+    return spark.read.schema(readings.schema).parquet(path).drop("broker_ts")
 
 
 def backfill_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Cursors are saved only after the events are stored. A stop in between makes the next cycle send
 those events again, which deduplication absorbs; it never loses one.
+
+A cycle notes the newest instant of every page that it parses for the first time. Later cycles parse
+a page again only if that instant reaches its sensor's cursor, wherever the cursor has been moved.
 """
 
 import logging
@@ -18,24 +21,30 @@ from airshed.operators.polling import (
     Poll,
     advanced_cursors,
     cycle_totals,
+    due_pages,
+    is_new,
     new_events,
+    only_pages,
     page_events,
     sensor_progress,
+    with_start,
 )
 from airshed.operators.readings import EVENT_FIELDS, IDENTITY
 from airshed.plans.ingest.catalog import discover_sensors
-from airshed.plans.loading import load_cursors, load_registry
+from airshed.plans.loading import load_cursors, load_page_spans, load_registry
 from airshed.plans.settings import CYCLE_SCOPE, POLL
 from airshed.schemas import CURSOR
 from airshed.sources.inputs import read_input
-from airshed.sources.tables import Table
+from airshed.sources.tables import MERGE_EVERY, Table
 from airshed.sources.topics import FolderTopic, Topic
-from airshed.workspace import checkpointed, new_folder
+from airshed.workspace import checkpointed, new_folder, written
 
 log = logging.getLogger(__name__)
 
 FIRST_CYCLE_AT = datetime(2025, 3, 11, 6, tzinfo=UTC)
 
+_PARSED_PAGE = "page_id BIGINT, newest_ts TIMESTAMP"
+
 
 @dataclass(frozen=True)
 class CycleReport:
@@ -48,13 +57,28 @@ class CycleReport:
 
 @dataclass(frozen=True)
 class Poller:
-    """Moves the new measurements of the sensors in ``registry`` to ``topic``."""
+    """Moves the new measurements of the sensors in ``registry`` to ``topic``.
+
+    ``parsed`` and ``loaded`` have the ``newest_ts`` of the pages that cycles and loads have read.
+    """
 
     registry: DataFrame
     cursors: Table
+    parsed: Table
+    loaded: DataFrame
     topic: Topic
     poll: Poll
 
+    @classmethod
+    def resumed(
+        cls, registry: DataFrame, data_dir: str, work_dir: str, topic: Topic, poll: Poll
+    ) -> "Poller":
+        """A poller that goes on from the state in ``work_dir``."""
+        spark = registry.sparkSession
+        parsed = Table(spark, f"{work_dir}/parsed_pages", _PARSED_PAGE, MERGE_EVERY)
+        loaded = load_page_spans(spark, data_dir).select(parsed.columns)
+        return cls(registry, cursor_table(spark, data_dir, work_dir), parsed, loaded, topic, poll)
+
     def run_cycle(self, pages: DataFrame) -> CycleReport:
         """Publish the new events in ``pages``, and then save the cursors."""
         progress = self.publish(pages)
@@ -65,13 +89,24 @@ class Poller:
 
     def publish(self, pages: DataFrame) -> DataFrame:
         """The first half of a cycle: publish the new events and return each sensor's progress."""
-        events = new_events(pages, self.registry, self.cursors.read(), self.poll)
-        outgoing = raw_messages(events, "sensor_id", "event_ts").persist()
+        starts = with_start(self.registry, self.cursors.read(), self.poll)
+        known = self.parsed.read().unionByName(self.loaded)
+        due = due_pages(pages, starts, known)
+        if known.inputFiles():
+            due = written(due)
+            pages = only_pages(pages, due)
+        events = page_events(pages, starts, self.poll).withColumn("new", is_new())
+        messages = raw_messages(events, "sensor_id", "event_ts", "new")
+        messages = messages.withColumn("payload", F.when(F.col("new"), F.col("payload"))).persist()
         try:
-            self.topic.append(outgoing.drop("sensor_id", "event_ts"))
+            outgoing = messages.where("new")
+            self.topic.append(outgoing.drop("sensor_id", "event_ts", "new"))
+            by_page = messages.groupBy(F.col("msg_id").alias("page_id"))
+            newest = by_page.agg(F.max("event_ts").alias("newest_ts"))
+            self.parsed.append(due.where("unseen").join(newest, "page_id", "left"))
             return checkpointed(sensor_progress(outgoing, self.registry))
         finally:
-            outgoing.unpersist()
+            messages.unpersist()
 
 
 def cursor_table(spark: SparkSession, data_dir: str, work_dir: str) -> Table:
@@ -86,7 +121,7 @@ def poll_once(
 ) -> CycleReport:
     """Discover the scope's sensors and run one cycle, keeping all state in ``work_dir``."""
     registry = discover_sensors(spark, data_dir, work_dir, scope)
-    poller = Poller(registry, cursor_table(spark, data_dir, work_dir), topic, poll)
+    poller = Poller.resumed(registry, data_dir, work_dir, topic, poll)
     return poller.run_cycle(read_input(spark, data_dir, "measurement_pages"))
 
 
@@ -117,9 +152,8 @@ def ingest_crash_recovery(
     pages = read_input(spark, data_dir, "measurement_pages")
 
     def start_poller() -> Poller:
-        cursors = cursor_table(spark, data_dir, work_dir)
         topic = FolderTopic(spark, f"{work_dir}/raw")
-        return Poller(load_registry(spark, data_dir), cursors, topic, poll)
+        return Poller.resumed(load_registry(spark, data_dir), data_dir, work_dir, topic, poll)
 
     start_poller().run_cycle(pages.where(F.col("fetched_at") < instant(first_cycle_at)))
     start_poller().publish(pages)

@@ -1,37 +1,99 @@
 """Loading landed API responses into the input tables that the other jobs read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.catalog import location_listings, sensor_listings
-from airshed.sources.files import Folder
-from airshed.sources.pages import stream_pages
-from airshed.sources.tables import write_settings
+from airshed.functions.columns import present
+from airshed.operators.catalog import (
+    current_locations,
+    current_sensors,
+    location_listings,
+    sensor_listings,
+)
+from airshed.operators.joins import look_up
+from airshed.operators.polling import page_spans
+from airshed.sources.inputs import has_input, read_input, stream_input
+from airshed.sources.pages import landed_streams
+from airshed.sources.tables import Batch, Table, append_files
+from airshed.streaming.runner import StreamJob
+from airshed.workspace import written
 
+_LISTINGS = {
+    "locations": ("location_listings", location_listings),
+    "sensors": ("sensor_listings", sensor_listings),
+}
 
-def _parameter_pages(pages: DataFrame) -> DataFrame:
-    return pages.select(F.col("page_id").alias("page_no"), "body")
 
+def load_landed_pages(spark: SparkSession, landing_dir: str, data_dir: str, work_dir: str) -> None:
+    """Append each response to its table exactly once, however often this is run.
 
-def _measurement_pages(pages: DataFrame) -> DataFrame:
-    page_no = F.coalesce(F.get_json_object("body", "$.meta.page").try_cast("int"), F.lit(1))
-    return pages.select("page_id", "sensor_id", page_no.alias("page_no"), "fetched_at", "body")
+    The rows that a table already holds stay, and loaded listings count as later than those. Each
+    stored measurement page gets a row in ``page_spans``, by which polling skips finished pages.
+    """
+    for folder, kind, pages in landed_streams(spark, landing_dir):
+        job = StreamJob(pages, partial(_append, kind=kind, data_dir=data_dir))
+        job.catch_up(f"{work_dir}/loaded/{folder}")
+    if has_input(spark, data_dir, "measurement_pages"):
+        spans = f"{data_dir}/page_spans.parquet"
+        stored = stream_input(spark, data_dir, "measurement_pages")
+        job = StreamJob(stored, lambda pages, batch: append_files(page_spans(pages), spans, batch))
+        job.catch_up(f"{work_dir}/loaded/page_spans")
 
 
-_TABLES = {
-    "parameters": ("parameter_pages", _parameter_pages),
-    "locations": ("location_listings", location_listings),
-    "sensors": ("sensor_listings", sensor_listings),
-    "measurements": ("measurement_pages", _measurement_pages),
-}
+def refresh_registry(earlier_listings: DataFrame, data_dir: str, work_dir: str) -> DataFrame:
+    """Save the whole network's registry after a load, and report what has changed.
 
+    Returns each sensor with its location's details, the numbers of their listings, and its
+    ``change`` since the sensor listings that were read earlier: ``new``, ``moved`` or ``same``.
+    """
+    spark, before = earlier_listings.sparkSession, current_sensors(earlier_listings)
+    sensors = read_input(spark, data_dir, "sensor_listings")
+    locations = read_input(spark, data_dir, "location_listings")
+    registry = Table(spark, f"{work_dir}/network", "sensor_id BIGINT, location_id BIGINT")
+    registry.replace(current_sensors(sensors))
 
-def load_landed_pages(spark: SparkSession, landing_dir: str, data_dir: str, work_dir: str) -> None:
-    """Append each response to its table exactly once, however often this is run."""
-    for kind in _TABLES.keys() & Folder(spark, landing_dir).names("*"):
-        table, to_rows = _TABLES[kind]
-        writer = to_rows(stream_pages(spark, landing_dir, kind)).writeStream.format("parquet")
-        writer = writer.option("checkpointLocation", f"{work_dir}/loaded/{kind}")
-        with write_settings(spark):
-            query = writer.trigger(availableNow=True).start(f"{data_dir}/{table}.parquet")
-        query.awaitTermination()
+    def listings_of(listings: DataFrame, entry: str) -> DataFrame:
+        return listings.groupBy(f"{entry}_id").agg(F.count("*").alias(f"{entry}_rows"))
+
+    previous = before.select("sensor_id", F.struct("location_id").alias("previous"))
+    compared = registry.read().join(previous, "sensor_id", "left")
+    counted = compared.join(listings_of(sensors, "sensor"), "sensor_id")
+    details = current_locations(locations).join(listings_of(locations, "location"), "location_id")
+    stayed = F.col("location_id").eqNullSafe(F.col("previous.location_id"))
+    change = F.when(~present("previous"), "new").when(stayed, "same").otherwise("moved")
+    return look_up(counted, written(details), ["location_id"], ["sensor_id"]).select(
+        "sensor_id",
+        "location_id",
+        F.col("previous.location_id").alias("previous_location_id"),
+        change.alias("change"),
+        "sensor_rows",
+        F.coalesce("location_rows", F.lit(0)).alias("location_rows"),
+        F.col("name").alias("location_name"),
+        *("country", "provider", "is_monitor", "lat", "lon", "parameter_ids"),
+    )
+
+
+def _append(pages: DataFrame, batch: Batch, kind: str, data_dir: str) -> None:
+    if kind == "parameters":
+        table, rows = "parameter_pages", pages.select(F.col("page_id").alias("page_no"), "body")
+    elif kind == "measurements":
+        table = "measurement_pages"
+        rows = pages.select("page_id", "sensor_id", "page_no", "fetched_at", "body")
+    else:
+        table, decode = _LISTINGS[kind]
+        rows = _after_stored(decode(pages), data_dir, table)
+    append_files(rows, f"{data_dir}/{table}.parquet", batch)
+
+
+def _after_stored(listings: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Raise the numbers of new listings above all stored ones, keeping their order."""
+    spark = listings.sparkSession
+    if not has_input(spark, data_dir, table):
+        return listings
+    last = read_input(spark, data_dir, table).agg(F.max("listing_id")).first()[0]
+    first = listings.agg(F.min("listing_id")).first()[0]
+    if last is None or first is None or last < first:
+        return listings
+    return listings.withColumn("listing_id", F.col("listing_id") + (last + 1 - first))

@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators.catalog import current_locations, current_sensors, parameter_ids
 from airshed.operators.messages import parse_events
 from airshed.operators.readings import clean_readings
-from airshed.schemas import CURSOR
+from airshed.schemas import CURSOR, PAGE_SPAN
 from airshed.sources.inputs import has_input, read_input
 
+# The session setting that names a table written by ``backfill_clean_readings``.
+CLEAN_READINGS = "spark.airshed.cleanReadings"
+
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive, validated and deduplicated."""
+    """The archive, validated and deduplicated, or the saved table that ``CLEAN_READINGS`` names."""
+    if saved := spark.conf.get(CLEAN_READINGS, None):
+        return spark.read.parquet(saved).drop("event_date")
     return clean_readings(read_input(spark, data_dir, "readings"))
 
 
@@ -39,3 +44,10 @@ def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_input(spark, data_dir, "sensor_cursors"):
         return read_input(spark, data_dir, "sensor_cursors")
     return spark.createDataFrame([], CURSOR).limit(0)
+
+
+def load_page_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans that loading has recorded of measurement pages; empty if it never ran."""
+    if has_input(spark, data_dir, "page_spans"):
+        return spark.read.schema(PAGE_SPAN).parquet(f"{data_dir}/page_spans.parquet")
+    return spark.createDataFrame([], PAGE_SPAN).limit(0)

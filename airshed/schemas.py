@@ -7,7 +7,7 @@ API_PARAMETER = "id INT, code STRING, name STRING"
 API_LOCATION = """
     id BIGINT, name STRING, country STRUCT<code: STRING>, provider STRUCT<name: STRING>,
     isMonitor BOOLEAN, coordinates STRUCT<latitude: DOUBLE, longitude: DOUBLE>,
-    sensors ARRAY<STRUCT<parameter: STRUCT<id: INT>>>
+    sensors ARRAY<STRUCT<parameter: STRUCT<id: INT>>>, parameterIds ARRAY<INT>
 """
 
 # One element of the results array in a page of a location's sensors.
@@ -54,6 +54,9 @@ DEAD_LETTER = f"{MESSAGE}, reason STRING"
 
 CURSOR = "sensor_id BIGINT, cursor_ts TIMESTAMP"
 
+# A measurement page's number of records, null if it failed, and the range of their instants.
+PAGE_SPAN = "page_id BIGINT, records INT, oldest_ts TIMESTAMP, newest_ts TIMESTAMP"
+
 SERVING_ITEM = """
     pk STRING, sk STRING, sensor_id BIGINT, parameter_name STRING, units STRING,
     location_id BIGINT, window_start_utc STRING, window_end_utc STRING,
@@ -63,6 +66,7 @@ SERVING_ITEM = """
 INPUT_TABLES = {
     "readings": f"reading_id BIGINT, {RAW_EVENT}, broker_ts TIMESTAMP",
     "raw_messages": MESSAGE,
+    "fast_clock_messages": MESSAGE,
     "agg_messages": MESSAGE,
     "measurement_pages": """
         page_id BIGINT, sensor_id BIGINT, page_no INT, fetched_at TIMESTAMP, body STRING

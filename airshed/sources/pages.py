@@ -8,11 +8,20 @@
     measurements/sensor_id=7001/4.json
 
 A response does not repeat the id that was asked for, so its folder names it.
+
+A busy fetcher lands bundles instead, such as ``sensors-bundles/any-name.json``. Each line of one is
+an object with ``page_id``, ``page_no``, ``fetched_at``, the id asked for, and the ``body`` as text.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.sources.files import Folder
+
+BUNDLES = "-bundles"
+
 # The columns of each kind of response: its text, and the id in its folder's name.
 PAGE_KINDS = {
     "parameters": "body STRING",
@@ -32,12 +41,25 @@ def stream_pages(spark: SparkSession, landing_dir: str, kind: str) -> DataFrame:
     return _pages(spark.readStream, landing_dir, kind)
 
 
+def landed_streams(spark: SparkSession, landing_dir: str) -> Iterator[tuple[str, str, DataFrame]]:
+    """The name, the kind and the stream of pages of each folder of responses or of bundles."""
+    for folder in Folder(spark, landing_dir).names("*"):
+        kind = folder.removesuffix(BUNDLES)
+        if folder in PAGE_KINDS:
+            yield folder, kind, stream_pages(spark, landing_dir, kind)
+        elif kind in PAGE_KINDS:
+            schema = f"page_id BIGINT, page_no INT, fetched_at TIMESTAMP, {PAGE_KINDS[kind]}"
+            yield folder, kind, spark.readStream.schema(schema).json(f"{landing_dir}/{folder}")
+
+
 def _pages(reader, landing_dir: str, kind: str) -> DataFrame:
     files = reader.schema(PAGE_KINDS[kind]).text(
         f"{landing_dir}/{kind}", wholetext=True, pathGlobFilter="[0-9]*.json"
     )
+    page_no = F.coalesce(F.get_json_object("body", "$.meta.page").try_cast("int"), F.lit(1))
     return files.select(
         F.regexp_extract("_metadata.file_name", r"^\d+", 0).cast("long").alias("page_id"),
+        page_no.alias("page_no"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         "*",
     )

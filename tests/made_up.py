@@ -218,6 +218,9 @@ class Awkward:
         sent = ({"payload": payload(e), "broker_ts": t} for e, t in self._events(at("08:00"), 8))
         return self._numbered(sent, "msg_id")
 
+    def fast_clock_messages(self):
+        return messages([event("2035-01-01 00:00", 1.0)], first_id=10**9, arrived="09:00")
+
     def measurement_pages(self):
         by_page: dict[tuple, list] = {}
         for sent, arrived in self._events(at("12:00"), 28):

@@ -1,15 +1,18 @@
 """From landed pages to the raw topic. The damaged pages and files are made up for these tests."""
 
+import json
 from dataclasses import replace
 from datetime import UTC, timedelta
 
 import pytest
 
 from airshed.operators.discovery import Scope
-from airshed.operators.polling import Poll
+from airshed.operators.polling import Poll, new_events, page_events
 from airshed.plans.audit.delivery import rewind_cursors
+from airshed.plans.ingest import cycle
 from airshed.plans.ingest.cycle import (
     CycleReport,
+    Poller,
     advance_cursors,
     cursor_table,
     ingest_cycle,
@@ -17,9 +20,11 @@ from airshed.plans.ingest.cycle import (
     normalize_measurements,
     poll_once,
 )
+from airshed.plans.loading import load_registry
+from airshed.sources.inputs import read_input
 from airshed.sources.topics import FolderTopic
 from tests.comparing import plan, rows
-from tests.made_up import at, event, land, location, messages, page, record, sensors
+from tests.made_up import INFINITY, at, event, land, location, messages, page, record, sensors
 
 NOON = Poll(
     at("12:00").replace(tzinfo=UTC), lookback=timedelta(hours=2), default_coordinates=(40, -74)
@@ -72,12 +77,50 @@ def test_a_bad_page_or_record_affects_no_other(spark, tmp_path):
     assert rows(found, "page_id", "pos", "value") == [(2, 0, None), (2, 1, None), (2, 2, 3.0)]
 
 
-def test_pages_fetched_too_long_ago_are_skipped_by_the_scan(spark, tmp_path):
-    pages = [page(n, 7, [record("10:00", 1.0)], time) for n, time in enumerate(["11:59", "12:00"])]
-    recent = replace(NOON, fetched_since=NOON.as_of)
-    found = normalize_measurements(spark, network(tmp_path, pages), recent)
-    assert rows(found, "page_id") == [(1,)]
-    assert "GreaterThanOrEqual(fetched_at" in plan(found)
+def test_a_page_must_be_one_object_and_a_quoted_record_has_no_fields(spark, tmp_path):
+    good = record("10:00", 1.0)
+    pages = [
+        page(1, 7, json.dumps({"results": [good]}) + "]} <html>"),
+        page(2, 7, [json.dumps(good), good]),
+        page(3, 7, [record("10:00", "NaN"), record("10:00", INFINITY)]),
+    ]
+    found = rows(normalize_measurements(spark, network(tmp_path, pages)), "page_id", "pos", "value")
+    assert found == [(2, 0, None), (2, 1, 1.0), (3, 0, None), (3, 1, INFINITY)]
+
+
+def test_a_cycle_parses_only_due_pages_and_sends_what_a_full_scan_would(spark, tmp_path, monkeypatch):
+    def add_page(page_id: int, sensor_id: int, time: str, fetched: str = "12:00") -> None:
+        land(data_dir, measurement_pages=[page(page_id, sensor_id, [record(time, 1.0)], fetched)])
+
+    def parsed_by_a_cycle() -> list[int]:
+        raw = FolderTopic(spark, f"{tmp_path}/raw-{len(handed_over)}")
+        pages = read_input(spark, data_dir, "measurement_pages")
+        scanned = new_events(pages, load_registry(spark, data_dir), cursors.read(), NOON)
+        Poller.resumed(load_registry(spark, data_dir), data_dir, work_dir, raw, NOON).run_cycle(pages)
+        assert rows(raw.read(), "msg_id", "msg_part") == rows(scanned, "page_id", "pos")
+        return [page_id for (page_id,) in rows(handed_over[-1], "page_id")]
+
+    def watched(pages, *others):
+        handed_over.append(pages)
+        return page_events(pages, *others)
+
+    monkeypatch.setattr(cycle, "page_events", watched)
+    handed_over, work_dir = [], str(tmp_path)
+    data_dir = network(tmp_path, [page(0, 7, "<html>")])
+    cursors = cursor_table(spark, data_dir, work_dir)
+    add_page(2, 7, "10:10")
+    add_page(3, 7, "10:20")
+    add_page(4, 8, "2035-01-01 00:00", fetched="2020-01-01 00:00")
+    add_page(5, 10, "10:30")
+    assert parsed_by_a_cycle() == [0, 2, 3, 4]
+
+    add_page(1, 7, "10:40", fetched="2020-01-01 00:00")
+    land(data_dir, sensor_listings=[{"listing_id": 9, "sensor_id": 10, "location_id": 70}])
+    assert parsed_by_a_cycle() == [1, 3, 4, 5]
+    assert "GreaterThanOrEqual(page_id,3)" in plan(handed_over[-1])
+
+    cursors.replace(cursors.read().where("sensor_id != 7"))
+    assert parsed_by_a_cycle() == [1, 2, 3, 4, 5]
 
 
 @pytest.fixture
@@ -130,6 +173,9 @@ def test_a_poll_needs_a_zone():
 
 def test_a_cycle_after_a_rewind_sends_the_lost_reading(spark, polled, tmp_path):
     land(polled, raw_messages=messages([event("09:59", 1.0)]))
+    starts = load_registry(spark, polled), polled, str(tmp_path)
+    pages = read_input(spark, polled, "measurement_pages")
+    Poller.resumed(*starts, FolderTopic(spark, f"{tmp_path}/earlier"), NOON).publish(pages)
     moves = rewind_cursors(spark, polled, str(tmp_path), NOON)
     assert rows(moves) == [(7, at("10:30"), at("10:00"), 1), (404, at("10:30"), at("10:30"), 0)]
     sent = ingest_cycle(spark, polled, str(tmp_path), Scope(), NOON)
