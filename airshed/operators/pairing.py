@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from airshed.functions.quantities import PM10, PM25
 from airshed.functions.times import shifted, slot
+from airshed.operators.joins import sharded_join
 
 
 def particle_pairs(with_fine: DataFrame, with_coarse: DataFrame, tolerance: timedelta) -> DataFrame:
     """Pair the fine readings of one table with the coarse readings of another.
 
     A pair shares its location and lies at most ``tolerance`` apart. The join key includes a short
-    slot of time, so a reading meets only its near contemporaries, even at a busy location.
+    slot of time, so a reading meets only its near contemporaries, and a crowded slot is sharded.
     ``inconsistent`` marks the impossible: more fine particles than fine and coarse together.
     """
 
@@ -32,7 +33,7 @@ def particle_pairs(with_fine: DataFrame, with_coarse: DataFrame, tolerance: time
         "slot", F.explode(F.sequence(slot(earliest, width), slot(latest, width)))
     )
     return (
-        fine.join(coarse, ["location_id", "slot"])
+        sharded_join(fine, coarse, ["location_id", "slot"])
         .where(F.col("fine_ts").between(earliest, latest))
         .withColumn("ratio", F.try_divide("pm25", "pm10"))
         .withColumn("inconsistent", F.col("pm25") > F.col("pm10"))

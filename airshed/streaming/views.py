@@ -5,8 +5,6 @@ Its work per batch follows the readings in that batch, and a busy sensor is spre
 """
 
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,15 +12,16 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
 from airshed.functions.quantities import PM10, PM25, is_particles
-from airshed.functions.times import HOUR, floor_to, interval_text, shifted, slot, slot_start
+from airshed.functions.times import DAY, HOUR, floor_to, interval_text, micros, shifted, slot
 from airshed.operators.alerts import ALERT, threshold_alerts
 from airshed.operators.joins import look_up
 from airshed.operators.pairing import particle_pairs
 from airshed.operators.readings import SERIES, measurements, particle_readings
 from airshed.operators.sequences import before, so_far
 from airshed.operators.windows import WATERMARK_TS
-from airshed.sources.tables import Batch, KeyedTable, Table
+from airshed.sources.tables import MERGE_EVERY, Batch, KeyedTable, Table
 from airshed.streaming.runner import StreamJob
+from airshed.workspace import written
 
 LATEST_READING = """
     sensor_id BIGINT, parameter_id INT, event_ts TIMESTAMP, value DOUBLE, location_id BIGINT,
@@ -49,11 +48,8 @@ COUNTRY_HOUR = """
     avg_value DOUBLE, max_sensor_avg DOUBLE
 """
 
-# A table that every batch reads is compacted after this many batches.
-_COMPACT_AFTER = 32
-
-# A batch that touches more hours than this reads stored rows without a filter on time.
-_MOST_HOURS_IN_FILTER = 100
+# Per sensor and day, the time of a stored reading that clears an alert, and of one that does not.
+_SENSOR_DAY = "sensor_id BIGINT, day BIGINT, clears BOOLEAN, event_ts TIMESTAMP"
 
 
 class View(NamedTuple):
@@ -70,7 +66,7 @@ def latest_readings(readings: DataFrame, path: str, clock_lead: timedelta = HOUR
     would stay the newest for as long as its clock is ahead.
     """
     spark = readings.sparkSession
-    table = KeyedTable(spark, f"{path}/latest", LATEST_READING, SERIES, _COMPACT_AFTER)
+    table = KeyedTable(spark, f"{path}/latest", LATEST_READING, SERIES)
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("event_ts"))
 
     def at_rank(rank: int, name: str) -> Column:
@@ -136,7 +132,7 @@ def reporting_sessions(
     sessions that they may extend or join.
     """
     key = ("sensor_id", "first_ts")
-    table = KeyedTable(readings.sparkSession, f"{path}/sessions", SESSION, key, _COMPACT_AFTER)
+    table = KeyedTable(readings.sparkSession, f"{path}/sessions", SESSION, key)
     in_order = Window.partitionBy("sensor_id").orderBy("first_ts")
 
     def update(fresh: DataFrame, batch: Batch) -> None:
@@ -173,27 +169,39 @@ def pm25_alerts(
     """Alerts on each sensor's fine-particle level, raised and cleared in event-time order.
 
     While readings arrive in order, a sensor simply goes on from its stored open alert. A late one
-    can move, split or add an alert, so readings are kept, and that sensor is followed again from
-    the late reading or from the start of the alert into which it falls.
+    can move, split or add an alert, so readings are kept. That sensor is followed again from the
+    late reading, or from the start of the alert into which it falls, up to a stored reading that
+    clears any alert. Only the days of such stretches are read.
     """
     spark = readings.sparkSession
-    table = KeyedTable(spark, f"{path}/alerts", ALERT, ("sensor_id", "raised_at"), _COMPACT_AFTER)
-    history = Table(spark, f"{path}/readings", PARTICLE_READING)
-
-    def update(fresh: DataFrame, batch: Batch) -> None:
-        earliest = _earliest(fresh)
-        touched = look_up(table.read(), earliest, ["sensor_id"], ["raised_at"], "inner").where(
-            F.col("cleared_at").isNull() | (F.col("cleared_at") > F.col("earliest"))
-        )
+    table = KeyedTable(spark, f"{path}/alerts", ALERT, ("sensor_id", "raised_at"))
+    history = _history(readings, path)
+    calendar = KeyedTable(spark, f"{path}/days", _SENSOR_DAY, ("sensor_id", "day", "clears"))
+
+    def revise(fresh: DataFrame, batch: Batch) -> None:
+        stretches = written(_stretches(fresh, calendar.read()))
+        candidates = look_up(table.read(), stretches, ["sensor_id"], ["raised_at"], "inner")
+        not_over = F.col("cleared_at").isNull() | (F.col("cleared_at") > F.col("earliest"))
+        touched = candidates.where(not_over & _up_to_end("raised_at"))
         intact = F.col("last_ts") < F.col("earliest")
-        broken = touched.where(~intact).select("sensor_id", F.col("raised_at").alias("event_ts"))
-        restarts = _earliest(broken.unionByName(fresh.select(broken.columns)))
+        broken = touched.where(~intact).withColumn("earliest", F.col("raised_at"))
+        starts = broken.select(stretches.columns).union(stretches).groupBy("sensor_id", "until")
+        restarts = written(starts.agg(F.min("earliest").alias("earliest")))
 
-        followed = fresh.unionByName(_since(history, restarts))
+        followed = fresh.unionByName(_within(history, calendar.read(), restarts))
         carried = touched.where(intact).select(table.columns)
         alerts = threshold_alerts(followed, raise_at, clear_below, carried)
-        # The history is written last, so a replay never finds its own batch in it.
         table.upsert(alerts, batch, instead_of=touched)
+
+    def update(fresh: DataFrame, batch: Batch) -> None:
+        if history.exists():
+            revise(fresh, batch)
+        else:
+            table.upsert(threshold_alerts(fresh, raise_at, clear_below), batch)
+        day, clears = slot("event_ts", DAY), F.col("value") < clear_below
+        days = fresh.groupBy("sensor_id", day.alias("day"), clears.alias("clears"))
+        # These are written after the alerts, so a replay that finds its batch in them writes nothing.
+        calendar.upsert(days.agg(F.max("event_ts").alias("event_ts")), batch)
         history.append(fresh, batch)
 
     changes = readings.where(present("sensor_id") & is_particles(PM25)).select(history.columns)
@@ -207,16 +215,16 @@ def fine_coarse_pairs(
 
     A pair is appended by the batch that brings its second reading, however late that is. Spark
     joins two streams only in append mode, so each batch is joined with the stored readings of the
-    hours that it touches.
+    days that it touches.
     """
     table = Table(readings.sparkSession, f"{path}/pairs", PARTICLE_PAIR)
-    history = Table(readings.sparkSession, f"{path}/readings", PARTICLE_READING)
+    history = _history(readings, path)
 
     def update(fresh: DataFrame, batch: Batch) -> None:
         earlier = _around(history, fresh, "event_ts", tolerance)
-        pairs = particle_pairs(fresh, fresh.unionByName(earlier), tolerance).unionByName(
-            particle_pairs(earlier, fresh, tolerance)
-        )
+        pairs = particle_pairs(fresh, fresh.unionByName(earlier), tolerance)
+        if history.exists():
+            pairs = pairs.unionByName(particle_pairs(earlier, fresh, tolerance))
         # The history is written last, so a replay never finds its own batch in it.
         table.append(pairs, batch)
         history.append(fresh, batch)
@@ -234,8 +242,9 @@ def country_hourly(readings: DataFrame, path: str, locations: DataFrame) -> View
     keys = ("hour_start", "country", "parameter_id")
     spark = readings.sparkSession
     table = KeyedTable(spark, f"{path}/country_hours", COUNTRY_HOUR, keys)
+    day = slot("hour_start", DAY)
     sensor_hours = KeyedTable(
-        spark, f"{path}/sensor_hours", SENSOR_HOUR, (*keys, "sensor_id"), _COMPACT_AFTER
+        spark, f"{path}/sensor_hours", SENSOR_HOUR, (*keys, "sensor_id"), day=day
     )
 
     def update(changed: DataFrame, batch: Batch) -> None:
@@ -277,31 +286,50 @@ def _earliest(readings: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id").agg(F.min("event_ts").alias("earliest"))
 
 
-def _since(history: Table, starts: DataFrame) -> DataFrame:
-    """The stored readings of each sensor in ``starts`` from its ``earliest`` on."""
-    rows = history.read()
-    if not history.exists():
-        return rows
-    # The overall bound is a constant, which lets the scan skip older files.
-    bound = starts.agg(F.unix_micros(F.min("earliest"))).first()[0]
+def _history(readings: DataFrame, path: str) -> Table:
+    day = slot("event_ts", DAY)
+    return Table(readings.sparkSession, f"{path}/readings", PARTICLE_READING, MERGE_EVERY, day)
+
+
+def _stretches(fresh: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Group a sensor's new readings by ``until``, the next known clearing reading, if there is one.
+
+    Nothing before such a reading affects what follows it. A stretch has its ``earliest`` reading.
+    """
+    clearing = calendar.where("clears").join(_earliest(fresh), "sensor_id")
+    ahead = clearing.where(F.col("event_ts") > F.col("earliest")).groupBy("sensor_id")
+    ends = written(ahead.agg(F.collect_list("event_ts").alias("ends")))
+    until = F.array_min(F.filter("ends", lambda end: end > F.col("event_ts"))).alias("until")
+    placed = look_up(fresh, ends, ["sensor_id"], ["event_ts"])
+    return placed.groupBy("sensor_id", until).agg(F.min("event_ts").alias("earliest"))
+
+
+def _up_to_end(time: str) -> Column:
+    return F.col("until").isNull() | (F.col(time) <= F.col("until"))
+
+
+def _within(history: Table, calendar: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stored readings in the stretches, read from only the days on which those have any."""
+    day = F.col("day")
+    spanned = day.between(slot("earliest", DAY), F.coalesce(slot("until", DAY), day))
+    rows = history.read(history.days_of(calendar.join(stretches, "sensor_id").where(spanned)))
+    # The overall bound is a constant, which lets the scan skip the earlier files of those days.
+    bound = stretches.agg(F.unix_micros(F.min("earliest"))).first()[0]
     recent = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(bound)))
-    started = look_up(recent, starts, ["sensor_id"], ["event_ts"], "inner")
-    return started.where(F.col("event_ts") >= F.col("earliest")).select(history.columns)
+    joined = look_up(recent, stretches, ["sensor_id"], ["event_ts"], "inner")
+    inside = (F.col("event_ts") >= F.col("earliest")) & _up_to_end("event_ts")
+    return joined.where(inside).select(history.columns)
 
 
 def _around(
     table: Table, batch: DataFrame, time: str, margin: timedelta = timedelta(0)
 ) -> DataFrame:
-    """At least the stored rows within ``margin`` of the batch's hours; the scan skips the rest."""
-    rows = table.read()
+    """At least the stored rows within ``margin`` of the batch's rows, read from only their days."""
     if not table.exists():
-        return rows
-    hours = batch.select(slot(time, HOUR)).distinct().take(_MOST_HOURS_IN_FILTER + 1)
-    if len(hours) > _MOST_HOURS_IN_FILTER:
-        return rows
-    starts = (slot_start(F.lit(hour).cast("long"), HOUR) for (hour,) in hours)
-    ranges = (
-        (F.col(time) >= shifted(start, -margin)) & (F.col(time) < shifted(start, HOUR + margin))
-        for start in starts
-    )
-    return rows.where(reduce(or_, ranges))
+        return table.read()
+    at, reach, day = F.unix_micros(time), micros(margin), micros(DAY)
+    spans = batch.groupBy(slot(time, DAY)).agg(F.min(at) - reach, F.max(at) + reach).collect()
+    _, firsts, lasts = zip(*spans)
+    days = {n for _, first, last in spans for n in range(first // day, last // day + 1)}
+    bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
+    return table.read(days).where(F.col(time).between(*bounds))

@@ -1,11 +1,14 @@
 """Live views give the same result however the feed is cut into batches."""
 
+import random
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from airshed.sources.inputs import stream_input
+from airshed.sources.tables import Table
 from airshed.streaming import view_jobs, views
 from airshed.streaming.arrivals import live_readings
 from tests.comparing import assert_as_stated, rows
@@ -89,6 +92,48 @@ def test_a_pair_is_added_when_its_second_reading_arrives(after):
     assert rows(found, "coarse_ts", "ratio", "inconsistent") == [(at("09:59:30"), 2.0, True)]
 
 
+@pytest.fixture
+def days_read(monkeypatch) -> set[int]:
+    """The days whose stored folders get scanned, counted from 10 March."""
+    days, scan = set(), Table._scan
+
+    def watched(table, folders):
+        today = (at("00:00") - at("1970-01-01 00:00")).days
+        days.update(int(day) - today for day in re.findall(r"_day=(\d+)", " ".join(folders)))
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    return days
+
+
+def hours_on(hours: int) -> str:
+    return str(at("00:30") + timedelta(hours=hours))
+
+
+def test_a_batch_of_over_a_hundred_hours_reads_only_its_own_days(after, days_read):
+    after(views.fine_coarse_pairs, [event(hours_on(hour), 8) for hour in range(-120, 240)])
+    coarse = [event(hours_on(hour), 9, 8, parameter_id=2) for hour in range(101)]
+    assert after(views.fine_coarse_pairs, coarse).count() == 101
+    assert days_read == {0, 1, 2, 3, 4}
+
+
+def test_a_reading_of_1970_is_followed_only_until_its_alert_must_have_cleared(after, days_read):
+    after(views.pm25_alerts, [event(hours_on(24 * day), 5, n) for day in range(9) for n in (7, 8)])
+    found = after(views.pm25_alerts, [event("1970-01-01 00:00", 50), event(hours_on(193), 40)])
+    assert rows(found, "cleared_at", "peak_value") == [(None, 40), (at("00:30"), 50)]
+    assert days_read == {0, 8}
+
+
+def test_alerts_over_many_days_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    draw = random.Random(1)
+    levels = [5, 30, 30, 30, 40, 50]
+    feed = [event(hours_on(5 * n), draw.choice(levels), n % 3) for n in draw.sample(range(240), 240)]
+    for start, end in ((0, 150), (150, 156), (156, 240)):
+        data_dir = land(tmp_path / "data", raw_messages=messages(feed[start:end], start))
+        alerts = view_jobs.stream_threshold_alerts(spark, data_dir, f"{tmp_path}/work")
+    assert_as_stated(alerts, "stream_threshold_alerts", data_dir)
+
+
 def test_a_view_with_a_lateness_drops_what_is_behind_it(after):
     lateness = timedelta(minutes=15)
     after(views.sliding_averages, [event("10:00", 1)], lateness)
