@@ -5,8 +5,10 @@ A dense town has quadratically many such links, so they are never listed. As in
 become one node, and only the few cubes around a node are examined for a link to it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from airshed.operators.spatial import (
 )
 from airshed.workspace import checkpointed
 
-# The most points of one connected group that a task searches in memory.
-POINTS_PER_TASK = 20_000
+# The most points of one connected group that a task searches in memory: 16 MB.
+POINTS_PER_TASK = 500_000
 
 _FRONTIER_CHUNK = 64
 _UNREACHED = -1
@@ -165,16 +167,37 @@ def _search_in_tasks(points: DataFrame, radius_m: float, hops: int) -> DataFrame
 def _search(axes: np.ndarray, source: np.ndarray, steps: np.ndarray, longest_chord_m: float):
     """Fill in the ``source`` and ``steps`` of one group's points, starting from those at step 0.
 
-    The frontier moves in chunks, lowest source first, and a point once found is not looked at
-    again. In a dense town the first chunk finds nearly all.
+    Points are filed once by cubes as wide as a step, and a hop looks only into the cubes around its
+    frontier. Each of those meets the frontier in chunks, lowest source first, and a point once
+    found is not looked at again. In a dense town the first chunk finds nearly all.
     """
-    ahead, step = np.flatnonzero(steps == _UNREACHED), 0
-    while len(ahead) and len(frontier := np.flatnonzero(steps == step)):
-        frontier, step = frontier[np.argsort(source[frontier])], step + 1
-        for chunk in np.split(frontier, range(_FRONTIER_CHUNK, len(frontier), _FRONTIER_CHUNK)):
-            squares = sum(np.subtract.outer(axis[ahead], axis[chunk]) ** 2 for axis in axes)
-            linked = squares <= longest_chord_m**2
-            found = linked.any(axis=1)
-            via = chunk[linked[found].argmax(axis=1)]
-            source[ahead[found]], steps[ahead[found]] = source[via], step
-            ahead = ahead[~found]
+    cubes = list(zip(*np.floor(axes / longest_chord_m).astype(int).tolist()))
+
+    def by_cube(points: Iterable[int]) -> dict[tuple, list[int]]:
+        filed = defaultdict(list)
+        for point in points:
+            filed[cubes[point]].append(point)
+        return filed
+
+    ahead = by_cube(np.flatnonzero(steps == _UNREACHED).tolist())
+    frontier, step = np.flatnonzero(steps == 0).tolist(), 0
+    while frontier and ahead:
+        near = defaultdict(list)
+        for centre, points in by_cube(frontier).items():
+            for other in ahead.keys() & product(*(range(at - 1, at + 2) for at in centre)):
+                near[other] += points
+        frontier, step = [], step + 1
+        for other, points in near.items():
+            waiting, offers = np.array(ahead.pop(other)), np.take(points, source[points].argsort())
+            for start in range(0, len(offers), _FRONTIER_CHUNK):
+                chunk = offers[start : start + _FRONTIER_CHUNK]
+                squares = sum(np.subtract.outer(axis[waiting], axis[chunk]) ** 2 for axis in axes)
+                linked = squares <= longest_chord_m**2
+                found = linked.any(axis=1)
+                via = chunk[linked[found].argmax(axis=1)]
+                source[waiting[found]], steps[waiting[found]] = source[via], step
+                frontier += waiting[found].tolist()
+                if not len(waiting := waiting[~found]):
+                    break
+            else:
+                ahead[other] = waiting

@@ -30,25 +30,22 @@ def repaired_coordinates(
 ) -> DataFrame:
     """Every raw event's coordinates and their ``origin``: ``event``, ``catalog`` or ``none``.
 
-    An event keeps its own unless they are out of range or exactly the ``default``. Each join gets
-    only the events that need it, so most of the archive is never shuffled.
+    An event keeps its own unless they are out of range or exactly the ``default``.
     """
     events = archive.select("reading_id", "sensor_id", "location_id", "coordinates.*")
     own = on_earth() & ~((F.col("lat") == default[0]) & (F.col("lon") == default[1]))
-    located = present("location_id")
-
-    unlocated = events.where(~located).drop("location_id")
-    incomplete = look_up(unlocated, registry, ["sensor_id"], ["reading_id"]).unionByName(
-        events.where(located & ~own)
+    listed = registry.withColumnRenamed("location_id", "listed_at")
+    located = look_up(events, listed, ["sensor_id"], ["reading_id"]).withColumn(
+        "location_id", F.coalesce("location_id", "listed_at")
     )
     stations = locations.where(on_earth()).select(
         "location_id", F.struct("lat", "lon").alias("station")
     )
-    repaired = look_up(incomplete, stations, ["location_id"], ["reading_id"])
+    repaired = look_up(located, stations, ["location_id"], ["reading_id"])
 
     chosen = F.when(own, F.struct("lat", "lon")).otherwise(F.col("station"))
     origin = F.when(own, "event").when(present("station"), "catalog").otherwise("none")
-    return repaired.unionByName(events.where(located & own), allowMissingColumns=True).select(
+    return repaired.select(
         "reading_id",
         "location_id",
         chosen["lat"].alias("lat"),

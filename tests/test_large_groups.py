@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 from statistics import fmean, pstdev
 
@@ -14,6 +15,7 @@ from airshed.jobs import JOBS
 from airshed.operators.clipping import sigma_clip
 from airshed.operators.components import with_component
 from airshed.operators.joins import look_up, sharded_join, split_by_size
+from airshed.operators.pairing import particle_pairs
 from airshed.operators.polling import page_events
 from airshed.operators.proximity import hops_from_sources, with_cluster
 from airshed.operators.quantiles import Quantile, exact_quantiles
@@ -247,3 +249,34 @@ def test_hops_along_a_chain_have_no_limit(spark):
         F.when(F.col("id") == 0, F.col("id")).alias("source"),
     )
     assert rows(hops_from_sources(spots, 3_000), "hops") == rows(links)
+
+
+def test_a_chain_of_fifty_hops_leads_into_a_large_town(spark):
+    degrees_per_m = math.degrees(1 / EARTH_RADIUS_M)
+    number = F.col("id")
+    spots = spark.range(60_000).select(
+        F.when(number == 0, 0).cast("long").alias("source"),
+        (F.least(number, F.lit(50)) * 2_500 * degrees_per_m).alias("lon"),
+        (number / 60 * degrees_per_m).alias("lat"),
+    )
+    found = hops_from_sources(spots.select(position().alias("position"), "source"), 3_000)
+    assert rows(found.groupBy("hops").count()) == [*((n, 1) for n in range(50)), (50, 59_950)]
+
+
+@pytest.mark.parametrize("name", ["colocated_sites", "calibration_hops", "regional_pollution_events"])
+def test_a_graph_job_gives_the_same_rows_in_distributed_passes(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(with_component, "__defaults__", (10,))
+    monkeypatch.setattr(hops_from_sources, "__defaults__", (10,))
+    assert_as_stated(JOBS[name](spark, awkward), name, awkward)
+
+
+def test_the_pairs_of_a_crowded_minute_are_spread_over_tasks(spark, as_if_large):
+    readings = spark.range(8_200).select(
+        F.lit(70).alias("location_id"),
+        F.col("id").alias("sensor_id"),
+        F.when(F.col("id") < 10, 1).otherwise(2).alias("parameter_id"),
+        F.timestamp_millis("id").alias("event_ts"),
+        F.lit(1.0).alias("value"),
+    )
+    pairs = particle_pairs(readings, readings, timedelta(seconds=30))
+    assert pairs.count() == 10 * 8_190 and largest_share(pairs) < 0.5

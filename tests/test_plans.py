@@ -3,7 +3,9 @@
 import re
 
 from airshed.jobs import JOBS
-from tests.comparing import plan
+from airshed.plans.loading import CLEAN_READINGS
+from airshed.session import using_settings
+from tests.comparing import assert_as_stated, plan
 
 
 def steps(spark, data_dir: str, name: str) -> str:
@@ -28,3 +30,16 @@ def test_a_scan_reads_only_the_fields_and_the_parameter_that_a_job_needs(spark,
 def test_a_payload_is_parsed_in_one_step(spark, awkward):
     funnel = steps(spark, awkward, "message_funnel")
     assert sum("from_json" in line for line in funnel.splitlines()) == 1
+
+
+def test_coordinates_are_repaired_in_one_scan_of_the_archive(spark, awkward):
+    repairs = steps(spark, awkward, "repair_default_coordinates")
+    assert repairs.count("ReadSchema: struct<reading_id") == 1
+
+
+def test_jobs_can_read_the_saved_clean_table_instead_of_the_archive(spark, awkward, tmp_path):
+    JOBS["backfill_clean_readings"](spark, awkward, str(tmp_path))
+    with using_settings(spark, {CLEAN_READINGS: f"{tmp_path}/clean_readings"}):
+        assert "WindowGroupLimit" not in steps(spark, awkward, "backfill_minute_averages")
+        for name in ("backfill_minute_averages", "delivery_lag_by_sensor"):
+            assert_as_stated(JOBS[name](spark, awkward), name, awkward)
