@@ -1,6 +1,6 @@
 """All jobs by name. Each takes a session and the input tables' folder, and returns a DataFrame."""
 
-from airshed.plans.archive import backfill, topics
+from airshed.plans.archive import backfill, redrive, topics
 from airshed.plans.audit import delivery, feeds, lateness, registry
 from airshed.plans.geography import comparisons, network, regions
 from airshed.plans.ingest import catalog, cycle
@@ -32,6 +32,8 @@ _ALL = (
     topic_jobs.pages_to_serving,
     topic_jobs.stream_dead_letters,
     topic_jobs.stream_late_data,
+    topic_jobs.stream_clock_guard,
+    redrive.redrive_dead_letters,
     view_jobs.stream_page_ingest,
     view_jobs.stream_latest_readings,
     view_jobs.stream_sliding_averages,

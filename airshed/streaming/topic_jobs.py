@@ -9,10 +9,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import MINUTE, floor_to, instant, read_instant, utc_text
+from airshed.functions.times import HOUR, MINUTE, floor_to, instant, read_instant, utc_text
 from airshed.operators.discovery import Scope
 from airshed.operators.items import ITEM_KEY, series_key, with_double_average
-from airshed.operators.messages import latest_revisions, parse_clean_records
+from airshed.operators.messages import (
+    FUTURE_TIME,
+    latest_revisions,
+    parse_clean_records,
+    parse_events,
+)
 from airshed.operators.polling import Poll
 from airshed.operators.windows import WINDOW_SERIES
 from airshed.plans.ingest.cycle import poll_once
@@ -30,7 +35,7 @@ RESTART_AT = datetime(2025, 3, 10, 12, 2, tzinfo=UTC)
 
 def _catch_up(spark: SparkSession, data_dir: str, work_dir: str, outputs: Outputs) -> None:
     messages = stream_input(spark, data_dir, "raw_messages")
-    application(messages, outputs).catch_up(f"{work_dir}/checkpoint")
+    application(messages, outputs, count_repeats=False).catch_up(f"{work_dir}/checkpoint")
 
 
 def stream_clean_records(
@@ -89,6 +94,45 @@ def stream_late_data(
         batch_every,
         lambda messages: application(messages, Outputs(revisions=revisions)),
     )
+    return _final_windows(revisions)
+
+
+def stream_clock_guard(
+    spark: SparkSession,
+    data_dir: str,
+    clock_lead: timedelta = HOUR,
+    batch_every: timedelta = timedelta(hours=3),
+) -> DataFrame:
+    """Replay the raw topic with fast clocks in it, diverting their readings to the dead letters.
+
+    Each window reports its kept readings and, in ``diverted``, the messages timed in it that were
+    more than ``clock_lead`` ahead of their arrival. The run logs how many rows it dropped as late.
+    """
+    work_dir = new_folder(spark, "clock-guard")
+    revisions = FolderTopic(spark, f"{work_dir}/revisions")
+    rejected = FolderTopic(spark, f"{work_dir}/dead_letters", DEAD_LETTER)
+    outputs = Outputs(revisions=revisions, dead_letters=rejected)
+    fast = read_input(spark, data_dir, "fast_clock_messages")
+    replay(
+        read_input(spark, data_dir, "raw_messages").unionByName(fast),
+        batch_every,
+        lambda messages: application(messages, outputs, clock_lead=clock_lead),
+    )
+    ahead = parse_events(rejected.read().where(F.col("reason") == FUTURE_TIME), WINDOW_SERIES)
+    minute = floor_to("event_ts", MINUTE).alias("window_start")
+    return (
+        _final_windows(revisions)
+        .unionByName(ahead.select(*WINDOW_SERIES, minute, "reason"), allowMissingColumns=True)
+        .groupBy(*WINDOW_SERIES, "window_start")
+        .agg(
+            F.max("avg_value").alias("avg_value"),
+            F.coalesce(F.max("count"), F.lit(0)).alias("count"),
+            F.count("reason").alias("diverted"),
+        )
+    )
+
+
+def _final_windows(revisions: FolderTopic) -> DataFrame:
     return latest_revisions(revisions.read()).select(
         *WINDOW_SERIES, read_instant("window_start_utc").alias("window_start"), "avg_value", "count"
     )
@@ -112,7 +156,7 @@ def stream_three_sinks_restart(
     before_stop = F.col("broker_ts") < instant(restart_at)
     for arrived in (before_stop, ~before_stop):
         raw.append(messages.where(arrived))
-        job = application(raw.read_stream(), Outputs(clean, revisions, store))
+        job = application(raw.read_stream(), Outputs(clean, revisions, store), count_repeats=False)
         job.catch_up(f"{work_dir}/checkpoint")
     return reconcile_outputs(clean.read(), revisions.read(), store.read())
 
@@ -150,5 +194,5 @@ def pages_to_serving(
     poll_once(spark, data_dir, work_dir, raw, scope, poll)
     store = copy_of_serving_items(spark, data_dir, f"{work_dir}/serving")
     outputs = Outputs(clean=FolderTopic(spark, f"{work_dir}/clean"), serving=store)
-    application(raw.read_stream(), outputs).catch_up(f"{work_dir}/checkpoint")
+    application(raw.read_stream(), outputs, count_repeats=False).catch_up(f"{work_dir}/checkpoint")
     return with_double_average(store.read())

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from airshed import cross_check
 from airshed.schemas import INPUT_TABLES
 
-SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>"}
+SPARK_TYPES = {
+    "INTEGER": "int",
+    "INTEGER[]": "array<int>",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
 
 
 def _plain(value):

@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airshed.plans.archive.redrive import redrive_dead_letters
 from airshed.schemas import DEAD_LETTER
+from airshed.session import using_settings
 from airshed.sources.inputs import stream_input
 from airshed.sources.serving import serving_table
 from airshed.sources.topics import FolderTopic
@@ -14,7 +16,7 @@ from airshed.streaming import topic_jobs
 from airshed.streaming.application import Outputs, application
 from airshed.streaming.runner import RunReport
 from tests.comparing import assert_as_stated, payloads, rows
-from tests.made_up import event, frame, land, messages
+from tests.made_up import at, event, frame, land, messages
 
 
 class Recorder:
@@ -77,6 +79,67 @@ def test_late_readings_revise_their_window_until_the_watermark_passes(run):
     assert report == RunReport(batches=4, late_rows=2, state_rows=4)
 
 
+def test_every_late_copy_counts_however_little_progress_spark_keeps(spark, run, caplog):
+    late = [event("10:00", 1)] * 3 + [event("10:00", None)]
+    outputs = Outputs(revisions=Recorder())
+    run(outputs, [event("12:00", 1)])
+    with using_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        with caplog.at_level("INFO", "airshed"):
+            report = run(outputs, *[late] * 4)
+    assert (report.batches, report.late_rows) == (4, 12)
+    assert sum(line.endswith(", 3 late rows") for line in caplog.messages) == 4
+
+
+def test_all_outputs_share_one_deduplication_and_closed_windows_are_forgotten(
+    spark, run, outputs, tmp_path
+):
+    first = [event("10:00:10", 1), event("10:00:10", 1), event("10:00:20", 2), b"ping"]
+    assert run(outputs, first).state_rows == 2
+    run(outputs, [event("12:00", 1)])
+    assert run(outputs, [event("12:01", 1), event("10:00:30", 9)]) == RunReport(1, 1, 2)
+    open_windows = spark.read.parquet(str(max(tmp_path.glob("checkpoint/windows/*/*"))))
+    assert rows(open_windows, "window_start") == [(at("12:00"),), (at("12:01"),)]
+
+
+def test_a_guarded_replay_diverts_fast_clocks_and_keeps_the_others(spark, tmp_path):
+    usual = [messages([event(time, 2)], n, time)[0] for n, time in enumerate(["01:00", "04:00", "07:00"])]
+    ahead = [event("07:00", 9), event("07:00", 9), event("2035-01-01 00:00", 9), event("02:00", 4)]
+    data_dir = land(tmp_path, raw_messages=usual, fast_clock_messages=messages(ahead, 9, "01:00"))
+    found = topic_jobs.stream_clock_guard(spark, data_dir)
+    assert rows(found, "window_start", "avg_value", "count", "diverted") == [
+        (at("01:00"), 2, 1, 0),
+        (at("02:00"), 4, 1, 0),
+        (at("04:00"), 2, 1, 0),
+        (at("07:00"), 2, 1, 2),
+        (at("2035-01-01 00:00"), None, 0, 1),
+    ]
+
+
+def test_repairable_dead_letters_reach_the_clean_topic_once(spark, tmp_path):
+    # The damage to these messages is made up.
+    sent = [
+        event("10:00", "2.5"),
+        event("10:00", "3.5"),
+        event("10:01", "1"),
+        event("10:01", 7.0),
+        event("10:00", 4.0, datetime_utc="soon", datetime_local="2025-03-10T12:02:00+02:00"),
+        event("10:00", 4.0, datetime_utc="soon", datetime_local="2025-03-10T12:03:00"),
+        *(event("10:04", text) for text in (" 1", "1e999", "NaN", "01")),
+        b'{"value": "1"',
+    ]
+    data_dir = land(tmp_path / "data", raw_messages=messages(sent))
+    report = rows(redrive_dead_letters(spark, data_dir, str(tmp_path)), "msg_id", "outcome", "value")
+    assert [row[1:] for row in report] == [
+        *(("recovered", 2.5), ("duplicate", 3.5), ("duplicate", 1), ("recovered", 4)),
+        ("unrepairable", 4),
+        *[("unrepairable", None)] * 5,
+    ]
+    redrive_dead_letters(spark, data_dir, str(tmp_path))
+    clean = payloads(FolderTopic(spark, f"{tmp_path}/clean").read())
+    found = [(record["event_ts"][11:16], record["value"]) for record in clean]
+    assert found == [("10:00", 2.5), ("10:01", 7), ("10:02", 4)]
+
+
 def test_each_output_gets_its_own_form_of_a_message(run, outputs):
     run(outputs, [event("10:00:10.250", 2.5, location_id=None, coordinates=None), b"ping"])
 
