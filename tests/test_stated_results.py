@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against that statement in DuckDB."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -23,9 +24,11 @@ def compare(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, samples, awkward, empty):
+def comparisons(request, spark, awkward, empty):
     """The selected comparisons, started side by side because a small job keeps few cores busy."""
-    folders = {"sample": f"{samples}/sf0.01", "awkward": awkward, "empty": empty}
+    folders = {"awkward": awkward, "empty": empty}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = f"{request.getfixturevalue('samples')}/sf0.01"
     selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
     cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
     # PySpark sets itself up for streams on first use, which two threads must not do at once.
@@ -34,13 +37,16 @@ def comparisons(request, spark, samples, awkward, empty):
     yield {
         (name, tables): pool.submit(compare, spark.newSession(), name, folders[tables])
         for name, tables in cases
+        if tables in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_a_job_returns_what_its_statement_does(comparisons, name, tables):
+def test_a_job_returns_what_its_statement_does(request, comparisons, name, tables):
+    if tables == "sample":
+        request.getfixturevalue("samples")
     comparisons[name, tables].result()
 
 
