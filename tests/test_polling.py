@@ -100,9 +100,9 @@ def test_a_cycle_parses_only_due_pages_and_sends_what_a_full_scan_would(spark, t
         assert rows(raw.read(), "msg_id", "msg_part") == rows(scanned, "page_id", "pos")
         return [page_id for (page_id,) in rows(handed_over[-1], "page_id")]
 
-    def watched(pages, *others):
-        handed_over.append(pages)
-        return page_events(pages, *others)
+    def watched(pages, registry, poll):
+        handed_over.append(pages.join(registry, "sensor_id", "left_semi"))
+        return page_events(pages, registry, poll)
 
     monkeypatch.setattr(cycle, "page_events", watched)
     handed_over, work_dir = [], str(tmp_path)
