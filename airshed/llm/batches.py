@@ -43,7 +43,7 @@ def per_text(function: Callable, returns: str, text: ColumnOrName, *others: Colu
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup batches so that none ends inside a run of equal keys. Runs must be of bounded size."""
+    """Regroup batches so that none ends inside a run of equal keys. Runs must be bounded."""
     held = None
     for batch in batches:
         table = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])

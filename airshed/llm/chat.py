@@ -29,10 +29,10 @@ def format_chats(
 ) -> DataFrame:
     """Return ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems`` and ``json``.
 
-    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a JSON
-    array of objects with ``id``, ``name``, ``arguments`` and ``depends_on`` (ids of calls whose
-    results are needed), and ``tool_call_id``, which a message of role ``tool`` answers. ``tools``
-    maps each tool's name to the JSON Schema of its arguments.
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a
+    JSON array of objects with ``id``, ``name``, ``arguments`` and ``depends_on`` (ids of calls
+    whose results are needed), and ``tool_call_id``, which a message of role ``tool`` answers.
+    ``tools`` maps each tool's name to the JSON Schema of its arguments.
 
     A conversation is one record for each ``part`` of ``turns_per_record`` turn numbers. If repeated
     turn numbers put more messages than that in a part, it is split by turn and by ``piece``. The
@@ -51,12 +51,10 @@ def format_chats(
     parsed = _parsed(messages)
     is_result = F.col("role").eqNullSafe("tool")
     waves = _with_waves(parsed.where(~is_result))
-    mentions = _call_mentions(waves).unionByName(
-        parsed.where(is_result).select(
-            "conv", F.lit("result").alias("kind"), F.col("answers").alias("id"), _place(0, 0), "text"
-        ),
-        allowMissingColumns=True,
+    results = parsed.where(is_result).select(
+        "conv", F.lit("result").alias("kind"), F.col("answers").alias("id"), _place(0, 0), "text"
     )
+    mentions = _call_mentions(waves).unionByName(results, allowMissingColumns=True)
     entries = _spoken(waves, tools).unionByName(_linked(mentions))
     return _records(entries, parsed, turns_per_record)
 
@@ -176,7 +174,9 @@ def _call_mentions(waves: DataFrame) -> DataFrame:
     def mention(kind: str, call_id: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), call_id.alias("id"))
 
-    needs = F.transform(F.coalesce("call.depends_on", F.array()), lambda each: mention("need", each))
+    needs = F.transform(
+        F.coalesce("call.depends_on", F.array()), lambda each: mention("need", each)
+    )
     ids = F.inline(F.concat(F.array(mention("call", F.col("call.id"))), needs))
     calls = waves.where(F.col("call_text").isNotNull()).select(
         "conv", "turn", "message", "wave", F.posexplode("calls").alias("slot", "call")
@@ -196,7 +196,9 @@ def _linked(mentions: DataFrame) -> DataFrame:
     links = saved(calls.join(results.hint("shuffle_hash"), key, "left"))
 
     called, answered = F.col("call.place"), F.col("result")
-    is_later = F.struct(called["turn"], called["message"]) > F.struct(place["turn"], place["message"])
+    is_later = F.struct(called["turn"], called["message"]) > F.struct(
+        place["turn"], place["message"]
+    )
     fault = (
         F.when((kind == "need") & called.isNull(), "unknown_dependency")
         .when((kind == "need") & is_later, "later_dependency")
@@ -230,7 +232,9 @@ def _records(entries: DataFrame, parsed: DataFrame, limit: int) -> DataFrame:
     distinct = parsed.select("conv", "turn", "message").distinct()
     sizes = distinct.groupBy("conv", part_of("turn")).count().where(F.col("count") > limit)
     crowded = saved(sizes.select("conv", "part", F.ceil(F.col("count") / limit).alias("pieces")))
-    placed = look_up(entries.select("*", part_of("place.turn")), crowded, ["conv", "part"], ["place"])
+    placed = look_up(
+        entries.select("*", part_of("place.turn")), crowded, ["conv", "part"], ["place"]
+    )
     share = F.pmod("place.message", "pieces")
     piece = F.when(share.isNotNull(), F.struct("place.turn", share.alias("share")))
 

@@ -93,15 +93,17 @@ def fit_quality_model(
     At most ``max_examples`` labelled documents are drawn by the seed; the bound also holds for all
     that is collected or broadcast. ``cost`` weighs training errors against a wide margin.
 
-    Several labels of one id vote, and a tie leaves it out, as do null ids and labels and ids without
-    a document. Of several rows with one id, one is learned from. With one class only, every text is
-    put in it; with no example at all, every text scores 0.5. Extra columns are ignored.
+    Several labels of one id vote, and a tie leaves it out, as do null ids and labels and ids
+    without a document. Of several rows with one id, one is learned from. With one class only, every
+    text is put in it; with no example at all, every text scores 0.5. Extra columns are ignored.
     """
     votes = F.sum(F.when(F.col("label") == 1, 1).when(F.col("label") == 0, -1))
     voted = labels.groupBy("doc_id").agg(F.signum(votes).alias("sign")).dropna()
     lots = voted.where(F.col("sign") != 0).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     drawn = lots.limit(max_examples).toArrow()
-    numbered = docs.sparkSession.createDataFrame(drawn.append_column("example", [np.arange(len(drawn))]))
+    numbered = docs.sparkSession.createDataFrame(
+        drawn.append_column("example", [np.arange(len(drawn))])
+    )
 
     texts = docs.select("doc_id", "text").join(F.broadcast(numbered), "doc_id")
     n_blocks = max(1, math.ceil(len(drawn) / _BLOCK_EXAMPLES))
@@ -145,7 +147,7 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
     holders = (
         examples.select("sign", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count_if(F.col("sign") > 0).alias("good"), F.count_if(F.col("sign") < 0).alias("bad"))
+        .agg(F.count_if(F.col("sign") > 0), F.count_if(F.col("sign") < 0))
         .where(F.col("good") + F.col("bad") >= _MIN_HOLDERS)
         .toArrow()
     )

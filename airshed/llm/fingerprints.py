@@ -40,7 +40,7 @@ def paragraph_digests(text: ColumnOrName, separator: str = "\n") -> Column:
 def compare_versions(
     docs: DataFrame, versions: Sequence[str] = (), width: int = WIDTH, separator: str = "\n"
 ) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, and compare it with the texts in the ``versions`` columns.
+    """Add the ``fingerprint`` of ``text``, and compare it with the ``versions`` columns.
 
     Each version adds ``<version>_fingerprint`` and ``<version>_change``: the paragraph digests
     ``removed`` and ``added``, the ``likeness`` (shared paragraphs over those of either, repeats
@@ -65,7 +65,9 @@ def compare_versions(
     for name in versions:
         results[f"{name}_fingerprint"] = sketch(digests[name])
         results[f"{name}_change"] = reconcile(digests["text"], digests[name])
-    hashed = docs.withColumns({new: paragraph_digests(old, separator) for old, new in digests.items()})
+    hashed = docs.withColumns(
+        {new: paragraph_digests(old, separator) for old, new in digests.items()}
+    )
     return hashed.withColumns(results).drop(*digests.values())
 
 

@@ -33,7 +33,8 @@ _KEYWORDS = {
 def parse_strictly(text: Column) -> Column:
     """The one JSON value that a text holds, as a variant; null for anything else.
 
-    A variant is written with sorted keys, no spaces and no trailing zeros. Repeated keys are refused.
+    A variant is written with sorted keys, no spaces and no trailing zeros. Repeated keys are
+    refused.
     """
     # Spark ignores what follows a value, so the text must lead up to a mark that it cannot contain.
     mark = F.md5(text)

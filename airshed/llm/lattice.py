@@ -56,8 +56,8 @@ class Lattice:
     """All ways to spell some texts in pieces.
 
     A node is a byte of a distinct word, and an edge is a piece that starts there. ``node`` maps the
-    positions of the joined texts to nodes. No edge passes over a ``cut``, so the choices between two
-    cuts are independent of all others and can be made at the same time.
+    positions of the joined texts to nodes. No edge passes over a ``cut``, so the choices between
+    two cuts are independent of all others and can be made at the same time.
     """
 
     def __init__(self, texts: list[bytes], vocabulary: Vocabulary, alpha: float):
@@ -91,7 +91,7 @@ class Lattice:
         self.chance[self.first_edge + self.n_edges - 1] = np.inf
 
     def sample(self, seeds: np.ndarray, samples: int) -> Iterator[Draw]:
-        """Draw up to ``samples`` distinct paths of each text, in the order of their noisy scores."""
+        """Draw up to ``samples`` distinct paths of each text, highest noisy score first."""
         best = np.zeros(len(seeds), _HYPOTHESIS)
         best["text"], best["score"] = np.arange(len(seeds)), _gumbel(seeds)
         agenda, paths, found = best[:0], [], []
@@ -124,7 +124,7 @@ class Lattice:
     def _branches(
         self, best: np.ndarray, path: _Steps, resume: np.ndarray, seeds: np.ndarray, turns: int
     ) -> np.ndarray:
-        """The edges not taken since ``resume``, as far as the remaining ``turns`` can reach them."""
+        """The edges not taken since ``resume``, as many as the remaining ``turns`` can use."""
         first = np.searchsorted(path.positions, resume[best["text"]])
         last = np.searchsorted(-path.so_far, _OUT_OF_REACH - path.so_far[first])
         n_steps = np.minimum(last, path.offsets[best["text"] + 1]) - first
@@ -149,7 +149,7 @@ class Lattice:
         return branches
 
     def _prefixes(self, best: np.ndarray, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The edge that the hypotheses take at each position, or -1, and where each text goes on."""
+        """The edge that is fixed at each position, or -1, and where each text goes on."""
         path = np.full(len(self.node), -1, np.int32)
         if not paths:
             return path, self.bounds[:-1]

@@ -102,7 +102,9 @@ def _template(label: str, wording: str) -> _Template:
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, float]:
     # Every text also reports the empty word, which thereby counts the documents.
-    held = per_text(lambda text: [b"", *vocabulary.intersection(_words(text))], "array<binary>", "text")
+    held = per_text(
+        lambda text: [b"", *vocabulary.intersection(_words(text))], "array<binary>", "text"
+    )
     counted = docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()
     holders = Counter({bytes(word): number for word, number in counted})
     return {word: 1 + math.log((1 + holders[b""]) / (1 + holders[word])) for word in vocabulary}
@@ -131,7 +133,9 @@ def _key_phrase_origins(words: list[bytes], template: _Template, origin: int) ->
     origins = []
     for place, phrase in template.key_phrases:
         nearby = (origin + place + shift for shift in _SHIFTS)
-        start = next((at for at in nearby if at >= 0 and words[at : at + len(phrase)] == phrase), None)
+        start = next(
+            (at for at in nearby if at >= 0 and words[at : at + len(phrase)] == phrase), None
+        )
         if start is None:
             return []
         origins.append(start - place)

@@ -60,8 +60,8 @@ def mix_sources(
 
     No source or document gives more than ``max_repeats`` times its words; what a source cannot give
     is shared among the others by weight. A source without a positive weight gives nothing. Unless
-    ``block_words`` is set, blocks are made smaller than ``LARGEST_BLOCK_WORDS`` where a target would
-    otherwise be missed by much.
+    ``block_words`` is set, blocks are made smaller than ``LARGEST_BLOCK_WORDS`` where a target
+    would otherwise be missed by much.
 
     Null is a source like any other, and loses ties between equal bids, which otherwise go by name.
     Null and empty texts have size 0. Repeated rows are separate documents, an empty table gives an
@@ -70,7 +70,9 @@ def mix_sources(
     # Unlike a bare column, a struct joins null to null.
     origin, size = F.struct("source").alias("origin"), F.size(words("text")).cast("long")
     sized = saved(docs.select("doc_id", *key_columns(_CONTENT), origin, size.alias("size")))
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sized.groupBy("origin").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     given = weights.where(F.col("weight") > 0).groupBy(origin).agg(F.sum("weight").alias("weight"))
     sources = saved(totals.join(given, "origin", "left").fillna(0, ["weight"]))
     sources = _with_targets(sources, volume, max_repeats)

@@ -67,13 +67,14 @@ def judge_quality(
     """Return each row's ``doc_id``, statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules if it is too short or too repetitive; null and empty texts always
-    do. Any other is kept if its squared ``distance`` is within the chi-square quantile at ``level``.
+    do. Any other is kept if its squared ``distance`` is within the chi-square quantile at
+    ``level``.
 
     Norms are fitted to all distinct texts that pass the base rules, so no number of copies or
     repeated rows can shift them. Null is a value of ``by`` like any other. A cohort with fewer than
-    ``min_cohort`` such texts is judged by the next wider one: its language, then the corpus. If even
-    that is too small, the distance is null and the base rules decide. An empty table gives no rows,
-    and extra columns are ignored.
+    ``min_cohort`` such texts is judged by the next wider one: its language, then the corpus. If
+    even that is too small, the distance is null and the base rules decide. An empty table gives no
+    rows, and extra columns are ignored.
     """
     identity = F.struct(F.lit(0), *by).alias("cell"), F.xxhash64("text").alias("content")
     measured = saved(docs.select("doc_id", *identity, F.inline(F.array(text_statistics("text")))))
@@ -90,7 +91,9 @@ def judge_quality(
 
     rows = rows.withColumn("distance", F.lit(None).cast("double"))
     for cohort in cohorts:
-        compared = look_up(rows.withColumn("cohort", cohort), norms, ["cohort"], ["doc_id", "content"])
+        compared = look_up(
+            rows.withColumn("cohort", cohort), norms, ["cohort"], ["doc_id", "content"]
+        )
         distance = F.coalesce("distance", F.round(squared_distance(len(FEATURES)), 6))
         rows = compared.withColumn("distance", distance).select(rows.columns)
     is_outlier = F.col("distance") > chi_square_quantile(level, len(FEATURES))

@@ -69,8 +69,9 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], min_points: int)
 
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of ``x`` from ``centre``."""
+    offsets = [f"(x[{i}] - centre[{i}])" for i in range(size)]
     terms = (
-        f"{1 + (i != j)} * precision[{i * size + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+        f"{1 + (i != j)} * precision[{i * size + j}] * {offsets[i]} * {offsets[j]}"
         for i, j in _pairs(size)
     )
     return F.expr(" + ".join(terms))
@@ -99,7 +100,9 @@ def _moment_names(size: int) -> list[str]:
 
 
 def _moments(size: int) -> list[Column]:
-    terms = ["1D", *(f"x[{i}]" for i in range(size)), *(f"x[{i}] * x[{j}]" for i, j in _pairs(size))]
+    terms = [
+        "1D", *(f"x[{i}]" for i in range(size)), *(f"x[{i}] * x[{j}]" for i, j in _pairs(size))
+    ]
     return [F.expr(f"sum({term}) AS {name}") for term, name in zip(terms, _moment_names(size))]
 
 

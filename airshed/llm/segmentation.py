@@ -43,15 +43,15 @@ def sample_segmentations(
 ) -> DataFrame:
     """Return ``samples`` distinct segmentations of each whole text, or all if it has fewer.
 
-    A segmentation's probability is in proportion to the product of its pieces' probabilities, to the
-    power ``alpha``. A row has ``doc_id``, the number of the ``sample`` from 0, the piece ``ids``,
-    their ``log_prob``, ``log_inclusion``, and ``round_trip``: whether decoding gave back the text.
-    Weighing samples by ``exp(log_prob - log_inclusion)`` estimates a mean over all segmentations
-    without bias.
-
-    The samples depend on the seed, the id and the text alone, so repeated rows and retried tasks get
-    the same. A null id is one more key. Null and empty texts have one sample without ids. An empty
-    table gives no rows, and extra columns are ignored.
+    A segmentation's probability is in proportion to the product of its pieces' probabilities, to
+    the power ``alpha``. A row has ``doc_id``, the number of the ``sample`` from 0, the piece
+    ``ids``, their ``log_prob``, ``log_inclusion``, and ``round_trip``: whether decoding gave back
+    the text. Weighing samples by ``exp(log_prob - log_inclusion)`` estimates a mean over all
+    segmentations without bias.
+
+    The samples depend on the seed, the id and the text alone, so repeated rows and retried tasks
+    get the same. A null id is one more key. Null and empty texts have one sample without ids. An
+    empty table gives no rows, and extra columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +59,9 @@ def sample_segmentations(
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 doc_ids, seeds, texts = batch[chunk].columns
                 marked = [text and vocabulary.prefix + text for text in texts.to_pylist()]
-                lattice = Lattice(marked, vocabulary, alpha)
-                for turn, draw in enumerate(lattice.sample(seeds.to_numpy().view(np.uint64), samples)):
+                keys = seeds.to_numpy().view(np.uint64)
+                draws = Lattice(marked, vocabulary, alpha).sample(keys, samples)
+                for turn, draw in enumerate(draws):
                     numbers = np.full(len(draw.texts), turn, np.int32)
                     restored = pc.equal(vocabulary.decode(draw.ids), texts.take(draw.texts))
                     scores = draw.log_probs, draw.log_inclusions
@@ -68,7 +69,9 @@ def sample_segmentations(
                     yield pa.record_batch(columns, names=list(_SEGMENTATIONS))
 
     doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), utf8("text").alias("text"))
+    keyed = docs.select(
+        doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), utf8("text").alias("text")
+    )
     return keyed.mapInArrow(encode, ", ".join(map(" ".join, _SEGMENTATIONS.items())))
 
 

@@ -56,10 +56,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Return every row's ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    Fingerprints link if they differ in at most ``radius`` bits, and ``component_id`` is the smallest
-    id that links lead to, the row's own included. It is null only if all those ids are. Null and
-    empty texts link like any others. Repeated rows come back repeated, an empty table gives no
-    rows, and extra columns are ignored.
+    Fingerprints link if they differ in at most ``radius`` bits, and ``component_id`` is the
+    smallest id that links lead to, the row's own included. It is null only if all those ids are.
+    Null and empty texts link like any others. Repeated rows come back repeated, an empty table
+    gives no rows, and extra columns are ignored.
     """
     groups = _with_keeper(docs, shingle_words, radius)
     return groups.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -120,7 +120,9 @@ def _with_keeper(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     links = spanning_links(saved(prints.select("fingerprint").distinct()), radius)
     nodes = prints.withColumns({"node": F.col("fingerprint"), "member": F.struct(*KEY, "doc_id")})
     members = saved(with_component(nodes, links))
-    groups = members.groupBy("component").agg(F.min("member").alias("keeper"), F.count("*").alias("n"))
+    groups = members.groupBy("component").agg(
+        F.min("member").alias("keeper"), F.count("*").alias("n")
+    )
     shared = saved(groups.where(F.col("n") > 1).drop("n"))
     found = look_up(members, shared, ["component"], KEY)
     return found.withColumn("keeper", F.coalesce("keeper", "member"))

@@ -1,8 +1,8 @@
 """Removing long passages that an earlier document already holds, by seed and extend.
 
 1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks in every window of ``min_words`` words the
-   run of ``anchor_words`` with the lowest hash. Equal windows pick the same anchor, and neighbouring
-   windows mostly share theirs, so only about one position in sixteen is shuffled.
+   run of ``anchor_words`` with the lowest hash. Equal windows pick the same anchor, and
+   neighbouring windows mostly share theirs, so only about one position in sixteen is shuffled.
 2. An anchor that two documents hold is a seed. Only seeds fetch the words around them.
 3. Each seed is joined to its anchor's first occurrence and extended word by word in both
    directions. A passage in n documents thus costs n comparisons, not their square.
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import chunks, per_text, run_starts, scrambled, token_hashes, utf8
-from airshed.llm.documents import KEY, key_columns, let, saved, spare_name, with_findings
+from airshed.llm.documents import KEY, key_columns, saved, spare_name, with_findings
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
@@ -115,7 +115,7 @@ def _winnow(text: bytes, min_words: int, factors: np.ndarray) -> np.ndarray:
 
 
 def _seeds(docs: DataFrame, anchors: DataFrame, anchor_words: int) -> DataFrame:
-    """The occurrences of shared anchors, with the words ``before`` (nearest first) and ``after``."""
+    """The places of shared anchors, with the words ``before`` (nearest first) and ``after``."""
     place = F.struct(*KEY, "position")
     holders = anchors.groupBy("anchor").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
     shared = saved(holders.where(F.col("first.doc") < F.col("last")).drop("last"))
@@ -145,7 +145,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch], anchor_words: int) -> Itera
 
 def _extended(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """How far each seed matches its anchor's first occurrence, and its ``unreached`` windows."""
-    firsts = seeds.where("is_first").select("anchor", F.struct("doc", "before", "after").alias("first"))
+    firsts = seeds.where("is_first").select(
+        "anchor", F.struct("doc", "before", "after").alias("first")
+    )
     reach = {"left": _common_words("before"), "right": _common_words("after")}
     pairs = seeds.where(~F.col("is_first")).join(firsts, "anchor").withColumns(reach)
 
@@ -180,7 +182,7 @@ def _first_words(side: str, number: Column) -> Column:
 
 
 def _merged(matches: DataFrame) -> DataFrame:
-    """Merge overlapping matches: with starts and ends sorted apart, a gap is an end before a start."""
+    """Merge overlaps: with starts and ends sorted apart, a gap is an end before a start."""
     distinct = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     starts, ends = F.col("starts"), F.col("ends")
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))

@@ -21,8 +21,9 @@ _PROBE = " A  ﬁＡ\n\U0001d11e "
 class Vocabulary:
     """By id, the ``surfaces`` in UTF-8, their ``lengths`` and their ``log_probs``.
 
-    The trie's node n + 1 is reached from node p by byte b if ``branches[n]`` is 256 p + b, and spells
-    the piece ``spelled[n + 1]``, or -1. ``prefix`` is the space that the model puts before a text.
+    The trie's node n + 1 is reached from node p by byte b if ``branches[n]`` is 256 p + b, and
+    spells the piece ``spelled[n + 1]``, or -1. ``prefix`` is the space that the model puts before a
+    text.
     """
 
     surfaces: pa.Array
@@ -37,7 +38,8 @@ class Vocabulary:
     def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of every piece in ``data``, by start and then longest first.
 
-        A piece ends at or before its start's limit. A character that is no piece is spelled in bytes.
+        A piece ends at or before its start's limit. A character that is no piece is spelled in
+        bytes.
         """
         starts, pieces, lacking = [], [], np.ones(len(data), bool)
         at, nodes = np.arange(len(data)), np.zeros(len(data), int)

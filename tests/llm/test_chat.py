@@ -9,7 +9,9 @@ from airshed.llm.chat import format_chats
 from airshed.llm.json_schema import parse_strictly, violations
 from tests.comparing import rows
 
-MESSAGE = "conv_id LONG, turn LONG, role STRING, text STRING, tool_calls STRING, tool_call_id STRING"
+MESSAGE = """
+    conv_id BIGINT, turn BIGINT, role STRING, text STRING, tool_calls STRING, tool_call_id STRING
+"""
 WEATHER = {
     "type": "object",
     "properties": {
@@ -58,11 +60,13 @@ CHATS = {
     3: [calling(0, call("a", "b", "x")), calling(1, call("b"), call("b")), result(2, "b")],
     4: [calling(0, call("a")), result(1, "a"), result(2, "a"), result(3, "x"), result(4, None)],
     5: [
-        calling(0, call("a", name="oracle"), call("b", arguments="{} junk"), call("c", name="weather")),
+        calling(
+            0, call("a", name="oracle"), call("b", arguments="{} junk"), call("c", name="weather")
+        ),
         *(result(1, n) for n in "abc"),
         (2, "assistant", "Oops", '[{"id": "d"', None),
     ],
-    6: [*[saying(0, "Again")] * 50, saying(None, "x" * 500_000), saying(1, None, None), saying(2, "")],
+    6: [saying(None, "x" * 500_000), saying(1, None, None), saying(2, ""), saying(0, "Again")] * 3,
     None: [calling(0, call("a"), None), result(1, "a")],
 }
 

@@ -29,7 +29,9 @@ def test_unseen_texts_are_classified_from_a_bounded_sample_with_wrong_labels(spa
 def test_descent_in_several_blocks_reaches_the_least_hinge_loss(spark, scattered, monkeypatch):
     def objective(model) -> float:
         features = [classifier._features(text.encode()) for _, text in DOCS[:300]]
-        margins = [model.weights[held] @ classifier._scaled(model.ratios, held) for held in features]
+        margins = [
+            model.weights[held] @ classifier._scaled(model.ratios, held) for held in features
+        ]
         signs = np.array([2 * label - 1 for _, label in LABELS])
         losses = np.maximum(0, 1 - signs * (np.array(margins) + model.bias))
         return (model.weights @ model.weights + model.bias**2) / 2 + losses.sum()
@@ -41,7 +43,9 @@ def test_descent_in_several_blocks_reaches_the_least_hinge_loss(spark, scattered
 
 def test_awkward_rows_and_labels_give_every_text_a_score(spark):
     docs = awkward_documents()
-    odd_labels = [(5, 1), (5, 1), (5, 0), (7, 1), (14, 1), (9, 1), (8, 0), (8, 1), (None, 0), (99, 0)]
+    odd_labels = [
+        (5, 1), (5, 1), (5, 0), (7, 1), (14, 1), (9, 1), (8, 0), (8, 1), (None, 0), (99, 0)
+    ]
     found = scores(spark, fitted(spark, docs, [*odd_labels, (16, None)]), docs)
     # The votes leave examples of class 1 only.
     assert len(found) == len(docs) and all(0.5 < score <= 1 for _, score in found)

@@ -49,7 +49,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
 
     prints = [brute_force.simhash(text) for _, text in trimmed]
     group = brute_force.hamming_groups(prints, 4)
-    assert sorted(group[brute_force.simhash(text)] for _, text in distinct) == sorted({*group.values()})
+    assert sorted(group[brute_force.simhash(text)] for _, text in distinct) == sorted(
+        {*group.values()}
+    )
     assert REFLOWED[0] not in dict(distinct) and GOOD[0][0] in dict(distinct)
 
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2

@@ -25,7 +25,9 @@ GPL_HEADER = (
 def test_a_phrase_is_found_at_exactly_its_places(spark):
     phrases = {"mit": "under the mit license", "nc": "cc by nc", "echo": "la la", "one": "one"}
     draw = random.Random(1)
-    parts = ["CC", "by", "BY-NC", "nc", "cc_by", "Under the", "MIT License.", "mİt", "licenseé", "\n"]
+    parts = [
+        "CC", "by", "BY-NC", "nc", "cc_by", "Under the", "MIT License.", "mİt", "licenseé", "\n"
+    ]
     docs = awkward_documents() + [(n, " ".join(draw.choices(parts, k=80))) for n in range(40)]
     notices = [(label, f"[{phrase}]") for label, phrase in phrases.items()]
     scanned = scan_licenses(documents(spark, docs), notices)

@@ -42,7 +42,9 @@ def test_each_block_goes_to_the_highest_quotient(mixture):
     targets = dict(rows(mixture.documents, "source", "target"))
     limits, won, expected = sizes(DOCS), Counter(), Counter()
     while won.total() * 16 < sum(targets.values()):
-        bidders = [name for name in ("books", "code", "web", None) if won[name] * 16 < 2 * limits[name]]
+        bidders = [
+            name for name in ("books", "code", "web", None) if won[name] * 16 < 2 * limits[name]
+        ]
         winner = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
         expected[won.total() // 25, winner] += 1
         won[winner] += 1

@@ -49,7 +49,9 @@ def test_the_estimate_ignores_a_tight_cluster_of_a_third_of_the_points(spark, sc
     draw = np.random.default_rng(1)
     centre, covariance = [1.0, -2.0, 0.5], np.array([[1, 0.8, 0], [0.8, 1, 0.2], [0, 0.2, 2]])
     inliers = draw.multivariate_normal(centre, covariance, 4000)
-    points = [(1, x) for x in np.vstack([inliers, draw.normal([6, -8, 0], 0.3, (2000, 3))]).tolist()]
+    points = [
+        (1, x) for x in np.vstack([inliers, draw.normal([6, -8, 0], 0.3, (2000, 3))]).tolist()
+    ]
     points += [(2, [3.0, 3.0, 3.0])] * 20 + [(3, [0.0, 0.0, 0.0])] * 19
     fits = fit_mcd(spark.createDataFrame(points, "cohort INT, x ARRAY<DOUBLE>"), [0.01] * 3, 20)
     mixed, constant = rows(fits, "cohort", "centre", "precision")

@@ -49,7 +49,9 @@ def test_source_mix(spark, folder, texts):
 def test_quality_outliers(spark, folder, texts):
     quality = column(folder, "labels", "quality")
     found = rows(queries.quality_outliers(spark, folder))
-    assert [row[:6] for row in found] == [(n, *brute_force.statistics(texts[n])) for n in sorted(texts)]
+    assert [row[:6] for row in found] == [
+        (n, *brute_force.statistics(texts[n])) for n in sorted(texts)
+    ]
     right = [kept == quality[n] for n, *_, failed, kept, _ in found if n in quality and not failed]
     assert sum(right) >= 0.98 * len(right)
 
@@ -73,7 +75,9 @@ def test_license_labels(spark, folder, texts):
 def test_quality_scores(spark, folder, texts):
     quality = column(folder, "labels", "quality")
     found = rows(queries.quality_scores(spark, folder))
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(texts)]
+    assert [row[:2] for row in found] == [
+        (n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(texts)
+    ]
     for label in (0, 1):
         guesses = [guess for n, held_out, _, guess in found if held_out and quality.get(n) == label]
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
@@ -86,7 +90,9 @@ def test_sampled_segmentations(spark, folder, texts):
 
 def test_deduplicated_lines(spark, folder, texts):
     kept = brute_force.without_repeated_lines(list(texts.items()))
-    expected = [(n, texts[n].count("\n") + 1, lost, brute_force.sha256(left)) for n, left, lost in kept]
+    expected = [
+        (n, texts[n].count("\n") + 1, lost, brute_force.sha256(left)) for n, left, lost in kept
+    ]
     assert_rows(queries.deduplicated_lines(spark, folder), expected)
 
 

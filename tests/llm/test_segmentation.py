@@ -23,7 +23,9 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def model():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    return SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +90,7 @@ def test_samples_depend_on_seed_and_key_but_not_on_neighbours(spark, vocabulary)
     apart = rows(sample_segmentations(documents(spark, docs[::-1]).repartition(3), vocabulary))
     assert together == apart and len(together) == 90
     assert len({tuple(ids) for _, _, ids, *_ in together}) == 60
-    assert rows(sample_segmentations(documents(spark, docs).coalesce(1), vocabulary, seed=1)) != apart
+    assert rows(sample_segmentations(documents(spark, docs), vocabulary, seed=1)) != apart
 
 
 def test_odd_ids_decode_to_a_stated_result(spark, vocabulary, model):

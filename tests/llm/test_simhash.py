@@ -47,7 +47,9 @@ def test_a_chain_of_small_edits_is_followed_over_many_tasks(spark, scattered, mo
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     draw = random.Random(1)
-    dense = {sum(1 << bit for bit in draw.sample(range(40), draw.randint(1, 6))) for _ in range(900)}
+    dense = {
+        sum(1 << bit for bit in draw.sample(range(40), draw.randint(1, 6))) for _ in range(900)
+    }
     prints = spark.createDataFrame([(bits,) for bits in dense], "fingerprint BIGINT")
     leader = {bits: bits for bits in dense}
 

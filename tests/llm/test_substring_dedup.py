@@ -34,6 +34,8 @@ def test_repeats_that_the_first_holder_of_an_anchor_lacks_are_found(spark, scatt
 def test_fifty_words_go_and_forty_nine_stay_with_their_white_space(spark):
     passage = prose(1, 50).split()
     shorter = f"  a\n{' '.join(passage[1:])}\tc"
-    docs = [(1, " ".join(passage)), (2, "  a\n" + "\n".join(passage) + " b\n"), (3, shorter), (4, None)]
+    docs = [
+        (1, " ".join(passage)), (2, "  a\n" + "\n".join(passage) + " b\n"), (3, shorter), (4, None)
+    ]
     found = rows(drop_repeated_passages(documents(spark, docs)), "doc_id", "text")
     assert found == [docs[0], (2, "  a\nb\n"), *docs[2:]]
