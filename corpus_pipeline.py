@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents; with a Parquet table after each."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
