@@ -208,7 +208,8 @@ class Table:
         """Each day's folders, oldest first. A table without days has them all under one."""
         by_day = defaultdict(list)
         for write in writes:
-            for name in self._folder.names(f"{write.folder}/{_DAY}=*") if self._partitions else [""]:
+            names = self._folder.names(f"{write.folder}/{_DAY}=*") if self._partitions else [""]
+            for name in names:
                 day = int(name.partition("=")[2] or 0)
                 if days is None or day in days:
                     by_day[day].append(f"{self.path}/{write.folder}/{name}")

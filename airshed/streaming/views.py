@@ -200,7 +200,7 @@ def pm25_alerts(
             table.upsert(threshold_alerts(fresh, raise_at, clear_below), batch)
         day, clears = slot("event_ts", DAY), F.col("value") < clear_below
         days = fresh.groupBy("sensor_id", day.alias("day"), clears.alias("clears"))
-        # These are written after the alerts, so a replay that finds its batch in them writes nothing.
+        # These come after the alerts, so a replay that finds its batch in them changes no alert.
         calendar.upsert(days.agg(F.max("event_ts").alias("event_ts")), batch)
         history.append(fresh, batch)
 

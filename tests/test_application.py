@@ -102,7 +102,9 @@ def test_all_outputs_share_one_deduplication_and_closed_windows_are_forgotten(
 
 
 def test_a_guarded_replay_diverts_fast_clocks_and_keeps_the_others(spark, tmp_path):
-    usual = [messages([event(time, 2)], n, time)[0] for n, time in enumerate(["01:00", "04:00", "07:00"])]
+    usual = [
+        messages([event(time, 2)], n, time)[0] for n, time in enumerate(["01:00", "04:00", "07:00"])
+    ]
     ahead = [event("07:00", 9), event("07:00", 9), event("2035-01-01 00:00", 9), event("02:00", 4)]
     data_dir = land(tmp_path, raw_messages=usual, fast_clock_messages=messages(ahead, 9, "01:00"))
     found = topic_jobs.stream_clock_guard(spark, data_dir)
@@ -128,7 +130,9 @@ def test_repairable_dead_letters_reach_the_clean_topic_once(spark, tmp_path):
         b'{"value": "1"',
     ]
     data_dir = land(tmp_path / "data", raw_messages=messages(sent))
-    report = rows(redrive_dead_letters(spark, data_dir, str(tmp_path)), "msg_id", "outcome", "value")
+    report = rows(
+        redrive_dead_letters(spark, data_dir, str(tmp_path)), "msg_id", "outcome", "value"
+    )
     assert [row[1:] for row in report] == [
         *(("recovered", 2.5), ("duplicate", 3.5), ("duplicate", 1), ("recovered", 4)),
         ("unrepairable", 4),

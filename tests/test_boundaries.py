@@ -76,13 +76,16 @@ def test_humidity_counts_for_an_hour_and_never_in_advance(run):
 
 def test_an_eight_hour_mean_needs_six_of_its_clock_hours(run):
     events = series([1.0, 2.0, 3.0, 4.0, 5.0, None, None, 9.0, None, 20.0])
-    found = [row[1:] for row in run("rolling_hourly_means", events, "hour_start", "hours_8", "mean_8h")]
+    found = [
+        row[1:] for row in run("rolling_hourly_means", events, "hour_start", "hours_8", "mean_8h")
+    ]
     assert found == [*((hours, None) for hours in range(1, 6)), (6, 4), (5, None)]
 
 
 def test_a_chart_keeps_the_ends_and_the_earliest_extremes_of_six_hours(run):
     events = series([3.0, 9.0, 1.0, 9.0, 1.0, 4.0, 7.0], start="00:00")
-    assert run("chart_downsample", events, "event_ts", "is_first", "is_last", "is_min", "is_max") == [
+    found = run("chart_downsample", events, "event_ts", "is_first", "is_last", "is_min", "is_max")
+    assert found == [
         (at("00:00"), True, False, False, False),
         (at("01:00"), False, False, False, True),
         (at("02:00"), False, False, True, False),

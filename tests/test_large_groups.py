@@ -263,7 +263,9 @@ def test_a_chain_of_fifty_hops_leads_into_a_large_town(spark):
     assert rows(found.groupBy("hops").count()) == [*((n, 1) for n in range(50)), (50, 59_950)]
 
 
-@pytest.mark.parametrize("name", ["colocated_sites", "calibration_hops", "regional_pollution_events"])
+@pytest.mark.parametrize(
+    "name", ["colocated_sites", "calibration_hops", "regional_pollution_events"]
+)
 def test_a_graph_job_gives_the_same_rows_in_distributed_passes(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(with_component, "__defaults__", (10,))
     monkeypatch.setattr(hops_from_sources, "__defaults__", (10,))

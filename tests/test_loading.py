@@ -27,7 +27,9 @@ def load(spark, tmp_path):
 
 
 def test_old_and_new_listings_are_there_once_and_the_new_count_as_later(spark, load, tmp_path):
-    stored = [{**row, "listing_id": 10**12 + row["listing_id"]} for row in sensors((7, 70), (8, 70))]
+    stored = [
+        {**row, "listing_id": 10**12 + row["listing_id"]} for row in sensors((7, 70), (8, 70))
+    ]
     stations = [location(71, 1.0, 2.0, name="Harbour")]
     data_dir = land(tmp_path / "data", sensor_listings=stored, location_listings=stations)
     before = read_input(spark, data_dir, "sensor_listings")

@@ -88,15 +88,18 @@ def test_a_page_must_be_one_object_and_a_quoted_record_has_no_fields(spark, tmp_
     assert found == [(2, 0, None), (2, 1, 1.0), (3, 0, None), (3, 1, INFINITY)]
 
 
-def test_a_cycle_parses_only_due_pages_and_sends_what_a_full_scan_would(spark, tmp_path, monkeypatch):
+def test_a_cycle_parses_only_due_pages_and_sends_what_a_full_scan_would(
+    spark, tmp_path, monkeypatch
+):
     def add_page(page_id: int, sensor_id: int, time: str, fetched: str = "12:00") -> None:
         land(data_dir, measurement_pages=[page(page_id, sensor_id, [record(time, 1.0)], fetched)])
 
     def parsed_by_a_cycle() -> list[int]:
         raw = FolderTopic(spark, f"{tmp_path}/raw-{len(handed_over)}")
         pages = read_input(spark, data_dir, "measurement_pages")
-        scanned = new_events(pages, load_registry(spark, data_dir), cursors.read(), NOON)
-        Poller.resumed(load_registry(spark, data_dir), data_dir, work_dir, raw, NOON).run_cycle(pages)
+        registry = load_registry(spark, data_dir)
+        scanned = new_events(pages, registry, cursors.read(), NOON)
+        Poller.resumed(registry, data_dir, work_dir, raw, NOON).run_cycle(pages)
         assert rows(raw.read(), "msg_id", "msg_part") == rows(scanned, "page_id", "pos")
         return [page_id for (page_id,) in rows(handed_over[-1], "page_id")]
 

@@ -87,7 +87,9 @@ def test_after_many_upserts_few_folders_are_listed_and_read(spark, tmp_path, mon
     opened().upsert(row(-1), Batch("query", 39))
 
     patterns, matches = set(), Folder._matches
-    monkeypatch.setattr(Folder, "_matches", lambda own, glob: patterns.add(glob) or matches(own, glob))
+    monkeypatch.setattr(
+        Folder, "_matches", lambda own, glob: patterns.add(glob) or matches(own, glob)
+    )
     stored = opened().read()
     assert rows(stored, "number") == [(number,) for number in range(33, 40)]
     assert len({Path(file).parent for file in stored.inputFiles()}) <= 8

@@ -127,7 +127,9 @@ def test_a_reading_of_1970_is_followed_only_until_its_alert_must_have_cleared(af
 def test_alerts_over_many_days_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     draw = random.Random(1)
     levels = [5, 30, 30, 30, 40, 50]
-    feed = [event(hours_on(5 * n), draw.choice(levels), n % 3) for n in draw.sample(range(240), 240)]
+    feed = [
+        event(hours_on(5 * n), draw.choice(levels), n % 3) for n in draw.sample(range(240), 240)
+    ]
     for start, end in ((0, 150), (150, 156), (156, 240)):
         data_dir = land(tmp_path / "data", raw_messages=messages(feed[start:end], start))
         alerts = view_jobs.stream_threshold_alerts(spark, data_dir, f"{tmp_path}/work")
