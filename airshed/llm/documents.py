@@ -78,9 +78,9 @@ def with_findings(
 ) -> DataFrame:
     """Bring each document its row of ``findings``, which are unique by ``KEY``, as struct ``name``.
 
-    This is the one step in which operators shuffle whole texts, and Spark skips the shuffle when
-    the findings are within its broadcast limit. With ``one_per_key``, one of the rows that agree in
-    id and ``content`` stands for all; each task drops its own repeats first.
+    This is the one step in which operators shuffle whole texts. Findings grow with the corpus and
+    are many times larger in memory than on disk, so they are never broadcast. With ``one_per_key``,
+    one of the rows that agree in id and ``content`` stands for all; tasks drop their repeats first.
     """
     keys = [spare_name(docs, f"_{part}") for part in KEY]
     keyed = docs.drop(name).withColumns(dict(zip(keys, key_columns(content))))
@@ -91,4 +91,4 @@ def with_findings(
         *(F.col(part).alias(key) for part, key in zip(KEY, keys)),
         F.struct(*findings.drop(*KEY).columns).alias(name),
     )
-    return keyed.join(packed, keys, how).drop(*keys)
+    return keyed.join(packed.hint("merge"), keys, how).drop(*keys)
