@@ -103,7 +103,9 @@ def judge_quality(
 
 def _cohort(by: Sequence[str], depth: int) -> Column:
     """A key for the documents that agree in the first ``depth`` columns."""
-    return F.xxhash64(F.lit(depth), *(F.xxhash64(F.col("cell")[name]) for name in by[:depth]))
+    key = F.xxhash64(F.lit(depth), *(F.xxhash64(F.col("cell")[name]) for name in by[:depth]))
+    # On a bare constant, which the whole corpus would have, Spark cannot plan a hash join.
+    return F.when(F.col("cell").isNotNull(), key)
 
 
 def _repeat_words(all_words: Column) -> Column:

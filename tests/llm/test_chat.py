@@ -107,10 +107,11 @@ def test_calls_come_in_waves_each_followed_by_its_results(records):
 
 def test_faults_are_reported_and_nothing_is_dropped_for_them(records):
     found = {n: (records[n].n_messages, set(records[n].problems)) for n in (2, 3, 4, 5, None)}
+    in_order = {"later_dependency b", "unknown_dependency x"}
     in_arguments = {"malformed_arguments b", "invalid_arguments c $.city required"}
     assert found == {
         2: (5, {"cyclic_dependency a", "cyclic_dependency b"}),
-        3: (3, {"later_dependency b", "unknown_dependency x", "unanswered_call a", "repeated_call b"}),
+        3: (3, {"unanswered_call a", "repeated_call b", *in_order}),
         4: (5, {"repeated_result a", "orphan_result x", "orphan_result"}),
         5: (5, {"unknown_tool a", "malformed_calls", *in_arguments}),
         None: (2, {"unknown_tool", "unanswered_call"}),

@@ -47,7 +47,7 @@ def test_a_notice_survives_rewording_but_not_the_loss_of_a_key_phrase(spark):
         GPL_HEADER.format(3): {"gpl-3"},
         " ".join(reversed(REWORDED_MIT.split())): set(),
         prose(1, 500): set(),
-        **{f"{prose(2, 30)}\n{wording.upper()}\n{prose(3, 30)}": {label} for label, wording in NOTICES},
+        **{f"{prose(2, 30)}\n{text.upper()}\n{prose(3, 30)}": {label} for label, text in NOTICES},
     }
     scanned = dict(rows(scan_licenses(documents(spark, enumerate(expected))), "text", "licenses"))
     assert {text: {find["label"] for find in finds} for text, finds in scanned.items()} == expected

@@ -5,7 +5,7 @@ import pytest
 
 from airshed.llm.quality_rules import judge_quality
 from airshed.llm.robust import chi_square_quantile, fit_mcd
-from tests.comparing import in_order, rows
+from tests.comparing import in_order, plan, rows
 from tests.llm import brute_force
 from tests.llm.made_up import awkward_documents, documents, junk, prose
 
@@ -26,6 +26,7 @@ def test_awkward_rows_are_counted_exactly_and_judged_by_the_base_rules_alone(spa
         expected.append((doc_id, *counts, failed, not failed, None))
     judged = judge_quality(documents(spark, docs))
     assert rows(judged, "doc_id", *COUNTS, "base_failed", "kept", "distance") == in_order(expected)
+    assert not any(step in plan(judged) for step in ("NestedLoop", "Cartesian", "Python"))
 
 
 def test_each_cohort_sets_its_own_norm_which_copies_cannot_shift(spark):
