@@ -144,10 +144,11 @@ def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:
+    is_good = F.col("sign") > 0
     holders = (
         examples.select("sign", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count_if(F.col("sign") > 0), F.count_if(F.col("sign") < 0))
+        .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
         .where(F.col("good") + F.col("bad") >= _MIN_HOLDERS)
         .toArrow()
     )
