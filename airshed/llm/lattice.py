@@ -7,12 +7,17 @@ completions, which the lattice's backward sums let one draw exactly. One child i
 so the best hypothesis runs straight to the end of the text. The branches that it passes go on the
 agenda, with noise truncated at its score, and the best of the agenda gives the next sample.
 
+A lattice takes over a hundred times the memory of its text, so it is built for one stretch of the
+text at a time. The best paths so far are the agenda with which the next stretch begins. That loses
+nothing, since the k best paths can only continue the k best prefixes.
+
 All texts of a chunk are searched together, and a word's lattice is built once per chunk. Random
 numbers are hashes of a text's seed and a place in it, so its neighbours never affect a result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +26,8 @@ import pyarrow as pa
 from airshed.llm.batches import ranges, run_starts, scrambled
 from airshed.llm.vocabulary import Vocabulary
 
+STRETCH_BYTES = 512 << 10
+
 # A branch this many nats less likely than its hypothesis is not put on the agenda: Gumbel noise in
 # double precision spans only 41, so it could not overtake the likelier ones.
 _OUT_OF_REACH = 64.0
@@ -28,9 +35,20 @@ _OUT_OF_REACH = 64.0
 # Log probabilities are multiples of this, so that their sums are exact in any order.
 _GRAIN = 2.0**-24
 
+# A hypothesis continues the path ``origin`` of the earlier stretches, which has that ``log_prob``.
+# It follows its ``parent``, if it has one, up to ``position``, and there takes another ``edge``.
 _HYPOTHESIS = np.dtype(
-    [("text", int), ("score", float), ("parent", int), ("position", int), ("edge", int)]
+    [
+        ("text", int),
+        ("score", float),
+        ("origin", int),
+        ("log_prob", float),
+        ("parent", int),
+        ("position", int),
+        ("edge", int),
+    ]
 )
+_NO_PARENT = -1
 
 
 @dataclass(frozen=True)
@@ -43,6 +61,41 @@ class Draw:
     log_inclusions: np.ndarray
 
 
+def sample_paths(
+    texts: list[bytes],
+    seeds: np.ndarray,
+    vocabulary: Vocabulary,
+    alpha: float,
+    samples: int,
+    stretch_bytes: int = STRETCH_BYTES,
+) -> Iterator[Draw]:
+    """Draw up to ``samples`` distinct paths through each whole text, highest noisy score first."""
+    beam = np.zeros(len(texts), _HYPOTHESIS)
+    beam["text"], beam["score"] = np.arange(len(texts)), _gumbel(seeds)
+    # A path is in the sample if its noisy score beats that of the best path left out.
+    threshold = np.full(len(texts), -np.inf)
+    # For each path of the beam, the row of ``spelled`` that holds its ids in each stretch.
+    spelled, trails = [], np.empty((len(texts), 0), int)
+    cut = (vocabulary.stretches(text, stretch_bytes) for text in texts)
+    for number, stretches in enumerate(zip_longest(*cut, fillvalue=b"")):
+        fresh = seeds + np.uint64(2 * samples * number)
+        found, ids, left_out = Lattice(stretches, vocabulary, alpha).extend(beam, fresh, samples)
+        np.maximum.at(threshold, left_out["text"], left_out["score"])
+        beam = np.concatenate(found)
+        rows = sum(map(len, spelled)) + np.arange(len(beam))
+        trails = np.column_stack([trails[beam["origin"]], rows])
+        spelled += ids
+
+    spelled = pa.concat_arrays(spelled)
+    for paths, trail in zip(found, np.split(trails, np.cumsum([*map(len, found)]))):
+        parts = spelled.take(trail.ravel())
+        ids = pa.ListArray.from_arrays(parts.offsets[:: trail.shape[1]], parts.values)
+        log_probs = paths["log_prob"].copy()
+        lead = log_probs - threshold[paths["text"]]
+        exact = np.log(-np.expm1(-np.exp(np.clip(lead, -30, 30))))
+        yield Draw(paths["text"], ids, log_probs, np.where(lead < -30, lead, exact))
+
+
 class _Steps(NamedTuple):
     """The edges of one path per text, laid end to end, and their log probabilities ``so_far``."""
 
@@ -60,7 +113,7 @@ class Lattice:
     two cuts are independent of all others and can be made at the same time.
     """
 
-    def __init__(self, texts: list[bytes], vocabulary: Vocabulary, alpha: float):
+    def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary, alpha: float):
         self.bounds = np.cumsum([0, *map(len, texts)])
         data, word_ends, self.node = _distinct_words(b"".join(texts), self.bounds)
         starts, self.piece = vocabulary.matches(data, word_ends)
@@ -90,30 +143,30 @@ class Lattice:
         self.chance = np.exp(log_probs)
         self.chance[self.first_edge + self.n_edges - 1] = np.inf
 
-    def sample(self, seeds: np.ndarray, samples: int) -> Iterator[Draw]:
-        """Draw up to ``samples`` distinct paths of each text, highest noisy score first."""
-        best = np.zeros(len(seeds), _HYPOTHESIS)
-        best["text"], best["score"] = np.arange(len(seeds)), _gumbel(seeds)
-        agenda, paths, found = best[:0], [], []
+    def extend(
+        self, beam: np.ndarray, seeds: np.ndarray, samples: int
+    ) -> tuple[list[np.ndarray], list[pa.ListArray], np.ndarray]:
+        """Continue the paths of ``beam`` through this lattice, one best path per text and turn.
+
+        Returns the paths of each turn, their ids in this lattice, and the hypotheses left over.
+        """
+        agenda, paths, found, spelled = beam.copy(), [], [], []
+        agenda["origin"], agenda["parent"] = np.arange(len(beam)), _NO_PARENT
         for turn in range(samples):
+            best, agenda = _pop_best(agenda)
             path, resume = self._prefixes(best, paths)
             self._complete(path, resume, scrambled(seeds + np.uint64(2 * turn + 1)))
             paths.append(path)
-            steps, texts = self._steps(path), best["text"]
-            ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), self.piece[steps.edges])
-            found.append((texts, ids.take(texts), np.diff(steps.so_far[steps.offsets])[texts]))
+            steps = self._steps(path)
             noise_seeds = scrambled(seeds + np.uint64(2 * turn + 2))
             branches = self._branches(best, steps, resume, noise_seeds, samples - turn)
             branches["parent"] = turn
-            best, agenda = _pop_best(np.concatenate([agenda, branches]))
-
-        # A path is in the sample if its noisy score beats that of the best path left out.
-        threshold = np.full(len(seeds), -np.inf)
-        threshold[best["text"]] = best["score"]
-        for texts, ids, log_probs in found:
-            lead = log_probs - threshold[texts]
-            exact = np.log(-np.expm1(-np.exp(np.clip(lead, -30, 30))))
-            yield Draw(texts, ids, log_probs, np.where(lead < -30, lead, exact))
+            agenda = np.concatenate([agenda, branches])
+            best["log_prob"] += np.diff(steps.so_far[steps.offsets])[best["text"]]
+            found.append(best)
+            ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), self.piece[steps.edges])
+            spelled.append(ids.take(best["text"]))
+        return found, spelled, agenda
 
     def _steps(self, path: np.ndarray) -> _Steps:
         positions = np.flatnonzero(path >= 0)
@@ -137,7 +190,7 @@ class Lattice:
         owners = np.repeat(np.arange(len(best)), n_steps)
         texts = best["text"][owners]
         places = seeds[texts] + (path.positions[steps] - self.bounds[texts] << 32).view(np.uint64)
-        before = path.so_far[steps] - path.so_far[path.offsets[texts]]
+        before = best["log_prob"][owners] + path.so_far[steps] - path.so_far[path.offsets[texts]]
         at = np.repeat(np.arange(len(steps)), fans - 1)
         noise = _gumbel(places[at] + self.piece[others].astype(np.uint64))
         scores = before[at] + self.log_prob[others] + noise
@@ -151,10 +204,10 @@ class Lattice:
     def _prefixes(self, best: np.ndarray, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The edge that is fixed at each position, or -1, and where each text goes on."""
         path = np.full(len(self.node), -1, np.int32)
-        if not paths:
-            return path, self.bounds[:-1]
         resume = self.bounds[1:].copy()
-        for text, _, parent, position, edge in best.tolist():
+        resume[best["text"]] = self.bounds[best["text"]]
+        forks = best[best["parent"] != _NO_PARENT][["text", "parent", "position", "edge"]]
+        for text, parent, position, edge in forks.tolist():
             path[self.bounds[text] : position] = paths[parent][self.bounds[text] : position]
             path[position] = edge
             resume[text] = position + self.length[edge]

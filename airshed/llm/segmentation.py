@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
 from airshed.llm.batches import chunks, utf8
-from airshed.llm.lattice import Lattice
+from airshed.llm.lattice import STRETCH_BYTES, sample_paths
 from airshed.llm.vocabulary import Vocabulary
 
 SAMPLES = 3
 ALPHA = 0.5
 
-# A lattice takes over a hundred times the memory of its texts.
-_CHUNK_BYTES = 512 << 10
-
 _SEGMENTATIONS = {
     "doc_id": "BIGINT",
     "sample": "INT",
@@ -51,16 +48,18 @@ def sample_segmentations(
 
     The samples depend on the seed, the id and the text alone, so repeated rows and retried tasks
     get the same. A null id is one more key. Null and empty texts have one sample without ids. An
-    empty table gives no rows, and extra columns are ignored.
+    empty table gives no rows, and extra columns are ignored. A very long text is sampled whole and
+    by the same law, with only a stretch of its lattice in memory; a run that pieces can span at
+    every place, such as one repeated letter, is one stretch.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            for chunk in chunks(batch["text"], STRETCH_BYTES):
                 doc_ids, seeds, texts = batch[chunk].columns
                 marked = [text and vocabulary.prefix + text for text in texts.to_pylist()]
                 keys = seeds.to_numpy().view(np.uint64)
-                draws = Lattice(marked, vocabulary, alpha).sample(keys, samples)
+                draws = sample_paths(marked, keys, vocabulary, alpha, samples)
                 for turn, draw in enumerate(draws):
                     numbers = np.full(len(draw.texts), turn, np.int32)
                     restored = pc.equal(vocabulary.decode(draw.ids), texts.take(draw.texts))

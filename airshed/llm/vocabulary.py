@@ -1,7 +1,9 @@
 """The pieces of a SentencePiece model, as arrays that travel to the tasks."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # Surplus spaces, a ligature, a wide letter and a rare character: a normalising model changes it.
 _PROBE = " A  ﬁＡ\n\U0001d11e "
@@ -22,8 +25,8 @@ class Vocabulary:
     """By id, the ``surfaces`` in UTF-8, their ``lengths`` and their ``log_probs``.
 
     The trie's node n + 1 is reached from node p by byte b if ``branches[n]`` is 256 p + b, and
-    spells the piece ``spelled[n + 1]``, or -1. ``prefix`` is the space that the model puts before a
-    text.
+    spells the piece ``spelled[n + 1]``, or -1. ``separable[a, b]`` says that no piece or character
+    holds byte a followed by b. ``prefix`` is the space that the model puts before a text.
     """
 
     surfaces: pa.Array
@@ -33,8 +36,21 @@ class Vocabulary:
     byte_ids: np.ndarray
     branches: pd.Index
     spelled: np.ndarray
+    separable: np.ndarray
     prefix: bytes
 
+    def stretches(self, text: bytes, size: int) -> Iterator[bytes]:
+        """Cut a text after every ``size`` bytes, at the next place that no piece can span."""
+        start = 0
+        for at in range(size, len(text), size):
+            ahead = np.frombuffer(text[at - 1 : at + size], np.uint8)
+            free = self.separable[ahead[:-1], ahead[1:]]
+            if free.any():
+                end = at + int(free.argmax())
+                yield text[start:end]
+                start = end
+        yield text[start:]
+
     def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of every piece in ``data``, by start and then longest first.
 
@@ -95,6 +111,11 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     spelled = np.full(len(branches) + 1, -1, np.int32)
     spelled[leaves] = ordinary
 
+    separable = np.ones((256, 256), bool)
+    separable[:, _CONTINUATION_BYTES] = False
+    for pair in {pair for i in ordinary for pair in pairwise(surfaces[i])}:
+        separable[pair] = False
+
     scores = np.array([model.get_score(i) for i in ordinary])
     if (scores == np.rint(scores)).all():
         shares = 1 / np.arange(1, len(scores) + 1)
@@ -109,5 +130,6 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         byte_ids=np.array(byte_ids, np.int32),
         branches=pd.Index(list(branches)),
         spelled=spelled,
+        separable=separable,
         prefix=b" " if names[model.encode("a")[0]].startswith(_SPACE_MARK) else b"",
     )

@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from airshed.llm.batches import scrambled
-from airshed.llm.lattice import Lattice
+from airshed.llm.lattice import STRETCH_BYTES, sample_paths
 from airshed.llm.segmentation import decode, sample_segmentations
 from airshed.llm.vocabulary import DEFAULT_MODEL, load_vocabulary
 from tests.comparing import rows
@@ -42,36 +43,74 @@ def chances(vocabulary, model) -> dict[tuple, float]:
     return dict(zip(paths, weights / weights.sum()))
 
 
-def draws(vocabulary, trials: int, samples: int) -> list:
-    lattice = Lattice([f" {TEXT}".encode()] * trials, vocabulary, ALPHA)
-    return list(lattice.sample(scrambled(np.arange(trials, dtype=np.uint64)), samples))
+@pytest.fixture(params=[STRETCH_BYTES, 2], ids=["at once", "word by word"])
+def draws(request, vocabulary):
+    def drawn(trials: int, samples: int) -> list:
+        texts, seeds = [f" {TEXT}".encode()] * trials, scrambled(np.arange(trials, dtype=np.uint64))
+        return list(sample_paths(texts, seeds, vocabulary, ALPHA, samples, request.param))
 
+    return drawn
 
-def test_asking_for_more_than_there_are_gives_every_segmentation_once(vocabulary, chances):
-    found = [draw for draw in draws(vocabulary, 1, len(chances) + 3) if len(draw.texts)]
+
+def test_asking_for_more_than_there_are_gives_every_segmentation_once(draws, chances):
+    found = [draw for draw in draws(1, len(chances) + 3) if len(draw.texts)]
     assert len(found) == len(chances) > 30
     probabilities = {tuple(draw.ids[0].as_py()): math.exp(draw.log_probs[0]) for draw in found}
     assert probabilities == pytest.approx(chances, rel=1e-5)
     assert {draw.log_inclusions[0] for draw in found} == {0}
 
 
-def test_draws_follow_the_law_of_sampling_without_replacement(vocabulary, chances):
-    first, second = (Counter(map(tuple, d.ids.to_pylist())) for d in draws(vocabulary, TRIALS, 2))
+def test_draws_follow_the_law_of_sampling_without_replacement(draws, chances):
+    first, second = (Counter(map(tuple, d.ids.to_pylist())) for d in draws(TRIALS, 2))
     for ids, p in chances.items():
         as_second = sum(q * p / (1 - q) for other, q in chances.items() if other != ids)
         for seen, expected in ((first, p), (second, as_second)):
             assert abs(seen[ids] - TRIALS * expected) < 5 * math.sqrt(TRIALS * expected) + 3
 
 
-def test_inclusion_scores_give_unbiased_estimates(vocabulary, chances):
+def test_inclusion_scores_give_unbiased_estimates(draws, chances):
     estimate = sum(
         np.exp(draw.log_probs - draw.log_inclusions) @ draw.ids.value_lengths().to_numpy()
-        for draw in draws(vocabulary, TRIALS, 4)
+        for draw in draws(TRIALS, 4)
     )
     mean_length = sum(len(ids) * p for ids, p in chances.items())
     assert estimate / TRIALS == pytest.approx(mean_length, rel=0.02)
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (" the end", [" the", " end"]),
+        ("梦\U0001d11e梦", ["梦", "\U0001d11e", "梦"]),
+        ("12345", ["12", "34", "5"]),
+        ("aaaaaaa", ["aaaaaaa"]),
+        ("", [""]),
+    ],
+)
+def test_stretches_end_only_where_no_piece_or_character_goes_on(vocabulary, text, expected):
+    assert [part.decode() for part in vocabulary.stretches(text.encode(), 2)] == expected
+
+
+def test_samples_differ_even_if_only_the_last_stretch_offers_a_choice(vocabulary):
+    texts, seeds = [b"7" * 500 + b" the end", b" other"], np.arange(2, dtype=np.uint64)
+    together = list(sample_paths(texts, seeds, vocabulary, ALPHA, 5, stretch_bytes=16))
+    assert len({tuple(draw.ids[0].as_py()) for draw in together}) == 5
+    assert {vocabulary.decode(draw.ids)[0].as_py() for draw in together} == {texts[0]}
+    for beside, alone in zip(together, sample_paths(texts[1:], seeds[1:], vocabulary, ALPHA, 5)):
+        assert beside.ids[1] == alone.ids[0]
+        assert beside.log_inclusions[1] == alone.log_inclusions[0]
+
+
+def test_the_lattice_of_a_long_text_is_never_held_whole(vocabulary):
+    text = np.random.default_rng(0).bytes(1 << 20).hex().encode()
+    tracemalloc.start()
+    drawn = list(sample_paths([text], np.ones(1, np.uint64), vocabulary, ALPHA, 2, 16 << 10))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * len(text)
+    assert [vocabulary.decode(draw.ids)[0].as_py() for draw in drawn] == [text, text]
+
+
 def test_awkward_texts_get_distinct_samples_that_decode_exactly(spark, vocabulary, model):
     texts = [text for _, text in awkward_documents()] + ["a▁b <s>  <0x41> ", "a" * 3000, "梦" * 500]
     sampled = sample_segmentations(documents(spark, enumerate(texts)), vocabulary, samples=4)
