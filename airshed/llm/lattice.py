@@ -17,7 +17,7 @@ numbers are hashes of a text's seed and a place in it, so its neighbours never a
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,9 @@ from airshed.llm.vocabulary import Vocabulary
 
 STRETCH_BYTES = 512 << 10
 
+# Nodes are weighed, and paths walked, in blocks whose arrays stay in the processor's cache.
+_BLOCK = 32 << 10
+
 # A branch this many nats less likely than its hypothesis is not put on the agenda: Gumbel noise in
 # double precision spans only 41, so it could not overtake the likelier ones.
 _OUT_OF_REACH = 64.0
@@ -115,34 +118,14 @@ class Lattice:
 
     def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary, alpha: float):
         self.bounds = np.cumsum([0, *map(len, texts)])
-        data, word_ends, self.node = _distinct_words(b"".join(texts), self.bounds)
-        starts, self.piece = vocabulary.matches(data, word_ends)
-        self.length = vocabulary.lengths[self.piece]
-        self.n_edges = np.bincount(starts, minlength=len(data))
+        data, places, self.node = _distinct_words(b"".join(texts), self.bounds, vocabulary)
+        firsts = [0, *run_starts(places[:-1] // _BLOCK)[1:], len(places) - 1]
+        blocks = [_weighed(data, places[a : b + 1], vocabulary, alpha) for a, b in pairwise(firsts)]
+        is_cut, self.n_edges, *edges = map(np.concatenate, zip(*blocks))
+        self.piece, self.length, self.ends_at_cut, self.log_prob, self.chance = edges
         self.first_edge = np.cumsum(self.n_edges) - self.n_edges
-        ends = starts + self.length
-        reach = np.maximum.accumulate(ends[self.first_edge])
-        is_cut = np.append(0, reach) == np.arange(len(data) + 1)
-        self.ends_at_cut = is_cut[ends]
         self.cuts = np.flatnonzero(is_cut[self.node])
 
-        weights = alpha * vocabulary.log_probs[self.piece]
-        total, onward = np.zeros(len(data)), np.zeros(len(data) + 1)
-        nodes = np.flatnonzero(is_cut[1:])
-        while len(nodes):
-            fans = self.n_edges[nodes]
-            edges = ranges(self.first_edge[nodes], fans)
-            through = weights[edges] + onward[ends[edges]]
-            total[nodes] = np.logaddexp.reduceat(through, np.cumsum(fans) - fans)
-            nodes = nodes[~is_cut[nodes]]
-            onward[nodes] = total[nodes]
-            nodes -= 1
-        log_probs = weights + onward[ends] - total[starts]
-        self.log_prob = np.rint(log_probs / _GRAIN) * _GRAIN
-        # A node's last edge takes whatever chance the others leave.
-        self.chance = np.exp(log_probs)
-        self.chance[self.first_edge + self.n_edges - 1] = np.inf
-
     def extend(
         self, beam: np.ndarray, seeds: np.ndarray, samples: int
     ) -> tuple[list[np.ndarray], list[pa.ListArray], np.ndarray]:
@@ -171,7 +154,8 @@ class Lattice:
     def _steps(self, path: np.ndarray) -> _Steps:
         positions = np.flatnonzero(path >= 0)
         edges = path[positions].astype(int)
-        so_far = np.append(0, np.cumsum(self.log_prob[edges]))
+        so_far = np.zeros(len(edges) + 1)
+        np.cumsum(self.log_prob[edges], out=so_far[1:])
         return _Steps(positions, edges, np.searchsorted(positions, self.bounds), so_far)
 
     def _branches(
@@ -210,7 +194,7 @@ class Lattice:
         for text, parent, position, edge in forks.tolist():
             path[self.bounds[text] : position] = paths[parent][self.bounds[text] : position]
             path[position] = edge
-            resume[text] = position + self.length[edge]
+            resume[text] = position + int(self.length[edge])
         return path, resume
 
     def _complete(self, path: np.ndarray, resume: np.ndarray, seeds: np.ndarray) -> None:
@@ -220,38 +204,82 @@ class Lattice:
         at = np.concatenate([resume[unfinished], self.cuts[ranges(first, n_cuts)]])
         seeds = seeds - self.bounds[:-1].astype(np.uint64)
         seeds = np.concatenate([seeds[unfinished], np.repeat(seeds, n_cuts)])
+        for start in range(0, len(at), _BLOCK):
+            self._walk(path, at[start : start + _BLOCK], seeds[start : start + _BLOCK])
+
+    def _walk(self, path: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> None:
+        """Draw edges from each of the positions up to the next cut."""
         while len(at):
             edges = self.first_edge[self.node[at]]
             luck = _uniform(seeds + at.view(np.uint64)) - self.chance[edges]
             passing = np.flatnonzero(luck > 0)
+            luck, tried = luck[passing], edges[passing]
             while len(passing):
-                edges[passing] += 1
-                luck[passing] -= self.chance[edges[passing]]
-                passing = passing[luck[passing] > 0]
+                tried += 1
+                edges[passing] = tried
+                luck -= self.chance[tried]
+                still = np.flatnonzero(luck > 0)
+                passing, luck, tried = passing[still], luck[still], tried[still]
             path[at] = edges
             going = np.flatnonzero(~self.ends_at_cut[edges])
             at, seeds = at[going] + self.length[edges[going]], seeds[going]
 
 
-def _distinct_words(joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of the distinct words, where each byte's word ends, and each position's byte.
+def _distinct_words(
+    joined: bytes, bounds: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the distinct words, the places between these words, and each position's byte.
 
-    A word includes the spaces before it.
+    A word ends wherever no piece can go on, so it is the same whatever punctuation surrounds it.
     """
-    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
     begins = np.zeros(len(joined) + 1, bool)
-    begins[1:-1] = is_space[1:] & ~is_space[:-1]
+    begins[1:-1] = vocabulary.gaps(joined)
     begins[bounds] = True
     offsets = np.flatnonzero(begins)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
     _, places, data = words.dictionary.buffers()
     places = np.frombuffer(places, np.int64, len(words.dictionary) + 1)
-    return (
-        np.frombuffer(data, np.uint8, places[-1]),
-        np.repeat(places[1:], np.diff(places)),
-        ranges(places[words.indices.to_numpy()], np.diff(offsets)),
-    )
+    nodes = ranges(places[words.indices.to_numpy()], np.diff(offsets))
+    return np.frombuffer(data, np.uint8, places[-1]), places, nodes
+
+
+def _weighed(
+    data: np.ndarray, places: np.ndarray, vocabulary: Vocabulary, alpha: float
+) -> tuple[np.ndarray, ...]:
+    """The lattice of the words between ``places``, summed backwards from each cut.
+
+    For each node: whether it is a cut, and its number of edges. For each edge: its piece, its
+    length, whether it ends at a cut, and its log probability and chance once its node is reached.
+    """
+    data, places = data[places[0] : places[-1]], places - places[0]
+    n_edges, pieces = vocabulary.matches(data, places[1:])
+    last_edge = np.cumsum(n_edges) - 1
+    first_edge = last_edge + 1 - n_edges
+    starts, lengths = np.repeat(np.arange(len(data)), n_edges), vocabulary.lengths[pieces]
+    ends = starts + lengths
+    is_cut = np.append(0, np.maximum.accumulate(ends[first_edge])) == np.arange(len(data) + 1)
+
+    weights = alpha * vocabulary.log_probs[pieces]
+    total, onward = np.zeros(len(data)), np.zeros(len(data) + 1)
+    nodes = np.flatnonzero(is_cut[1:])
+    while len(nodes):
+        fans = n_edges[nodes]
+        owners = np.repeat(np.arange(len(nodes)), fans)
+        edges = (last_edge[nodes] + 1 - np.cumsum(fans))[owners] + np.arange(len(owners))
+        through = weights[edges] + onward[ends[edges]]
+        highest = np.full(len(nodes), -np.inf)
+        np.maximum.at(highest, owners, through)
+        total[nodes] = highest + np.log(np.bincount(owners, np.exp(through - highest[owners])))
+        nodes = nodes[~is_cut[nodes]]
+        onward[nodes] = total[nodes]
+        nodes -= 1
+    log_probs = weights + onward[ends] - total[starts]
+    # A node's last edge takes whatever chance the others leave.
+    chances = np.exp(log_probs)
+    chances[last_edge] = np.inf
+    shape = pieces.astype(np.int32), lengths.astype(np.int16), is_cut[ends]
+    return is_cut[:-1], n_edges, *shape, np.rint(log_probs / _GRAIN) * _GRAIN, chances
 
 
 def _highest(scores: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
 from airshed.llm.batches import chunks, utf8
-from airshed.llm.lattice import STRETCH_BYTES, sample_paths
+from airshed.llm.lattice import sample_paths
 from airshed.llm.vocabulary import Vocabulary
 
 SAMPLES = 3
@@ -55,7 +55,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], STRETCH_BYTES):
+            for chunk in chunks(batch["text"]):
                 doc_ids, seeds, texts = batch[chunk].columns
                 marked = [text and vocabulary.prefix + text for text in texts.to_pylist()]
                 keys = seeds.to_numpy().view(np.uint64)

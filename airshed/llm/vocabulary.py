@@ -39,38 +39,47 @@ class Vocabulary:
     separable: np.ndarray
     prefix: bytes
 
+    def gaps(self, text: bytes) -> np.ndarray:
+        """For each byte but the last, whether every segmentation ends a piece with it."""
+        data = np.frombuffer(text, np.uint8)
+        return self.separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def stretches(self, text: bytes, size: int) -> Iterator[bytes]:
         """Cut a text after every ``size`` bytes, at the next place that no piece can span."""
         start = 0
         for at in range(size, len(text), size):
-            ahead = np.frombuffer(text[at - 1 : at + size], np.uint8)
-            free = self.separable[ahead[:-1], ahead[1:]]
+            free = self.gaps(text[at - 1 : at + size])
             if free.any():
                 end = at + int(free.argmax())
                 yield text[start:end]
                 start = end
         yield text[start:]
 
-    def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and id of every piece in ``data``, by start and then longest first.
+    def matches(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces start at each byte of ``data``, and their ids, longest first at each.
 
-        A piece ends at or before its start's limit. A character that is no piece is spelled in
-        bytes.
+        No piece passes the end of a word. A character that is no piece is spelled in bytes.
         """
-        starts, pieces, lacking = [], [], np.ones(len(data), bool)
-        at, nodes = np.arange(len(data)), np.zeros(len(data), int)
+        inside = np.ones(len(data) + 1, bool)
+        inside[word_ends] = False
+        counts, lacking, found = np.zeros(len(data), int), np.ones(len(data), bool), []
+        at, nodes = np.arange(len(data)), self.branches.get_indexer(range(256)).take(data) + 1
         while len(at):
-            nodes = self.branches.get_indexer(nodes * 256 + data[at + len(starts)]) + 1
-            complete = np.flatnonzero(self.spelled[nodes] >= 0)
-            starts.append(at[complete])
-            pieces.append(self.spelled[nodes[complete]])
-            lacking[starts[-1][self.is_character[pieces[-1]]]] = False
-            going = np.flatnonzero((nodes > 0) & (at + len(starts) < limits[at]))
-            at, nodes = at[going], nodes[going]
-        starts = np.concatenate([*reversed(starts), np.flatnonzero(lacking)])
-        pieces = np.concatenate([*reversed(pieces), self.byte_ids[data[lacking]]])
-        order = np.argsort(starts, kind="stable")
-        return starts[order], pieces[order]
+            pieces = self.spelled[nodes]
+            complete = np.flatnonzero(pieces >= 0)
+            starts, pieces = at[complete], pieces[complete]
+            found.append((starts, pieces))
+            counts[starts] += 1
+            lacking[starts[self.is_character[pieces]]] = False
+            going = np.flatnonzero((nodes > 0) & inside[len(found) :][at])
+            at = at[going]
+            nodes = self.branches.get_indexer(nodes[going] * 256 + data[len(found) :][at]) + 1
+        counts += lacking
+        ids, filled_from = np.empty(counts.sum(), int), np.cumsum(counts)
+        for starts, pieces in [(np.flatnonzero(lacking), self.byte_ids[data[lacking]]), *found]:
+            filled_from[starts] = slots = filled_from[starts] - 1
+            ids[slots] = pieces
+        return counts, ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null if it or an id is null, or an id is unknown."""
@@ -108,7 +117,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         for value in surfaces[i]:
             node = branches.setdefault(node * 256 + value, len(branches) + 1)
         leaves.append(node)
-    spelled = np.full(len(branches) + 1, -1, np.int32)
+    spelled = np.full(len(branches) + 1, -1)
     spelled[leaves] = ordinary
 
     separable = np.ones((256, 256), bool)
