@@ -83,6 +83,9 @@ def token_hashes(tokens: Sequence[bytes]) -> np.ndarray:
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit numbers with the SplitMix64 generator's increment and finaliser."""
     numbers = numbers + np.uint64(0x9E3779B97F4A7C15)
-    numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> 31)
+    numbers ^= numbers >> 30
+    numbers *= np.uint64(0xBF58476D1CE4E5B9)
+    numbers ^= numbers >> 27
+    numbers *= np.uint64(0x94D049BB133111EB)
+    numbers ^= numbers >> 31
+    return numbers

@@ -31,6 +31,9 @@ STRETCH_BYTES = 512 << 10
 # Nodes are weighed, and paths walked, in blocks whose arrays stay in the processor's cache.
 _BLOCK = 32 << 10
 
+# Most draws end within this many edges, so they are tried for all before the rest are picked out.
+_USUAL_FAN = 3
+
 # A branch this many nats less likely than its hypothesis is not put on the agenda: Gumbel noise in
 # double precision spans only 41, so it could not overtake the likelier ones.
 _OUT_OF_REACH = 64.0
@@ -38,6 +41,9 @@ _OUT_OF_REACH = 64.0
 # Log probabilities are multiples of this, so that their sums are exact in any order.
 _GRAIN = 2.0**-24
 
+# A probability below this is not taken as the difference of two rounded ones.
+_SLIGHT = 0.01
+
 # A hypothesis continues the path ``origin`` of the earlier stretches, which has that ``log_prob``.
 # It follows its ``parent``, if it has one, up to ``position``, and there takes another ``edge``.
 _HYPOTHESIS = np.dtype(
@@ -122,9 +128,10 @@ class Lattice:
         firsts = [0, *run_starts(places[:-1] // _BLOCK)[1:], len(places) - 1]
         blocks = [_weighed(data, places[a : b + 1], vocabulary, alpha) for a, b in pairwise(firsts)]
         is_cut, self.n_edges, *edges = map(np.concatenate, zip(*blocks))
-        self.piece, self.length, self.ends_at_cut, self.log_prob, self.chance = edges
+        self.piece, self.stride, self.log_prob, self.chance = edges
+        self.piece_lengths = vocabulary.lengths
         self.first_edge = np.cumsum(self.n_edges) - self.n_edges
-        self.cuts = np.flatnonzero(is_cut[self.node])
+        self.cuts = np.flatnonzero(is_cut.take(self.node))
 
     def extend(
         self, beam: np.ndarray, seeds: np.ndarray, samples: int
@@ -147,15 +154,16 @@ class Lattice:
             agenda = np.concatenate([agenda, branches])
             best["log_prob"] += np.diff(steps.so_far[steps.offsets])[best["text"]]
             found.append(best)
-            ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), self.piece[steps.edges])
+            pieces = self.piece.take(steps.edges)
+            ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), pieces)
             spelled.append(ids.take(best["text"]))
         return found, spelled, agenda
 
     def _steps(self, path: np.ndarray) -> _Steps:
         positions = np.flatnonzero(path >= 0)
-        edges = path[positions].astype(int)
+        edges = path.take(positions).astype(int)
         so_far = np.zeros(len(edges) + 1)
-        np.cumsum(self.log_prob[edges], out=so_far[1:])
+        np.cumsum(self.log_prob.take(edges), out=so_far[1:])
         return _Steps(positions, edges, np.searchsorted(positions, self.bounds), so_far)
 
     def _branches(
@@ -166,18 +174,24 @@ class Lattice:
         last = np.searchsorted(-path.so_far, _OUT_OF_REACH - path.so_far[first])
         n_steps = np.minimum(last, path.offsets[best["text"] + 1]) - first
         steps = ranges(first, n_steps)
-        nodes = self.node[path.positions[steps]]
-        fans = self.n_edges[nodes]
-        others = ranges(self.first_edge[nodes], fans)
-        others = others[others != np.repeat(path.edges[steps], fans)]
-
         owners = np.repeat(np.arange(len(best)), n_steps)
-        texts = best["text"][owners]
-        places = seeds[texts] + (path.positions[steps] - self.bounds[texts] << 32).view(np.uint64)
-        before = best["log_prob"][owners] + path.so_far[steps] - path.so_far[path.offsets[texts]]
-        at = np.repeat(np.arange(len(steps)), fans - 1)
-        noise = _gumbel(places[at] + self.piece[others].astype(np.uint64))
-        scores = before[at] + self.log_prob[others] + noise
+        texts = best["text"]
+        bases = best["log_prob"] - path.so_far[path.offsets[texts]]
+        starts = seeds[texts] - (self.bounds[texts] << 32).view(np.uint64)
+
+        # The best way to leave the path at a step has the noise of all those ways taken together.
+        forks = np.flatnonzero(self.n_edges.take(self.node.take(path.positions.take(steps))) > 1)
+        steps, owners = steps.take(forks), owners.take(forks)
+        places = starts.take(owners) + (path.positions.take(steps) << 32).view(np.uint64)
+        before = bases.take(owners) + path.so_far.take(steps)
+        tops = before + self._log_others(path, steps) + _gumbel(places)
+        chosen = _highest(tops, owners, turns)
+
+        # Only the best steps are opened, with noise that is conditioned to reach their top.
+        others, at = self._others(path, steps[chosen])
+        at = chosen[at]
+        noise = _gumbel(places[at] + self.piece[others].astype(np.uint64) + 1)
+        scores = _with_maximum(before[at] + self.log_prob[others] + noise, at, tops[at])
 
         kept = _highest(scores, owners[at], turns)
         branches = best[owners[at[kept]]]
@@ -185,6 +199,24 @@ class Lattice:
         branches["position"], branches["edge"] = path.positions[steps[at[kept]]], others[kept]
         return branches
 
+    def _log_others(self, path: _Steps, steps: np.ndarray) -> np.ndarray:
+        """The log probability of taking another edge than the path's at each of the steps."""
+        rest = -np.expm1(self.log_prob.take(path.edges.take(steps)))
+        # What a nearly certain edge leaves would be lost in rounding, so there it is summed up.
+        slight = np.flatnonzero(rest < _SLIGHT)
+        others, at = self._others(path, steps[slight])
+        logs = np.log(np.maximum(rest, _SLIGHT))
+        logs[slight] = np.logaddexp.reduceat(self.log_prob[others], run_starts(at))
+        return logs
+
+    def _others(self, path: _Steps, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges not taken at the steps, and the number of each one's step among them."""
+        nodes = self.node[path.positions[steps]]
+        fans = self.n_edges[nodes]
+        edges = ranges(self.first_edge[nodes], fans)
+        others = edges[edges != np.repeat(path.edges[steps], fans)]
+        return others, np.repeat(np.arange(len(steps)), fans - 1)
+
     def _prefixes(self, best: np.ndarray, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The edge that is fixed at each position, or -1, and where each text goes on."""
         path = np.full(len(self.node), -1, np.int32)
@@ -194,7 +226,7 @@ class Lattice:
         for text, parent, position, edge in forks.tolist():
             path[self.bounds[text] : position] = paths[parent][self.bounds[text] : position]
             path[position] = edge
-            resume[text] = position + int(self.length[edge])
+            resume[text] = position + self.piece_lengths[self.piece[edge]]
         return path, resume
 
     def _complete(self, path: np.ndarray, resume: np.ndarray, seeds: np.ndarray) -> None:
@@ -210,19 +242,20 @@ class Lattice:
     def _walk(self, path: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> None:
         """Draw edges from each of the positions up to the next cut."""
         while len(at):
-            edges = self.first_edge[self.node[at]]
-            luck = _uniform(seeds + at.view(np.uint64)) - self.chance[edges]
+            edges = self.first_edge.take(self.node.take(at))
+            luck = _uniform(seeds + at.view(np.uint64))
+            for _ in range(_USUAL_FAN):
+                luck -= self.chance.take(edges)
+                edges += luck > 0
             passing = np.flatnonzero(luck > 0)
-            luck, tried = luck[passing], edges[passing]
             while len(passing):
-                tried += 1
-                edges[passing] = tried
-                luck -= self.chance[tried]
-                still = np.flatnonzero(luck > 0)
-                passing, luck, tried = passing[still], luck[still], tried[still]
-            path[at] = edges
-            going = np.flatnonzero(~self.ends_at_cut[edges])
-            at, seeds = at[going] + self.length[edges[going]], seeds[going]
+                luck[passing] -= self.chance[edges[passing]]
+                passing = passing[luck[passing] > 0]
+                edges[passing] += 1
+            path[at] = edges.astype(np.int32)
+            strides = self.stride.take(edges)
+            going = np.flatnonzero(strides > 0)
+            at, seeds = (at + strides).take(going), seeds.take(going)
 
 
 def _distinct_words(
@@ -250,36 +283,37 @@ def _weighed(
     """The lattice of the words between ``places``, summed backwards from each cut.
 
     For each node: whether it is a cut, and its number of edges. For each edge: its piece, its
-    length, whether it ends at a cut, and its log probability and chance once its node is reached.
+    length or 0 if it ends at a cut, and its log probability and chance once its node is reached.
     """
     data, places = data[places[0] : places[-1]], places - places[0]
     n_edges, pieces = vocabulary.matches(data, places[1:])
     last_edge = np.cumsum(n_edges) - 1
     first_edge = last_edge + 1 - n_edges
-    starts, lengths = np.repeat(np.arange(len(data)), n_edges), vocabulary.lengths[pieces]
+    starts, lengths = np.repeat(np.arange(len(data)), n_edges), vocabulary.lengths.take(pieces)
     ends = starts + lengths
     is_cut = np.append(0, np.maximum.accumulate(ends[first_edge])) == np.arange(len(data) + 1)
 
-    weights = alpha * vocabulary.log_probs[pieces]
+    weights = alpha * vocabulary.log_probs.take(pieces)
     total, onward = np.zeros(len(data)), np.zeros(len(data) + 1)
     nodes = np.flatnonzero(is_cut[1:])
     while len(nodes):
-        fans = n_edges[nodes]
+        fans = n_edges.take(nodes)
         owners = np.repeat(np.arange(len(nodes)), fans)
-        edges = (last_edge[nodes] + 1 - np.cumsum(fans))[owners] + np.arange(len(owners))
-        through = weights[edges] + onward[ends[edges]]
+        edges = (last_edge.take(nodes) + 1 - np.cumsum(fans)).take(owners) + np.arange(len(owners))
+        through = weights.take(edges) + onward.take(ends.take(edges))
         highest = np.full(len(nodes), -np.inf)
         np.maximum.at(highest, owners, through)
-        total[nodes] = highest + np.log(np.bincount(owners, np.exp(through - highest[owners])))
-        nodes = nodes[~is_cut[nodes]]
-        onward[nodes] = total[nodes]
+        total[nodes] = highest + np.log(np.bincount(owners, np.exp(through - highest.take(owners))))
+        nodes = nodes.compress(~is_cut.take(nodes))
+        onward[nodes] = total.take(nodes)
         nodes -= 1
-    log_probs = weights + onward[ends] - total[starts]
+    log_probs = weights + onward.take(ends) - total.take(starts)
     # A node's last edge takes whatever chance the others leave.
     chances = np.exp(log_probs)
     chances[last_edge] = np.inf
-    shape = pieces.astype(np.int32), lengths.astype(np.int16), is_cut[ends]
-    return is_cut[:-1], n_edges, *shape, np.rint(log_probs / _GRAIN) * _GRAIN, chances
+    strides = lengths.astype(np.int16) * ~is_cut.take(ends)
+    rounded = np.rint(log_probs / _GRAIN) * _GRAIN
+    return is_cut[:-1], n_edges, pieces.astype(np.int32), strides, rounded, chances
 
 
 def _highest(scores: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:
@@ -291,6 +325,15 @@ def _highest(scores: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:
     return np.flatnonzero(left == -np.inf)
 
 
+def _with_maximum(scores: np.ndarray, owners: np.ndarray, tops: np.ndarray) -> np.ndarray:
+    """Shift the noisy scores of each run of equal owners so that the highest is their top."""
+    starts = run_starts(owners)
+    highest = np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(owners)))
+    with np.errstate(divide="ignore"):
+        behind = np.log(-np.expm1(scores - highest)) - scores
+    return -np.logaddexp(-tops, behind)
+
+
 def _pop_best(agenda: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best hypothesis of each text that has one, and all the others."""
     agenda = agenda[np.lexsort((-agenda["score"], agenda["text"]))]

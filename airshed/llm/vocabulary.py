@@ -65,19 +65,19 @@ class Vocabulary:
         counts, lacking, found = np.zeros(len(data), int), np.ones(len(data), bool), []
         at, nodes = np.arange(len(data)), self.branches.get_indexer(range(256)).take(data) + 1
         while len(at):
-            pieces = self.spelled[nodes]
+            pieces = self.spelled.take(nodes)
             complete = np.flatnonzero(pieces >= 0)
-            starts, pieces = at[complete], pieces[complete]
+            starts, pieces = at.take(complete), pieces.take(complete)
             found.append((starts, pieces))
-            counts[starts] += 1
-            lacking[starts[self.is_character[pieces]]] = False
-            going = np.flatnonzero((nodes > 0) & inside[len(found) :][at])
-            at = at[going]
-            nodes = self.branches.get_indexer(nodes[going] * 256 + data[len(found) :][at]) + 1
+            np.add.at(counts, starts, 1)
+            lacking[starts.compress(self.is_character.take(pieces))] = False
+            going = np.flatnonzero((nodes > 0) & inside[len(found) :].take(at))
+            at, nodes = at.take(going), nodes.take(going)
+            nodes = self.branches.get_indexer(nodes * 256 + data[len(found) :].take(at)) + 1
         counts += lacking
         ids, filled_from = np.empty(counts.sum(), int), np.cumsum(counts)
         for starts, pieces in [(np.flatnonzero(lacking), self.byte_ids[data[lacking]]), *found]:
-            filled_from[starts] = slots = filled_from[starts] - 1
+            filled_from[starts] = slots = filled_from.take(starts) - 1
             ids[slots] = pieces
         return counts, ids
 

@@ -68,6 +68,20 @@ def test_draws_follow_the_law_of_sampling_without_replacement(draws, chances):
             assert abs(seen[ids] - TRIALS * expected) < 5 * math.sqrt(TRIALS * expected) + 3
 
 
+def test_the_second_sample_follows_the_law_where_the_first_is_nearly_certain(vocabulary, chances):
+    sharpness = 40
+    weights = {ids: p**sharpness for ids, p in chances.items()}
+    likeliest = max(weights, key=weights.get)
+    rest = sum(weight for ids, weight in weights.items() if ids != likeliest)
+    assert rest < 1e-3 * weights[likeliest]
+    texts, seeds = [f" {TEXT}".encode()] * TRIALS, scrambled(np.arange(TRIALS, dtype=np.uint64))
+    _, second = sample_paths(texts, seeds, vocabulary, ALPHA * sharpness, 2)
+    seen = Counter(map(tuple, second.ids.to_pylist()))
+    for ids in weights.keys() - {likeliest}:
+        expected = TRIALS * weights[ids] / rest
+        assert abs(seen[ids] - expected) < 5 * math.sqrt(expected) + 3
+
+
 def test_inclusion_scores_give_unbiased_estimates(draws, chances):
     estimate = sum(
         np.exp(draw.log_probs - draw.log_inclusions) @ draw.ids.value_lengths().to_numpy()
