@@ -11,13 +11,13 @@ A lattice takes over a hundred times the memory of its text, so it is built for
 text at a time. The best paths so far are the agenda with which the next stretch begins. That loses
 nothing, since the k best paths can only continue the k best prefixes.
 
-All texts of a chunk are searched together, and a word's lattice is built once per chunk. Random
+Many texts are searched together, and a word's lattice is built once for all of a chunk. Random
 numbers are hashes of a text's seed and a place in it, so its neighbours never affect a result.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, zip_longest
+from itertools import chain, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ STRETCH_BYTES = 512 << 10
 # Nodes are weighed, and paths walked, in blocks whose arrays stay in the processor's cache.
 _BLOCK = 32 << 10
 
+# Texts are searched in runs of about this size, so that every turn finds their words in the cache.
+_RUN_BYTES = 256 << 10
+
 # Most draws end within this many edges, so they are tried for all before the rest are picked out.
 _USUAL_FAN = 3
 
@@ -88,7 +91,7 @@ def sample_paths(
     cut = (vocabulary.stretches(text, stretch_bytes) for text in texts)
     for number, stretches in enumerate(zip_longest(*cut, fillvalue=b"")):
         fresh = seeds + np.uint64(2 * samples * number)
-        found, ids, left_out = Lattice(stretches, vocabulary, alpha).extend(beam, fresh, samples)
+        found, ids, left_out = _extended(beam, _Words(stretches, vocabulary, alpha), fresh, samples)
         np.maximum.at(threshold, left_out["text"], left_out["score"])
         beam = np.concatenate(found)
         rows = sum(map(len, spelled)) + np.arange(len(beam))
@@ -114,34 +117,63 @@ class _Steps(NamedTuple):
     so_far: np.ndarray
 
 
-class Lattice:
-    """All ways to spell some texts in pieces.
+class _Words:
+    """All ways to spell the distinct words of some texts in pieces.
 
-    A node is a byte of a distinct word, and an edge is a piece that starts there. ``node`` maps the
-    positions of the joined texts to nodes. No edge passes over a ``cut``, so the choices between
-    two cuts are independent of all others and can be made at the same time.
+    A node is a byte of a distinct word, and an edge is a piece that starts there. In the joined
+    texts, the texts lie between ``bounds`` and the words between ``offsets``.
     """
 
     def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary, alpha: float):
-        self.bounds = np.cumsum([0, *map(len, texts)])
-        data, places, self.node = _distinct_words(b"".join(texts), self.bounds, vocabulary)
+        self.bounds, self.piece_lengths = np.cumsum([0, *map(len, texts)]), vocabulary.lengths
+        found = _distinct_words(b"".join(texts), self.bounds, vocabulary)
+        data, places, self.offsets, self.first_node = found
         firsts = [0, *run_starts(places[:-1] // _BLOCK)[1:], len(places) - 1]
         blocks = [_weighed(data, places[a : b + 1], vocabulary, alpha) for a, b in pairwise(firsts)]
-        is_cut, self.n_edges, *edges = map(np.concatenate, zip(*blocks))
+        self.is_cut, self.n_edges, *edges = map(np.concatenate, zip(*blocks))
         self.piece, self.stride, self.log_prob, self.chance = edges
-        self.piece_lengths = vocabulary.lengths
         self.first_edge = np.cumsum(self.n_edges) - self.n_edges
-        self.cuts = np.flatnonzero(is_cut.take(self.node))
 
-    def extend(
-        self, beam: np.ndarray, seeds: np.ndarray, samples: int
-    ) -> tuple[list[np.ndarray], list[pa.ListArray], np.ndarray]:
-        """Continue the paths of ``beam`` through this lattice, one best path per text and turn.
 
-        Returns the paths of each turn, their ids in this lattice, and the hypotheses left over.
-        """
-        agenda, paths, found, spelled = beam.copy(), [], [], []
-        agenda["origin"], agenda["parent"] = np.arange(len(beam)), _NO_PARENT
+def _extended(
+    beam: np.ndarray, words: _Words, seeds: np.ndarray, samples: int
+) -> tuple[list[np.ndarray], list[pa.ListArray], np.ndarray]:
+    """Continue the paths of ``beam`` through one more stretch of their texts.
+
+    Returns the best paths of each turn, their ids in this stretch, and the hypotheses left over.
+    """
+    roots = beam.copy()
+    roots["origin"], roots["parent"] = np.arange(len(beam)), _NO_PARENT
+    runs = []
+    for first, end in pairwise([*run_starts(words.bounds[1:] // _RUN_BYTES), len(seeds)]):
+        agenda = roots[(first <= roots["text"]) & (roots["text"] < end)]
+        agenda["text"] -= first
+        found, ids, agenda = _Lattice(words, first, end).search(agenda, seeds[first:end], samples)
+        for hypotheses in (*found, agenda):
+            hypotheses["text"] += first
+        runs.append((found, ids, agenda))
+    found, ids, agendas = zip(*runs)
+    return [*map(np.concatenate, zip(*found))], [*chain(*zip(*ids))], np.concatenate(agendas)
+
+
+class _Lattice:
+    """All ways to spell a run of texts in pieces.
+
+    ``node`` maps the positions of the joined texts to nodes. No edge passes over a ``cut``, so the
+    choices between two cuts are independent of all others and can be made at the same time.
+    """
+
+    def __init__(self, words: _Words, first: int, end: int):
+        self.words, self.bounds = words, words.bounds[first : end + 1] - words.bounds[first]
+        low, high = np.searchsorted(words.offsets, words.bounds[[first, end]])
+        self.node = ranges(words.first_node[low:high], np.diff(words.offsets[low : high + 1]))
+        self.cuts = np.flatnonzero(words.is_cut.take(self.node))
+
+    def search(
+        self, agenda: np.ndarray, seeds: np.ndarray, samples: int
+    ) -> tuple[list[np.ndarray], list[pa.ListArray], np.ndarray]:
+        """Finish each text's best hypothesis per turn: the paths, their ids, the agenda left."""
+        paths, found, spelled = [], [], []
         for turn in range(samples):
             best, agenda = _pop_best(agenda)
             path, resume = self._prefixes(best, paths)
@@ -154,7 +186,7 @@ class Lattice:
             agenda = np.concatenate([agenda, branches])
             best["log_prob"] += np.diff(steps.so_far[steps.offsets])[best["text"]]
             found.append(best)
-            pieces = self.piece.take(steps.edges)
+            pieces = self.words.piece.take(steps.edges)
             ids = pa.ListArray.from_arrays(steps.offsets.astype(np.int32), pieces)
             spelled.append(ids.take(best["text"]))
         return found, spelled, agenda
@@ -163,7 +195,7 @@ class Lattice:
         positions = np.flatnonzero(path >= 0)
         edges = path.take(positions).astype(int)
         so_far = np.zeros(len(edges) + 1)
-        np.cumsum(self.log_prob.take(edges), out=so_far[1:])
+        np.cumsum(self.words.log_prob.take(edges), out=so_far[1:])
         return _Steps(positions, edges, np.searchsorted(positions, self.bounds), so_far)
 
     def _branches(
@@ -180,7 +212,8 @@ class Lattice:
         starts = seeds[texts] - (self.bounds[texts] << 32).view(np.uint64)
 
         # The best way to leave the path at a step has the noise of all those ways taken together.
-        forks = np.flatnonzero(self.n_edges.take(self.node.take(path.positions.take(steps))) > 1)
+        nodes = self.node.take(path.positions.take(steps))
+        forks = np.flatnonzero(self.words.n_edges.take(nodes) > 1)
         steps, owners = steps.take(forks), owners.take(forks)
         places = starts.take(owners) + (path.positions.take(steps) << 32).view(np.uint64)
         before = bases.take(owners) + path.so_far.take(steps)
@@ -190,8 +223,8 @@ class Lattice:
         # Only the best steps are opened, with noise that is conditioned to reach their top.
         others, at = self._others(path, steps[chosen])
         at = chosen[at]
-        noise = _gumbel(places[at] + self.piece[others].astype(np.uint64) + 1)
-        scores = _with_maximum(before[at] + self.log_prob[others] + noise, at, tops[at])
+        noise = _gumbel(places[at] + self.words.piece[others].astype(np.uint64) + 1)
+        scores = _with_maximum(before[at] + self.words.log_prob[others] + noise, at, tops[at])
 
         kept = _highest(scores, owners[at], turns)
         branches = best[owners[at[kept]]]
@@ -201,19 +234,19 @@ class Lattice:
 
     def _log_others(self, path: _Steps, steps: np.ndarray) -> np.ndarray:
         """The log probability of taking another edge than the path's at each of the steps."""
-        rest = -np.expm1(self.log_prob.take(path.edges.take(steps)))
+        rest = -np.expm1(self.words.log_prob.take(path.edges.take(steps)))
         # What a nearly certain edge leaves would be lost in rounding, so there it is summed up.
         slight = np.flatnonzero(rest < _SLIGHT)
         others, at = self._others(path, steps[slight])
         logs = np.log(np.maximum(rest, _SLIGHT))
-        logs[slight] = np.logaddexp.reduceat(self.log_prob[others], run_starts(at))
+        logs[slight] = np.logaddexp.reduceat(self.words.log_prob[others], run_starts(at))
         return logs
 
     def _others(self, path: _Steps, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The edges not taken at the steps, and the number of each one's step among them."""
         nodes = self.node[path.positions[steps]]
-        fans = self.n_edges[nodes]
-        edges = ranges(self.first_edge[nodes], fans)
+        fans = self.words.n_edges[nodes]
+        edges = ranges(self.words.first_edge[nodes], fans)
         others = edges[edges != np.repeat(path.edges[steps], fans)]
         return others, np.repeat(np.arange(len(steps)), fans - 1)
 
@@ -226,7 +259,7 @@ class Lattice:
         for text, parent, position, edge in forks.tolist():
             path[self.bounds[text] : position] = paths[parent][self.bounds[text] : position]
             path[position] = edge
-            resume[text] = position + self.piece_lengths[self.piece[edge]]
+            resume[text] = position + self.words.piece_lengths[self.words.piece[edge]]
         return path, resume
 
     def _complete(self, path: np.ndarray, resume: np.ndarray, seeds: np.ndarray) -> None:
@@ -242,26 +275,26 @@ class Lattice:
     def _walk(self, path: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> None:
         """Draw edges from each of the positions up to the next cut."""
         while len(at):
-            edges = self.first_edge.take(self.node.take(at))
+            edges = self.words.first_edge.take(self.node.take(at))
             luck = _uniform(seeds + at.view(np.uint64))
             for _ in range(_USUAL_FAN):
-                luck -= self.chance.take(edges)
+                luck -= self.words.chance.take(edges)
                 edges += luck > 0
             passing = np.flatnonzero(luck > 0)
             while len(passing):
-                luck[passing] -= self.chance[edges[passing]]
+                luck[passing] -= self.words.chance[edges[passing]]
                 passing = passing[luck[passing] > 0]
                 edges[passing] += 1
             path[at] = edges.astype(np.int32)
-            strides = self.stride.take(edges)
+            strides = self.words.stride.take(edges)
             going = np.flatnonzero(strides > 0)
             at, seeds = (at + strides).take(going), seeds.take(going)
 
 
 def _distinct_words(
     joined: bytes, bounds: np.ndarray, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of the distinct words, the places between these words, and each position's byte.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' bytes and places, and the offset and place of each word of the texts.
 
     A word ends wherever no piece can go on, so it is the same whatever punctuation surrounds it.
     """
@@ -273,8 +306,8 @@ def _distinct_words(
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
     _, places, data = words.dictionary.buffers()
     places = np.frombuffer(places, np.int64, len(words.dictionary) + 1)
-    nodes = ranges(places[words.indices.to_numpy()], np.diff(offsets))
-    return np.frombuffer(data, np.uint8, places[-1]), places, nodes
+    first_nodes = places.take(words.indices.to_numpy())
+    return np.frombuffer(data, np.uint8, places[-1]), places, offsets, first_nodes
 
 
 def _weighed(

@@ -21,6 +21,9 @@ from airshed.llm.vocabulary import Vocabulary
 SAMPLES = 3
 ALPHA = 0.5
 
+# Texts of this many bytes share the lattices of their words.
+_CHUNK_BYTES = 4 << 20
+
 _SEGMENTATIONS = {
     "doc_id": "BIGINT",
     "sample": "INT",
@@ -55,7 +58,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 doc_ids, seeds, texts = batch[chunk].columns
                 marked = [text and vocabulary.prefix + text for text in texts.to_pylist()]
                 keys = seeds.to_numpy().view(np.uint64)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
@@ -24,9 +23,10 @@ _PROBE = " A  ﬁＡ\n\U0001d11e "
 class Vocabulary:
     """By id, the ``surfaces`` in UTF-8, their ``lengths`` and their ``log_probs``.
 
-    The trie's node n + 1 is reached from node p by byte b if ``branches[n]`` is 256 p + b, and
-    spells the piece ``spelled[n + 1]``, or -1. ``separable[a, b]`` says that no piece or character
-    holds byte a followed by b. ``prefix`` is the space that the model puts before a text.
+    The trie leads from node n by byte b to ``children[rows[n] + b]``, if that node's ``parents``
+    entry is n. Node n spells the piece ``spelled[n]``, or -1. ``separable[a, b]`` says that no
+    piece or character holds byte a followed by b. ``prefix`` is the space that the model puts
+    before a text.
     """
 
     surfaces: pa.Array
@@ -34,7 +34,9 @@ class Vocabulary:
     log_probs: np.ndarray
     is_character: np.ndarray
     byte_ids: np.ndarray
-    branches: pd.Index
+    rows: np.ndarray
+    children: np.ndarray
+    parents: np.ndarray
     spelled: np.ndarray
     separable: np.ndarray
     prefix: bytes
@@ -63,7 +65,7 @@ class Vocabulary:
         inside = np.ones(len(data) + 1, bool)
         inside[word_ends] = False
         counts, lacking, found = np.zeros(len(data), int), np.ones(len(data), bool), []
-        at, nodes = np.arange(len(data)), self.branches.get_indexer(range(256)).take(data) + 1
+        at, nodes = self._followed(np.arange(len(data)), np.zeros(1, int), data)
         while len(at):
             pieces = self.spelled.take(nodes)
             complete = np.flatnonzero(pieces >= 0)
@@ -71,9 +73,9 @@ class Vocabulary:
             found.append((starts, pieces))
             np.add.at(counts, starts, 1)
             lacking[starts.compress(self.is_character.take(pieces))] = False
-            going = np.flatnonzero((nodes > 0) & inside[len(found) :].take(at))
-            at, nodes = at.take(going), nodes.take(going)
-            nodes = self.branches.get_indexer(nodes * 256 + data[len(found) :].take(at)) + 1
+            going = np.flatnonzero(inside[len(found) :].take(at))
+            at = at.take(going)
+            at, nodes = self._followed(at, nodes.take(going), data[len(found) :].take(at))
         counts += lacking
         ids, filled_from = np.empty(counts.sum(), int), np.cumsum(counts)
         for starts, pieces in [(np.flatnonzero(lacking), self.byte_ids[data[lacking]]), *found]:
@@ -83,13 +85,30 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null if it or an id is null, or an id is unknown."""
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self.surfaces)))
-        parts = self.surfaces.take(pc.if_else(known, ids.values, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, parts), b"")
+        joined = self._joined(ids)
         bare = pc.binary_replace_slice(joined, 0, len(self.prefix), b"")
         texts = pc.if_else(pc.starts_with(joined, self.prefix), bare, joined)
         return pc.if_else(ids.is_valid(), texts, None)
 
+    def _followed(
+        self, at: np.ndarray, nodes: np.ndarray, values: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts whose trie nodes have a child by the next byte, and those children."""
+        children = self.children.take(self.rows.take(nodes) + values).astype(int)
+        found = np.flatnonzero(self.parents.take(children) == nodes)
+        return at.take(found), children.take(found)
+
+    def _joined(self, ids: pa.ListArray) -> pa.Array:
+        """The surfaces of each list, which lie end to end once taken and need no joining."""
+        numbers, offsets = ids.values.fill_null(-1).to_numpy(), ids.offsets.to_numpy()
+        known = numbers.clip(0, len(self.surfaces) - 1)
+        parts = self.surfaces.take(known)
+        _, places, data = parts.buffers()
+        ends = np.frombuffer(places, np.int32, len(parts) + 1).take(offsets)
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data])
+        n_unknown = np.diff(np.searchsorted(np.flatnonzero(known != numbers), offsets))
+        return pc.if_else(n_unknown == 0, joined, None)
+
 
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a model file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
@@ -119,6 +138,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         leaves.append(node)
     spelled = np.full(len(branches) + 1, -1)
     spelled[leaves] = ordinary
+    rows, children, parents = _packed_trie(np.array(list(branches)))
 
     separable = np.ones((256, 256), bool)
     separable[:, _CONTINUATION_BYTES] = False
@@ -137,8 +157,26 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         log_probs=log_probs,
         is_character=np.array([len(name) == 1 for name in names]),
         byte_ids=np.array(byte_ids, np.int32),
-        branches=pd.Index(list(branches)),
+        rows=rows,
+        children=children,
+        parents=parents,
         spelled=spelled,
         separable=separable,
         prefix=b" " if names[model.encode("a")[0]].startswith(_SPACE_MARK) else b"",
     )
+
+
+def _packed_trie(branches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``rows``, ``children`` and ``parents`` of a trie, each row cut to the bytes in use.
+
+    Node n + 1 is reached from node p by byte b if ``branches[n]`` is 256 p + b.
+    """
+    parents, values = np.divmod(branches, 256)
+    lowest, highest = np.full(len(branches) + 1, 256), np.zeros(len(branches) + 1, int)
+    np.minimum.at(lowest, parents, values)
+    np.maximum.at(highest, parents, values)
+    widths = np.maximum(highest + 1 - lowest, 0)
+    rows = 256 + np.cumsum(widths) - widths - lowest
+    children = np.zeros(widths.sum() + 512, np.int32)
+    children[rows[parents] + values] = np.arange(1, len(branches) + 1)
+    return rows, children, np.append(-1, parents)
