@@ -27,7 +27,7 @@ from airshed.operators.spatial import (
     nearby_cells,
     reaches_box,
 )
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, written
 
 # The most points of one connected group that a task searches in memory: 16 MB.
 POINTS_PER_TASK = 500_000
@@ -122,8 +122,9 @@ def hops_from_sources(
     must differ. Returns the ``position`` of each spot that is reached, its fewest ``hops``, and
     the lowest ``source`` that reaches it in that many.
 
-    Connected groups are independent. A large one advances one hop per pass, and leaves the points
-    behind its frontier out of later passes. Once it is known to be small, a task finishes it.
+    Connected groups are independent. Large ones advance one hop per pass, which joins only the
+    cells around the frontier. The points ahead are written anew each time that half of them have
+    been reached, and once a group is known to be small, a task finishes it.
     """
     reached = F.col("source").isNotNull()
     open_points = with_cluster(spots, radius_m)
@@ -131,12 +132,39 @@ def hops_from_sources(
     while True:
         small, large = split_by_size(open_points, ["component"], points_per_task)
         results.append(_search_in_tasks(small, radius_m, hops))
-        if large is None or (frontier := large.where(reached)).isEmpty():
+        if large is None or (frontier := written(large.where(reached))).isEmpty():
             return reduce(DataFrame.unionByName, results)
-        results.append(frontier.select("position", F.lit(hops).alias("hops"), "source"))
-        ahead = large.where(~reached).drop("source")
-        next_frontier = lowest_within(ahead, frontier, "source", radius_m)
-        open_points, hops = ahead.join(next_frontier, "position", "left"), hops + 1
+        ahead = written(large.where(~reached).drop("source"))
+        n_ahead = ahead.count()
+        enough = min(n_ahead // 2, n_ahead - points_per_task)
+        *passed, last = _rings(frontier, ahead, radius_m, enough)
+        for ring in (frontier, *passed):
+            results.append(ring.select("position", F.lit(hops).alias("hops"), "source"))
+            hops += 1
+        if passed:
+            ahead = ahead.join(reduce(DataFrame.unionByName, passed), "position", "left_anti")
+        open_points = ahead.join(last, "position", "left")
+
+
+def _rings(frontier: DataFrame, ahead: DataFrame, radius_m: float, enough: int) -> list[DataFrame]:
+    """The points that each further hop reaches, until ``enough`` are found or a hop finds none.
+
+    A point in reach of a ring is new, or lies in that ring or the one before. So only those two are
+    taken out, and ``ahead`` is never changed.
+    """
+    homes = ahead.select("position", home_cell(radius_m).alias("_cell"))
+    rings = []
+    while True:
+        cells = written(frontier.select(nearby_cells(radius_m).alias("_cell")).distinct())
+        near = look_up(homes, cells, ["_cell"], ["position"], "left_semi").drop("_cell")
+        for ring in rings[-2:]:
+            near = near.join(ring, "position", "left_anti")
+        frontier = written(lowest_within(written(near), frontier, "source", radius_m))
+        rings.append(frontier)
+        found = frontier.count()
+        enough -= found
+        if not found or enough <= 0:
+            return rings
 
 
 def _search_in_tasks(points: DataFrame, radius_m: float, hops: int) -> DataFrame:

@@ -251,6 +251,23 @@ def test_hops_along_a_chain_have_no_limit(spark):
     assert rows(hops_from_sources(spots, 3_000), "hops") == rows(links)
 
 
+def test_a_hop_in_a_large_group_meets_only_the_points_around_its_frontier(spark, monkeypatch):
+    def counting(probes, *others):
+        met.append(probes.count())
+        return lowest_within(probes, *others)
+
+    met = []
+    monkeypatch.setattr("airshed.operators.proximity.lowest_within", counting)
+    town = F.ceil(F.col("id") / 100)
+    spots = spark.range(1_201).select(
+        position(F.col("id") % 100 / 1e5, town / 40).alias("position"),
+        F.when(F.col("id") == 0, F.col("id")).alias("source"),
+    )
+    found = hops_from_sources(spots, 3_000, points_per_task=800)
+    assert rows(found.groupBy("hops").count()) == [(0, 1), *((n, 100) for n in range(1, 13))]
+    assert len(met) >= 4 and max(met) <= 400
+
+
 def test_a_chain_of_fifty_hops_leads_into_a_large_town(spark):
     degrees_per_m = math.degrees(1 / EARTH_RADIUS_M)
     number = F.col("id")
