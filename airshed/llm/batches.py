@@ -1,6 +1,7 @@
 """Helpers for the Python side of a task, which holds only a small part of its input at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,26 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function of a task's batches hand its freed memory back to the system at the end.
+
+    Spark keeps the worker for later tasks, and its allocators would hold on to their peak.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def per_text(function: Callable, returns: str, text: ColumnOrName, *others: Column) -> Column:
     """Apply ``function`` to the bytes of each text and to the row's values of ``others``."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
+    @releasing_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             for chunk in chunks(rows.field(0)):

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
-from airshed.llm.batches import per_text, run_starts, scrambled, token_hashes, whole_groups
+from airshed.llm.batches import (
+    per_text,
+    releasing_memory,
+    run_starts,
+    scrambled,
+    token_hashes,
+    whole_groups,
+)
 from airshed.llm.documents import saved
 from airshed.operators.dedup import first_per_key
 
@@ -164,10 +171,11 @@ def _descend(
 ) -> QualityModel:
     """Maximise the dual objective. The last weight is the bias, that of a constant feature."""
     weights, duals = np.zeros(len(ratios) + 1), np.zeros(n_examples)
+    schema = ", ".join(map(" ".join, _STEP.items()))
     for number in range(_MAX_PASSES):
         state = examples.sparkSession.sparkContext.broadcast((ratios, weights, duals))
         descend = partial(_block_steps, state=state, n_blocks=n_blocks, cost=cost, seed=number)
-        steps = examples.mapInArrow(descend, ", ".join(map(" ".join, _STEP.items()))).toArrow()
+        steps = examples.mapInArrow(releasing_memory(descend), schema).toArrow()
         state.destroy()
         penalty = weights @ weights / 2
         primal, dual = penalty + cost * steps["loss"].to_numpy().sum(), duals.sum() - penalty

@@ -26,6 +26,12 @@ KEY = ("doc", "content")
 
 LARGEST_LONG = 2**63 - 1
 
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
+
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as the empty text."""
@@ -63,8 +69,7 @@ def spare_name(docs: DataFrame, name: str) -> str:
 
 def saved(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
-    freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with using_settings(rows.sparkSession, freeing):
+    with using_settings(rows.sparkSession, _WHILE_SAVING):
         return written(rows)
 
 

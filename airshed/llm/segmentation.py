@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
-from airshed.llm.batches import chunks, utf8
+from airshed.llm.batches import chunks, releasing_memory, utf8
 from airshed.llm.lattice import sample_paths
 from airshed.llm.vocabulary import Vocabulary
 
@@ -56,6 +56,7 @@ def sample_segmentations(
     every place, such as one repeated letter, is one stretch.
     """
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
