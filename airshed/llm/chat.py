@@ -6,7 +6,8 @@ topologically into waves, each of which needs only earlier ones, and every wave
 results. Arguments are checked against their tool's schema.
 
 Everything runs in built-in functions. Calls and results are reduced to one row per id before they
-are joined, and a record covers a bounded number of messages, so no conversation is ever too long.
+are joined, an id that many messages mention is salted, and a record covers a bounded number of
+messages, so no conversation is ever too long.
 """
 
 from collections.abc import Mapping
@@ -55,7 +56,7 @@ def format_chats(
         "conv", F.lit("result").alias("kind"), F.col("answers").alias("id"), _place(0, 0), "text"
     )
     mentions = _call_mentions(waves).unionByName(results, allowMissingColumns=True)
-    entries = _spoken(waves, tools).unionByName(_linked(mentions))
+    entries = _spoken(waves, tools).unionByName(_linked(saved(mentions)))
     return _records(entries, parsed, turns_per_record)
 
 
@@ -185,7 +186,7 @@ def _call_mentions(waves: DataFrame) -> DataFrame:
 
 
 def _linked(mentions: DataFrame) -> DataFrame:
-    """The entries of results, moved to their calls, and of the faults in links."""
+    """The entries of results, moved to their calls, and of the faults in saved ``mentions``."""
     kind, place, key = F.col("kind"), F.col("place"), ["conv", "id"]
 
     def first(wanted: str, value: Column) -> DataFrame:
@@ -211,8 +212,10 @@ def _linked(mentions: DataFrame) -> DataFrame:
         content=F.col("text"), name=F.col("call.name"), role=F.lit("tool"), tool_call_id=F.col("id")
     )
     problem = F.when(fault.isNotNull(), _problem(fault, F.col("id")))
+    # The mentions of an id may all be equal, so only their place in the file can spread them.
+    numbered = mentions.withColumn("row", F.col("_metadata.row_index"))
     return (
-        mentions.join(links.hint("shuffle_hash"), key, "left")
+        look_up(numbered, links, key, ["row"])
         .where((kind == "result") | fault.isNotNull())
         .select(
             "conv",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airshed.llm.chat import format_chats
 from airshed.llm.json_schema import parse_strictly, violations
-from tests.comparing import rows
+from airshed.session import using_settings
+from tests.comparing import plan, rows
 
 MESSAGE = """
     conv_id BIGINT, turn BIGINT, role STRING, text STRING, tool_calls STRING, tool_call_id STRING
@@ -150,3 +151,21 @@ def test_arguments_are_held_to_every_keyword(spark):
     assert dict(rows(found)) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("value"), {"oneOf": []})
+
+
+def test_an_id_that_thousands_of_results_answer_is_salted_and_loses_none(spark):
+    # Chat turns made up for the test: one call, and a tool that keeps answering it.
+    messages = spark.range(6_000).selectExpr(
+        "1 AS conv_id",
+        "id AS turn",
+        "if(id = 0, 'assistant', 'tool') AS role",
+        "string(id) AS text",
+        """if(id = 0, '[{"id":"a","name":"clock"}]', NULL) AS tool_calls""",
+        "if(id > 0, 'a', NULL) AS tool_call_id",
+    )
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        formatted = format_chats(messages, {"clock": {}})
+        assert "_salt" in plan(formatted)
+        found = formatted.collect()
+    assert sum(each.n_messages for each in found) == 6_000
+    assert [problem for each in found for problem in each.problems] == ["repeated_result a"] * 5_998
