@@ -40,40 +40,65 @@ def runs(
 
     A run has its ``first_ts``, ``last_ts`` and ``length``, and a ``turn`` that orders the runs
     which start at the same instant.
+
+    There may be as many runs as rows, so grouping by run would hold them all in a hash table.
+    Instead, what is known at a run's start is carried along the sorted rows, and its last is kept.
     """
     time, value = order[0], F.struct(*values)
 
+    def differs(window: WindowSpec, step: int) -> Column:
+        return ~value.eqNullSafe(F.lead(value, step).over(window))
+
+    def at_start(known: Column, window: WindowSpec) -> Column:
+        return F.last(F.when(F.col("_starts"), known), ignorenulls=True).over(so_far(window))
+
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    starts = ~value.eqNullSafe(F.lag(value).over(inside))
+    seen = F.col("_seen")
     pieces = (
         rows.withColumn("_slice", slot(time, SLICE))
-        .withColumns({"_starts": starts, "_last": F.lead(time).over(inside).isNull()})
-        .withColumn("turn", F.count_if("_starts").over(so_far(inside)))
-        .groupBy(*keys, "_slice", "turn", *values)
-        .agg(
-            F.min(time).alias("first_ts"),
-            F.max(time).alias("last_ts"),
-            F.count("*").alias("length"),
-            F.max("_last").alias("_last"),
+        .withColumns(
+            {
+                "_starts": differs(inside, -1),
+                "_ends": differs(inside, 1),
+                "_last": F.lead(time).over(inside).isNull(),
+                "_seen": F.row_number().over(inside),
+            }
+        )
+        .withColumns(
+            {
+                "first_ts": at_start(F.col(time), inside),
+                "turn": F.count_if("_starts").over(so_far(inside)),
+                "last_ts": F.col(time),
+                "length": seen - at_start(seen - 1, inside),
+            }
         )
+        .where("_ends")
     )
 
     across = Window.partitionBy(*keys, "_lane").orderBy("_slice", "turn")
-    continues = value.eqNullSafe(F.lag(value).over(across)) & (
-        F.lag("_slice").over(across) < F.col("_slice")
-    )
+
+    def breaks(step: int) -> Column:
+        """Two pieces of one slice never join: if they are equal, others lie between them."""
+        return differs(across, step) | (F.lead("_slice", step).over(across) == F.col("_slice"))
+
     return (
         pieces.withColumn("_lane", lane((F.col("turn") == 1) | F.col("_last")))
-        .withColumn("_starts", ~continues)
-        .withColumn("_run", F.count_if("_starts").over(so_far(across)))
-        .groupBy(*keys, "_lane", "_run", *values)
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.min_by("turn", "_slice").alias("turn"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("length").alias("length"),
+        .withColumns(
+            {
+                "_starts": breaks(-1),
+                "_ends": breaks(1),
+                "_seen": F.sum("length").over(so_far(across)),
+            }
+        )
+        .withColumns(
+            {
+                "first_ts": at_start(F.col("first_ts"), across),
+                "turn": at_start(F.col("turn"), across),
+                "length": seen - at_start(seen - F.col("length"), across),
+            }
         )
-        .drop("_lane", "_run")
+        .where("_ends")
+        .select(*keys, *values, "first_ts", "turn", "last_ts", "length")
     )
 
 

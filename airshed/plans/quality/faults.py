@@ -25,7 +25,8 @@ def flatlines(
             *SERIES,
             F.col("first_ts").alias("run_start"),
             F.col("last_ts").alias("run_end"),
-            "value",
+            # A run may mix 0.0 and -0.0; adding zero reports both as 0.0.
+            (F.col("value") + 0.0).alias("value"),
             F.col("length").alias("readings"),
         )
     )

@@ -37,6 +37,11 @@ def test_a_flatline_needs_six_readings_and_three_hours(run):
     assert found == [(1, at("22:36"), 6), (4, at("22:00"), 6)]
 
 
+def test_a_flatline_at_zero_has_no_sign(run):
+    found = run("flatline_runs", series([-0.0, 0.0, 0.0, -0.0, 0.0, -0.0]), "value", "readings")
+    assert [(str(value), readings) for value, readings in found] == [("0.0", 6)]
+
+
 def test_a_spike_exceeds_six_spreads_and_has_five_readings_on_each_side(run):
     # Around any high value, the median is 10 and the median difference from it is 1.
     calm = [9.0, 11.0, 10.0, 9.0, 11.0]

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from statistics import fmean, pstdev
 
 import pytest
@@ -19,7 +19,7 @@ from airshed.operators.pairing import particle_pairs
 from airshed.operators.polling import page_events
 from airshed.operators.proximity import hops_from_sources, with_cluster
 from airshed.operators.quantiles import Quantile, exact_quantiles
-from airshed.operators.sequences import with_overall_number
+from airshed.operators.sequences import runs, with_overall_number
 from airshed.operators.spatial import lowest_within, nearest
 from airshed.plans.settings import POLL
 from airshed.session import using_settings
@@ -96,6 +96,29 @@ def test_a_large_group_of_equal_rows_is_spread_too(spark, as_if_large):
     assert largest_share(large) < 0.5
 
 
+def test_runs_are_whole_within_and_across_slices(table, as_if_large):
+    chance, readings, expected = random.Random(1), [], []
+    for key, pauses in [(1, [0, 60, 400]), (2, [900, 3600, 90_000]), (None, [0, 1800])]:
+        second, value, series = -7200, 1, []
+        for number in range(400):
+            second += chance.choice(pauses)
+            value = chance.choice([value, value, value, 1, 2, None])
+            series.append((key, second, number, value))
+        readings += series
+        for value, members in groupby(series, lambda reading: reading[3]):
+            seconds = [reading[1] for reading in members]
+            expected.append((key, value, seconds[0], seconds[-1], len(seconds)))
+    timed = table(readings, "key INT, second INT, number INT, value INT").withColumn(
+        "time", F.timestamp_seconds("second")
+    )
+    found = (
+        runs(timed, ["key"], ["time", "number"], ["value"])
+        .orderBy(F.asc_nulls_last("key"), "first_ts", "turn")
+        .select("key", "value", F.unix_seconds("first_ts"), F.unix_seconds("last_ts"), "length")
+    )
+    assert found.collect() == expected
+
+
 def test_the_pages_of_a_busy_sensor_are_parsed_by_many_tasks(spark, table, as_if_large):
     fetched = (page(number, 7, [record("10:00", 1)]) for number in range(400))
     pages = frame(spark, "measurement_pages", fetched)

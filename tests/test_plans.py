@@ -18,6 +18,13 @@ def test_copies_are_reduced_before_the_shuffle(spark, awkward):
     assert averages.count("hashpartitioning") == 2
 
 
+def test_runs_are_found_in_sorted_rows_without_a_table_of_all_runs(spark, awkward):
+    flatlines = steps(spark, awkward, "flatline_runs")
+    assert "Aggregate" not in flatlines
+    assert flatlines.count("hashpartitioning") == 3
+    assert len(re.findall(r"\(\d+\) Sort\b", flatlines)) == 4
+
+
 def test_a_scan_reads_only_the_fields_and_the_parameter_that_a_job_needs(spark, awkward):
     episodes = steps(spark, awkward, "exceedance_episodes")
     assert "EqualTo(parameter.id,1)" in episodes
