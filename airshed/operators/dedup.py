@@ -5,11 +5,18 @@ reduces its own copies first, and a key with any number of copies sends one row
 with text this is nearly twice as fast as ``min_by``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many rows of a few hundred bytes are sorted without spilling, and make a file of a good size.
+ROWS_PER_TASK = 1_000_000
+
+# Keys are counted in this many buckets, so the counts stay small however many keys there are.
+_BUCKETS = 1 << 14
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The lowest row of each key by ``order``, which must not tie. Null keys count as equal."""
@@ -20,3 +27,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The highest row of each key by ``order``, in which nulls are the lowest."""
     return first_per_key(rows, keys, [F.desc(name) for name in order])
+
+
+def sorted_first_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The rows of ``first_per_key``, with each task holding one sorted range of the keys.
+
+    One shuffle both brings copies together and forms the ranges, but Spark reduces nothing before
+    it. So the keys are counted first, and any that would overfill a task are reduced on their own.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / rows_per_task))
+    if crowded := [number for number, size in sizes.items() if size > math.ceil(total / tasks)]:
+        busy = bucket.isin(crowded)
+        rows = rows.where(~busy).unionByName(first_per_key(rows.where(busy), keys, order))
+    return first_per_key(rows.repartitionByRange(tasks, *keys), keys, order)

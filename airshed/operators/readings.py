@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import once, present
 from airshed.functions.quantities import is_measurement, is_particles
-from airshed.functions.times import read_instant
-from airshed.operators.dedup import first_per_key
+from airshed.functions.times import read_instant, utc_date
+from airshed.operators.dedup import first_per_key, sorted_first_per_key
 
 # What makes two rows the same reading. Nulls count as equal, as do spellings of one instant.
 IDENTITY = ("sensor_id", "event_ts", "parameter_id")
@@ -59,12 +59,19 @@ def valid_readings(archive: DataFrame) -> DataFrame:
     return with_event_time(events).where(is_valid())
 
 
-def clean_readings(archive: DataFrame) -> DataFrame:
+def clean_readings(archive: DataFrame, by_date: bool = False) -> DataFrame:
     """One row per reading: its valid copy with the lowest ``reading_id``.
 
     The first arrival wins, so a later correction is lost. An invalid copy hides nothing.
+
+    ``by_date`` adds ``event_date`` and gives each task one stretch of time, in order, so that the
+    rows can be written by date without another shuffle or sort. That takes two more scans.
     """
-    return first_per_key(valid_readings(archive), IDENTITY_BY_TIME, ["reading_id"])
+    copies = valid_readings(archive)
+    if by_date:
+        dated = copies.withColumn("event_date", utc_date("event_ts"))
+        return sorted_first_per_key(dated, ["event_date", *IDENTITY_BY_TIME], ["reading_id"])
+    return first_per_key(copies, IDENTITY_BY_TIME, ["reading_id"])
 
 
 def measurements(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import MINUTE, floor_to, utc_date
+from airshed.functions.times import MINUTE, floor_to
 from airshed.operators.readings import IDENTITY_BY_TIME, clean_readings, valid_readings
 from airshed.operators.windows import WINDOW_SERIES, window_averages
 from airshed.plans.loading import load_readings
@@ -21,10 +21,8 @@ def backfill_clean_readings(
     instead of cleaning the archive if the setting ``spark.airshed.cleanReadings`` names it.
     """
     path = f"{work_dir or new_folder(spark, 'backfill')}/clean_readings"
-    readings = clean_readings(read_input(spark, data_dir, "readings"))
-    readings = readings.withColumn("event_date", utc_date("event_ts"))
-    # Rebalancing gives each date a few full-sized files instead of one per task.
-    writer = readings.hint("rebalance", "event_date").write.partitionBy("event_date")
+    readings = clean_readings(read_input(spark, data_dir, "readings"), by_date=True)
+    writer = readings.write.partitionBy("event_date")
     with write_settings(spark):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return spark.read.schema(readings.schema).parquet(path).drop("broker_ts")

@@ -14,6 +14,7 @@ from airshed.functions.geo import EARTH_RADIUS_M, position
 from airshed.jobs import JOBS
 from airshed.operators.clipping import sigma_clip
 from airshed.operators.components import with_component
+from airshed.operators.dedup import sorted_first_per_key
 from airshed.operators.joins import look_up, sharded_join, split_by_size
 from airshed.operators.pairing import particle_pairs
 from airshed.operators.polling import page_events
@@ -96,6 +97,15 @@ def test_a_large_group_of_equal_rows_is_spread_too(spark, as_if_large):
     assert largest_share(large) < 0.5
 
 
+def test_the_copies_of_a_busy_key_are_reduced_before_keys_are_dealt_in_ranges(table, as_if_large):
+    keys = [7] * 3000 + [None] * 3000 + list(range(200)) * 2
+    random.Random(1).shuffle(keys)
+    copies = table(enumerate(keys), "id INT, key INT")
+    found = sorted_first_per_key(copies, ["key"], ["id"], rows_per_task=1000)
+    assert found.collect() == [(keys.index(key), key) for key in [None, *range(200)]]
+    assert largest_share(found) < 0.5
+
+
 def test_runs_are_whole_within_and_across_slices(table, as_if_large):
     chance, readings, expected = random.Random(1), [], []
     for key, pauses in [(1, [0, 60, 400]), (2, [900, 3600, 90_000]), (None, [0, 1800])]:

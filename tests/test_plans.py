@@ -1,11 +1,15 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 from airshed.jobs import JOBS
 from airshed.plans.loading import CLEAN_READINGS
 from airshed.session import using_settings
 from tests.comparing import assert_as_stated, plan
+from tests.made_up import archived, event, land
 
 
 def steps(spark, data_dir: str, name: str) -> str:
@@ -44,6 +48,19 @@ def test_coordinates_are_repaired_in_one_scan_of_the_archive(spark, awkward):
     assert repairs.count("ReadSchema: struct<reading_id") == 1
 
 
+def test_a_backfill_shuffles_and_sorts_once_and_writes_few_files(spark, tmp_path):
+    days = [f"2025-03-{day:02} 10:00" for day in range(1, 21)]
+    events = [event(day, 1.0, sensor_id) for sensor_id in range(100) for day in days]
+    data_dir = land(tmp_path / "tables", readings=archived(events * 2))
+    parquet = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as write:
+        table = JOBS["backfill_clean_readings"](spark, data_dir, str(tmp_path))
+    writing = plan(write.call_args.args[0]._df)
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\b", writing) == ["Exchange", "Sort"]
+    assert len(table.inputFiles()) < len(days) + spark.sparkContext.defaultParallelism
+    assert_as_stated(table, "backfill_clean_readings", data_dir)
+
+
 def test_jobs_can_read_the_saved_clean_table_instead_of_the_archive(spark, awkward, tmp_path):
     JOBS["backfill_clean_readings"](spark, awkward, str(tmp_path))
     with using_settings(spark, {CLEAN_READINGS: f"{tmp_path}/clean_readings"}):
