Join an upsert only on days the store already had (backfill_serving_merge)

Symptom: Merging 0.09 GB of readings and stored items shuffled 506 MB.
Evidence: 202 MB went to the join that labels each item's action. It took all 2.69 million new items, also those of days with nothing stored, and carried each key twice.
Fix: Items of such days are read back as inserted without a join, and the other days are joined on the keys that their rows already hold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 747 s, shuffle 5.57 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 3822 -> 3218 s, shuffle 34.97 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 7.13 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 882 -> 644 s, shuffle 4.96 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.00 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 805 -> 638 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.columns import all_of
 from airshed.operators.dedup import last_per_key
 from airshed.session import using_settings
 from airshed.sources.files import Folder
@@ -261,24 +262,30 @@ class KeyedTable(Table):
         self._write(self.read(), first=0, order=self.keys)
 
     def read_with_actions(self) -> DataFrame:
-        """The rows as they are now, and whether the last upsert inserted, replaced or kept each."""
+        """The rows as they are now, and whether the last upsert inserted, replaced or kept each.
+
+        Only the days that have both earlier rows and changes are joined.
+        """
         writes = self._current_writes()
         earlier, last = self._folders_by_day(writes[:-1]), self._folders_by_day(writes[-1:])
         touched = {day: earlier.pop(day) for day in last if day in earlier}
-        key, row = F.struct(*self.keys).alias("key"), F.struct(*self.columns)
-        before = self._rows(touched).select(key, row.alias("old"))
-        change = self._merged(last).select(key, row.alias("new"), _REMOVED)
+        changes = {day: last.pop(day) for day in touched}
+        row = F.struct(*self.columns)
+        before = self._rows(touched).select(row.alias("old"))
+        change = self._merged(changes).select(row.alias("new"), _REMOVED)
+        same_key = all_of(F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in self.keys)
         action = (
             F.when(F.col("new").isNull(), "kept")
             .when(F.col("old").isNull(), "inserted")
             .otherwise("replaced")
         )
         return (
-            before.join(change, "key", "full")
+            before.join(change, same_key, "full")
             .where(F.col(_REMOVED).isNull())
             .select(F.coalesce("new", "old").alias("row"), action.alias("action"))
             .select("row.*", "action")
             .unionByName(self._rows(earlier).withColumn("action", F.lit("kept")))
+            .unionByName(self._rows(last).withColumn("action", F.lit("inserted")))
         )
 
     def _rows(self, by_day: dict[int, list[str]]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables, and the shared folder for intermediate results."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,37 @@ def test_an_upsert_of_one_day_joins_and_reads_only_that_day(spark, tmp_path, giv
     assert table.read().count() == 5 and {Path(file).parent.name for file in joined} == {"_day=1"}
 
 
+def test_changes_are_joined_only_on_days_with_earlier_rows(spark, tmp_path, given):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["number"], day=F.floor(F.col("number") / 10))
+    table.start_from(given(("old", 1), ("old", 11)))
+    changes = given(("new", 11), ("new", 21))
+    table.upsert(changes, instead_of=given(("never stored", 22)))
+
+    frames = type(changes)
+    with patch.object(frames, "join", autospec=True, side_effect=frames.join) as join:
+        found = table.read_with_actions()
+    assert rows(found, "number", "action") == [(1, "kept"), (11, "replaced"), (21, "inserted")]
+    sides = (side for call in join.call_args_list for side in call.args[:2])
+    assert {Path(file).parent.name for side in sides for file in side.inputFiles()} == {"_day=1"}
+
+
+def test_actions_tell_null_keys_from_empty_ones_and_keep_stored_copies(spark, tmp_path, given):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name", "number"], day=F.col("number"))
+    assert table.read_with_actions().isEmpty()
+    table.start_from(given((None, None), ("", 0), ("a", 1), ("a", 1), ("b", 1), ("b", 1)))
+    table.upsert(given((None, None), (None, 0), ("a", 1), (None, 2)))
+    assert rows(table.read_with_actions()) == [
+        (None, None, "replaced"),
+        (None, 0, "inserted"),
+        (None, 2, "inserted"),
+        ("", 0, "kept"),
+        *[("a", 1, "replaced")] * 2,
+        *[("b", 1, "kept")] * 2,
+    ]
+    table.upsert(given())
+    assert set(rows(table.read_with_actions(), "action")) == {("kept",)}
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, given):
     with using_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with using_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
