Spell out item keys and bounds after the shuffle (backfill_serving_merge)

Symptom: Choosing one window per serving key was the merge's largest shuffle, although it has fewer rows than the two before it.
Evidence: It took 119 of 330 MB, because every row already held pk, sk and both bounds as text.
Fix: serving_items chooses winners by sensor, end and name, accepts bounds as instants, and builds the text only for the winners. Tasks still reduce their own rows before each shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 747 s, shuffle 5.57 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 3822 -> 3218 s, shuffle 34.97 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 7.13 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 882 -> 644 s, shuffle 4.96 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.00 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 805 -> 638 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import present
 from airshed.operators.dedup import last_per_key
+from airshed.operators.windows import with_text_bounds
 
 ITEM_KEY = ("pk", "sk")
 
@@ -13,26 +14,32 @@ MISSING_NAME = "None"
 KEY_SEPARATOR = "#"
 
 
+def _key_name() -> Column:
+    return F.coalesce("parameter_name", F.lit(MISSING_NAME))
+
+
 def series_key() -> Column:
     """The hash key of a row's series, such as ``7#pm25``."""
-    name = F.coalesce("parameter_name", F.lit(MISSING_NAME))
-    return F.concat(F.col("sensor_id").cast("string"), F.lit(KEY_SEPARATOR), name)
+    return F.concat(F.col("sensor_id").cast("string"), F.lit(KEY_SEPARATOR), _key_name())
 
 
 def serving_items(windows: DataFrame) -> DataFrame:
-    """One item per ``(pk, sk)`` from windows with text bounds. ``sk`` is the window's end.
+    """One item per ``(pk, sk)`` from windows. ``sk`` is the window's end.
 
     The key omits units and location, so windows can share one; the greatest by count, units,
     location and name wins. A window without a sensor has no key and gives no item. An average
     that no DECIMAL(38,18) holds, such as NaN, becomes null.
+
+    The bounds may be instants or text. Instants are cheaper: text is most of an item's size, and
+    is spelled out only after the shuffle that chooses the winners.
     """
-    keyed = windows.where(present("sensor_id")).withColumns(
-        {"pk": series_key(), "sk": F.col("window_end_utc")}
-    )
-    # The key implies the sensor, which sorts faster as a number than as the start of a text.
-    precedence = ["count", "units", "location_id", "parameter_name"]
-    return last_per_key(keyed, ["sensor_id", "sk", "pk"], precedence).select(
-        *ITEM_KEY,
+    has_text = "window_end_utc" in windows.columns
+    key_parts = ["sensor_id", "window_end_utc" if has_text else "window_end", "_name"]
+    named = windows.where(present("sensor_id")).withColumn("_name", _key_name())
+    winners = last_per_key(named, key_parts, ["count", "units", "location_id", "parameter_name"])
+    return (winners if has_text else with_text_bounds(winners)).select(
+        series_key().alias("pk"),
+        F.col("window_end_utc").alias("sk"),
         "sensor_id",
         "parameter_name",
         F.coalesce("units", F.lit("")).alias("units"),

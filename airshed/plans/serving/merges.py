@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.items import ahead_of, serving_items, with_double_average
 from airshed.operators.messages import latest_revisions
-from airshed.operators.windows import window_averages, with_text_bounds
+from airshed.operators.windows import window_averages
 from airshed.plans.loading import load_readings
 from airshed.sources.inputs import read_input
 from airshed.sources.serving import copy_of_serving_items
@@ -21,7 +21,7 @@ def backfill_serving_merge(
     """Load the archive's one-minute averages into the store, overwriting provisional items."""
     work_dir = work_dir or new_folder(spark, "serving-backfill")
     store = copy_of_serving_items(spark, data_dir, f"{work_dir}/serving")
-    store.upsert(serving_items(with_text_bounds(window_averages(load_readings(spark, data_dir)))))
+    store.upsert(serving_items(window_averages(load_readings(spark, data_dir))))
     return with_double_average(store.read_with_actions())
 
 

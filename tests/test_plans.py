@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from airshed.jobs import JOBS
 from airshed.plans.loading import CLEAN_READINGS
 from airshed.session import using_settings
+from airshed.sources.tables import KeyedTable
 from tests.comparing import assert_as_stated, plan
 from tests.made_up import archived, event, land
 
@@ -61,6 +62,15 @@ def test_a_backfill_shuffles_and_sorts_once_and_writes_few_files(spark, tmp_path
     assert_as_stated(table, "backfill_clean_readings", data_dir)
 
 
+def test_a_merge_spells_out_keys_and_bounds_after_its_shuffles(spark, awkward):
+    with patch.object(KeyedTable, "upsert") as upsert:
+        JOBS["backfill_serving_merge"](spark, awkward)
+    items = plan(upsert.call_args.args[0])
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", items)
+    assert shuffled and not re.search(r"\b(pk|sk|window_\w+_utc)#", "".join(shuffled))
+    assert items.count("row_number(), 1, Partial") == 2 and "partial_avg" in items
+
+
 def test_jobs_can_read_the_saved_clean_table_instead_of_the_archive(spark, awkward, tmp_path):
     JOBS["backfill_clean_readings"](spark, awkward, str(tmp_path))
     with using_settings(spark, {CLEAN_READINGS: f"{tmp_path}/clean_readings"}):

@@ -4,13 +4,15 @@ import pickle
 import sys
 import uuid
 from contextlib import contextmanager
-from datetime import date
+from datetime import UTC, date
 from decimal import Decimal
 from unittest.mock import MagicMock
 
 import pytest
 
+from airshed.functions.times import MINUTE
 from airshed.operators.items import serving_items
+from airshed.operators.windows import with_text_bounds
 from airshed.plans.archive.backfill import backfill_clean_readings, backfill_minute_averages
 from airshed.plans.serving.merges import backfill_serving_merge, replay_revisions_into_serving
 from airshed.schemas import WINDOW_RECORD
@@ -47,6 +49,25 @@ def test_the_greatest_window_wins_a_shared_key(spark):
     assert winners == [(1, "pm25", "a", 70), (2, "pm25", "", 1), (3, "None", "a", 70)]
 
 
+def test_bounds_as_instants_give_the_same_items_as_bounds_as_text(spark):
+    series = [
+        *[(1, "pm25", "a", 70)] * 2,
+        *((2, name, None, None) for name in (None, "None", "")),
+        *((3, "pm25", units, place) for units, place in [(None, 9), ("", 1), ("", None)]),
+        (None, "pm25", "a", 70),
+    ]
+    minutes = [at(time).replace(tzinfo=UTC) for time in ("1969-12-31 23:59", "10:00")]
+    windows = spark.createDataFrame(
+        [(*each, start, start + MINUTE, 0.5, 1) for each in series for start in minutes],
+        WINDOW_RECORD.replace("_utc STRING", " TIMESTAMP"),
+    )
+    found = serving_items(windows)
+    keys, ends = ("1#pm25", "2#", "2#None", "3#pm25"), ("1970-01-01 00:00:00", END)
+    assert rows(found, "pk", "sk") == [(key, end) for key in keys for end in ends]
+    assert rows(found) == rows(serving_items(with_text_bounds(windows)))
+    assert serving_items(windows.limit(0)).isEmpty()
+
+
 def test_an_average_is_a_short_decimal_or_null(spark):
     averages = [0.3, NAN, -INFINITY, 1e20, 9.9e19]
     found = items(spark, *((n, "pm25", "a", 70, mean, 1) for n, mean in enumerate(averages)))
