Share a batch's windows between its outputs (stream_three_sinks_restart)

Symptom: A restart over 525,380 messages read 3,424,896 rows.
Evidence: Each batch wrote its windows to the checkpoint, and the revision topic and the serving store each read them back: four scans of 746,094 rows in all.
Fix: The windows are cached until their batch ends and feed the checkpoint and both outputs; only a replayed batch reads them back. The cache takes 5 MB beside the batch's own 81 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 1286 s, shuffle 1.69 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.79 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8910 -> 5115 s, shuffle 12.36 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 33.74 -> 29.80 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1254 -> 1242 s, shuffle 1.69 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -119,7 +119,7 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table, once per batch. They may derive from the table itself."""
-        if not self._holds(batch):
+        if not self.holds(batch):
             self._write(rows.select(self.columns), batch, first=0)
 
     def start_from(self, rows: DataFrame) -> None:
@@ -137,7 +137,7 @@ class Table:
         return self.columns
 
     def _add(self, rows: DataFrame, batch: Batch | None) -> None:
-        if self._holds(batch):
+        if self.holds(batch):
             return
         while alike := self._writes_to_merge():
             merged = self._merged(self._folders_by_day(alike))
@@ -170,7 +170,8 @@ class Table:
                 f"{self.path}/{number:010}/{extent}.{origin}.{uuid.uuid4().hex}"
             )
 
-    def _holds(self, batch: Batch | None) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
+        """Tell whether a batch is already written, so that writing it again would do nothing."""
         if batch is None:
             return False
         batches = (self._find(number).batch for number in reversed(range(self._count_writes())))

@@ -8,6 +8,8 @@ so where the clean topic takes the readings, each batch adds them to a table of
 letters and the count of late rows come from one further branch, which keeps no state.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -34,6 +36,7 @@ from airshed.sources.tables import Batch, Table
 from airshed.sources.topics import Topic
 from airshed.streaming.arrivals import first_arrivals, watermark_time
 from airshed.streaming.runner import StreamJob, late_until
+from airshed.workspace import cached
 
 _OPEN_WINDOW = """
     sensor_id BIGINT, parameter_name STRING, units STRING, location_id BIGINT,
@@ -104,16 +107,19 @@ def application(
         def branch(name: str) -> DataFrame:
             return changes.where(present(name)).select(f"{name}.*")
 
-        if outputs.clean:
-            outputs.clean.append(clean_messages(branch("reading")), batch)
-        if averaging:
-            revised = with_text_bounds(
-                _revised(branch("reading"), window, batch) if outputs.clean else branch("window")
-            )
+        def publish_windows(revised: DataFrame) -> None:
             if outputs.revisions:
-                outputs.revisions.append(revision_messages(revised), batch)
+                outputs.revisions.append(revision_messages(with_text_bounds(revised)), batch)
             if outputs.serving:
                 outputs.serving.upsert(serving_items(revised), batch)
+
+        if outputs.clean:
+            outputs.clean.append(clean_messages(branch("reading")), batch)
+            if averaging:
+                with _revised(branch("reading"), window, batch) as revised:
+                    publish_windows(revised)
+        elif averaging:
+            publish_windows(branch("window"))
         if outputs.dead_letters:
             outputs.dead_letters.append(dead_letters(branch("letter")), batch)
 
@@ -122,11 +128,13 @@ def application(
     return StreamJob(changes, publish, "arrival" if "arrival" in unmerged else None)
 
 
-def _revised(readings: DataFrame, length: timedelta, batch: Batch) -> DataFrame:
-    """Add a batch's new readings to the open windows, and return the windows that changed.
+@contextmanager
+def _revised(readings: DataFrame, length: timedelta, batch: Batch) -> Iterator[DataFrame]:
+    """Add a batch's new readings to the open windows, and yield the windows that changed.
 
-    The table lies in the checkpoint and forgets what the watermark has passed. A replayed batch
-    leaves it as it is, and so finds the same changes.
+    The table lies in the checkpoint and forgets what the watermark has passed. It shares one
+    computation with the outputs. Only a replayed batch reads its changes back from the table,
+    which it leaves as it is.
     """
     table = Table(readings.sparkSession, f"{batch.checkpoint}/windows", _OPEN_WINDOW)
     end = shifted("window_start", length)
@@ -136,7 +144,9 @@ def _revised(readings: DataFrame, length: timedelta, batch: Batch) -> DataFrame:
     )
     sums = (F.sum(name).alias(name) for name in ("total", "count"))
     both = still_open.withColumn("changed", F.lit(False)).union(added)
-    windows = both.groupBy(*WINDOW_SERIES, "window_start")
-    table.replace(windows.agg(*sums, F.max("changed").alias("changed")), batch)
-    mean = F.col("total") / F.col("count")
-    return table.read().where("changed").withColumns({"window_end": end, "avg_value": mean})
+    groups = both.groupBy(*WINDOW_SERIES, "window_start")
+    summed = groups.agg(*sums, F.max("changed").alias("changed"))
+    with cached(table.read() if table.holds(batch) else summed) as windows:
+        table.replace(windows, batch)
+        mean = F.col("total") / F.col("count")
+        yield windows.where("changed").withColumns({"window_end": end, "avg_value": mean})

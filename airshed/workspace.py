@@ -1,14 +1,19 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Nothing here lives on an executor, so losing one never loses a result.
+Only caches live on an executor, and Spark rebuilds those, so losing one never loses a result.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.session import is_local
+from airshed.session import is_local, using_settings
+
+# Otherwise a cache keeps every shuffle partition, and even a few rows are written as many files.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +34,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the steps inside the block. A cache that they already have stays.
+
+    What does not fit the executors' memory goes to their disks.
+    """
+    if rows.is_cached:
+        yield rows
+        return
+    with using_settings(rows.sparkSession, _COALESCED_CACHE):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
     shared_folder(rows.sparkSession)

@@ -15,7 +15,7 @@ from airshed.sources.topics import FolderTopic
 from airshed.streaming import topic_jobs
 from airshed.streaming.application import Outputs, application
 from airshed.streaming.runner import RunReport
-from tests.comparing import assert_as_stated, payloads, rows
+from tests.comparing import assert_as_stated, payloads, plan, rows
 from tests.made_up import at, event, frame, land, messages
 
 
@@ -32,6 +32,18 @@ class Recorder:
         )
 
 
+class PlanRecorder:
+    """A topic and store that keeps the rows it is handed, with their plan at that time."""
+
+    def __init__(self):
+        self.handed = []
+
+    def append(self, sent, batch=None):
+        self.handed.append((sent, plan(sent)))
+
+    upsert = append
+
+
 class BrokenStore:
     def upsert(self, rows, batch=None):
         raise ConnectionError("the store is down")
@@ -101,6 +113,34 @@ def test_all_outputs_share_one_deduplication_and_closed_windows_are_forgotten(
     assert rows(open_windows, "window_start") == [(at("12:00"),), (at("12:01"),)]
 
 
+def test_the_outputs_share_one_computation_of_the_windows_until_the_batch_ends(run, outputs):
+    recorder = PlanRecorder()
+    run(Outputs(outputs.clean, recorder, recorder), [event("10:00:10", 1), event("10:00:20", 2)])
+    assert len(recorder.handed) == 2
+    for sent, steps in recorder.handed:
+        assert "checkpoint/windows" not in steps
+        assert steps.index("InMemoryRelation") < steps.index("HashAggregate")
+        assert "InMemoryRelation" not in plan(sent.select("*"))
+
+
+def test_a_replay_adds_nothing_twice_to_open_windows_even_with_null_keys(run, outputs):
+    def readings(time: str, value: float) -> list[dict]:
+        nameless = event(time, value, parameter_id=None, location_id=None)
+        return [event(time, value, sensor_id=None), nameless, nameless]
+
+    run(outputs, readings("10:00:10", 10))
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        run(replace(outputs, serving=BrokenStore()), readings("10:00:20", 20))
+    run(outputs, [])
+    found = topic_jobs.reconcile_outputs(
+        outputs.clean.read(), outputs.revisions.read(), outputs.serving.read()
+    )
+    assert rows(found, "sensor_id", "clean_count", "count", "avg_value", "item_count") == [
+        (None, 2, 2, 15, None),
+        (7, 2, 2, 15, 2),
+    ]
+
+
 def test_a_guarded_replay_diverts_fast_clocks_and_keeps_the_others(spark, tmp_path):
     usual = [
         messages([event(time, 2)], n, time)[0] for n, time in enumerate(["01:00", "04:00", "07:00"])
