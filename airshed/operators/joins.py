@@ -43,6 +43,7 @@ def look_up(
     spread_by: Sequence[str],
     how: str = "left",
     facts_per_salt: int = FACTS_PER_SALT,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to a dimension that has one row per key.
 
@@ -50,10 +51,14 @@ def look_up(
     larger one the facts' keys are counted first, and busy keys are salted by ``spread_by``. That
     reads the facts twice, so costly ones should be materialised. So should a dimension that is
     itself a join, whose size the planner takes to be the product of both sides.
+
+    A caller that already has the key of every fact in a table can have those ``fact_keys`` counted
+    instead. The counts decide only how the work is spread, never the result.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salts = STREAM_SALTS if facts.isStreaming else _salts_needed(facts, keys, facts_per_salt)
+    counted = facts if fact_keys is None else fact_keys
+    salts = STREAM_SALTS if facts.isStreaming else _salts_needed(counted, keys, facts_per_salt)
     dealt = _dealt(facts, keys, salts, spread_by, "_salt")
     repeated = _repeated(dimension, keys, salts, "_salt")
     # Without the hint, facts that are small only because they compress well would be broadcast.

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import untyped_field
@@ -66,13 +66,19 @@ def _coordinate(name: str, default: float | None) -> Column:
     return F.when(number.isNull() & absent, F.lit(default).cast("double")).otherwise(number)
 
 
-def page_events(pages: DataFrame, registry: DataFrame, poll: Poll) -> DataFrame:
+def page_events(
+    pages: DataFrame, registry: DataFrame, poll: Poll, listed: DataFrame | None = None
+) -> DataFrame:
     """One flat raw event per record in the pages of registered sensors, batch or stream.
 
     An event keeps the columns of its page and its registry row, and has its ``pos`` in the page
     and its ``event_ts``. Repeats, null values and unreadable times all stay.
+
+    If the pages are already ``listed`` with their ``sensor_id``, busy sensors are found there.
     """
-    registered = look_up(pages, registry, ["sensor_id"], ["page_id"], "inner", PAGES_PER_SALT)
+    registered = look_up(
+        pages, registry, ["sensor_id"], ["page_id"], "inner", PAGES_PER_SALT, fact_keys=listed
+    )
     default_lat, default_lon = poll.default_coordinates or (None, None)
     numbers = ("value", "coordinates.latitude", "coordinates.longitude")
     records = page_records(registered, API_MEASUREMENT, numbers)
@@ -122,7 +128,7 @@ def page_spans(pages: DataFrame) -> DataFrame:
 
 
 def due_pages(pages: DataFrame, starts: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``page_id`` of every page that may hold a new event, found without reading a body.
+    """The id and sensor of every page that may hold a new event, found without reading a body.
 
     These are the ``unseen`` pages of the sensors in ``starts``, and those whose ``newest_ts`` is
     ``known`` to reach their sensor's start. When a page was fetched says nothing of its times.
@@ -134,20 +140,25 @@ def due_pages(pages: DataFrame, starts: DataFrame, known: DataFrame) -> DataFram
         polled.join(spans, "page_id", "left")
         .fillna(True, ["unseen"])
         .where(F.col("unseen") | (F.col("newest_ts") >= F.col("since")))
-        .select("page_id", "unseen")
+        .select("page_id", "sensor_id", "unseen")
     )
 
 
-def only_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The pages whose ids are ``wanted``; the scan skips files that lie between those ids."""
-    ends = F.min("page_id"), F.max("page_id")
-    lowest, highest = wanted.agg(*ends).first()
+def only_pages(pages: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages whose ids are ``wanted``, and that list, which is computed once and saved.
+
+    The scan of the pages skips files that lie between those ids.
+    """
+    ends = F.min("page_id").alias("lowest"), F.max("page_id").alias("highest")
+    bounds = Observation()
+    wanted = written(wanted.observe(bounds, *ends))
+    lowest, highest = bounds.get["lowest"], bounds.get["highest"]
     if lowest is None:
-        return pages.limit(0)
+        return pages.limit(0), wanted
     stretch = F.call_function("div", F.col("page_id"), F.lit((highest - lowest) // _ID_RANGES + 1))
     ranges = wanted.groupBy(stretch).agg(*ends).collect()
     enclosed = reduce(or_, (F.col("page_id").between(first, last) for _, first, last in ranges))
-    return pages.where(enclosed).join(wanted, "page_id", "left_semi")
+    return pages.where(enclosed).join(wanted, "page_id", "left_semi"), wanted
 
 
 def sensor_progress(events: DataFrame, registry: DataFrame) -> DataFrame:

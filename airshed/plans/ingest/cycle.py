@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import instant
 from airshed.operators.discovery import Scope
+from airshed.operators.joins import fits_broadcast
 from airshed.operators.messages import parse_events, raw_messages
 from airshed.operators.polling import (
     Poll,
@@ -37,7 +38,7 @@ from airshed.schemas import CURSOR
 from airshed.sources.inputs import read_input
 from airshed.sources.tables import MERGE_EVERY, Table
 from airshed.sources.topics import FolderTopic, Topic
-from airshed.workspace import checkpointed, new_folder, written
+from airshed.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -90,13 +91,8 @@ class Poller:
     def publish(self, pages: DataFrame) -> DataFrame:
         """The first half of a cycle: publish the new events and return each sensor's progress."""
         starts = with_start(self.registry, self.cursors.read(), self.poll)
-        known = self.parsed.read().unionByName(self.loaded)
-        due = due_pages(pages, starts, known)
-        if known.inputFiles():
-            due = written(due)
-            pages = only_pages(pages, due)
-        events = page_events(pages, starts, self.poll).withColumn("new", is_new())
-        messages = raw_messages(events, "sensor_id", "event_ts", "new")
+        due, events = self._parse_due(pages, starts)
+        messages = raw_messages(events.withColumn("new", is_new()), "sensor_id", "event_ts", "new")
         messages = messages.withColumn("payload", F.when(F.col("new"), F.col("payload"))).persist()
         try:
             outgoing = messages.where("new")
@@ -108,6 +104,17 @@ class Poller:
         finally:
             messages.unpersist()
 
+    def _parse_due(self, pages: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The list of pages that may hold a new event, and all their events."""
+        known = self.parsed.read().unionByName(self.loaded)
+        due = due_pages(pages, starts, known)
+        if known.inputFiles():
+            pages, due = only_pages(pages, due)
+            if not fits_broadcast(starts):
+                # The lookup must then count each sensor's pages, and the saved list spares a scan.
+                return due, page_events(pages, starts, self.poll, listed=due)
+        return due, page_events(pages, starts, self.poll)
+
 
 def cursor_table(spark: SparkSession, data_dir: str, work_dir: str) -> Table:
     """The cursors saved in ``work_dir``, which on first use start as those in ``data_dir``."""

@@ -3,9 +3,11 @@
 import json
 from dataclasses import replace
 from datetime import UTC, timedelta
+from unittest.mock import patch
 
 import pytest
 
+from airshed.operators import joins
 from airshed.operators.discovery import Scope
 from airshed.operators.polling import Poll, new_events, page_events
 from airshed.plans.audit.delivery import rewind_cursors
@@ -21,6 +23,7 @@ from airshed.plans.ingest.cycle import (
     poll_once,
 )
 from airshed.plans.loading import load_registry
+from airshed.session import using_settings
 from airshed.sources.inputs import read_input
 from airshed.sources.topics import FolderTopic
 from tests.comparing import plan, rows
@@ -30,6 +33,9 @@ NOON = Poll(
     at("12:00").replace(tzinfo=UTC), lookback=timedelta(hours=2), default_coordinates=(40, -74)
 )
 
+PAGES = "measurement_pages"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class BrokenTopic:
     def append(self, rows, batch=None):
@@ -146,6 +152,37 @@ def test_a_cycle_reads_from_each_cursor_and_a_second_only_repeats_the_last(spark
     assert raw.read().count() == 7
 
 
+def test_a_later_cycle_finds_busy_sensors_without_another_scan_of_the_pages(spark, tmp_path):
+    busy = [page(number, 7, [record("10:30", 1.0)]) for number in range(25)]
+    data_dir = network(tmp_path, [*busy, page(25, 7, [record("10:00", 1.0)])])
+    raw, pages = FolderTopic(spark, f"{tmp_path}/raw"), read_input(spark, data_dir, PAGES)
+    poller = Poller.resumed(load_registry(spark, data_dir), data_dir, str(tmp_path), raw, NOON)
+    poller.run_cycle(pages)
+    with (
+        using_settings(spark, NO_BROADCASTS),
+        patch.object(joins, "_salts_needed", wraps=joins._salts_needed) as count,
+    ):
+        assert poller.run_cycle(pages) == CycleReport(25, 1, 3)
+    assert PAGES not in plan(count.call_args.args[0])
+    assert rows(joins._salts_needed(*count.call_args.args), "_key.*", "_salts") == [(7, 3)]
+
+
+def test_large_cycles_cope_with_repeated_ids_empty_pages_and_nothing_due(spark, tmp_path):
+    twice = [page(1, 7, [record("10:30", 1.0)])] * 2
+    odd = [page(1, 8, [record("10:10", None)]), page(2, None, [record("10:30", 1.0)])]
+    data_dir = network(
+        tmp_path,
+        [*twice, *odd, page(3, 9, None), page(4, 9, [])],
+        sensor_cursors=[{"sensor_id": 7, "cursor_ts": at("10:00")}] * 2,
+    )
+    raw, pages = FolderTopic(spark, f"{tmp_path}/raw"), read_input(spark, data_dir, PAGES)
+    poller = Poller.resumed(load_registry(spark, data_dir), data_dir, str(tmp_path), raw, NOON)
+    with using_settings(spark, NO_BROADCASTS):
+        reports = [poller.run_cycle(each) for each in (pages, pages, pages.where("page_id > 1"))]
+    assert reports == [CycleReport(5, 2, 3), CycleReport(5, 2, 3), CycleReport(0, 0, 3)]
+    assert rows(poller.cursors.read()) == [(7, at("10:30")), (7, at("10:30")), (8, at("10:10"))]
+
+
 def test_cursors_stay_if_publishing_fails(spark, polled, tmp_path):
     with pytest.raises(ConnectionError):
         poll_once(spark, polled, str(tmp_path), BrokenTopic(), Scope(), NOON)
